@@ -1,0 +1,45 @@
+"""Steering and inspecting physical plans."""
+
+import io
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+
+from pyspark.sql import DataFrame, SparkSession
+
+from spanloom.settings import HOT_KEY_ROWS, REPLAY_BYTES_PER_CORE, SMALL_INPUT_BYTES
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def as_if_large(
+    spark: SparkSession, hot_key_rows: int, replay_bytes: int = 16_000
+) -> AbstractContextManager[None]:
+    """Make little data take the paths of much: no broadcasts, split keys, several micro-batches."""
+    return configured(
+        spark,
+        {
+            SMALL_INPUT_BYTES.key: -1,
+            HOT_KEY_ROWS.key: hot_key_rows,
+            REPLAY_BYTES_PER_CORE.key: replay_bytes // spark.sparkContext.defaultParallelism,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+        },
+    )
+
+
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
