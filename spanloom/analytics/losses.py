@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.records import union_all
 from spanloom.functions.time import SECOND_MS, floor_to, whole_ms
-from spanloom.operators import changelog, event_time
+from spanloom.operators import changelog, event_time, lateness
 from spanloom.operators.skew import lookup, reusable
 from spanloom.operators.traces import FRAGMENT, SHAPE_GROUP, fragment_shapes
 from spanloom.settings import Windowing
@@ -15,12 +15,12 @@ from spanloom.settings import Windowing
 
 def funnel(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """Per window, how many rows are left after each stage of reconstruction."""
-    marked = event_time.mark_late(spans, windowing)
+    marked = lateness.mark_late(spans, windowing)
     arrivals = marked.groupBy("window_ms").agg(
         F.count("*").alias("received"), F.count_if("is_late").alias("late")
     )
     stages = (
-        fragment_shapes(event_time.on_time(marked))
+        fragment_shapes(marked.where("NOT is_late"))
         .groupBy(*SHAPE_GROUP, F.size("spans").alias("span_count"))
         .agg(F.count("*").alias("fragments"))
         .groupBy("window_ms")
@@ -82,7 +82,7 @@ def sweep_settings(
 
 def count_inflation(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """Per window and shape, the count that the live job publishes and the true number of traces."""
-    updates = changelog.fragment_history(event_time.accepted_spans(spans, windowing))
+    updates = changelog.fragment_history(lateness.accepted_spans(spans, windowing))
     stages = (
         updates.where("step > 0")
         .groupBy(*FRAGMENT, "slice", "shape_id", "span_count")
@@ -99,7 +99,7 @@ def count_inflation(spans: DataFrame, windowing: Windowing = Windowing()) -> Dat
             F.sum("updates").alias("published_count"),
             F.count_if("is_final").alias("true_count"),
         )
-        .select("first_seq", *FRAGMENT, "span_count", "published_count", "true_count")
+        .select("first_seq", "window_ms", "trace_id", "span_count", "published_count", "true_count")
     )
 
 
@@ -132,7 +132,7 @@ def closing_hosts(spans: DataFrame, windowing: Windowing = Windowing()) -> DataF
 
     ``max_lead_ms`` above 0 means that the host's clock ran ahead of the broker's.
     """
-    closers = reusable(event_time.window_closers(spans, windowing))
+    closers = reusable(lateness.window_closers(spans, windowing))
     late = lookup(event_time.with_window(spans, windowing), closers, ["window_ms"])
     origins = spans.select(
         F.col("seq").alias("closer_seq"),

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanloom.functions.records import gather_by
 from spanloom.functions.shapes import SHAPE_FIELDS, shape_id, shape_text
 from spanloom.functions.time import MINUTE_MS, floor_to
 from spanloom.operators.event_time import with_window
@@ -95,17 +96,21 @@ def reduce_by_call_set(spans: DataFrame, windowing: Windowing = Windowing()) ->
         F.max("end_ms").alias("end_ms"),
     ]
     call = F.struct(*SHAPE_FIELDS, "requests", "start_ns", "end_ms")
-    return (
+    calls = (
         with_window(spans, windowing)
         .withColumnRenamed("request_count", "requests")
         .groupBy(*FRAGMENT, *SHAPE_FIELDS)
         .agg(*totals)
-        .groupBy(*FRAGMENT)
+    )
+    return (
+        gather_by(calls, *FRAGMENT)
         .agg(F.sort_array(F.collect_list(call)).alias("calls"))
         .withColumn("call_set", shape_id("calls"))
         .select(*FRAGMENT, "call_set", F.inline("calls"))
         # Every fragment of a group has each of its calls once, so each call sees the whole group.
         .groupBy("window_ms", "call_set", *SHAPE_FIELDS)
         .agg(F.min("trace_id").alias("trace_id"), F.count("*").alias("trace_count"), *totals)
-        .select(*FRAGMENT, *SHAPE_FIELDS, "trace_count", "requests", "start_ns", "end_ms")
+        .select(
+            "window_ms", "trace_id", *SHAPE_FIELDS, "trace_count", "requests", "start_ns", "end_ms"
+        )
     )

@@ -4,7 +4,7 @@ import operator
 from collections.abc import Callable, Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
@@ -19,6 +19,14 @@ def union_all(parts: Iterable[DataFrame | None]) -> DataFrame:
     return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), present)
 
 
+def gather_by(rows: DataFrame, *keys: str) -> GroupedData:
+    """``groupBy`` for collecting groups of bounded size into arrays.
+
+    Arrays do not shrink by being started before the shuffle, so this shuffles the plain rows.
+    """
+    return (rows if rows.isStreaming else rows.repartition(*keys)).groupBy(*keys)
+
+
 def _has_no_nulls(value: Column, data_type: DataType) -> Column:
     if isinstance(data_type, StructType):
         return all_of(_has_no_nulls(value[field.name], field.dataType) for field in data_type)

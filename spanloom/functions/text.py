@@ -18,10 +18,11 @@ def fill(template: str, *values: Column) -> Column:
     return F.concat(*parts)
 
 
-def spans_text(spans: Column | str, *fields: str) -> Column:
-    """An array of spans on one line: ``fields`` joined by colons, and spans by commas."""
+def span_text(span: Column, *fields: str) -> Column:
+    """A span's ``fields`` joined by colons."""
+    return F.concat_ws(":", *(span[field].cast("string") for field in fields))
 
-    def entry(span: Column) -> Column:
-        return F.concat_ws(":", *(span[field].cast("string") for field in fields))
 
-    return F.array_join(F.transform(spans, entry), ",")
+def spans_text(spans: Column | str, *fields: str) -> Column:
+    """An array of spans on one line: each as :func:`span_text`, joined by commas."""
+    return F.array_join(F.transform(spans, lambda span: span_text(span, *fields)), ",")

@@ -6,15 +6,19 @@ call which that span produced, and the steps for which it stays current. Span li
 together from these versions last.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.functions.records import union_all
+from spanloom.functions.records import gather_by, union_all
 from spanloom.functions.shapes import SHAPE_FIELDS, encode_names, sequence_id
 from spanloom.functions.time import extent_ns, floor_to
+from spanloom.operators import report
 from spanloom.operators.running import THROUGH_ROW, WHOLE_GROUP, Running, with_running
 from spanloom.operators.skew import hot_keys, reusable, slice_by_range
 from spanloom.operators.traces import FRAGMENT, SHAPE_GROUP, merge_calls, single_calls
+from spanloom.sources.layouts import stored_span, trace_records
 
 _SLICE = (*FRAGMENT, "slice")
 
@@ -62,6 +66,8 @@ def fragment_history(spans: DataFrame, earlier_calls: DataFrame | None = None) -
         {
             "step": updates.over(fragment_so_far),
             "steps": updates.over(fragment.rowsBetween(*WHOLE_GROUP)),
+            "trace_start_ns": F.min("start_ns").over(fragment_so_far),
+            "trace_end_ms": F.max("end_ms").over(fragment_so_far),
         }
     )
 
@@ -88,11 +94,12 @@ def fragment_history(spans: DataFrame, earlier_calls: DataFrame | None = None) -
         "step",
         "last_step",
         "call",
-        F.min("start_ns").over(fragment_so_far).alias("start_ns"),
-        F.max("end_ms").over(fragment_so_far).alias("end_ms"),
+        F.col("trace_start_ns").alias("start_ns"),
+        F.col("trace_end_ms").alias("end_ms"),
+        extent_ns("trace_start_ns", "trace_end_ms").alias("duration_ns"),
         sequence_id(F.collect_list("shape_entry").over(fragment_so_far)).alias("shape_id"),
         F.count("shape_entry").over(fragment_so_far).cast("int").alias("span_count"),
-    ).withColumn("duration_ns", extent_ns("start_ns", "end_ms"))
+    )
 
 
 def _blocks(history: DataFrame, update: Column) -> DataFrame:
@@ -101,39 +108,68 @@ def _blocks(history: DataFrame, update: Column) -> DataFrame:
     last_block = f"(last_step - 1) div {_BLOCK_STEPS}"
     made_here = F.expr(f"step > 0 AND {first_block} = block") & update.isNotNull()
     own_update = F.when(made_here, F.struct("step", update.alias("fields")))
-    return (
+    in_blocks = (
         history.where("last_step > 0")
         .withColumn("block", F.expr(f"explode(sequence({first_block}, {last_block}))"))
-        .groupBy(*_SLICE, "block")
-        .agg(
-            F.sort_array(F.collect_list(F.struct("call", "step", "last_step"))).alias("versions"),
-            F.collect_list(own_update).alias("updates"),
-        )
+        .select(*_SLICE, "block", "step", "last_step", "call", own_update.alias("update"))
+    )
+    return gather_by(in_blocks, *_SLICE, "block").agg(
+        F.collect_list(F.struct("step", "last_step", "call")).alias("versions"),
+        F.collect_list("update").alias("updates"),
     )
 
 
-def expand_blocks(blocks: DataFrame) -> DataFrame:
+def expand_blocks(
+    blocks: DataFrame,
+    render: Callable[[Column], Column] = lambda call: call,
+    order: tuple[str, ...] = ("first_seq",),
+) -> DataFrame:
     """One row per update, with as ``spans`` the updating fragment's merged calls at that step.
 
-    The spans are in the order they first arrived, and ``span_trace_id`` is the trace they are of.
+    The calls, which are of trace ``span_trace_id``, are sorted by their ``order`` fields and
+    passed through ``render``. Both happen once per version, not once per update that shows it.
     """
+
+    def prepared(version: Column) -> Column:
+        return F.struct(
+            *(version["call"][name].alias(name) for name in order),
+            version["step"].alias("step"),
+            version["last_step"].alias("last_step"),
+            render(version["call"]).alias("entry"),
+        )
+
     with_spans = """
         inline(transform(updates, u -> struct(
             u.fields AS fields,
-            filter(versions, v -> v.step <= u.step AND u.step <= v.last_step).call AS spans
+            filter(versions, v -> v.step <= u.step AND u.step <= v.last_step).entry AS spans
         )))
     """
-    return blocks.selectExpr("window_ms", "trace_id AS span_trace_id", with_spans).select(
-        "window_ms", "fields.*", "span_trace_id", "spans"
+    return (
+        blocks.withColumnRenamed("trace_id", "span_trace_id")
+        .withColumn("versions", F.sort_array(F.transform("versions", prepared)))
+        .selectExpr("window_ms", "span_trace_id", with_spans)
+        .select("window_ms", "fields.*", "span_trace_id", "spans")
     )
 
 
+def update_records(blocks: DataFrame) -> DataFrame:
+    """The updates of :func:`reduced_update_blocks` in the trace log's layout."""
+    updates = expand_blocks(blocks, stored_span, order=("start_ns", "first_seq"))
+    return trace_records(updates, span_list=F.col("spans"))
+
+
+def update_listings(blocks: DataFrame) -> DataFrame:
+    """The updates of :func:`reduced_update_blocks` as the text of the diagnostic listing."""
+    updates = expand_blocks(blocks, report.listing_line)
+    return report.as_text(updates, report.listing_lines(span_lines=F.col("spans")))
+
+
 _FRAGMENT_STATE = ("seq", "append_time", "trace_id", "start_ns", "end_ms", "duration_ns")
 
 
-def fragment_updates(history: DataFrame) -> DataFrame:
-    """One row per span: its fragment as it stands after that span."""
-    return expand_blocks(_blocks(history, F.struct(*_FRAGMENT_STATE)))
+def fragment_update_blocks(history: DataFrame) -> DataFrame:
+    """For :func:`expand_blocks`: per span, its fragment as it stands after that span."""
+    return _blocks(history, F.struct(*_FRAGMENT_STATE))
 
 
 def coalesced_updates(history: DataFrame, interval_ms: int) -> DataFrame:

@@ -1,22 +1,17 @@
-"""Event time, windows and lateness.
+"""Event time and windows.
 
 A span's event time is its start. The stream's clock is the greatest start that has arrived so
-far, across all traces and hosts. It advances with every span, not with every micro-batch as a
-watermark does, so which spans are late follows from the log alone.
+far, across all traces and hosts.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.functions.time import NS_PER_MS, floor_div, floor_to, join_ns, period_ms, whole_ms
-from spanloom.operators.running import BEFORE_ROW, THROUGH_ROW
-from spanloom.operators.skew import lookup, reusable, slice_by_range
+from spanloom.functions.time import floor_to, join_ns, period_ms, whole_ms
+from spanloom.operators.running import BEFORE_ROW
+from spanloom.operators.skew import slice_by_range
 from spanloom.settings import Windowing
 
-# All of 64-bit nanosecond time lies within this many eras of about 200 days either side of 1970.
-_ERAS = 512
-_ERA_MS = 2**63 // NS_PER_MS // _ERAS + 1
-
 
 def with_window(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """Add ``window_ms``, the beginning of the window in which each span starts."""
@@ -28,13 +23,6 @@ def with_sound_times(spans: DataFrame) -> DataFrame:
     return spans.where("start_ns > 0 AND duration_ms >= 0")
 
 
-def is_closed(clock_ms: int | None, windowing: Windowing) -> Column:
-    """Whether window ``window_ms`` has closed once the stream's clock shows ``clock_ms``."""
-    if clock_ms is None:
-        return F.lit(False)
-    return F.col("window_ms") <= clock_ms - windowing.lifetime_ms
-
-
 def with_stream_clock(spans: DataFrame) -> DataFrame:
     """Add ``stream_ms``, the clock just before each span arrives; null for the first.
 
@@ -79,76 +67,3 @@ def stamp_event_times(records: DataFrame, windowing: Windowing = Windowing()) ->
         time_source.alias("time_source"),
         floor_to(event_ms, windowing.size_ms).alias("window_ms"),
     )
-
-
-def window_closers(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
-    """Per window that has spans: ``closer_seq``, the span that closed it; null while it is open.
-
-    One aggregation shrinks the log to a row or two per window. That spares a sort of the whole
-    log by arrival, and the result grows with the time covered, not with the traffic.
-    """
-    last_closed_ms = floor_to(whole_ms("start_ns") - windowing.lifetime_ms, windowing.size_ms)
-    firsts = (
-        with_window(spans, windowing)
-        .groupBy("window_ms", last_closed_ms.alias("last_closed_ms"))
-        .agg(F.min("seq").alias("seq"))
-    )
-    # A span closes every window up to last_closed_ms and leaves a mark there. A window's closer
-    # is the least mark on or after it, in its own era or in a later one.
-    timeline = firsts.selectExpr(
-        "stack(2, last_closed_ms, seq, window_ms, NULL) AS (window_ms, mark)"
-    ).withColumn("era", floor_div("window_ms", _ERA_MS))
-    from_later_eras = (
-        timeline.groupBy("era")
-        .agg(F.min("window_ms").alias("window_ms"), F.min("mark").alias("mark"))
-        .withColumn("era", F.expr(f"explode(sequence({-_ERAS - 2}, era - 1))"))
-    )
-    backwards = Window.partitionBy("era").orderBy(F.desc("window_ms"), F.asc_nulls_last("mark"))
-    return (
-        timeline.unionByName(from_later_eras)
-        .withColumn("closer_seq", F.min("mark").over(backwards.rowsBetween(*THROUGH_ROW)))
-        .where("mark IS NULL")
-        .distinct()
-        .select("window_ms", "closer_seq")
-    )
-
-
-def mark_late(
-    spans: DataFrame, windowing: Windowing = Windowing(), *, clock_ms: int | None = None
-) -> DataFrame:
-    """Add ``window_ms`` and ``is_late``: whether a span's window had closed before it arrived.
-
-    ``clock_ms`` is the stream's clock before the first of ``spans``, if they continue a log.
-    """
-    closers = reusable(window_closers(spans, windowing))
-    after_closer = F.expr("coalesce(closer_seq < seq, false)")
-    return (
-        lookup(with_window(spans, windowing), closers, ["window_ms"], "left")
-        .withColumn("is_late", after_closer | is_closed(clock_ms, windowing))
-        .drop("closer_seq")
-    )
-
-
-def on_time(marked: DataFrame) -> DataFrame:
-    """The spans that :func:`mark_late` did not mark."""
-    return marked.where("NOT is_late").drop("is_late")
-
-
-def accepted_spans(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
-    """The spans that arrive while their window is open, with their ``window_ms``."""
-    return on_time(mark_late(spans, windowing))
-
-
-def overdue_spans(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
-    """The late spans, with ``overdue_ms``: how far the clock was past their window's closing."""
-    # Every span moves the clock, but only the late ones need to cross the shuffle whole.
-    whole = F.struct("window_ms", *spans.columns)
-    narrow = mark_late(spans, windowing).select(
-        "seq", "start_ns", F.when(F.col("is_late"), whole).alias("span")
-    )
-    return (
-        with_stream_clock(narrow)
-        .where("span IS NOT NULL")
-        .select("span.*", "stream_ms")
-        .withColumn("overdue_ms", F.col("stream_ms") - F.col("window_ms") - windowing.lifetime_ms)
-    )

@@ -14,16 +14,17 @@ REPORT_HEADER = "New trace with {} spans (id: {}, traceCount: {})"
 REPORT_SPAN = "{} : {} für {} mit Anzahl {} und Trace Id {}"
 
 
-def listing_lines() -> Column:
-    """A reduced trace's diagnostic listing: its id, then its spans by first arrival."""
+def listing_line(call: Column) -> Column:
+    """A merged call's line in the diagnostic listing."""
+    fields = ("end_ms", "operation_name", "request_count")
+    return fill(LISTING_SPAN, whole_ms(call["start_ns"]), *(call[name] for name in fields))
 
-    def line(span: Column) -> Column:
-        start_ms = whole_ms(span["start_ns"])
-        return fill(
-            LISTING_SPAN, start_ms, span["end_ms"], span["operation_name"], span["request_count"]
-        )
 
-    return F.concat(F.array(fill(LISTING_HEADER, F.col("trace_id"))), F.transform("spans", line))
+def listing_lines(span_lines: Column | None = None) -> Column:
+    """A reduced trace's diagnostic listing: its id, then a line per span by first arrival."""
+    if span_lines is None:
+        span_lines = F.transform("spans", listing_line)
+    return F.array_prepend(span_lines, fill(LISTING_HEADER, F.col("trace_id")))
 
 
 def report_lines() -> Column:

@@ -22,6 +22,9 @@ MAX_SPREAD = 1_024
 # Rows that the hot-key probe expects to see of a key that is just hot.
 _PROBE_HITS = 100
 
+_BYTES_WORTH_A_TASK = 2**18
+_SMALLEST_SPLIT_BYTES = 2**22
+
 
 def input_bytes(rows: DataFrame) -> int:
     """Stored size of everything that ``rows`` are computed from. Runs no job."""
@@ -39,6 +42,13 @@ def reusable(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def across_cores(rows: DataFrame) -> DataFrame:
+    """Spread input that is too small for Spark to split, ahead of costly work on every row."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
+    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
+    return rows.repartition(tasks, "seq") if tasks > max(1, size // _SMALLEST_SPLIT_BYTES) else rows
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

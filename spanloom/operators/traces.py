@@ -15,11 +15,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spanloom.functions.records import gather_by
 from spanloom.functions.shapes import SHAPE_FIELDS, shape_id
 from spanloom.functions.time import extent_ns
 
-FRAGMENT = ("window_ms", "trace_id")
-SHAPE_GROUP = ("window_ms", "shape_id")
+# The ids come first: Spark sorts by a prefix of the first key, and windows would nearly all tie.
+FRAGMENT = ("trace_id", "window_ms")
+SHAPE_GROUP = ("shape_id", "window_ms")
 CALL_FIELDS = (
     *SHAPE_FIELDS,
     "span_id",
@@ -52,7 +54,7 @@ def merge_calls(calls: DataFrame, *within: str) -> DataFrame:
     further span adds 1 to the first one's request count, whatever count it carries itself.
     ``within`` names more grouping columns.
     """
-    keys = (*within, *FRAGMENT, "operation_name")
+    keys = (*FRAGMENT, *within, "operation_name")
     merged = calls.groupBy(*keys).agg(
         F.min("first_seq").alias("first_seq"),
         F.max("seq").alias("seq"),
@@ -89,7 +91,7 @@ def assemble_fragments(
     Spark cannot prune fields inside a collected array, so callers name the ``fields`` they need.
     """
     return (
-        calls.groupBy(*within, *FRAGMENT)
+        gather_by(calls, *FRAGMENT, *within)
         .agg(
             F.min("first_seq").alias("first_seq"),
             F.max("seq").alias("seq"),
@@ -138,7 +140,7 @@ def merge_traces(traces: DataFrame, *within: str) -> DataFrame:
     ``span_trace_id``, and the widest bounds. Request counts are not added up across traces.
     """
     return (
-        traces.groupBy(*within, *SHAPE_GROUP)
+        traces.groupBy(*SHAPE_GROUP, *within)
         .agg(
             F.min("first_seq").alias("first_seq"),
             F.max("seq").alias("seq"),

@@ -9,12 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.records import stable_sort
-from spanloom.functions.text import hex_id, spans_text
+from spanloom.functions.text import hex_id, span_text, spans_text
 from spanloom.functions.time import epoch_ns, join_ns
-from spanloom.operators import changelog, event_time, report, traces
+from spanloom.operators import changelog, event_time, lateness, report, traces
 from spanloom.plans import archive, incremental, reconstruction, translation, views
 from spanloom.settings import LENIENT_KEYS
-from spanloom.sources.layouts import nested_trace_records, span_list_with_start_ns
+from spanloom.sources.layouts import nested_trace_records
 from spanloom.sources.logs import read_spans, read_table, table_path
 from spanloom.sources.scratch import new_folder
 
@@ -29,7 +29,7 @@ def _run(
 
 def translate_span_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed spans inside the collector's batches."""
-    spans = _run(translation.translate_batches, spark, data_dir, "span_batches")
+    spans = _run(translation.translate_batch_log, spark, data_dir, "span_batches")
     return views.flat_spans(spans, *views.batch_position())
 
 
@@ -88,7 +88,8 @@ def merge_repeated_calls(spark: SparkSession, data_dir: str) -> DataFrame:
     """One counted span per window, trace and operation, late spans included."""
     spans = event_time.with_window(read_spans(spark, data_dir))
     return traces.merge_calls(traces.single_calls(spans)).selectExpr(
-        *traces.FRAGMENT,
+        "window_ms",
+        "trace_id",
         "operation_name",
         "span_id",
         "start_ns",
@@ -113,7 +114,7 @@ def assemble_window_traces(spark: SparkSession, data_dir: str) -> DataFrame:
         "overall_request_count",
         "trace_count",
         F.size("span_list").alias("span_count"),
-        spans_text(span_list_with_start_ns(), *views.TIMED).alias("spans"),
+        views.span_list_text(views.TIMED).alias("spans"),
     )
 
 
@@ -131,15 +132,19 @@ def batches_to_reduced_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trace's part in its window as it stands after every accepted span."""
-    history = changelog.fragment_history(event_time.accepted_spans(read_spans(spark, data_dir)))
-    return changelog.fragment_updates(history).select(
+    history = changelog.fragment_history(lateness.accepted_spans(read_spans(spark, data_dir)))
+    updates = changelog.expand_blocks(
+        changelog.fragment_update_blocks(history), lambda call: span_text(call, *views.COUNTED)
+    )
+    return updates.select(
         "seq",
-        *traces.FRAGMENT,
+        "window_ms",
+        "trace_id",
         "start_ns",
         "end_ms",
         "duration_ns",
         F.size("spans").alias("span_count"),
-        spans_text("spans", *views.COUNTED).alias("spans"),
+        F.array_join("spans", ",").alias("spans"),
     )
 
 
@@ -198,7 +203,7 @@ def compact_trace_history(spark: SparkSession, data_dir: str) -> DataFrame:
         "hour_ms",
         "trace_id",
         "duration_ns",
-        spans_text("span_list", "span_id").alias("span_ids"),
+        views.span_list_text(["span_id"]).alias("span_ids"),
         "records",
         "trace_count",
         join_ns("start_time").alias("start_ns"),
@@ -218,7 +223,7 @@ def upsert_trace_table(spark: SparkSession, data_dir: str) -> DataFrame:
         "end_ms",
         "duration_ns",
         F.col("trace_count").cast("long"),
-        spans_text("span_list", *views.COUNTED).alias("spans"),
+        views.span_list_text(views.COUNTED).alias("spans"),
     )
 
 
@@ -227,7 +232,8 @@ def merge_late_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     job = incremental.load_spans
     by_start = stable_sort("spans", key=lambda span: span["start_ns"])
     return _run(job, spark, data_dir, "span_log", loads=INCREMENTAL_LOADS).select(
-        *traces.FRAGMENT,
+        "window_ms",
+        "trace_id",
         "start_ns",
         "end_ms",
         "duration_ns",

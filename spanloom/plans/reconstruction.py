@@ -3,8 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.functions.records import is_complete
-from spanloom.operators import changelog, event_time, report, traces
+from spanloom.operators import changelog, event_time, lateness, report, traces
 from spanloom.operators.skew import reusable
 from spanloom.plans import translation
 from spanloom.settings import AttributeKeys, Windowing
@@ -21,37 +20,23 @@ LATE_SPANS = "late_spans"
 SET_ASIDE = "quarantine/spans"
 
 
-def set_aside(records: DataFrame, marked: DataFrame) -> DataFrame:
-    """The span-log records that reconstruction leaves out: ``incomplete`` or ``late``."""
-    incomplete = records.where(~is_complete(records)).withColumn("reason", F.lit("incomplete"))
-    late = layouts.span_records(marked.where("is_late"), F.lit("late").alias("reason"))
-    return incomplete.unionByName(late)
-
-
-def _admit(spark: SparkSession, source: str, windowing: Windowing) -> tuple[DataFrame, DataFrame]:
-    """The accepted spans of a stored log, and its other records."""
-    records = read_span_log(spark, source)
-    marked = event_time.mark_late(layouts.spans_from_records(records), windowing)
-    return event_time.on_time(marked), set_aside(records, marked)
-
-
 def reduce_span_log(
     spark: SparkSession, source: str, output: str, *, windowing: Windowing = Windowing()
 ) -> DataFrame:
     """Write one reduced trace per window and shape to the trace log ``traces``, and return it."""
-    accepted, others = _admit(spark, source, windowing)
-    tables = {TRACES: layouts.trace_records(traces.reduce_traces(accepted)), SET_ASIDE: others}
-    return write_tables(tables, output)[TRACES]
+    admitted = lateness.admit(read_span_log(spark, source), windowing)
+    records = layouts.trace_records(traces.reduce_traces(admitted.spans))
+    return write_tables({TRACES: records, SET_ASIDE: admitted.set_aside}, output)[TRACES]
 
 
 def replay_updates(
     spark: SparkSession, source: str, output: str, *, windowing: Windowing = Windowing()
 ) -> DataFrame:
     """Rebuild the trace log ``traces`` as the live job publishes it, with an update per span."""
-    accepted, others = _admit(spark, source, windowing)
-    history = reusable(changelog.fragment_history(accepted))
-    updates = changelog.expand_blocks(changelog.reduced_update_blocks(history))
-    return write_tables({TRACES: layouts.trace_records(updates), SET_ASIDE: others}, output)[TRACES]
+    admitted = lateness.admit(read_span_log(spark, source), windowing)
+    history = reusable(changelog.fragment_history(admitted.spans))
+    records = changelog.update_records(changelog.reduced_update_blocks(history))
+    return write_tables({TRACES: records, SET_ASIDE: admitted.set_aside}, output)[TRACES]
 
 
 def assemble_span_log(
@@ -67,11 +52,11 @@ def list_reduced_traces(
     spark: SparkSession, source: str, output: str, *, windowing: Windowing = Windowing()
 ) -> DataFrame:
     """Write the text ``listing`` of every finished reduced trace, and return its lines."""
-    accepted, _ = _admit(spark, source, windowing)
-    reduced = traces.reduce_traces(accepted)
+    spans = layouts.spans_from_records(read_span_log(spark, source))
+    reduced = traces.reduce_traces(lateness.accepted_spans(spans, windowing))
     listed = materialize(reduced.select(*traces.FRAGMENT, report.listing_lines().alias("lines")))
     write_table(report.as_text(listed, F.col("lines")), f"{output}/{LISTING}")
-    return report.as_numbered_lines(listed, F.col("lines"), *traces.FRAGMENT)
+    return report.as_numbered_lines(listed, F.col("lines"), "window_ms", "trace_id")
 
 
 def collect_late_spans(
@@ -79,7 +64,7 @@ def collect_late_spans(
 ) -> DataFrame:
     """Write the spans that missed their window to ``late_spans``, a span log fit for replay."""
     spans = layouts.spans_from_records(read_span_log(spark, source))
-    late = event_time.overdue_spans(spans, windowing)
+    late = lateness.overdue_spans(spans, windowing)
     records = layouts.span_records(late, "window_ms", "stream_ms", "overdue_ms")
     return write_table(records, f"{output}/{LATE_SPANS}")
 
@@ -102,7 +87,7 @@ def backfill(
 
     Each stage reads what the one before has stored. Returns the reduced traces.
     """
-    translation.translate_batches(spark, source, output, keys=keys)
+    translation.translate_batch_log(spark, source, output, keys=keys)
     reduced = reduce_span_log(spark, f"{output}/{translation.SPANS}", output, windowing=windowing)
     report_trace_log(spark, f"{output}/{TRACES}", output)
     return reduced

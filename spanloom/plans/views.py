@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from spanloom.functions.text import spans_text
 from spanloom.functions.time import join_ns, period_ms
 from spanloom.settings import Windowing
-from spanloom.sources.layouts import span_list_with_start_ns
 
 COUNTED = ("span_id", "request_count")
 TIMED = ("span_id", "start_ns", "end_ms", "request_count")
@@ -24,6 +23,13 @@ def record_window(windowing: Windowing = Windowing()) -> Column:
     return period_ms(join_ns("start_time"), windowing.size_ms).alias("window_ms")
 
 
+def span_list_text(fields: Sequence[str]) -> Column:
+    """A trace record's spans on one line. Only the named ``fields`` are read from storage."""
+    starts = F.transform("span_list.start_time", lambda start: join_ns(start))
+    arrays = {name: starts if name == "start_ns" else F.col(f"span_list.{name}") for name in fields}
+    return spans_text(F.arrays_zip(*(array.alias(name) for name, array in arrays.items())), *fields)
+
+
 def flat_spans(records: DataFrame, *leading: Column | str) -> DataFrame:
     """Span records after the ``leading`` columns, with the start as one number."""
     return records.select(
@@ -50,5 +56,5 @@ def flat_traces(records: DataFrame, span_fields: Sequence[str], *leading: str) -
         "end_ms",
         "duration_ns",
         F.col("trace_count").cast("long"),
-        spans_text(span_list_with_start_ns(), *span_fields).alias("spans"),
+        span_list_text(span_fields).alias("spans"),
     )

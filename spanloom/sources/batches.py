@@ -4,12 +4,14 @@ The ``protobuf`` runtime parses payloads inside ``mapInArrow``, so no Spark pack
 one corrupt payload costs only itself.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, DataType, IntegerType
 
 from spanloom.shipping import ship_with_tasks
@@ -43,9 +45,12 @@ WIRE_LAYOUT = {
     "Text": [(1, "value", "string")],
 }
 
+# Most spans repeat the same few entries. Left as bytes, each distinct one is read only once.
+_OPAQUE_ENTRIES = {**WIRE_LAYOUT, "Attributes": [(1, "entries", "repeated bytes")]}
 
-def batch_message_class() -> type:
-    """The message class for a batch, built from :data:`WIRE_LAYOUT`."""
+
+def _parser(layout: dict, message_name: str) -> Callable:
+    """A function that parses bytes as one message of ``layout``."""
     try:
         from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
     except ImportError as error:
@@ -53,13 +58,13 @@ def batch_message_class() -> type:
 
     kinds = descriptor_pb2.FieldDescriptorProto
     file = descriptor_pb2.FileDescriptorProto(name="span_batch.proto", syntax="proto3")
-    for message_name, fields in WIRE_LAYOUT.items():
-        message = file.message_type.add(name=message_name)
-        for number, name, declaration in fields:
+    for name, fields in layout.items():
+        message = file.message_type.add(name=name)
+        for number, field_name, declaration in fields:
             qualifier, _, kind = declaration.rpartition(" ")
             label = kinds.LABEL_REPEATED if qualifier == "repeated" else kinds.LABEL_OPTIONAL
-            field = message.field.add(name=name, number=number, label=label)
-            if kind in WIRE_LAYOUT:
+            field = message.field.add(name=field_name, number=number, label=label)
+            if kind in layout:
                 field.type, field.type_name = kinds.TYPE_MESSAGE, f".{kind}"
             else:
                 field.type = kinds.Type.Value(f"TYPE_{kind.upper()}")
@@ -69,60 +74,84 @@ def batch_message_class() -> type:
                 field.oneof_index = 0
     pool = descriptor_pool.DescriptorPool()
     pool.Add(file)
-    return message_factory.GetMessageClass(pool.FindMessageTypeByName("Batch"))
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName(message_name)).FromString
 
 
-def _parsed(payloads: pa.Array, message_class: type) -> Iterator:
-    """Each payload's spans, or None for a null or corrupt payload."""
+def _span_counts(payloads: pa.Array) -> pa.Array:
+    """Each payload's number of spans, or null if it is null or damaged anywhere."""
+    parse = _parser(WIRE_LAYOUT, "Batch")
     from google.protobuf.message import DecodeError
 
-    for payload in payloads.to_pylist():
+    def count(payload: bytes | None) -> int | None:
         try:
-            yield None if payload is None else message_class.FromString(payload).spans
+            return None if payload is None else len(parse(payload).spans)
         except (DecodeError, UnicodeDecodeError):
-            yield None
-
-
-def _time(span, name: str) -> tuple[int, int] | None:
-    if not span.HasField(name):
-        return None
-    time = getattr(span, name)
-    return time.seconds, time.nanos
-
-
-def _raw_span(span) -> tuple:
-    """One span's values in the order of :data:`schemas.RAW_SPAN`."""
-    attributes = {
-        entry.key: entry.value.text.value or ("" if entry.value.HasField("text") else None)
-        for entry in span.attributes.entries
+            return None
+
+    return pa.array(map(count, payloads.to_pylist()), pa.int32())
+
+
+def _offsets(lengths: np.ndarray) -> pa.Array:
+    return pa.array(np.concatenate([[0], np.cumsum(lengths)]), pa.int32())
+
+
+def _times(spans: list, name: str) -> pa.Array:
+    times = [getattr(span, name) for span in spans]
+    seconds = pa.array([time.seconds for time in times], pa.int64())
+    nanos = pa.array([time.nanos for time in times], pa.int32())
+    unset = pa.array([not span.HasField(name) for span in spans], pa.bool_())
+    return pa.StructArray.from_arrays([seconds, nanos], ["seconds", "nanos"], mask=unset)
+
+
+def _attribute_maps(spans: list) -> pa.Array:
+    per_span = [span.attributes.entries[:] for span in spans]
+    owners = np.repeat(np.arange(len(spans)), list(map(len, per_span)))
+    entries = pa.array(per_span, pa.list_(pa.binary())).flatten().dictionary_encode()
+
+    distinct = list(map(_parser(WIRE_LAYOUT, "Entry"), entries.dictionary.to_pylist()))
+    keys = pa.array([entry.key for entry in distinct], pa.string())
+    texts = [entry.value.text.value if entry.value.HasField("text") else None for entry in distinct]
+
+    key_codes = keys.dictionary_encode().indices.take(entries.indices).to_numpy()
+    is_last = ~pd.Index(owners * len(keys) + key_codes).duplicated(keep="last")
+    kept = entries.indices.filter(pa.array(is_last))
+    lengths = np.bincount(owners[is_last], minlength=len(spans))
+    values = pa.array(texts, pa.string())
+    return pa.MapArray.from_arrays(_offsets(lengths), keys.take(kept), values.take(kept))
+
+
+def _span_lists(payloads: pa.Array) -> pa.Array:
+    """Each payload's raw spans, or null if it is null or damaged anywhere."""
+    counts = _span_counts(payloads)
+    readable = map(_parser(_OPAQUE_ENTRIES, "Batch"), payloads.filter(counts.is_valid()).to_pylist())
+    spans = [span for batch in readable for span in batch.spans[:]]
+    codes = [span.status.code if span.HasField("status") else None for span in spans]
+    columns = {
+        "trace_id": pa.array([span.trace_id for span in spans], pa.binary()),
+        "span_id": pa.array([span.span_id for span in spans], pa.binary()),
+        "parent_span_id": pa.array([span.parent_span_id for span in spans], pa.binary()),
+        "start_time": _times(spans, "start_time"),
+        "end_time": _times(spans, "end_time"),
+        "status_code": pa.array(codes, pa.int32()),
+        "attributes": _attribute_maps(spans),
     }
-    return (
-        span.trace_id,
-        span.span_id,
-        span.parent_span_id,
-        _time(span, "start_time"),
-        _time(span, "end_time"),
-        span.status.code if span.HasField("status") else None,
-        attributes,
-    )
+    offsets = _offsets(counts.fill_null(0).to_numpy())
+    records = pa.record_batch(columns).to_struct_array()
+    return pa.ListArray.from_arrays(offsets, records, mask=counts.is_null())
 
 
-def _map_payloads(batches: DataFrame, name: str, data_type: DataType, read) -> DataFrame:
-    """Add column ``name``, ``read`` of each payload's spans, and the payload's ``status``.
+def _map_payloads(
+    batches: DataFrame, name: str, data_type: DataType, read: Callable[[pa.Array], pa.Array]
+) -> DataFrame:
+    """Add column ``name``, ``read`` from the payloads, and each payload's ``status``.
 
     Only unreadable payloads, which the quarantine needs, are sent back from Python.
     """
-    arrow_type = to_arrow_type(data_type)
 
     def convert(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        import pyarrow.compute as pc
-
-        message_class = batch_message_class()
         for chunk in chunks:
-            payloads = chunk.column("payload")
-            parsed = _parsed(payloads, message_class)
-            values = pa.array([None if spans is None else read(spans) for spans in parsed], arrow_type)
-            unreadable = pc.if_else(values.is_null(), payloads, None)
+            values = read(chunk["payload"])
+            unreadable = pc.if_else(values.is_null(), chunk["payload"], None)
             position = chunk.schema.get_field_index("payload")
             yield chunk.set_column(position, "payload", unreadable).append_column(name, values)
 
@@ -141,11 +170,9 @@ def decode_batches(batches: DataFrame) -> DataFrame:
     A payload that is damaged anywhere yields no spans at all, and only such payloads are kept in
     ``payload``. An attribute key's last entry wins, and a value that is not text is null.
     """
-    return _map_payloads(
-        batches, "spans", ArrayType(schemas.RAW_SPAN), lambda spans: list(map(_raw_span, spans))
-    )
+    return _map_payloads(batches, "spans", ArrayType(schemas.RAW_SPAN), _span_lists)
 
 
 def count_batch_spans(batches: DataFrame) -> DataFrame:
     """As :func:`decode_batches`, but with only ``span_count`` in place of the spans."""
-    return _map_payloads(batches, "span_count", IntegerType(), len)
+    return _map_payloads(batches, "span_count", IntegerType(), _span_counts)

@@ -54,24 +54,26 @@ def span_records(spans: DataFrame, *extra: Column | str) -> DataFrame:
     return _log_records(spans, "span_id", "trace_id", start_time, *_AFTER_START, *extra)
 
 
-def trace_records(traces: DataFrame, *extra: Column | str) -> DataFrame:
-    """Traces in the trace log's layout, followed by ``extra`` columns.
+def stored_span(call: Column) -> Column:
+    """A merged call of trace ``span_trace_id`` as an element of a trace record's ``span_list``."""
+    fields = {name: call[name] for name in _AFTER_START}
+    fields["request_count"] = fields["request_count"].cast("int")
+    return F.struct(
+        call["span_id"].alias("span_id"),
+        F.col("span_trace_id").alias("trace_id"),
+        split_ns(call["start_ns"]).alias("start_time"),
+        *(value.alias(name) for name, value in fields.items()),
+    )
 
-    Spans are sorted by start, and equal starts stay in the order they first arrived. A record
-    takes the log position of the last span that went into it.
-    """
 
-    def stored(span: Column) -> Column:
-        fields = {name: span[name] for name in _AFTER_START}
-        fields["request_count"] = fields["request_count"].cast("int")
-        return F.struct(
-            span["span_id"].alias("span_id"),
-            F.col("span_trace_id").alias("trace_id"),
-            split_ns(span["start_ns"]).alias("start_time"),
-            *(value.alias(name) for name, value in fields.items()),
-        )
-
-    by_start = stable_sort("spans", key=lambda span: span["start_ns"])
+def trace_records(traces: DataFrame, span_list: Column | None = None) -> DataFrame:
+    """Traces in the trace log's layout, each at the log position of the last span in it.
+
+    Unless given ready-made, ``span_list`` is the trace's ``spans`` sorted by start, where equal
+    starts stay in the order they first arrived.
+    """
+    if span_list is None:
+        span_list = F.transform(stable_sort("spans", lambda call: call["start_ns"]), stored_span)
     return _log_records(
         traces,
         "trace_id",
@@ -80,8 +82,7 @@ def trace_records(traces: DataFrame, *extra: Column | str) -> DataFrame:
         "duration_ns",
         F.lit(1).alias("overall_request_count"),
         F.col("trace_count").cast("int"),
-        F.transform(by_start, stored).alias("span_list"),
-        *extra,
+        span_list.alias("span_list"),
     )
 
 
@@ -115,10 +116,3 @@ def nested_trace_records(records: DataFrame) -> DataFrame:
             {"start_ns": split_ns("start_ns"), "span_list": F.transform("span_list", nested)}
         ).withColumnRenamed("start_ns", "start_time")
     return complete.select(F.lit(layout).alias("layout"), "*")
-
-
-def span_list_with_start_ns() -> Column:
-    """A nested record's ``span_list``, each span with a ``start_ns`` field added."""
-    return F.transform(
-        "span_list", lambda span: span.withField("start_ns", join_ns(span["start_time"]))
-    )

@@ -1,39 +1,23 @@
-"""The exact lateness rule on a stream.
+"""The exact lateness rule on a stream: each micro-batch continues where the last one left off."""
 
-A watermark moves once per micro-batch, so what it drops depends on how the stream happens to be
-cut. Here each micro-batch goes through the batch rule, starting from the clock the last one left.
-"""
+from pyspark.sql import DataFrame, SparkSession
 
-from typing import NamedTuple
-
-from pyspark.sql import Column, DataFrame, SparkSession
-
-from spanloom.functions.time import whole_ms
-from spanloom.operators import event_time
-from spanloom.plans.reconstruction import SET_ASIDE, set_aside
+from spanloom.operators import lateness
+from spanloom.plans.reconstruction import SET_ASIDE
 from spanloom.settings import Windowing
 from spanloom.sources import schemas
-from spanloom.sources.layouts import spans_from_records
 from spanloom.sources.logs import stream_log
 from spanloom.streaming.microbatch import MicroBatch
 
 
-class Admission(NamedTuple):
-    """A micro-batch's accepted spans, and whether a ``window_ms`` is closed after it."""
-
-    spans: DataFrame
-    is_closed: Column
-
-
 def stream_span_log(spark: SparkSession, source: str | DataFrame) -> DataFrame:
     """The records of a growing span log, whether or not they came in collector batches."""
     return stream_log(spark, source, schemas.with_span_index(schemas.SPAN_LOG))
 
 
-def admit(batch: MicroBatch, windowing: Windowing) -> Admission:
-    """Accept a micro-batch of span-log records, and set the incomplete and late ones aside."""
-    spans = spans_from_records(batch.rows)
-    clock_before, clock_after = batch.advance_clock(spans, whole_ms("start_ns"))
-    marked = event_time.mark_late(spans, windowing, clock_ms=clock_before)
-    batch.append(SET_ASIDE, set_aside(batch.rows, marked))
-    return Admission(event_time.on_time(marked), event_time.is_closed(clock_after, windowing))
+def admit(batch: MicroBatch, windowing: Windowing) -> lateness.Admission:
+    """Accept a micro-batch of span-log records, and quarantine the incomplete and late ones."""
+    admitted = lateness.admit(batch.rows, windowing, batch.carried_number("last_closed_ms"))
+    batch.carry_number("last_closed_ms", admitted.last_closed_ms)
+    batch.append(SET_ASIDE, admitted.set_aside)
+    return admitted

@@ -5,7 +5,7 @@ span's first delivery instead of its latest, and a stream-stream join would put
 hot caller into one task.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.attributes import APP, OPERATION, attribute_or_empty, has_ids
@@ -31,11 +31,11 @@ CALL_LINK_COLUMNS = """
 _DELIVERY_ORDER = ("append_time", "seq")
 
 
-def _is_recent(batch: MicroBatch, rows: DataFrame, horizon_ms: int) -> Column:
-    """Whether a row lies within ``horizon_ms`` of the latest append time so far."""
+def _recent(rows: DataFrame, horizon_ms: int) -> DataFrame:
+    """The rows appended within ``horizon_ms`` of the latest one."""
     appended_ms = F.unix_millis("append_time")
-    _, now_ms = batch.advance_clock(rows, appended_ms)
-    return F.lit(False) if now_ms is None else appended_ms >= now_ms - horizon_ms
+    (now_ms,) = rows.agg(F.max(appended_ms)).first()
+    return rows if now_ms is None else rows.where(appended_ms >= now_ms - horizon_ms)
 
 
 def after_a_pause(deliveries: DataFrame, pause_ms: int) -> DataFrame:
@@ -76,8 +76,7 @@ def drop_redeliveries(
         deliveries = union_all([spans.withColumn("is_new", F.lit(True)), batch.carried("recent")])
         batch.append(SPANS, span_records(after_a_pause(deliveries, pause_ms).where("is_new")))
 
-        recent = deliveries.where(_is_recent(batch, spans, pause_ms))
-        sightings = recent.select(*SPAN_IDENTITY, *_DELIVERY_ORDER)
+        sightings = _recent(deliveries, pause_ms).select(*SPAN_IDENTITY, *_DELIVERY_ORDER)
         batch.carry("recent", latest_per_key(sightings, SPAN_IDENTITY, _DELIVERY_ORDER))
 
     return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
@@ -128,6 +127,6 @@ def link_calls(
         )
         spans = union_all([arrived, batch.carried("recent")])
         batch.append(CALL_LINKS, _new_links(spans, patience_ms))
-        batch.carry("recent", spans.where(_is_recent(batch, arrived, patience_ms)).drop("is_new"))
+        batch.carry("recent", _recent(spans, patience_ms).drop("is_new"))
 
     return each_batch(stream_log(spark, source, schemas.RAW_SPANS), sink, checkpoint, process)

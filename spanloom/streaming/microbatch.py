@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.sources import scratch
@@ -46,14 +46,15 @@ class MicroBatch:
         """What the previous micro-batch handed on, or None in the first."""
         return self.spark.read.parquet(f"{self._carried_in}/{name}") if self.id else None
 
-    def advance_clock(self, rows: DataFrame, time_ms: Column) -> tuple[int | None, int | None]:
-        """The greatest ``time_ms`` that the job has seen, before and after ``rows``."""
-        carried = self.carried("clock")
-        before = None if carried is None else carried.first().clock_ms
-        (after,) = rows.agg(F.greatest(F.max(time_ms), F.lit(before).cast("long"))).first()
+    def carry_number(self, name: str, number: int | None) -> None:
+        """:meth:`carry` for a single number."""
         one_row = self.spark.range(1, numPartitions=1)
-        self.carry("clock", one_row.select(F.lit(after).cast("long").alias("clock_ms")))
-        return before, after
+        self.carry(name, one_row.select(F.lit(number).cast("long").alias(name)))
+
+    def carried_number(self, name: str) -> int | None:
+        """:meth:`carried` for a single number."""
+        carried = self.carried(name)
+        return None if carried is None else carried.first()[name]
 
     def commit(self) -> None:
         """Run the writes."""

@@ -65,11 +65,14 @@ def reconstruct_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def report_trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that live reporting prints for the trace logs of both layouts."""
     sink = new_folder(spark)
-    sources = {
-        "nested": table_path(data_dir, "trace_log"),
-        "flat": table_path(data_dir, "flat_trace_log"),
-    }
-    reporting.report_live(spark, sources, sink, new_folder(spark), index_lines=True).catch_up()
+    reporting.report_live(
+        spark,
+        table_path(data_dir, "trace_log"),
+        sink,
+        new_folder(spark),
+        flat_source=table_path(data_dir, "flat_trace_log"),
+        index_lines=True,
+    ).catch_up()
     lines = _appended(spark, sink, reporting.REPORT_LINES, reporting.REPORT_LINE_COLUMNS)
     return lines.drop("span_index")
 

@@ -1,7 +1,5 @@
 """Live reporting, and all three live stages chained."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import DataFrame, SparkSession
 
 from spanloom.functions.records import union_all
@@ -31,24 +29,26 @@ REPORT_LINE_COLUMNS = f"{_RECORD_COLUMNS}, line_no int, line string"
 
 def report_live(
     spark: SparkSession,
-    sources: Mapping[str, str | DataFrame],
+    source: str | DataFrame | None,
     sink: str,
     checkpoint: str,
     *,
+    flat_source: str | DataFrame | None = None,
     windowing: Windowing = Windowing(),
     index_lines: bool = False,
 ) -> LiveJob:
     """Append a text ``report`` on every published trace, and a row to ``summaries``.
 
-    ``sources`` maps ``"nested"`` and ``"flat"`` to the trace log in that layout. Names may hold
-    line breaks, so the text cannot be split into lines again; ``index_lines`` also stores them
-    numbered in ``report_lines``.
+    ``source`` is a trace log in the nested layout and ``flat_source`` one in the flat layout;
+    either may be None. Names may hold line breaks, so the text cannot be split into lines again.
+    ``index_lines`` also stores them numbered in ``report_lines``.
     """
     records = union_all(
         nested_trace_records(
-            stream_log(spark, source, schemas.with_span_index(schemas.TRACE_LAYOUTS[layout]))
+            stream_log(spark, log, schemas.with_span_index(schemas.TRACE_LAYOUTS[layout]))
         )
-        for layout, source in sources.items()
+        for layout, log in (("nested", source), ("flat", flat_source))
+        if log is not None
     )
 
     def process(batch: MicroBatch) -> None:
@@ -77,9 +77,7 @@ def live_stages(
         "reconstruct": publish_every_update(
             spark, spans, sink, f"{checkpoint}/reconstruct", windowing=windowing
         ),
-        "report": report_live(
-            spark, {"nested": updates}, sink, f"{checkpoint}/report", windowing=windowing
-        ),
+        "report": report_live(spark, updates, sink, f"{checkpoint}/report", windowing=windowing),
     }
 
 

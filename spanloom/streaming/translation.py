@@ -5,9 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spanloom.plans.translation import translation_tables
 from spanloom.settings import AttributeKeys
 from spanloom.sources import schemas
-from spanloom.sources.batches import decode_batches
 from spanloom.sources.logs import stream_log
-from spanloom.sources.scratch import materialize
 from spanloom.streaming.jobs import LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
 
@@ -23,8 +21,7 @@ def translate_live(
     """Append the spans inside collector batches to the log ``spans``, quarantining bad input."""
 
     def process(batch: MicroBatch) -> None:
-        decoded = materialize(decode_batches(batch.rows))
-        for name, rows in translation_tables(decoded, keys).items():
+        for name, rows in translation_tables(batch.rows, keys).items():
             batch.append(name, rows)
 
     return each_batch(stream_log(spark, source, schemas.SPAN_BATCHES), sink, checkpoint, process)

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.records import union_all
-from spanloom.operators import changelog, report, traces
+from spanloom.operators import changelog, traces
+from spanloom.operators.lateness import Admission
 from spanloom.operators.repeats import latest_per_key
 from spanloom.operators.skew import reusable
 from spanloom.plans.incremental import FRAGMENT_COLUMNS
@@ -19,7 +20,7 @@ from spanloom.settings import Windowing
 from spanloom.sources.layouts import trace_records
 from spanloom.sources.scratch import materialize
 from spanloom.sources.upserts import UpsertTable, by_period
-from spanloom.streaming.admission import Admission, admit, stream_span_log
+from spanloom.streaming.admission import admit, stream_span_log
 from spanloom.streaming.jobs import COMMIT_INTERVAL_MS, LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
 
@@ -76,9 +77,8 @@ def publish_every_update(
         earlier_calls, earlier_tallies = _carry_open_calls(batch, admitted), batch.carried("shapes")
         history = reusable(changelog.fragment_history(admitted.spans, earlier_calls))
         blocks = materialize(changelog.reduced_update_blocks(history, earlier_tallies))
-        updates = changelog.expand_blocks(blocks)
-        batch.append(TRACES, trace_records(updates))
-        batch.append(LISTING, report.as_text(updates, report.listing_lines()))
+        batch.append(TRACES, changelog.update_records(blocks))
+        batch.append(LISTING, changelog.update_listings(blocks))
         tallies = changelog.shape_tallies(history, earlier_tallies)
         batch.carry("shapes", tallies.where(~admitted.is_closed))
 

@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from spanloom.session import build_session
+from tests.support.awkward import write_awkward_folder
 from tests.support.plans import as_if_large
 
 
@@ -34,6 +35,26 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root: str) -> str:
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(params=["sample", "awkward_as_if_large"])
+def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
+    """Run a test on the sample data, and on awkward data with the plans that large input gets."""
+    if request.param == "sample":
+        yield request.getfixturevalue("sample_dir")
+    else:
+        with as_if_large(spark, hot_key_rows=8):
+            yield request.getfixturevalue("awkward_dir")
+
+
 @pytest.fixture(params=["small_plans", "large_plans"])
 def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
     """Run a test twice: as it comes, and with the plans that large, skewed input gets."""

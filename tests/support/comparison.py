@@ -1,41 +1,17 @@
 """Comparing Spark's results with DuckDB's."""
 
-import inspect
-from collections.abc import Callable
 from pathlib import Path
-from types import ModuleType
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
-from spanloom.analytics import queries as analytics_queries
-from spanloom.calltrees import queries as calltree_queries
-from spanloom.models import queries as model_queries
-from spanloom.plans import queries as batch_queries
 from spanloom.sources import schemas
 from spanloom.sources.logs import table_path
-from spanloom.streaming import queries as live_queries
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
 
-def queries_in(*modules: ModuleType) -> list[Callable]:
-    return [
-        function
-        for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function)
-        and function.__module__ == module.__name__
-        and not name.startswith("_")
-    ]
-
-
-ALL_QUERIES = queries_in(
-    batch_queries, live_queries, analytics_queries, calltree_queries, model_queries
-)
-
-
 def duckdb_over(data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for table in schemas.TABLES:

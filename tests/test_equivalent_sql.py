@@ -2,14 +2,11 @@
 
 import pytest
 
+from spanloom.catalog import QUERIES
 from spanloom.equivalent_sql import equivalent_sql
-from tests.support.comparison import ALL_QUERIES, assert_matches_sql
-from tests.support.plans import as_if_large
+from tests.support.comparison import assert_matches_sql
 
-each_stated_query = pytest.mark.parametrize("query", list(filter(equivalent_sql, ALL_QUERIES)))
 
-
-@each_stated_query
-def test_on_sample_data(spark, data_root, query):
-    data_dir = f"{data_root}/sf0.01"
+@pytest.mark.parametrize("query", list(filter(equivalent_sql, QUERIES.values())))
+def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
