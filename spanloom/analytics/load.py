@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from spanloom.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, period_ms, whole_ms
 from spanloom.operators.repeats import SPAN_IDENTITY, first_deliveries
 from spanloom.operators.running import Running, with_running
-from spanloom.operators.skew import reusable
 from spanloom.sources.sinks import write_table
+from spanloom.sources.sizes import reusable
 
 TRACE_SKETCHES = "trace_sketches"
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from spanloom.functions.records import union_all
 from spanloom.functions.time import SECOND_MS, floor_to, whole_ms
 from spanloom.operators import changelog, event_time, lateness
-from spanloom.operators.skew import lookup, reusable
+from spanloom.operators.skew import lookup
 from spanloom.operators.traces import FRAGMENT, SHAPE_GROUP, fragment_shapes
 from spanloom.settings import Windowing
+from spanloom.sources.sizes import reusable
 
 
 def funnel(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:

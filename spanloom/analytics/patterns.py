@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from spanloom.functions.records import union_all
 from spanloom.functions.shapes import digest
 from spanloom.operators.graphs import connected_components
-from spanloom.operators.skew import lookup, reusable
+from spanloom.operators.skew import lookup
 from spanloom.sources.scratch import materialize
+from spanloom.sources.sizes import reusable
 
 # A pattern first tries only this many of the most common patterns per shared operation and size.
 _FIRST_TRIES = 4

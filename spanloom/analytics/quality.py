@@ -9,8 +9,9 @@ from spanloom.functions.shapes import digest
 from spanloom.functions.time import extent_ns, join_ns
 from spanloom.operators.quantiles import MEDIAN, exact_percentiles
 from spanloom.operators.repeats import SPAN_IDENTITY, first_deliveries, with_repeat_of
-from spanloom.operators.skew import lookup, reusable
+from spanloom.operators.skew import lookup
 from spanloom.sources import schemas
+from spanloom.sources.sizes import reusable
 
 
 def attribute_usage(raw_spans: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from spanloom.functions.time import extent_ns
 from spanloom.operators.event_time import with_sound_times, with_window
 from spanloom.operators.repeats import SPAN_IDENTITY, first_deliveries
-from spanloom.operators.skew import lookup, reusable
+from spanloom.operators.skew import lookup
 from spanloom.settings import Windowing
 from spanloom.sources.layouts import span_records
 from spanloom.sources.sinks import write_table
+from spanloom.sources.sizes import reusable
 
 SAMPLED_TRACES = "sampled_traces"
 SAMPLED_SPANS = "sampled_spans"

@@ -7,9 +7,9 @@ from spanloom.functions.records import gather_by
 from spanloom.functions.shapes import SHAPE_FIELDS, shape_id, shape_text
 from spanloom.functions.time import MINUTE_MS, floor_to
 from spanloom.operators.event_time import with_window
-from spanloom.operators.skew import reusable
 from spanloom.operators.traces import FRAGMENT, fragment_shapes
 from spanloom.settings import Windowing
+from spanloom.sources.sizes import reusable
 
 
 def catalog(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:

@@ -9,8 +9,8 @@ from spanloom.functions.text import hex_id
 from spanloom.functions.time import floor_div
 from spanloom.operators.event_time import with_window
 from spanloom.operators.quantiles import MEDIAN, exact_percentiles
-from spanloom.operators.skew import reusable
 from spanloom.settings import Windowing
+from spanloom.sources.sizes import reusable
 
 _CROSSES_HOSTS = "hostname != '' AND parent.hostname != '' AND hostname != parent.hostname"
 

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from spanloom.functions import attributes
 from spanloom.functions.time import epoch_ns
 from spanloom.operators.repeats import SPAN_IDENTITY, first_deliveries
-from spanloom.operators.skew import lookup, reusable
+from spanloom.operators.skew import lookup
+from spanloom.sources.sizes import reusable
 
 SIBLINGS = ("trace_id", "parent_span_id")
 TIMES = ("start_ns", "end_ns")

@@ -12,9 +12,10 @@ from spanloom.functions.text import hex_id
 from spanloom.operators.groups import map_whole_groups, split_off_large_groups
 from spanloom.operators.repeats import SPAN_IDENTITY, first_deliveries
 from spanloom.operators.running import BEFORE_ROW, Running, with_running
-from spanloom.operators.skew import lookup, reusable
+from spanloom.operators.skew import lookup
 from spanloom.shipping import ship_with_tasks
 from spanloom.sources.scratch import discard, materialize, materialize_measured
+from spanloom.sources.sizes import reusable
 
 ship_with_tasks(__name__)
 

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spanloom.analytics.patterns import distinct_patterns, trace_patterns
-from spanloom.operators.skew import lookup, reusable
+from spanloom.operators.skew import lookup
 from spanloom.sources.scratch import discard, materialize, materialize_measured
 from spanloom.sources.sinks import write_table
+from spanloom.sources.sizes import reusable
 
 CENTRES = "cluster_centres"
 

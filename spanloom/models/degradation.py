@@ -11,9 +11,10 @@ from pyspark.sql import functions as F
 
 from spanloom.analytics.latency import OPERATION
 from spanloom.operators.running import BEFORE_ROW, Running, with_running
-from spanloom.operators.skew import lookup, reusable
+from spanloom.operators.skew import lookup
 from spanloom.sources.scratch import materialize
 from spanloom.sources.sinks import write_table
+from spanloom.sources.sizes import reusable
 
 MODEL = "degradation_model"
 QUALITY = "held_out_quality"

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from spanloom.analytics.latency import OPERATION
 from spanloom.operators.event_time import with_sound_times
 from spanloom.operators.quantiles import MEDIAN, exact_percentiles, histogram
-from spanloom.operators.skew import lookup, reusable
+from spanloom.operators.skew import lookup
 from spanloom.sources.sinks import write_table
+from spanloom.sources.sizes import reusable
 
 BASELINES = "latency_baselines"
 

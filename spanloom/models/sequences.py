@@ -6,8 +6,9 @@ A null ``previous`` marks the beginning of a trace and a null ``following`` its
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.operators.skew import lookup, reusable
+from spanloom.operators.skew import lookup
 from spanloom.sources.sinks import write_table
+from spanloom.sources.sizes import reusable
 
 STEP_COUNTS = "step_counts"
 

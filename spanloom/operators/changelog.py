@@ -8,7 +8,7 @@ together from these versions last.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from spanloom.functions.records import gather_by, union_all
@@ -16,37 +16,66 @@ from spanloom.functions.shapes import SHAPE_FIELDS, encode_names, sequence_id
 from spanloom.functions.time import extent_ns, floor_to
 from spanloom.operators import report
 from spanloom.operators.running import THROUGH_ROW, WHOLE_GROUP, Running, with_running
-from spanloom.operators.skew import hot_keys, reusable, slice_by_range
-from spanloom.operators.traces import FRAGMENT, SHAPE_GROUP, merge_calls, single_calls
+from spanloom.operators.skew import hot_keys, slice_by_range
+from spanloom.operators.traces import CALL_FIELDS, FRAGMENT, SHAPE_GROUP, merge_calls, single_calls
 from spanloom.sources.layouts import stored_span, trace_records
+from spanloom.sources.scratch import materialize
+from spanloom.sources.sizes import reusable
 
 _SLICE = (*FRAGMENT, "slice")
+_VERSION_FIELDS = ("first_seq", *CALL_FIELDS)
 
 # Span lists are built for this many consecutive steps at a time, which bounds the versions that
 # one task gathers to this number plus the fragment's distinct operations.
 _BLOCK_STEPS = 32
 
 
+def _merged_so_far(same_operation: WindowSpec) -> dict[str, Column]:
+    """:func:`merge_calls` as running values: each call merged with those that came before it."""
+    so_far = same_operation.rowsBetween(*THROUGH_ROW)
+    from_first = ("first_seq", "hostname", "app_name", "span_id", "duration_ms")
+    surplus = F.first(F.col("request_count") - F.col("received")).over(so_far)
+    received = F.sum("received").over(so_far)
+    return {
+        **{name: F.first(name).over(so_far) for name in from_first},
+        "start_ns": F.min("start_ns").over(so_far),
+        "end_ms": F.max("end_ms").over(so_far),
+        "request_count": surplus + received,
+        "received": received,
+    }
+
+
+def _seeds(sliced: DataFrame) -> DataFrame:
+    """For each slice of a hot fragment, the merged calls of all the slices before it."""
+    parts = materialize(merge_calls(sliced, "slice"))
+    # There are at most MAX_HOT_KEYS hot fragments, and each has at most MAX_SPREAD slices.
+    ends = F.broadcast(parts.groupBy(*FRAGMENT).agg(F.max("slice").alias("last_slice")))
+    operation = Window.partitionBy(*FRAGMENT, "operation_name").orderBy("slice")
+    feeds_until = F.coalesce(F.lead("slice").over(operation), "last_slice")
+    return (
+        parts.join(ends, list(FRAGMENT))
+        .withColumns({**_merged_so_far(operation), "last_slice": feeds_until})
+        .where("slice < last_slice")
+        .withColumn("slice", F.expr("explode(sequence(slice + 1, last_slice))"))
+        .drop("last_slice")
+    )
+
+
 def _slices_with_seeds(calls: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """Cut hot fragments into slices of arrival order that can be replayed independently.
 
     Each slice gets **seeds**: the fragment's merged calls as they stand when the slice begins.
     """
     seeds = None if earlier is None else earlier.withColumn("slice", F.lit(0))
-    is_hot = hot_keys(calls, FRAGMENT)
-    if is_hot is None:
+    hot = hot_keys(calls, FRAGMENT)
+    if hot is None:
         sliced = calls.withColumn("slice", F.lit(0))
     else:
-        sliced, last_slice = slice_by_range(calls, is_hot, "seq")
-        feeding = sliced.where(is_hot & (F.col("slice") < last_slice))
-        parts = merge_calls(feeding, "slice").withColumn("slice", F.col("slice") + 1)
-        if seeds is not None:
-            parts = parts.unionByName(seeds)
-        fed = F.sequence("slice", F.when(is_hot, last_slice).otherwise(0))
-        seeds = merge_calls(parts.withColumn("slice", F.explode(fed)), "slice")
-
-    sliced = sliced.withColumn("is_seed", F.lit(False))
-    return sliced if seeds is None else sliced.unionByName(seeds.withColumn("is_seed", F.lit(True)))
+        sliced, _ = slice_by_range(calls, "seq", "slice", only=hot.is_hot)
+        before = None if earlier is None else earlier.withColumn("slice", F.lit(-1))
+        later_seeds = _seeds(union_all([sliced, before]).where(hot.is_hot)).where("slice > 0")
+        seeds = union_all([seeds, later_seeds])
+    return union_all([sliced.withColumn("is_update", F.lit(True)), seeds])
 
 
 def fragment_history(spans: DataFrame, earlier_calls: DataFrame | None = None) -> DataFrame:
@@ -59,9 +88,8 @@ def fragment_history(spans: DataFrame, earlier_calls: DataFrame | None = None) -
     fragment = Window.partitionBy(*_SLICE).orderBy("first_seq")
     operation = Window.partitionBy(*_SLICE, "operation_name").orderBy("first_seq")
     fragment_so_far = fragment.rowsBetween(*THROUGH_ROW)
-    operation_so_far = operation.rowsBetween(*THROUGH_ROW)
 
-    updates = F.count_if(~F.col("is_seed"))
+    updates = F.count("is_update")
     numbered = _slices_with_seeds(single_calls(spans), earlier_calls).withColumns(
         {
             "step": updates.over(fragment_so_far),
@@ -71,15 +99,8 @@ def fragment_history(spans: DataFrame, earlier_calls: DataFrame | None = None) -
         }
     )
 
-    first_fields = ("first_seq", "hostname", "app_name", "span_id", "duration_ms")
-    surplus = F.first(F.col("request_count") - F.col("received")).over(operation_so_far)
-    call = F.struct(
-        *(F.first(name).over(operation_so_far).alias(name) for name in first_fields),
-        "operation_name",
-        F.min("start_ns").over(operation_so_far).alias("start_ns"),
-        F.max("end_ms").over(operation_so_far).alias("end_ms"),
-        (surplus + F.sum("received").over(operation_so_far)).alias("request_count"),
-    )
+    merged = _merged_so_far(operation)
+    call = F.struct(*(merged.get(name, F.col(name)).alias(name) for name in _VERSION_FIELDS))
     versions = numbered.withColumns(
         {
             "call": call,

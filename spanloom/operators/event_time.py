@@ -29,7 +29,7 @@ def with_stream_clock(spans: DataFrame) -> DataFrame:
     The log is cut into slices of arrival order, each of which starts from the greatest start of
     those before it. That table has one row per slice, and the number of slices is capped.
     """
-    sliced, last_slice = slice_by_range(spans, F.lit(True), "seq")
+    sliced, last_slice = slice_by_range(spans, "seq", "slice")
     latest_ns = F.max("start_ns")
     before_slice = (
         sliced.groupBy("slice")

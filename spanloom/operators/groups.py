@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanloom.operators.skew import is_small, lookup
+from spanloom.operators.skew import lookup
 from spanloom.settings import HOT_KEY_ROWS
 from spanloom.shipping import ship_with_tasks
 from spanloom.sources.scratch import materialize_measured
+from spanloom.sources.sizes import is_small
 
 ship_with_tasks(__name__)
 

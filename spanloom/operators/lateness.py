@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from spanloom.functions.records import is_complete
 from spanloom.functions.time import NS_PER_MS, floor_div, floor_to, join_ns, whole_ms
 from spanloom.operators.event_time import with_stream_clock, with_window
-from spanloom.operators.skew import lookup, reusable
+from spanloom.operators.skew import lookup
 from spanloom.settings import Windowing
 from spanloom.sources.layouts import arrival_order, spans_from_records
 from spanloom.sources.scratch import materialize_measured
+from spanloom.sources.sizes import reusable
 
 # All of 64-bit nanosecond time lies within this many eras of about 200 days either side of 1970.
 _ERAS = 512

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.operators.running import WHOLE_GROUP, Running, with_running
-from spanloom.operators.skew import reusable
+from spanloom.sources.sizes import reusable
 
 MEDIAN = 50
 

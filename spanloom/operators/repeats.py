@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.operators.skew import lookup, reusable
+from spanloom.operators.skew import lookup
+from spanloom.sources.sizes import reusable
 
 SPAN_IDENTITY = ("trace_id", "span_id")
 

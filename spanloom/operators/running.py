@@ -11,7 +11,8 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from spanloom.operators.skew import hot_keys, lookup, reusable, slice_by_range
+from spanloom.operators.skew import hot_keys, lookup, slice_by_range
+from spanloom.sources.sizes import reusable
 
 THROUGH_ROW = (Window.unboundedPreceding, Window.currentRow)
 BEFORE_ROW = (Window.unboundedPreceding, -1)
@@ -46,16 +47,16 @@ def with_running(
     ``order`` must be unique within a group, and neither it nor the keys may be null. Large
     ``rows`` are read several times.
     """
-    is_hot = hot_keys(rows, keys)
-    if is_hot is None:
+    hot = hot_keys(rows, keys)
+    if hot is None:
         group = Window.partitionBy(*keys).orderBy(order)
         return rows.withColumns({name: measure.over(group) for name, measure in measures.items()})
 
-    sliced, _ = slice_by_range(rows, is_hot, order)
-    slice_keys = [*keys, "slice"]
+    sliced, _ = slice_by_range(rows, order, "_slice", only=hot.is_hot)
+    slice_keys = [*keys, "_slice"]
     within_slice = Window.partitionBy(*slice_keys).orderBy(order)
     # A group has at most MAX_SPREAD slices, so this window is small whatever the data.
-    across_slices = Window.partitionBy(*keys).orderBy("slice")
+    across_slices = Window.partitionBy(*keys).orderBy("_slice")
 
     totals, offsets, results = [], [], {}
     for name, measure in measures.items():
@@ -67,9 +68,10 @@ def with_running(
         offsets.append(other_slices.over(across_slices).alias(offset))
         results[name] = combine(F.col(offset), measure.over(within_slice))
 
-    per_slice = sliced.where(is_hot).groupBy(*slice_keys).agg(*totals).select(*slice_keys, *offsets)
+    per_slice = sliced.where(hot.is_hot).groupBy(*slice_keys).agg(*totals)
+    offset_table = reusable(per_slice.select(*slice_keys, *offsets))
     return (
-        lookup(sliced, reusable(per_slice), slice_keys, "left", spread_by=[order])
+        lookup(sliced, offset_table, slice_keys, "left", spread_by=[order])
         .withColumns(results)
-        .drop("slice", *(f"_offset_{name}" for name in measures))
+        .drop("_slice", *(f"_offset_{name}" for name in measures))
     )

@@ -5,65 +5,53 @@ window functions do, and adaptive execution cannot split either when it sits on
 aggregation. What is decided here changes only the physical plan, never a result.
 """
 
+import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanloom.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES
-from spanloom.sources.scratch import materialize
+from spanloom.settings import HOT_KEY_ROWS
+from spanloom.sources.sizes import input_bytes, is_small
 
 # The hottest keys are spread. Any other holds under a thousandth of the rows and runs unsplit.
 MAX_HOT_KEYS = 1_000
-MAX_SPREAD = 1_024
+MAX_SPREAD = 8_192
 
 # Rows that the hot-key probe expects to see of a key that is just hot.
 _PROBE_HITS = 100
 
-_BYTES_WORTH_A_TASK = 2**18
-_SMALLEST_SPLIT_BYTES = 2**22
+# Stored bytes that are probed for each slice, to find where to cut.
+_PROBE_BYTES = 2**16
 
+# Several pieces for each task's worth of rows even out the collisions of hash partitioning.
+_PIECES_PER_TASK = 4
 
-def input_bytes(rows: DataFrame) -> int:
-    """Stored size of everything that ``rows`` are computed from. Runs no job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
 
+class HotKeys(NamedTuple):
+    """Whether a row's key ``is_hot``, and into how many ``pieces`` to cut that key.
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether ``rows`` come from so little input that one task could hold them."""
-    return input_bytes(rows) <= SMALL_INPUT_BYTES.get(rows.sparkSession)
-
-
-def reusable(rows: DataFrame) -> DataFrame:
-    """``rows``, ready to be read several times: stored, unless they are cheaper to recompute."""
-    return rows if is_small(rows) else materialize(rows)
-
+    Both compare hashes, so they apply to any table with key columns of the same names and types.
+    """
 
-def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread input that is too small for Spark to split, ahead of costly work on every row."""
-    cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
-    tasks = min(cores, size // _BYTES_WORTH_A_TASK)
-    return rows.repartition(tasks, "seq") if tasks > max(1, size // _SMALLEST_SPLIT_BYTES) else rows
+    is_hot: Column
+    pieces: Column
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
+    """The number of tasks that a shuffle feeds."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _spread(spark: SparkSession) -> int:
-    """Pieces to cut a hot key into; several per shuffle partition even out hash collisions."""
-    return min(4 * shuffle_partitions(spark), MAX_SPREAD)
+def _most_pieces(spark: SparkSession) -> int:
+    return min(_PIECES_PER_TASK * shuffle_partitions(spark), MAX_SPREAD)
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the hot values of ``keys``, or None if there are none.
-
-    Key sizes are estimated from a probe of the key columns. The condition compares hashes, so it
-    applies to any table whose key columns have the same names and types.
-    """
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The values of ``keys`` with too many rows for one task, going by a probe; None if none."""
     if is_small(rows):
         return None
     limit = HOT_KEY_ROWS.get(rows.sparkSession)
@@ -73,14 +61,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
         rows.selectExpr(f"{key_hash} AS key_hash")
         .sample(fraction, seed=0)
         .groupBy("key_hash")
-        .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"))
+        .agg((F.count("*") / (limit * fraction)).alias("tasks"))
+        .where("tasks > 1")
+        .orderBy(F.desc("tasks"))
         .take(MAX_HOT_KEYS)
     )
     if not hottest:
         return None
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.key_hash}L' for row in hottest)})")
+    most = _most_pieces(rows.sparkSession)
+    hashes = ", ".join(f"{key.key_hash}L" for key in hottest)
+    counts = ", ".join(str(min(math.ceil(key.tasks * _PIECES_PER_TASK), most)) for key in hottest)
+    is_hot = F.expr(f"{key_hash} IN ({hashes})")
+    pieces = F.expr(f"map_from_arrays(array({hashes}), array({counts}))[{key_hash}]")
+    return HotKeys(is_hot, F.when(is_hot, pieces).otherwise(1))
 
 
 def lookup(
@@ -95,44 +88,53 @@ def lookup(
 
     Small ``details`` are broadcast. Otherwise the rows of hot keys are salted by their
     ``spread_by`` columns, and only those keys' details are copied to every salt. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``. Pass ``details`` through :func:`reusable`
-    if they are much smaller than their input, and ``rows`` if they are costly to read twice.
+    ``inner``, ``left``, ``left_semi`` or ``left_anti``. Make ``details`` reusable first if they
+    are much smaller than their input, and ``rows`` if they are costly to read twice.
     """
     keys = list(keys)
     if is_small(details):
         return rows.join(F.broadcast(details), keys, how)
-    is_hot = hot_keys(rows, keys)
-    if is_hot is None:
+    hot = hot_keys(rows, keys)
+    if hot is None:
         return rows.join(details, keys, how)
 
-    salts = _spread(rows.sparkSession)
-    salt = F.when(is_hot, F.pmod(F.hash(*spread_by), F.lit(salts))).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
+    salt = F.pmod(F.xxhash64(*spread_by), hot.pieces).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
     return (
         rows.withColumn("_salt", salt)
-        .join(details.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
+        .join(details.withColumn("_salt", every_salt), [*keys, "_salt"], how)
         .drop("_salt")
     )
 
 
 def slice_by_range(
-    rows: DataFrame, is_hot: Column, order: str, slices: int | None = None
+    rows: DataFrame,
+    order: str,
+    name: str,
+    *,
+    only: Column | None = None,
+    slices: int | None = None,
 ) -> tuple[DataFrame, int]:
-    """Cut the hot rows into consecutive ranges of ``order`` with about equal numbers of rows.
+    """Cut rows into consecutive ranges of ``order`` with about equal numbers of rows.
 
-    Returns the rows with a ``slice`` column, which is 0 for the others, and the last slice.
+    Returns the rows with their range's number, from 0, in column ``name``, and the last number.
+    If ``only`` some rows are to be cut, the others get 0.
     """
+    only = F.lit(True) if only is None else only
     order_type = rows.schema[order].dataType
     leading = f"{order}.{order_type.names[0]}" if isinstance(order_type, StructType) else order
     placed = rows.withColumn("_place", F.col(leading).cast("double"))
 
-    slices = slices or _spread(rows.sparkSession)
+    slices, size = slices or _most_pieces(rows.sparkSession), input_bytes(rows)
+    probe = placed.where(only)
+    if slices * _PROBE_BYTES < size < math.inf:
+        probe = probe.sample(slices * _PROBE_BYTES / size, seed=0)
     shares = [index / slices for index in range(1, slices)]
-    cuts = sorted(set(placed.where(is_hot).approxQuantile("_place", shares, 0.25 / slices)))
+    cuts = sorted(set(probe.approxQuantile("_place", shares, 0.25 / slices)))
     if not cuts:
-        return rows.withColumn("slice", F.lit(0)), 0
+        return rows.withColumn(name, F.lit(0)), 0
 
-    splits = [float("-inf"), *cuts, float("inf")]
+    splits = [-math.inf, *cuts, math.inf]
     ranged = Bucketizer(splits=splits, inputCol="_place", outputCol="_range").transform(placed)
-    number = F.when(is_hot, F.col("_range").cast("int")).otherwise(0)
-    return ranged.withColumn("slice", number).drop("_place", "_range"), len(cuts)
+    number = F.when(only, F.col("_range").cast("int")).otherwise(0)
+    return ranged.withColumn(name, number).drop("_place", "_range"), len(cuts)

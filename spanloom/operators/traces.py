@@ -32,6 +32,18 @@ CALL_FIELDS = (
     "received",
 )
 
+# How tables that keep merging declare their fragments.
+ARRIVAL_TYPE = "struct<seq: bigint, span_index: int>"
+CALL_LIST_TYPE = f"""array<struct<
+    first_seq: {ARRIVAL_TYPE}, operation_name: string, hostname: string, app_name: string,
+    span_id: string, start_ns: bigint, end_ms: bigint, duration_ms: bigint,
+    request_count: bigint, received: bigint
+>>"""
+FRAGMENT_COLUMNS = f"""
+    window_ms bigint, trace_id string, seq {ARRIVAL_TYPE}, append_time timestamp,
+    start_ns bigint, end_ms bigint, duration_ns bigint, received bigint, spans {CALL_LIST_TYPE}
+"""
+
 
 def single_calls(spans: DataFrame, *within: str) -> DataFrame:
     """Each windowed span as a merged call of its own.

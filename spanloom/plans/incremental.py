@@ -20,17 +20,6 @@ from spanloom.sources.upserts import UpsertTable, by_period
 CURRENT_TRACES = "current_traces"
 CURRENT_FRAGMENTS = "current_fragments"
 
-_ARRIVAL = "struct<seq:bigint,span_index:int>"
-FRAGMENT_COLUMNS = f"""
-    window_ms bigint, trace_id string, seq {_ARRIVAL}, append_time timestamp,
-    start_ns bigint, end_ms bigint, duration_ns bigint, received bigint,
-    spans array<struct<
-        first_seq: {_ARRIVAL}, operation_name: string, hostname: string, app_name: string,
-        span_id: string, start_ns: bigint, end_ms: bigint, duration_ms: bigint,
-        request_count: bigint, received: bigint
-    >>
-"""
-
 
 def trace_table(spark: SparkSession, output: str) -> UpsertTable:
     """The current state of every reduced trace."""
@@ -46,7 +35,7 @@ def fragment_table(spark: SparkSession, output: str) -> UpsertTable:
         return traces.assemble_fragments(traces.merge_calls(traces.calls_of(fragments)))
 
     path = f"{output}/{CURRENT_FRAGMENTS}"
-    return UpsertTable(spark, path, FRAGMENT_COLUMNS, by_period("window_ms"), combine)
+    return UpsertTable(spark, path, traces.FRAGMENT_COLUMNS, by_period("window_ms"), combine)
 
 
 def _after(log: DataFrame, position: int | None) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.operators import changelog, event_time, lateness, report, traces
-from spanloom.operators.skew import reusable
 from spanloom.plans import translation
 from spanloom.settings import AttributeKeys, Windowing
 from spanloom.sources import layouts
 from spanloom.sources.logs import read_span_log, read_trace_log
 from spanloom.sources.scratch import materialize
 from spanloom.sources.sinks import write_table, write_tables
+from spanloom.sources.sizes import reusable
 
 TRACES = "traces"
 FRAGMENTS = "fragments"

@@ -9,14 +9,14 @@ import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spanloom.operators.skew import input_bytes, slice_by_range
+from spanloom.operators.skew import slice_by_range
 from spanloom.settings import REPLAY_BYTES_PER_CORE
 from spanloom.sources import files
 from spanloom.sources.logs import read_log
 from spanloom.sources.scratch import new_folder
+from spanloom.sources.sizes import input_bytes
 from spanloom.streaming.jobs import LiveJob
 
 
@@ -31,7 +31,7 @@ def release_segments(log: DataFrame, target: str, segments: int, order: str) ->
     """Copy a log into folder ``target`` by ranges of ``order``, pausing after each."""
     spark = log.sparkSession
     staging = f"{new_folder(spark)}/segments"
-    sliced, last_slice = slice_by_range(log, F.lit(True), order, segments)
+    sliced, last_slice = slice_by_range(log, order, "slice", slices=segments)
     sliced.write.partitionBy("slice").parquet(staging)
     for index in range(last_slice + 1):
         if files.exists(spark, f"{staging}/slice={index}"):

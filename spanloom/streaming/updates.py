@@ -13,12 +13,11 @@ from spanloom.functions.records import union_all
 from spanloom.operators import changelog, traces
 from spanloom.operators.lateness import Admission
 from spanloom.operators.repeats import latest_per_key
-from spanloom.operators.skew import reusable
-from spanloom.plans.incremental import FRAGMENT_COLUMNS
 from spanloom.plans.reconstruction import LISTING, TRACES
 from spanloom.settings import Windowing
 from spanloom.sources.layouts import trace_records
 from spanloom.sources.scratch import materialize
+from spanloom.sources.sizes import reusable
 from spanloom.sources.upserts import UpsertTable, by_period
 from spanloom.streaming.admission import admit, stream_span_log
 from spanloom.streaming.jobs import COMMIT_INTERVAL_MS, LiveJob
@@ -28,14 +27,9 @@ LIVE_TRACES = "live_traces"
 COMMITTED_UPDATES = "committed_updates"
 
 _COMMIT = (*traces.FRAGMENT, "commit_ms")
-_COMMIT_COLUMNS = """
-    window_ms bigint, trace_id string, commit_ms bigint, updates bigint,
-    seq struct<seq:bigint,span_index:int>, start_ns bigint, end_ms bigint,
-    spans array<struct<
-        first_seq: struct<seq:bigint,span_index:int>, hostname: string, app_name: string,
-        span_id: string, duration_ms: bigint, operation_name: string, start_ns: bigint,
-        end_ms: bigint, request_count: bigint
-    >>
+_COMMIT_COLUMNS = f"""
+    window_ms bigint, trace_id string, commit_ms bigint, updates bigint, seq {traces.ARRIVAL_TYPE},
+    start_ns bigint, end_ms bigint, spans {traces.CALL_LIST_TYPE}
 """
 
 
@@ -114,7 +108,7 @@ def publish_per_trigger(
 def live_trace_table(spark: SparkSession, sink: str) -> UpsertTable:
     """The table that :func:`track_open_traces` keeps."""
     latest = partial(latest_per_key, keys=traces.FRAGMENT, order=["seq", "closed"])
-    columns = f"{FRAGMENT_COLUMNS}, closed boolean"
+    columns = f"{traces.FRAGMENT_COLUMNS}, closed boolean"
     return UpsertTable(spark, f"{sink}/{LIVE_TRACES}", columns, by_period("window_ms"), latest)
 
 
