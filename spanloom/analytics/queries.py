@@ -1,4 +1,7 @@
-"""The reports, run with default settings on the tables of a data folder."""
+"""The reports, run on the tables of a data folder.
+
+Those that store tables on the way put them below ``output``, or else in a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -27,9 +30,9 @@ def shape_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return shapes.catalog(read_spans(spark, data_dir))
 
 
-def top_shapes_per_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent call patterns of every minute."""
-    return shapes.most_frequent_per_minute(read_spans(spark, data_dir))
+def top_shapes_per_minute(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
+    """The most frequent call patterns of every minute."""
+    return shapes.most_frequent_per_minute(read_spans(spark, data_dir), places)
 
 
 def order_free_reduction(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,24 +70,39 @@ def stitch_whole_traces(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.stitch(read_spans(spark, data_dir))
 
 
-def slowest_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten slowest requests of every entry operation."""
-    return requests.slowest_per_entry(read_spans(spark, data_dir))
+def slowest_traces(spark: SparkSession, data_dir: str, *, places: int = 10) -> DataFrame:
+    """The slowest requests of every entry operation."""
+    return requests.slowest_per_entry(read_spans(spark, data_dir), places)
 
 
-def search_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All spans of the requests that cross apps and spend 50 ms or more in one call to a store."""
-    return requests.search(read_spans(spark, data_dir), "store.", min_duration_ms=50, min_apps=2)
+def search_traces(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    text: str = "store.",
+    min_duration_ms: int = 50,
+    min_apps: int = 2,
+) -> DataFrame:
+    """All spans of the requests that cross apps and have a slow call with a text in its name."""
+    return requests.search(read_spans(spark, data_dir), text, min_duration_ms, min_apps)
 
 
-def repeated_call_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The operations that single requests call ten times or more."""
-    return requests.call_loops(read_spans(spark, data_dir))
+def repeated_call_hotspots(spark: SparkSession, data_dir: str, *, min_calls: int = 10) -> DataFrame:
+    """The operations that single requests call again and again."""
+    return requests.call_loops(read_spans(spark, data_dir), min_calls)
 
 
-def sample_whole_traces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every slow trace and a tenth of the others."""
-    return requests.store_sample(read_spans(spark, data_dir), new_folder(spark))
+def sample_whole_traces(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    one_in: int = 10,
+    slow_ms: int = 1_000,
+    output: str | None = None,
+) -> DataFrame:
+    """Every slow trace and a share of the others, always whole."""
+    spans = read_spans(spark, data_dir)
+    return requests.store_sample(spans, output or new_folder(spark), one_in, slow_ms)
 
 
 def latency_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,9 +125,11 @@ def peak_concurrency(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.concurrency_peaks(read_spans(spark, data_dir))
 
 
-def distinct_trace_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def distinct_trace_rollup(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Each app's distinct requests per minute, hour and day, from stored sketches."""
-    sketches = load.store_trace_sketches(read_spans(spark, data_dir), new_folder(spark))
+    sketches = load.store_trace_sketches(read_spans(spark, data_dir), output or new_folder(spark))
     return load.roll_up_sketches(sketches)
 
 

@@ -56,9 +56,11 @@ def correct_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
     return clocks.align_clocks(_raw_spans(spark, data_dir))
 
 
-def app_dependency_links(spark: SparkSession, data_dir: str) -> DataFrame:
+def app_dependency_links(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """The daily map of which app calls which."""
-    return dependencies.store_app_links(_raw_spans(spark, data_dir), new_folder(spark))
+    return dependencies.store_app_links(_raw_spans(spark, data_dir), output or new_folder(spark))
 
 
 def operation_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,7 @@ from spanloom.models import queries as model_queries
 from spanloom.plans import archive, incremental, reconstruction, translation
 from spanloom.plans import queries as batch_queries
 from spanloom.streaming import (
+    brokers,
     closed_windows,
     deliveries,
     monitoring,
@@ -57,6 +58,8 @@ LIVE_JOBS: dict[str, Callable] = {
     "metrics": monitoring.track_operation_metrics,
     "processes": monitoring.track_processes,
     "silences": silence.alert_on_silence,
+    "from-topic": brokers.land_topic,
+    "to-topic": brokers.publish_log,
 }
 
 QUERIES: dict[str, Callable] = {

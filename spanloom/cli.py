@@ -37,7 +37,8 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif isinstance(default, bool):
             parser.add_argument(flag, action="store_true")
         else:
-            parser.add_argument(flag, type=str if default is None else int, default=default)
+            kind = str if default is None else type(default)
+            parser.add_argument(flag, type=kind, default=default, help="default: %(default)s")
 
 
 def _chosen_options(arguments: argparse.Namespace) -> dict[str, object]:
@@ -69,7 +70,7 @@ def _run_live(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = arguments.job(spark, arguments.data_dir)
+    result = arguments.job(spark, arguments.data_dir, **_chosen_options(arguments))
     if arguments.output:
         write_table(result, f"{arguments.output}/{arguments.job.__name__}")
     else:
@@ -83,7 +84,8 @@ def build_parser() -> argparse.ArgumentParser:
     def commands(kind: str, purpose: str, jobs: dict[str, Callable], run: Callable):
         names = kinds.add_parser(kind, help=purpose).add_subparsers(required=True, metavar="NAME")
         for name, job in jobs.items():
-            command = names.add_parser(name, help=_summary(job), description=inspect.getdoc(job))
+            texts = {"help": _summary(job), "description": inspect.getdoc(job).replace("``", "")}
+            command = names.add_parser(name, conflict_handler="resolve", **texts)
             command.set_defaults(job=job, run=run)
             _add_options(command, job)
             yield command, job

@@ -1,4 +1,7 @@
-"""The models, fitted with default settings on a data folder's spans and applied to the same."""
+"""The models, fitted on a data folder's spans and applied to the same.
+
+What a model has learned is stored below ``output``, or else in a scratch folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -7,30 +10,39 @@ from spanloom.sources.logs import read_spans, read_table
 from spanloom.sources.scratch import new_folder
 
 
-def unusual_call_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def unusual_call_sequences(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """How surprising the order of each trace's operations is."""
-    return sequences.fit_and_score(read_spans(spark, data_dir), new_folder(spark))
+    return sequences.fit_and_score(read_spans(spark, data_dir), output or new_folder(spark))
 
 
-def latency_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+def latency_outliers(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """The calls that took far longer than their operation usually does."""
-    return outliers.fit_and_flag(read_spans(spark, data_dir), new_folder(spark))
+    return outliers.fit_and_flag(read_spans(spark, data_dir), output or new_folder(spark))
 
 
-def cluster_call_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which of twenty kinds of request each trace belongs to."""
-    return clustering.fit_and_assign(read_spans(spark, data_dir), new_folder(spark))
+def cluster_call_patterns(
+    spark: SparkSession, data_dir: str, *, clusters: int = 20, output: str | None = None
+) -> DataFrame:
+    """Which of a few learned kinds of request each trace belongs to."""
+    spans = read_spans(spark, data_dir)
+    return clustering.fit_and_assign(spans, output or new_folder(spark), clusters)
 
 
-def forecast_app_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def forecast_app_load(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """Each app's actual and predicted spans per minute, up to one minute ahead."""
-    return forecast.fit_and_predict(read_spans(spark, data_dir), new_folder(spark))
+    return forecast.fit_and_predict(read_spans(spark, data_dir), output or new_folder(spark))
 
 
-def flag_degraded_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_degraded_traces(
+    spark: SparkSession, data_dir: str, *, output: str | None = None
+) -> DataFrame:
     """How likely each trace is unhealthy, whether or not it has a verdict."""
-    reviews = read_table(spark, data_dir, "trace_reviews")
-    return degradation.fit_and_score(read_spans(spark, data_dir), reviews, new_folder(spark))
+    spans, reviews = read_spans(spark, data_dir), read_table(spark, data_dir, "trace_reviews")
+    return degradation.fit_and_score(spans, reviews, output or new_folder(spark))
 
 
 def incident_root_causes(spark: SparkSession, data_dir: str) -> DataFrame:

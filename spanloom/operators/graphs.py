@@ -99,19 +99,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     links between the merged nodes.
     """
 
-    def both_ways(links: DataFrame) -> DataFrame:
-        return links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
-
     def relabel(rows: DataFrame, column: str, other: str, merges: DataFrame) -> DataFrame:
         merged = lookup(rows, merges.toDF(column, "merged"), [column], "left", spread_by=[other])
-        return merged.withColumn(column, F.coalesce("merged", column)).drop("merged")
+        return merged.withColumn(column, F.coalesce("merged", column)).select(*rows.columns)
 
     links, components = materialize(edges.select("source", "target")), None
     while True:
         stars = materialize(
-            both_ways(links).sort("source", "target").mapInArrow(_contract_locally, links.schema)
+            links.selectExpr("stack(2, source, target, target, source) AS (source, target)")
+            .sort("source", "target")
+            .mapInArrow(_contract_locally, links.schema)
         )
-        merges = stars.groupBy(F.col("source").alias("node")).agg(F.min("target").alias("component"))
+        merges = stars.groupBy("source").agg(F.min("target")).toDF("node", "component")
         if components is None:
             components = merges
         else:
@@ -120,7 +119,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         discard(links)
         links, remaining = _counted(contracted.where("source != target").distinct())
         if not remaining:
-            return components.select("node", "component")
+            return components
 
 
 def _settle_block(damping: float, sweeps: int, block: pa.Table) -> pa.Table:

@@ -1,43 +1,35 @@
 """Avro archives of spans and traces."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
 from spanloom.functions.time import join_ns, utc_date, utc_hour, whole_ms
 from spanloom.sources import schemas
 from spanloom.sources.sinks import AVRO, write_table
 
-# The published span record: for each span-log column, its field's name and type.
-PUBLISHED_SPAN = {
-    "span_id": ("spanId", "string"),
-    "trace_id": ("traceId", "string"),
-    "start_time": ("startTime", "struct<seconds:bigint,nanoAdjust:int>"),
-    "end_ms": ("endTime", "bigint"),
-    "duration_ms": ("duration", "bigint"),
-    "operation_name": ("operationName", "string"),
-    "request_count": ("requestCount", "int"),
-    "hostname": ("hostname", "string"),
-    "app_name": ("appName", "string"),
-}
-
 SPAN_FOLDERS = ("event_date", "event_hour")
-SPAN_ARCHIVE = ", ".join(
-    [
-        "seq bigint, span_index int",
-        *(f"{name} {kind}" for name, kind in PUBLISHED_SPAN.values()),
-        "event_date date, event_hour int",
-    ]
+SPAN_ARCHIVE = schemas.record(
+    schemas.record(seq=LongType(), span_index=IntegerType()),
+    schemas.PUBLISHED_SPAN,
+    event_date=DateType(),
+    event_hour=IntegerType(),
 )
 TRACE_ARCHIVE = schemas.record(schemas.with_span_index(schemas.TRACE_LOG), layout=StringType())
 
 
+def _renamed(source: StructType, target: StructType) -> list[Column]:
+    """The columns of layout ``source`` under the names, at every depth, of layout ``target``."""
+    pairs = zip(source.names, target, strict=True)
+    return [F.col(name).cast(field.dataType).alias(field.name) for name, field in pairs]
+
+
 def write_span_archive(records: DataFrame, path: str) -> None:
     """Write span-log records in the published layout, in folders by UTC date and hour of start."""
     start_ms = whole_ms(join_ns("start_time"))
     published = records.select(
         *(name for name in ("seq", "span_index") if name in records.columns),
-        *(F.col(column).cast(kind).alias(name) for column, (name, kind) in PUBLISHED_SPAN.items()),
+        *_renamed(schemas.SPAN, schemas.PUBLISHED_SPAN),
         utc_date(start_ms).alias("event_date"),
         utc_hour(start_ms).alias("event_hour"),
     )
@@ -46,10 +38,7 @@ def write_span_archive(records: DataFrame, path: str) -> None:
 
 def read_span_archive(spark: SparkSession, path: str) -> DataFrame:
     """Archived spans under the span log's names. Filters on date and hour skip whole folders."""
-    columns = [
-        F.col(name).cast(schemas.SPAN_LOG[column].dataType).alias(column)
-        for column, (name, _) in PUBLISHED_SPAN.items()
-    ]
+    columns = _renamed(schemas.PUBLISHED_SPAN, schemas.SPAN)
     archive = spark.read.format(AVRO).schema(SPAN_ARCHIVE).load(path)
     return archive.select("seq", "span_index", *SPAN_FOLDERS, *columns)
 

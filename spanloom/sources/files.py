@@ -1,5 +1,8 @@
 """The few file-system calls the jobs need, on whichever storage Spark reads and writes."""
 
+import json
+from contextlib import closing
+
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
@@ -11,27 +14,45 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
     return system.exists(location)
 
 
 def glob(spark: SparkSession, pattern: str) -> list[str]:
+    """The paths that match a pattern with wildcards."""
     system, location = _locate(spark, pattern)
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
     if not system.mkdirs(location):
         raise OSError(f"could not create {path}")
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder another path, which must not be taken."""
     system, location = _locate(spark, source)
-    if not system.rename(location, _locate(spark, target)[1]):
+    if exists(spark, target) or not system.rename(location, _locate(spark, target)[1]):
         raise OSError(f"could not rename {source} to {target}")
 
 
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Store a few values as a JSON file, which takes no Spark job."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location)) as stream:
+        stream.write(json.dumps(note).encode())
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """What :func:`write_note` stored."""
+    system, location = _locate(spark, path)
+    with closing(system.open(location)) as stream:
+        return json.loads(stream.readAllBytes())
+
+
 def remove_own(spark: SparkSession, path: str, *, at_exit: bool = False) -> None:
     """Remove a folder that the caller itself created in this run, now or when Spark exits."""
     system, location = _locate(spark, path)

@@ -71,10 +71,36 @@ RAW_SPAN = record(
     attributes=MapType(StringType(), StringType()),
 )
 
+SPAN = _span(start_time=START_TIME)
+TRACE = _trace(start_time=START_TIME)
+
+# Spans and traces under the field names with which they are published, in the same order.
+_PUBLISHED_TIME = record(seconds=LongType(), nanoAdjust=IntegerType())
+PUBLISHED_SPAN = record(
+    spanId=StringType(),
+    traceId=StringType(),
+    startTime=_PUBLISHED_TIME,
+    endTime=LongType(),
+    duration=LongType(),
+    operationName=StringType(),
+    requestCount=IntegerType(),
+    hostname=StringType(),
+    appName=StringType(),
+)
+PUBLISHED_TRACE = record(
+    traceId=StringType(),
+    startTime=_PUBLISHED_TIME,
+    endTime=LongType(),
+    duration=LongType(),
+    overallRequestCount=IntegerType(),
+    traceCount=IntegerType(),
+    spanList=ArrayType(PUBLISHED_SPAN),
+)
+
 SPAN_BATCHES = record(LOG_POSITION, record_key=BinaryType(), payload=BinaryType())
 RAW_SPANS = record(LOG_POSITION, RAW_SPAN)
-SPAN_LOG = record(LOG_POSITION, _span(start_time=START_TIME))
-TRACE_LOG = record(LOG_POSITION, _trace(start_time=START_TIME))
+SPAN_LOG = record(LOG_POSITION, SPAN)
+TRACE_LOG = record(LOG_POSITION, TRACE)
 FLAT_TRACE_LOG = record(LOG_POSITION, _trace(start_ns=LongType()))
 TRACE_REVIEWS = record(trace_id=StringType(), review_time=TimestampType(), degraded=BooleanType())
 

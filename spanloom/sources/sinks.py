@@ -65,16 +65,17 @@ def replace_partitions(rows: DataFrame, path: str, partition_by: Sequence[str])
     return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
 
 
-def publish_once(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> None:
-    """Make folder ``parent/name`` appear whole or not at all, unless it is there already.
+def publish_once(spark: SparkSession, parent: str, name: str, write: Callable[[str], None]) -> bool:
+    """Make folder ``parent/name`` appear whole or not at all; False if it was there already.
 
     ``write`` fills a hidden folder, which readers skip and which is then renamed.
     """
     if files.exists(spark, f"{parent}/{name}"):
-        return
+        return False
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
     write(staging)
     files.rename(spark, staging, f"{parent}/{name}")
+    return True
 
 
 def append_batch(rows: DataFrame, log: str, batch_id: int) -> None:

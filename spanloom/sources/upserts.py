@@ -11,10 +11,11 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spanloom.functions.time import MINUTE_MS, floor_to
 from spanloom.sources import files
-from spanloom.sources.scratch import materialize_measured
+from spanloom.sources.scratch import discard, materialize_measured
 from spanloom.sources.sinks import publish_once
 
 DEFAULT_PARTITION_MS = 15 * MINUTE_MS
@@ -35,73 +36,78 @@ class UpsertTable:
     schema: str
     partition: Column
     combine: Callable[[DataFrame], DataFrame]
-    _own_loads: set[int] = field(default_factory=set, init=False)
-    _superseded: list[str] = field(default_factory=list, init=False)
+    _own_copies: dict[int, set[int]] = field(default_factory=dict, init=False)
 
-    def position(self) -> int | None:
-        """How far the table is loaded, or None before the first load."""
-        loads = files.glob(self.spark, f"{self.path}/load=*")
-        return max((int(_FOLDER.search(load)[1]) for load in loads), default=None)
+    def _numbers(self, pattern: str) -> list[tuple[int, ...]]:
+        """The load and partition numbers of the folders that match ``pattern``, oldest first."""
+        found = map(_FOLDER.search, files.glob(self.spark, f"{self.path}/{pattern}"))
+        return sorted(tuple(map(int, filter(None, folder.groups()))) for folder in found)
 
     def _current_loads(self) -> dict[int, int]:
         """For each partition, the load that holds its newest copy."""
-        folders = files.glob(self.spark, f"{self.path}/load=*/part=*")
-        copies = sorted(tuple(map(int, _FOLDER.search(folder).groups())) for folder in folders)
-        return {part: load for load, part in copies}
+        return {part: load for load, part in self._numbers("load=*/part=*")}
 
     def _folder(self, load: int, part: int) -> str:
         return f"{self.path}/load={load}/part={part}"
 
+    def position(self) -> int | None:
+        """How far the table is loaded, or None before the first load."""
+        return max((load for (load,) in self._numbers("load=*")), default=None)
+
     def read(self, wanted: Callable[[int], bool] = lambda part: True) -> DataFrame:
         """The table's content, or that of the ``wanted`` partitions."""
         current = self._current_loads().items()
         folders = [self._folder(load, part) for part, load in current if wanted(part)]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def partitions_of(self, rows: DataFrame) -> set[int]:
-        """The partitions that ``rows`` belong in."""
-        return {part for (part,) in rows.select(self.partition).distinct().collect()}
-
-    def has_loaded(self, position: int) -> bool:
-        reached = self.position()
-        return reached is not None and position <= reached
+    def superseded_folders(self) -> list[str]:
+        """Copies that no new reader needs. Those of earlier runs are left to a retention job."""
+        current = self._current_loads()
+        copies = self._numbers("load=*/part=*")
+        return [self._folder(load, part) for load, part in copies if load < current.get(part, load)]
 
     def merge(self, changes: DataFrame, position: int) -> None:
         """Combine ``changes``, one per key, with the stored rows, unless that is done already."""
-        if self.has_loaded(position):
-            return
-        if not self._current_loads():
+        reached = self.position()
+        if reached is None:
             self.replace((), changes, position)
-            return
-        changes, measured = materialize_measured(changes, touched=F.collect_set(self.partition))
-        touched = set(measured["touched"])
-        stored = self.read(touched.__contains__)
-        merged = self.combine(stored.unionByName(changes.select(*stored.columns)))
-        self.replace(touched, merged, position)
+        elif reached < position:
+            changes, found = materialize_measured(changes, touched=F.collect_set(self.partition))
+            touched = set(found["touched"])
+            stored = self.read(lambda part: part in touched)
+            merged = self.combine(stored.unionByName(changes.select(*stored.columns)))
+            self.replace(touched, merged, position)
+            discard(changes)
 
     def replace(self, partitions: Collection[int], rows: DataFrame, position: int) -> None:
         """Make ``rows`` the whole content of ``partitions`` and of any they add."""
-        before = self._current_loads()
-        columns = self.read(lambda part: False).columns
+        placed = rows.select(*StructType.fromDDL(self.schema).names, self.partition.alias("part"))
 
         def write(folder: str) -> None:
-            arranged = rows.select(*columns, self.partition.alias("part")).hint("rebalance", "part")
-            arranged.write.partitionBy("part").parquet(folder)
+            placed.hint("rebalance", "part").write.partitionBy("part").parquet(folder)
             for part in partitions:
                 files.make_folder(self.spark, f"{folder}/part={part}")
 
-        publish_once(self.spark, self.path, f"load={position}", write)
-
-        # Copies that this writer made are removed one load after they were replaced, so that
-        # readers who listed the table just before can finish.
-        for folder in self._superseded:
-            files.remove_own(self.spark, folder)
-        self._superseded = [
-            self._folder(before[part], part)
-            for part in partitions
-            if before.get(part) in self._own_loads
-        ]
-        self._own_loads.add(position)
+        self._remove_own_superseded()
+        if publish_once(self.spark, self.path, f"load={position}", write):
+            written = self._numbers(f"load={position}/part=*")
+            self._own_copies[position] = {part for _, part in written}
+
+    def _remove_own_superseded(self) -> None:
+        """Remove the copies that this writer made and has replaced since.
+
+        That waits until the load after, so that readers who listed the table before can finish.
+        """
+        replaced: set[int] = set()
+        for age, (load, parts) in enumerate(sorted(self._own_copies.items(), reverse=True)):
+            if age and parts <= replaced:
+                files.remove_own(self.spark, f"{self.path}/load={load}")
+                del self._own_copies[load]
+                continue
+            for part in parts & replaced:
+                files.remove_own(self.spark, self._folder(load, part))
+            self._own_copies[load] = parts - replaced
+            replaced |= parts
 
 
 def by_period(time_ms: str, length_ms: int = DEFAULT_PARTITION_MS) -> Column:

@@ -1,8 +1,4 @@
-"""Live reconstruction that waits for a window to close, so that every trace counts once.
-
-The three aggregations of the backfill run as one chain of stateful operators under a watermark,
-which emits a window and drops its state when it closes.
-"""
+"""Live reconstruction that waits for a window to close, so that every trace counts once."""
 
 from collections.abc import Sequence
 
@@ -15,13 +11,12 @@ from spanloom.operators import traces
 from spanloom.operators.event_time import with_window
 from spanloom.plans.reconstruction import TRACES
 from spanloom.settings import Windowing
-from spanloom.sources.layouts import span_records, spans_from_records, trace_records
-from spanloom.sources.logs import open_log, read_log
-from spanloom.streaming.admission import admit, stream_span_log
+from spanloom.sources.layouts import spans_from_records, trace_records
+from spanloom.sources.logs import open_log, read_log, stream_span_log
 from spanloom.streaming.jobs import LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
+from spanloom.streaming.windows import advance_windows
 
-ACCEPTED_SPANS = "accepted_spans"
 SHAPE_ALERTS = "shape_alerts"
 
 SHAPE_ALERT_COLUMNS = """
@@ -30,36 +25,17 @@ SHAPE_ALERT_COLUMNS = """
 """
 
 
-def _reduce_on_close(
-    records: DataFrame, windowing: Windowing, fields: Sequence[str] = traces.CALL_FIELDS
+def _closed_traces(
+    batch: MicroBatch, windowing: Windowing, fields: Sequence[str] = traces.CALL_FIELDS
 ) -> DataFrame:
-    # A watermark starts at 1970, so earlier windows are kept apart but close with the first one.
-    event_time = F.timestamp_millis(F.greatest(whole_ms("start_ns"), F.lit(0)))
-    spans = (
-        with_window(spans_from_records(records), windowing)
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", f"{windowing.grace_ms} milliseconds")
-        .withColumn("window", F.window("event_time", f"{windowing.size_ms} milliseconds"))
-    )
-    return traces.reduce_traces(spans, "window", fields=fields)
+    """The reduced traces of the windows that this micro-batch closes."""
+    windowed = advance_windows(batch, windowing)
+    calls = windowed.merged_calls().where(windowed.is_closed)
+    fragments = traces.assemble_fragments(calls, fields=fields)
+    return traces.merge_traces(traces.single_traces(fragments))
 
 
-def _gate(
-    spark: SparkSession, source: str | DataFrame, sink: str, checkpoint: str, windowing: Windowing
-) -> tuple[LiveJob, str]:
-    """A stage that passes on only the spans that are on time, and the log it appends them to.
-
-    A watermark never runs ahead of the exact clock, so it drops none of these.
-    """
-
-    def process(batch: MicroBatch) -> None:
-        batch.append(ACCEPTED_SPANS, span_records(admit(batch, windowing).spans))
-
-    job = each_batch(stream_span_log(spark, source), sink, f"{checkpoint}/gate", process)
-    return job, open_log(spark, f"{sink}/{ACCEPTED_SPANS}")
-
-
-def publish_on_watermark(
+def publish_on_close(
     spark: SparkSession,
     source: str | DataFrame,
     sink: str,
@@ -67,17 +43,15 @@ def publish_on_watermark(
     *,
     windowing: Windowing = Windowing(),
 ) -> LiveJob:
-    """Append each reduced trace to ``traces`` once, when the watermark passes its window.
+    """Append each reduced trace to ``traces`` once, when its window closes, without late spans."""
 
-    This needs no micro-batches in arrival order, and so suits logs with many partitions. It keeps
-    every span that :func:`publish_on_close` keeps, and those late ones that beat the watermark.
-    """
-    records = trace_records(_reduce_on_close(stream_span_log(spark, source), windowing))
-    writer = records.writeStream.format("parquet").option("path", f"{sink}/{TRACES}")
-    return LiveJob(writer.option("checkpointLocation", checkpoint))
+    def process(batch: MicroBatch) -> None:
+        batch.append(TRACES, trace_records(_closed_traces(batch, windowing)))
 
+    return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
 
-def publish_on_close(
+
+def publish_on_watermark(
     spark: SparkSession,
     source: str | DataFrame,
     sink: str,
@@ -85,10 +59,22 @@ def publish_on_close(
     *,
     windowing: Windowing = Windowing(),
 ) -> LiveJob:
-    """Append each reduced trace to ``traces`` once, when its window closes, without late spans."""
-    gate, accepted = _gate(spark, source, sink, checkpoint, windowing)
-    reduce = publish_on_watermark(spark, accepted, sink, f"{checkpoint}/reduce", windowing=windowing)
-    return gate.then(reduce)
+    """Append each reduced trace to ``traces`` once, when the watermark passes its window.
+
+    The three aggregations of the backfill run as one chain of stateful operators. This needs no
+    micro-batches in arrival order, and so suits logs with many partitions. It keeps every span
+    that :func:`publish_on_close` keeps, and those late ones that beat the watermark.
+    """
+    # A watermark starts at 1970, so earlier windows are kept apart but close with the first one.
+    event_time = F.timestamp_millis(F.greatest(whole_ms("start_ns"), F.lit(0)))
+    spans = (
+        with_window(spans_from_records(stream_span_log(spark, source)), windowing)
+        .withColumn("event_time", event_time)
+        .withWatermark("event_time", f"{windowing.grace_ms} milliseconds")
+        .withColumn("window", F.window("event_time", f"{windowing.size_ms} milliseconds"))
+    )
+    writer = trace_records(traces.reduce_traces(spans, "window")).writeStream.format("parquet")
+    return LiveJob(writer.options(path=f"{sink}/{TRACES}", checkpointLocation=checkpoint))
 
 
 def alert_on_new_shapes(
@@ -103,15 +89,17 @@ def alert_on_new_shapes(
 
     The alerts themselves are the memory of which shapes are known.
     """
-    gate, accepted = _gate(spark, source, sink, checkpoint, windowing)
     alerts = open_log(spark, f"{sink}/{SHAPE_ALERTS}")
 
     def process(batch: MicroBatch) -> None:
         alert = F.struct("window_ms", "trace_id", "trace_count", shape_of("spans").alias("shape"))
-        earliest = batch.rows.groupBy("shape_id").agg(F.min_by(alert, "window_ms").alias("alert"))
+        earliest = (
+            _closed_traces(batch, windowing, SHAPE_FIELDS)
+            .groupBy("shape_id")
+            .agg(F.min_by(alert, "window_ms").alias("alert"))
+        )
         known = read_log(batch.spark, alerts, SHAPE_ALERT_COLUMNS).select("shape_id")
         unknown = earliest.join(known, "shape_id", "left_anti")
         batch.append(SHAPE_ALERTS, unknown.select("shape_id", "alert.*"))
 
-    closed = _reduce_on_close(stream_span_log(spark, accepted), windowing, SHAPE_FIELDS)
-    return gate.then(each_batch(closed, sink, f"{checkpoint}/alert", process, stateful_mode="append"))
+    return each_batch(stream_span_log(spark, source), sink, checkpoint, process)

@@ -5,7 +5,7 @@ span's first delivery instead of its latest, and a stream-stream join would put
 hot caller into one task.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.functions.attributes import APP, OPERATION, attribute_or_empty, has_ids
@@ -17,8 +17,7 @@ from spanloom.operators.skew import lookup
 from spanloom.plans.translation import SPANS
 from spanloom.sources import schemas
 from spanloom.sources.layouts import span_records, spans_from_records
-from spanloom.sources.logs import stream_log
-from spanloom.streaming.admission import stream_span_log
+from spanloom.sources.logs import stream_log, stream_span_log
 from spanloom.streaming.jobs import LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
 
@@ -83,15 +82,23 @@ def drop_redeliveries(
 
 
 def _new_links(spans: DataFrame, patience_ms: int) -> DataFrame:
-    """Callee and caller pairs appended at most ``patience_ms`` apart, one of which ``is_new``."""
-    callers = spans.selectExpr(
+    """Callee and caller pairs appended at most ``patience_ms`` apart, one of which ``is_new``.
+
+    A time slot is part of the join key, so that copies sent far apart are never compared.
+    """
+
+    def slot(shift_ms: int) -> Column:
+        return floor_div(F.unix_millis("append_time") + shift_ms, 8 * max(patience_ms, 1))
+
+    callers = spans.select(
         "trace_id",
-        "span_id AS parent_span_id",
-        "struct(seq, append_time, operation_name, app_name, is_new) AS caller",
+        F.col("span_id").alias("parent_span_id"),
+        F.explode(F.sequence(slot(-patience_ms), slot(patience_ms))).alias("slot"),
+        F.struct("seq", "append_time", "operation_name", "app_name", "is_new").alias("caller"),
     )
     callees = spans.where("length(parent_span_id) > 0 AND parent_span_id != span_id")
     return (
-        lookup(callees, callers, ["trace_id", "parent_span_id"])
+        lookup(callees.withColumn("slot", slot(0)), callers, ["trace_id", "parent_span_id", "slot"])
         .where("is_new OR caller.is_new")
         .where(f"abs(unix_millis(append_time) - unix_millis(caller.append_time)) <= {patience_ms}")
         .select(

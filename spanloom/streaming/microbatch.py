@@ -1,16 +1,17 @@
 """``foreachBatch`` sinks that write several tables per micro-batch, each exactly once."""
 
 from collections.abc import Callable
-from functools import partial
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from spanloom.sources import scratch
+from spanloom.sources import files, scratch
 from spanloom.sources.sinks import append_batch, side_by_side, write_table
 from spanloom.sources.upserts import UpsertTable
 from spanloom.streaming.jobs import LiveJob
 
+_NOTE = "note.json"
+
 
 class MicroBatch:
     """A micro-batch's ``rows``, and the writes that a job asks for. All can safely be repeated.
@@ -25,40 +26,50 @@ class MicroBatch:
         self.rows = rows
         self.id = batch_id
         self.spark = rows.sparkSession
+        self.checkpoint = checkpoint
+        self.writes: list[Callable[[], object]] = []
         self._sink = sink
         self._carried_in = f"{checkpoint}/carried/{(batch_id + 1) % 2}"
         self._carried_out = f"{checkpoint}/carried/{batch_id % 2}"
-        self._writes: list[Callable[[], object]] = []
+        self._note_out: dict[str, str | int | None] = {}
+
+    @cached_property
+    def _note_in(self) -> dict:
+        """The numbers that were handed in, and the columns of the tables."""
+        return files.read_note(self.spark, f"{self._carried_in}/{_NOTE}") if self.id else {}
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append ``rows`` to the sink's log ``name``."""
-        self._writes.append(partial(append_batch, rows, f"{self._sink}/{name}", self.id))
+        self.writes.append(partial(append_batch, rows, f"{self._sink}/{name}", self.id))
 
     def upsert(self, table: UpsertTable, changes: DataFrame) -> None:
         """Merge ``changes``, one row per key, into ``table``."""
-        self._writes.append(partial(table.merge, changes, self.id))
+        self.writes.append(partial(table.merge, changes, self.id))
 
     def carry(self, name: str, rows: DataFrame) -> None:
-        """Hand ``rows`` to the next micro-batch. A job must do so in every micro-batch."""
-        self._writes.append(partial(write_table, rows, f"{self._carried_out}/{name}"))
+        """Hand ``rows`` to the next micro-batch, and to that one only."""
+        self.writes.append(partial(write_table, rows, f"{self._carried_out}/{name}"))
+        self._note_out[name] = rows.schema.toDDL()
 
     def carried(self, name: str) -> DataFrame | None:
         """What the previous micro-batch handed on, or None in the first."""
-        return self.spark.read.parquet(f"{self._carried_in}/{name}") if self.id else None
+        if name not in self._note_in:
+            return None
+        return self.spark.read.schema(self._note_in[name]).parquet(f"{self._carried_in}/{name}")
 
     def carry_number(self, name: str, number: int | None) -> None:
         """:meth:`carry` for a single number."""
-        one_row = self.spark.range(1, numPartitions=1)
-        self.carry(name, one_row.select(F.lit(number).cast("long").alias(name)))
+        self._note_out[name] = number
 
     def carried_number(self, name: str) -> int | None:
         """:meth:`carried` for a single number."""
-        carried = self.carried(name)
-        return None if carried is None else carried.first()[name]
+        return self._note_in.get(name)
 
     def commit(self) -> None:
         """Run the writes."""
-        side_by_side(self.spark, self._writes)
+        side_by_side(self.spark, self.writes)
+        if self._note_out:
+            files.write_note(self.spark, f"{self._carried_out}/{_NOTE}", self._note_out)
 
 
 def each_batch(

@@ -13,9 +13,8 @@ from spanloom.operators.event_time import with_sound_times
 from spanloom.operators.repeats import latest_per_key
 from spanloom.sources import schemas
 from spanloom.sources.layouts import arrival_order, spans_from_records
-from spanloom.sources.logs import stream_log
+from spanloom.sources.logs import stream_log, stream_span_log
 from spanloom.sources.upserts import UpsertTable, by_period
-from spanloom.streaming.admission import stream_span_log
 from spanloom.streaming.jobs import LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
 

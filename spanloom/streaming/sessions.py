@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from spanloom.functions.time import floor_div, whole_ms
 from spanloom.operators.running import BEFORE_ROW
 from spanloom.sources.layouts import spans_from_records
+from spanloom.sources.logs import stream_span_log
 from spanloom.sources.scratch import materialize, materialize_measured
 from spanloom.sources.upserts import DEFAULT_PARTITION_MS, UpsertTable, by_period
-from spanloom.streaming.admission import stream_span_log
 from spanloom.streaming.jobs import LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
 
@@ -79,13 +79,15 @@ def _merge_sessions(table: UpsertTable, fresh: DataFrame, gap_ms: int, batch_id:
         (F.min("first_start_ms") - gap_ms).alias("from_ms"),
         (F.max("last_start_ms") + gap_ms).alias("to_ms"),
     )
-    is_near = F.expr("trace_id = reached_id AND last_start_ms >= from_ms AND first_start_ms <= to_ms")
+    is_near = F.expr(
+        "trace_id = reached_id AND last_start_ms >= from_ms AND first_start_ms <= to_ms"
+    )
     recent = table.read(lambda part: part + DEFAULT_PARTITION_MS > measured["earliest"])
     near = recent.join(reach, is_near, "left_semi")
 
     merged = materialize(table.combine(near.unionByName(fresh)))
-    touched = table.partitions_of(near.unionByName(merged))
-    others = table.read(touched.__contains__).join(reach, is_near, "left_anti")
+    (touched,) = near.unionByName(merged).agg(F.collect_set(table.partition)).first()
+    others = table.read(lambda part: part in touched).join(reach, is_near, "left_anti")
     table.replace(touched, others.unionByName(merged), batch_id)
 
 
@@ -102,9 +104,10 @@ def track_sessions(
 
     def process(batch: MicroBatch) -> None:
         fresh = join_pieces(session_pieces(spans_from_records(batch.rows), gap_ms), gap_ms)
-        if table.position() is None:
+        reached = table.position()
+        if reached is None:
             batch.upsert(table, fresh)
-        elif not table.has_loaded(batch.id):
+        elif reached < batch.id:
             _merge_sessions(table, fresh, gap_ms, batch.id)
 
     return each_batch(stream_span_log(spark, source), sink, checkpoint, process)

@@ -12,8 +12,8 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from spanloom.functions.time import MINUTE_MS, floor_div
 from spanloom.shipping import ship_with_tasks
 from spanloom.sources.layouts import spans_from_records
+from spanloom.sources.logs import stream_span_log
 from spanloom.sources.upserts import UpsertTable, by_period
-from spanloom.streaming.admission import stream_span_log
 from spanloom.streaming.jobs import LiveJob
 from spanloom.streaming.microbatch import each_batch
 
@@ -53,7 +53,7 @@ def _follow_sender(
         state.update((last_ms,))
         state.setTimeoutTimestamp(last_ms + limit_ms - _WATERMARK_DELAY_MS)
     if silences:
-        alerts = pd.DataFrame(silences, columns=["from_ms", "until_ms"], dtype="Int64")
+        alerts = pd.DataFrame(silences, columns=["from_ms", "until_ms"], dtype=object)
         yield alerts.assign(**dict(zip(_SENDER, sender, strict=True)))
 
 

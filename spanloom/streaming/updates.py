@@ -11,17 +11,17 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.records import union_all
 from spanloom.operators import changelog, traces
-from spanloom.operators.lateness import Admission
 from spanloom.operators.repeats import latest_per_key
 from spanloom.plans.reconstruction import LISTING, TRACES
 from spanloom.settings import Windowing
 from spanloom.sources.layouts import trace_records
+from spanloom.sources.logs import stream_span_log
 from spanloom.sources.scratch import materialize
 from spanloom.sources.sizes import reusable
 from spanloom.sources.upserts import UpsertTable, by_period
-from spanloom.streaming.admission import admit, stream_span_log
 from spanloom.streaming.jobs import COMMIT_INTERVAL_MS, LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
+from spanloom.streaming.windows import WindowedBatch, advance_windows
 
 LIVE_TRACES = "live_traces"
 COMMITTED_UPDATES = "committed_updates"
@@ -33,19 +33,9 @@ _COMMIT_COLUMNS = f"""
 """
 
 
-def _carry_open_calls(batch: MicroBatch, admitted: Admission) -> DataFrame | None:
-    """Hand on the merged calls of the open windows, and return those handed in."""
-    earlier = batch.carried("calls")
-    calls = union_all([traces.single_calls(admitted.spans), earlier])
-    batch.carry("calls", traces.merge_calls(calls.where(~admitted.is_closed)))
-    return earlier
-
-
-def _current_fragments(batch: MicroBatch, admitted: Admission) -> DataFrame:
+def _current_fragments(windowed: WindowedBatch) -> DataFrame:
     """The fragments that are new or were open, and whether each ``grew`` in this micro-batch."""
-    earlier = _carry_open_calls(batch, admitted)
-    calls = traces.merge_calls(union_all([traces.single_calls(admitted.spans), earlier]))
-    return _with_grew(traces.assemble_fragments(calls), earlier)
+    return _with_grew(traces.assemble_fragments(windowed.merged_calls()), windowed.earlier_calls)
 
 
 def _with_grew(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
@@ -67,14 +57,14 @@ def publish_every_update(
     """Append an update of a reduced trace for every span to ``traces``, and its ``listing``."""
 
     def process(batch: MicroBatch) -> None:
-        admitted = admit(batch, windowing)
-        earlier_calls, earlier_tallies = _carry_open_calls(batch, admitted), batch.carried("shapes")
-        history = reusable(changelog.fragment_history(admitted.spans, earlier_calls))
+        windowed = advance_windows(batch, windowing)
+        earlier_tallies = batch.carried("shapes")
+        history = reusable(changelog.fragment_history(windowed.spans, windowed.earlier_calls))
         blocks = materialize(changelog.reduced_update_blocks(history, earlier_tallies))
         batch.append(TRACES, changelog.update_records(blocks))
         batch.append(LISTING, changelog.update_listings(blocks))
         tallies = changelog.shape_tallies(history, earlier_tallies)
-        batch.carry("shapes", tallies.where(~admitted.is_closed))
+        batch.carry("shapes", tallies.where(~windowed.is_closed))
 
     return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
 
@@ -95,12 +85,12 @@ def publish_per_trigger(
     """
 
     def process(batch: MicroBatch) -> None:
-        admitted = admit(batch, windowing)
-        grown = _current_fragments(batch, admitted).where("grew").drop("grew")
+        windowed = advance_windows(batch, windowing)
+        grown = traces.single_traces(_current_fragments(windowed).where("grew").drop("grew"))
         earlier = batch.carried("traces")
-        reduced = materialize(traces.merge_traces(union_all([traces.single_traces(grown), earlier])))
+        reduced = materialize(traces.merge_traces(union_all([grown, earlier])))
         batch.append(TRACES, trace_records(_with_grew(reduced, earlier).where("grew")))
-        batch.carry("traces", reduced.where(~admitted.is_closed))
+        batch.carry("traces", reduced.where(~windowed.is_closed))
 
     return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
 
@@ -124,8 +114,8 @@ def track_open_traces(
     table = live_trace_table(spark, sink)
 
     def process(batch: MicroBatch) -> None:
-        admitted = admit(batch, windowing)
-        fragments = _current_fragments(batch, admitted).withColumn("closed", admitted.is_closed)
+        windowed = advance_windows(batch, windowing)
+        fragments = _current_fragments(windowed).withColumn("closed", windowed.is_closed)
         batch.upsert(table, fragments.where("grew OR closed"))
 
     return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
@@ -159,8 +149,8 @@ def publish_per_commit(
     table = committed_update_table(spark, sink)
 
     def process(batch: MicroBatch) -> None:
-        admitted = admit(batch, windowing)
-        history = changelog.fragment_history(admitted.spans, _carry_open_calls(batch, admitted))
+        windowed = advance_windows(batch, windowing)
+        history = changelog.fragment_history(windowed.spans, windowed.earlier_calls)
         batch.upsert(table, changelog.coalesced_updates(history, commit_interval_ms))
 
     return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
