@@ -1,12 +1,15 @@
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future
 
 import pytest
 from pyspark.sql import SparkSession
 
+from spanloom.catalog import QUERIES
 from spanloom.session import build_session
+from tests.support.answers import Answer, run_queries
 from tests.support.awkward import write_awkward_folder
-from tests.support.plans import as_if_large
+from tests.support.sessions import as_if_large
 
 
 @pytest.fixture(scope="session")
@@ -22,13 +25,24 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             # An awkward zone shows up any result that depends on it.
             "spark.sql.session.timeZone": "Asia/Kathmandu",
             "spark.ui.showConsoleProgress": "false",
-            "spark.log.level": "ERROR",
+            "spark.log.level": "OFF",
         },
     )
     yield session
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def large_spark(spark: SparkSession) -> SparkSession:
+    return as_if_large(spark)
+
+
+@pytest.fixture(params=["spark", "large_spark"])
+def either_spark(request: pytest.FixtureRequest) -> SparkSession:
+    """Run a test twice: as it comes, and with the plans that large, skewed input gets."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     """The folder that holds the sample data at each scale."""
@@ -45,21 +59,30 @@ def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_awkward_folder(tmp_path_factory.mktemp("awkward"))
 
 
-@pytest.fixture(params=["sample", "awkward_as_if_large"])
-def data_dir(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[str]:
-    """Run a test on the sample data, and on awkward data with the plans that large input gets."""
-    if request.param == "sample":
-        yield request.getfixturevalue("sample_dir")
-    else:
-        with as_if_large(spark, hot_key_rows=8):
-            yield request.getfixturevalue("awkward_dir")
+@pytest.fixture(scope="session")
+def asked_queries(request: pytest.FixtureRequest) -> list[str]:
+    """The queries whose ``answer`` one of the selected tests needs."""
+    calls = [item.callspec for item in request.session.items if hasattr(item, "callspec")]
+    asked = {call.params.get("answer") for call in calls}
+    return [name for name in QUERIES if name in asked]
 
 
-@pytest.fixture(params=["small_plans", "large_plans"])
-def either_plan(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[None]:
-    """Run a test twice: as it comes, and with the plans that large, skewed input gets."""
-    if request.param == "small_plans":
-        yield
-    else:
-        with as_if_large(spark, hot_key_rows=5):
-            yield
+@pytest.fixture(scope="session")
+def sample_answers(spark, sample_dir, asked_queries) -> dict[str, Future]:
+    return run_queries(spark, sample_dir, asked_queries)
+
+
+@pytest.fixture(scope="session")
+def awkward_answers(large_spark, awkward_dir, asked_queries) -> dict[str, Future]:
+    return run_queries(large_spark, awkward_dir, asked_queries)
+
+
+@pytest.fixture(params=["sample", "awkward"])
+def answers(request: pytest.FixtureRequest) -> dict[str, Future]:
+    """Answers for the sample data, and for awkward data with the plans that large input gets."""
+    return request.getfixturevalue(f"{request.param}_answers")
+
+
+@pytest.fixture
+def answer(request: pytest.FixtureRequest, answers: dict[str, Future]) -> Answer:
+    return answers[request.param].result()

@@ -1,5 +1,6 @@
-"""Translation and reconstruction by brute force, straight from their definitions."""
+"""The library's results by brute force, straight from their definitions."""
 
+from collections import defaultdict
 from itertools import groupby
 
 from tests.support.rows import MS, SECOND
@@ -118,3 +119,63 @@ def flat(trace: dict, span_fields: tuple[str, ...]) -> tuple:
     spans = ",".join(":".join(str(call[name]) for name in span_fields) for call in trace["calls"])
     columns = ("window_ms", "trace_id", "start_ns", "end_ms", "duration_ns", "trace_count")
     return (*(trace[name] for name in columns), spans)
+
+
+def update_summaries(batches: list[dict]) -> list[tuple]:
+    """What the report says about each update that collector batches lead to."""
+    columns = ("seq", "span_index", "window_ms", "trace_id")
+    return [
+        (*(update[name] for name in columns), len(update["calls"]), update["trace_count"])
+        for update in reduced_updates(on_time(translate(batches)))
+    ]
+
+
+def traces_by_pattern(spans: list[dict]) -> dict[frozenset, list[str]]:
+    found = defaultdict(list)
+    for trace in grouped(spans, "trace_id"):
+        found[frozenset(span["operation_name"] for span in trace)].append(trace[0]["trace_id"])
+    return dict(found)
+
+
+def call_trees(raw_spans: list[dict], *, timed: bool = False) -> list[dict]:
+    """The first delivery of every span, each with its ``parent`` span or None."""
+    spans = {}
+    for raw in raw_spans:
+        names = dict(raw["attributes"] or ())
+        span = {
+            **raw,
+            "start_ns": nanoseconds(raw["start_time"]),
+            "end_ns": nanoseconds(raw["end_time"]),
+            "operation": names.get("method_fqn") or "",
+            "host": names.get("host_name") if names.get("host") is None else names["host"],
+        }
+        has_times = None not in (span["start_ns"], span["end_ns"])
+        if raw["trace_id"] and raw["span_id"] and (has_times or not timed):
+            spans.setdefault((raw["trace_id"], raw["span_id"]), span)
+    for span in spans.values():
+        parent = spans.get((span["trace_id"], span["parent_span_id"]))
+        span["parent"] = None if parent is span else parent
+    return list(spans.values())
+
+
+def shortest_hops(edges: list[tuple]) -> list[tuple]:
+    """``(source, target, hops)`` for every node and each other one that it reaches."""
+    targets, found = defaultdict(set), []
+    for source, target in edges:
+        targets[source].add(target)
+    for source in list(targets):
+        hops, queue = {source: 0}, [source]
+        for node in queue:
+            for target in targets[node].difference(hops):
+                hops[target] = hops[node] + 1
+                queue.append(target)
+        found += [(source, target, hops[target]) for target in queue[1:]]
+    return found
+
+
+def components(edges: list[tuple]) -> dict:
+    """For every node, the least one that it is connected to."""
+    least = {node: node for edge in edges for node in edge}
+    for source, target, _ in shortest_hops([*edges, *(edge[::-1] for edge in edges)]):
+        least[source] = min(least[source], target)
+    return least

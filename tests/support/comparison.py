@@ -4,10 +4,12 @@ from pathlib import Path
 
 import duckdb
 import pytest
-from pyspark.sql import DataFrame
 
+from spanloom.catalog import QUERIES
+from spanloom.equivalent_sql import equivalent_sql
 from spanloom.sources import schemas
 from spanloom.sources.logs import table_path
+from tests.support.answers import Answer
 
 SPARK_TYPES = {"INTEGER": "int", "VARCHAR": "string"}
 
@@ -39,9 +41,10 @@ def assert_same_rows(actual: list, expected: list) -> None:
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    with duckdb_over(data_dir) as connection:
-        expected = connection.sql(sql)
+def assert_matches_sql(answer: Answer) -> None:
+    """The columns, types and rows that the query's SQL gives on the same data."""
+    with duckdb_over(answer.data_dir) as connection:
+        expected = connection.sql(equivalent_sql(QUERIES[answer.query]))
         types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert result.dtypes == list(zip(expected.columns, types, strict=True))
-        assert_same_rows(result.collect(), expected.fetchall())
+        assert answer.dtypes == list(zip(expected.columns, types, strict=True))
+        assert_same_rows(answer.rows, expected.fetchall())

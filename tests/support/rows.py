@@ -96,8 +96,16 @@ def append_file(folder: Path, table: str, records: list[dict]) -> str:
 
 
 def stored_records(data_dir: str, table: str) -> list[dict]:
-    """A data folder's log in arrival order."""
-    return pq.read_table(table_path(data_dir, table)).sort_by("seq").to_pylist()
+    """A data folder's table sorted by its first column, which for a log is arrival order."""
+    stored = pq.read_table(table_path(data_dir, table))
+    declared = stored.cast(to_arrow_schema(schemas.TABLES[table]))
+    return declared.sort_by(declared.column_names[0]).to_pylist()
+
+
+def rows_in(folder: Path, *columns: str) -> list:
+    """The records in all Parquet files below a folder, or tuples of some of their ``columns``."""
+    rows = [row for file in folder.rglob("part-*") for row in pq.ParquetFile(file).read().to_pylist()]
+    return [tuple(row[name] for name in columns) for row in rows] if columns else rows
 
 
 def text_in(folder: Path) -> str:

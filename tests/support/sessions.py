@@ -1,40 +1,42 @@
-"""Steering and inspecting physical plans."""
+"""Sessions that steer physical plans, and a look at those plans."""
 
 import io
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager, redirect_stdout
+from collections.abc import Mapping
+from contextlib import redirect_stdout
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spanloom.settings import HOT_KEY_ROWS, REPLAY_BYTES_PER_CORE, SMALL_INPUT_BYTES
 
+HOT_ROWS = 8
 
-@contextmanager
-def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in settings}
+
+def configured(spark: SparkSession, settings: Mapping[str, object]) -> SparkSession:
+    session = spark.newSession()
     for key, value in settings.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
-def as_if_large(
-    spark: SparkSession, hot_key_rows: int, replay_bytes: int = 16_000
-) -> AbstractContextManager[None]:
-    """Make little data take the paths of much: no broadcasts, split keys, several micro-batches."""
+        session.conf.set(key, str(value))
+    return session
+
+
+def in_micro_batches(spark: SparkSession, batch_bytes: int = 16_000) -> dict[str, object]:
+    """Settings under which even a tiny log is replayed in several micro-batches."""
+    return {
+        REPLAY_BYTES_PER_CORE.key: batch_bytes // spark.sparkContext.defaultParallelism,
+        "spark.sql.shuffle.partitions": 3,
+    }
+
+
+def as_if_large(spark: SparkSession) -> SparkSession:
+    """Make little data take the paths of much: no broadcasts, split keys, many tasks and chunks."""
     return configured(
         spark,
         {
+            **in_micro_batches(spark),
             SMALL_INPUT_BYTES.key: -1,
-            HOT_KEY_ROWS.key: hot_key_rows,
-            REPLAY_BYTES_PER_CORE.key: replay_bytes // spark.sparkContext.defaultParallelism,
+            HOT_KEY_ROWS.key: HOT_ROWS,
             "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.execution.arrow.maxRecordsPerBatch": 16,
         },
     )
 

@@ -1,12 +1,11 @@
 """Every query that SQL can state returns exactly what its SQL does."""
 
-import pytest
-
 from spanloom.catalog import QUERIES
 from spanloom.equivalent_sql import equivalent_sql
+from tests.support.answers import answer_of
 from tests.support.comparison import assert_matches_sql
 
 
-@pytest.mark.parametrize("query", list(filter(equivalent_sql, QUERIES.values())))
-def test_query_matches_its_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+@answer_of(*(name for name, query in QUERIES.items() if equivalent_sql(query)))
+def test_query_matches_its_sql(answer):
+    assert_matches_sql(answer)
