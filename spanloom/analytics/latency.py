@@ -35,10 +35,12 @@ def regressions(
         histogram(hourly, keys, "duration_ms"), keys, "duration_ms", median_ms=MEDIAN
     ).where(F.col("weight") >= min_spans)
 
-    hour_by_hour = Window.partitionBy(*OPERATION).orderBy("hour_ms")
+    hour = F.struct("hour_ms", "weight", "median_ms")
+    before = F.lag(hour).over(Window.partitionBy(*OPERATION).orderBy("hour_ms"))
     now_ms, before_ms = F.col("median_ms"), F.col("before.median_ms")
+    regressed = (now_ms >= before_ms * factor) & (now_ms >= before_ms + min_rise_ms)
     return (
-        medians.withColumn("before", F.lag(F.struct("hour_ms", "weight", "median_ms")).over(hour_by_hour))
+        medians.withColumn("before", before)
         .where(F.col("before.hour_ms") == F.col("hour_ms") - HOUR_MS)
         .select(
             *keys,
@@ -46,6 +48,6 @@ def regressions(
             now_ms,
             F.col("before.weight").alias("previous_spans"),
             before_ms.alias("previous_median_ms"),
-            ((now_ms >= before_ms * factor) & (now_ms >= before_ms + min_rise_ms)).alias("regressed"),
+            regressed.alias("regressed"),
         )
     )

@@ -23,7 +23,8 @@ def code_tree(spans: DataFrame) -> DataFrame:
     """The load on every package, class and method of each app, read off the operation names."""
     paths = """
         posexplode(transform(
-            split(operation_name, '[.]'), (_, index) -> substring_index(operation_name, '.', index + 1)
+            split(operation_name, '[.]'),
+            (_, index) -> substring_index(operation_name, '.', index + 1)
         )) AS (index, path)
     """
     named = spans.where("operation_name != ''")
@@ -55,10 +56,10 @@ def code_tree(spans: DataFrame) -> DataFrame:
 
 
 def concurrency_peaks(spans: DataFrame) -> DataFrame:
-    """Per host and minute, the calls started and the most that were running at one of the starts."""
-    timed = spans.select(*SPAN_IDENTITY, "seq", "hostname", "end_ms", whole_ms("start_ns").alias("start_ms"))
+    """Per host and minute, the calls started and the most that were running at one such start."""
+    timed = spans.withColumn("start_ms", whole_ms("start_ns"))
     changes = (
-        first_deliveries(timed)
+        first_deliveries(timed.select(*SPAN_IDENTITY, "seq", "hostname", "start_ms", "end_ms"))
         .where("start_ms > 0 AND start_ms < end_ms")
         .selectExpr("hostname", "stack(2, start_ms, 1, end_ms, -1) AS (at_ms, change)")
         .groupBy("hostname", "at_ms")
@@ -116,7 +117,8 @@ def heavy_sources(
     A first pass keeps ``2 * one_in`` counters per dimension, among which every such value is sure
     to survive. A second counts only these candidates, so nothing grows with the number of values.
     """
-    candidates = spans.freqItems(list(dimensions), 0.5 / one_in).toDF(*dimensions)
+    per_core = spans.coalesce(spans.sparkSession.sparkContext.defaultParallelism)
+    candidates = per_core.freqItems(list(dimensions), 0.5 / one_in).toDF(*dimensions)
     wanted = candidates.unpivot([], list(dimensions), "dimension", "names").select(
         "dimension", F.explode("names").alias("source_name")
     )

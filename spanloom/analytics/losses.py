@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.records import union_all
 from spanloom.functions.time import SECOND_MS, floor_to, whole_ms
-from spanloom.operators import changelog, event_time, lateness
+from spanloom.operators import event_time, lateness
+from spanloom.operators.history import fragment_history
 from spanloom.operators.skew import lookup
 from spanloom.operators.traces import FRAGMENT, SHAPE_GROUP, fragment_shapes
 from spanloom.settings import Windowing
@@ -83,9 +84,9 @@ def sweep_settings(
 
 def count_inflation(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """Per window and shape, the count that the live job publishes and the true number of traces."""
-    updates = changelog.fragment_history(lateness.accepted_spans(spans, windowing))
+    updates = fragment_history(lateness.accepted_spans(spans, windowing))
     stages = (
-        updates.where("step > 0")
+        updates.where("is_update")
         .groupBy(*FRAGMENT, "slice", "shape_id", "span_count")
         .agg(F.min("seq").alias("first_seq"), F.count("*").alias("updates"))
     )

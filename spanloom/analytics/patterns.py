@@ -95,7 +95,8 @@ def _rare_operation_index(patterns: DataFrame, threshold: Fraction) -> DataFrame
     """List each pattern under its rarest operations: enough that any match shares one of them."""
     entries = patterns.select("pattern_id", "traces", F.explode("operation_names").alias("name"))
     usage = reusable(entries.groupBy("name").agg(F.count("*").alias("usage")))
-    indexed = f"size * {threshold.denominator - threshold.numerator} div {threshold.denominator} + 1"
+    may_differ = 1 - threshold
+    indexed = f"size * {may_differ.numerator} div {may_differ.denominator} + 1"
     return (
         lookup(entries, usage, ["name"], spread_by=["pattern_id"])
         .groupBy("pattern_id", "traces")

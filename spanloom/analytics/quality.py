@@ -15,7 +15,7 @@ from spanloom.sources.sizes import reusable
 
 
 def attribute_usage(raw_spans: DataFrame) -> DataFrame:
-    """Per app and attribute key: how many spans carry it, and how varied and long its values are."""
+    """Per app and attribute key: the spans that carry it, and its values' variety and length."""
     spans = raw_spans.select(attribute_or_empty(APP).alias("app_name"), "attributes")
     keys = (
         spans.select("app_name", F.explode("attributes").alias("attribute_key", "value"))

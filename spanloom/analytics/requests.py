@@ -151,8 +151,10 @@ def choose_sample(spans: DataFrame, one_in: int = 10, slow_ms: int = 1_000) -> D
     )
 
 
-def store_sample(spans: DataFrame, output: str, one_in: int = 10, slow_ms: int = 1_000) -> DataFrame:
-    """Write :func:`choose_sample` to ``sampled_traces`` and all their spans to ``sampled_spans``."""
+def store_sample(
+    spans: DataFrame, output: str, one_in: int = 10, slow_ms: int = 1_000
+) -> DataFrame:
+    """Write :func:`choose_sample` to ``sampled_traces`` and their spans to ``sampled_spans``."""
     kept = write_table(choose_sample(spans, one_in, slow_ms), f"{output}/{SAMPLED_TRACES}")
     weighted = lookup(spans, kept.select("trace_id", "weight"), ["trace_id"])
     write_table(span_records(weighted, "weight"), f"{output}/{SAMPLED_SPANS}")

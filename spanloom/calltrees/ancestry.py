@@ -117,7 +117,7 @@ def walk_up(spans: DataFrame, inherit: str | None = None) -> DataFrame:
 
 
 def count_endless_walks(cyclic: DataFrame) -> DataFrame:
-    """Add ``visited``, the distinct spans that the walk from each span on or below a cycle meets."""
+    """Add ``visited``: how many spans the walk from each span on or below a cycle meets."""
     (largest,) = cyclic.groupBy("trace_id").count().agg(F.max("count")).first()
     jumps = cyclic.selectExpr(*SPAN_IDENTITY, "seq", "parent_span_id AS ahead", "span_id AS least")
     for _ in range((largest or 0).bit_length()):

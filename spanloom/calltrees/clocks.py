@@ -46,10 +46,11 @@ def align_clocks(raw_spans: DataFrame, windowing: Windowing = Windowing()) -> Da
     equal network time both ways, or starts with it if it is the longer one. Everything below
     moves along, so calls within one host keep their timing. Spans on cycles stay as they are.
     """
+    fits_in_caller = F.expr("end_ns - start_ns <= parent.end_ns - parent.start_ns")
     correction = (
         F.when(~F.expr(f"coalesce({_CROSSES_HOSTS}, false)"), 0)
         .when(F.expr("start_ns >= parent.start_ns AND end_ns <= parent.end_ns"), 0)
-        .when(F.expr("end_ns - start_ns <= parent.end_ns - parent.start_ns"), -_midpoint_offset_ns())
+        .when(fits_in_caller, -_midpoint_offset_ns())
         .otherwise(F.expr("parent.start_ns - start_ns"))
     )
     spans = tree_spans(raw_spans, "operation_name", "hostname", *TIMES)

@@ -1,13 +1,15 @@
 """The form of call trees: where spans sit, what is missing, and who calls whom in which order."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.calltrees.ancestry import count_endless_walks, walk_up
 from spanloom.calltrees.spans import TIMES, callees, is_root, tree_spans, with_parent
 from spanloom.functions.text import hex_id
 from spanloom.operators.repeats import SPAN_IDENTITY
+from spanloom.operators.running import Running, with_running
 from spanloom.sources.scratch import materialize_measured
+from spanloom.sources.sizes import reusable
 
 
 def incomplete_trees(raw_spans: DataFrame) -> DataFrame:
@@ -29,11 +31,11 @@ def incomplete_trees(raw_spans: DataFrame) -> DataFrame:
 
 def tree_positions(raw_spans: DataFrame) -> DataFrame:
     """Every span's depth and topmost caller; ``status`` is rooted, orphaned or cyclic."""
-    status = F.when(F.col("rooted"), "rooted").when(~F.col("rooted"), "orphaned").otherwise("cyclic")
+    status = F.expr("CASE WHEN rooted THEN 'rooted' WHEN NOT rooted THEN 'orphaned' END")
     return walk_up(tree_spans(raw_spans)).select(
         hex_id("trace_id").alias("trace_id"),
         hex_id("span_id").alias("span_id"),
-        status.alias("status"),
+        F.coalesce(status, F.lit("cyclic")).alias("status"),
         hex_id("top_span_id").alias("top_span_id"),
         "depth",
     )
@@ -55,11 +57,10 @@ def trace_steps(raw_spans: DataFrame) -> DataFrame:
             F.min("seq").alias("first_seq"),
         )
     )
-    # However many spans a trace has, it has no more steps than the call graph has edges.
-    in_order = Window.partitionBy("trace_id").orderBy("start_ns", "first_seq")
-    return steps.select(
+    placed = reusable(steps.withColumn("place", F.struct("start_ns", "first_seq")))
+    return with_running(placed, ["trace_id"], "place", step_no=Running("sum", F.lit(1))).select(
         hex_id("trace_id").alias("trace_id"),
-        F.row_number().over(in_order).alias("step_no"),
+        F.col("step_no").cast("int"),
         "caller_operation",
         "callee_operation",
         "calls",

@@ -5,13 +5,13 @@ the SHA-256 of an encoding in which every name carries its length, so that no ch
 makes two patterns read alike.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 SHAPE_FIELDS = ("operation_name", "hostname", "app_name")
 
 
-def encode_names(*names: Column | str) -> Column:
+def _encode_names(*names: Column | str) -> Column:
     """Unambiguous text for a tuple of names."""
     parts = [part for name in names for part in (F.octet_length(name).cast("string"), name)]
     return F.concat_ws(":", *parts)
@@ -22,16 +22,26 @@ def digest(value: Column | str) -> Column:
     return F.unhex(F.sha2(value, 256))
 
 
-def sequence_id(encoded: Column | str) -> Column:
-    """Id of an array of :func:`encode_names` texts; their order matters."""
-    return digest(F.concat_ws(",", encoded))
-
-
 def shape_id(spans: Column | str) -> Column:
     """Id of the shape of an array of merged spans: their (operation, host, app) in order."""
-    return sequence_id(
-        F.transform(spans, lambda span: encode_names(*(span[name] for name in SHAPE_FIELDS)))
-    )
+    entries = F.transform(spans, lambda span: _encode_names(*(span[name] for name in SHAPE_FIELDS)))
+    return digest(F.concat_ws(",", entries))
+
+
+def entry_digest(place: str) -> Column:
+    """SHA-256, as hex digits, of a row's (operation, host, app) and their ``place`` in a shape."""
+    return F.sha2(_encode_names(F.col(place).cast("string"), *SHAPE_FIELDS), 256)
+
+
+def running_shape_id(entries: str, so_far: WindowSpec) -> Column:
+    """Id of a growing shape: 180 bits of the XOR of the :func:`entry_digest` values ``so_far``.
+
+    Unlike hashing the whole shape again, this costs the same for every row. These ids compare only
+    with each other, not with those of :func:`shape_id`.
+    """
+    words = [F.conv(F.substring(entries, first, 15), 16, 10).cast("long") for first in (1, 16, 31)]
+    digits = [F.lpad(F.hex(F.bit_xor(word).over(so_far)), 16, "0") for word in words]
+    return F.unhex(F.concat(*digits))
 
 
 def shape_of(spans: Column | str) -> Column:

@@ -89,10 +89,11 @@ def fit_clusters(
     At first the most common patterns have a cluster each and all others share the last. Patterns
     then move to their nearest centre until at most ``tolerance`` of the traces still would.
     """
-    seeds = patterns.select("pattern_id", "traces").sort(F.desc("traces"), "pattern_id").take(clusters)
+    commonest_first = patterns.select("pattern_id", "traces").sort(F.desc("traces"), "pattern_id")
+    seeds = commonest_first.take(clusters)
     if not seeds:
-        unassigned = patterns.selectExpr("*", "0 AS cluster_id", "0d AS distance")
-        return unassigned, unassigned.selectExpr("cluster_id", "'' AS operation_name", "0d AS weight")
+        nothing = patterns.selectExpr("*", "0 AS cluster_id", "0d AS distance")
+        return nothing, nothing.selectExpr("cluster_id", "'' AS operation_name", "0d AS weight")
     *alone, _ = seeds
     total = patterns.agg(F.sum("traces")).first()[0]
     sizes = [seed.traces for seed in alone] + [total - sum(seed.traces for seed in alone)]
@@ -112,14 +113,15 @@ def fit_clusters(
         )
         held, sizes, moving = _plan_moves(flows.take(len(seeds) ** 2), len(seeds))
         if moving <= tolerance * total:
-            weights = centres.selectExpr("posexplode(means) AS (cluster_id, weight)", "operation_name")
-            return measured, weights.where("weight > 0")
-        target = F.when(F.col("pattern_id").isin(held), F.col("cluster_id")).otherwise(F.col("nearest"))
+            weights = centres.selectExpr("*", "posexplode(means) AS (cluster_id, weight)")
+            return measured, weights.where("weight > 0").drop("means")
+        stays = F.col("pattern_id").isin(held)
+        target = F.when(stays, F.col("cluster_id")).otherwise(F.col("nearest"))
         assigned = measured.withColumn("cluster_id", target).drop("distance", "nearest")
 
 
 def fit_and_assign(spans: DataFrame, output: str, clusters: int = 20) -> DataFrame:
-    """Cluster the traces of ``spans``, store ``cluster_centres``, and return each trace's cluster."""
+    """Learn from ``spans``, store ``cluster_centres``, and return each trace's cluster."""
     traces = reusable(trace_patterns(spans))
     patterns, centres = fit_clusters(materialize(distinct_patterns(traces)), clusters)
     write_table(centres.select("cluster_id", "operation_name", "weight"), f"{output}/{CENTRES}")

@@ -48,7 +48,7 @@ def with_excess(spans: DataFrame) -> DataFrame:
 
 def trace_features(excesses: DataFrame, *also: Column) -> DataFrame:
     """Per trace of :func:`with_excess` spans, its :data:`FEATURES` and the aggregates ``also``."""
-    features = [F.expr(f"round(coalesce({sql}, 0d), 6) AS {name}") for name, sql in FEATURES.items()]
+    features = [F.expr(f"round(zeroifnull({sql}), 6) AS {name}") for name, sql in FEATURES.items()]
     return excesses.groupBy("trace_id").agg(*features, *also)
 
 
@@ -89,7 +89,7 @@ def score_traces(traces: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def ranking_quality(scored: DataFrame) -> DataFrame:
-    """For the training and the held-out traces: their verdicts, and the area under the ROC curve."""
+    """For the training and the held-out traces: their verdicts and area under the ROC curve."""
     ties = reusable(
         scored.where("label IS NOT NULL")
         .groupBy("held_out", "score")

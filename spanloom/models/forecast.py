@@ -14,13 +14,15 @@ COEFFICIENTS = "load_coefficients"
 def load_history(spans: DataFrame) -> DataFrame:
     """Per app and minute of append time: its ``spans``, and those ``one_ago`` and ``two_ago``.
 
-    Minutes run without gaps from the log's third to the one after its last, where ``spans`` is null.
+    Minutes run without gaps from the log's third to one past its last, where ``spans`` is null.
     """
     minute_ms = floor_to(F.unix_millis("append_time"), MINUTE_MS).alias("minute_ms")
-    counts, span = materialize_measured(
-        spans.groupBy("app_name", minute_ms).count(), first=F.min("minute_ms"), last=F.max("minute_ms")
+    counts, covered = materialize_measured(
+        spans.groupBy("app_name", minute_ms).count(),
+        first=F.zeroifnull(F.min("minute_ms")),
+        last=F.zeroifnull(F.max("minute_ms")),
     )
-    third_ms, last_ms = (span["first"] or 0) + 2 * MINUTE_MS, span["last"] or 0
+    third_ms, last_ms = covered["first"] + 2 * MINUTE_MS, covered["last"]
     next_ms = max(last_ms + MINUTE_MS, third_ms)
 
     # Days are laid out first and minutes within them, so that no row holds a long array.

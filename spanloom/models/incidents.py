@@ -11,6 +11,7 @@ from spanloom.sources.scratch import materialize
 SUSPECT_KINDS = ("operation_name", "hostname", "app_name")
 
 _INCIDENT = ("from_ms", "until_ms", "traces", "degraded_traces")
+_SUSPECT = ("suspect_kind", "place", "suspect", "blamed_traces", "expected_traces", "score")
 
 
 def judge_traces(spans: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def rank_suspects(judged: DataFrame, incidents: DataFrame, places: int = 5) -> D
     """
     periods = materialize(incidents.select(*_INCIDENT, F.explode("minutes").alias("minute_ms")))
     placed = lookup(judged, periods, ["minute_ms"], "left", spread_by=["trace_id"])
-    calm_traces = placed.where("from_ms IS NULL").select(F.greatest(F.count("*"), F.lit(1))).scalar()
+    calm_traces = placed.where("from_ms IS NULL").selectExpr("greatest(count(*), 1)").scalar()
     blame = (
         placed.where("degraded")
         .select(*_INCIDENT, "culprit.*")
@@ -87,9 +88,7 @@ def rank_suspects(judged: DataFrame, incidents: DataFrame, places: int = 5) -> D
         .where("score > 0")
         .withColumn("place", F.row_number().over(best_first))
         .where(F.col("place") <= places)
-        .select(
-            *_INCIDENT, "suspect_kind", "place", "suspect", "blamed_traces", "expected_traces", "score"
-        )
+        .select(*_INCIDENT, *_SUSPECT)
     )
 
 

@@ -28,11 +28,9 @@ def call_sequences(spans: DataFrame) -> DataFrame:
 
 
 def _steps(sequences: DataFrame) -> DataFrame:
-    return sequences.selectExpr(
-        "trace_id",
-        "inline(arrays_zip(array_prepend(operation_names, NULL), array_append(operation_names, NULL)))"
-        " AS (previous, following)",
-    )
+    names = F.col("operation_names")
+    pairs = F.arrays_zip(F.array_prepend(names, None), F.array_append(names, None))
+    return sequences.select("trace_id", F.inline(pairs).alias("previous", "following"))
 
 
 def _joinable(steps: DataFrame) -> DataFrame:
@@ -71,4 +69,5 @@ def score_sequences(sequences: DataFrame, counts: DataFrame) -> DataFrame:
 def fit_and_score(spans: DataFrame, output: str) -> DataFrame:
     """Learn from ``spans``, store the model as ``step_counts``, and score the same traces by it."""
     sequences = reusable(call_sequences(spans))
-    return score_sequences(sequences, write_table(count_steps(sequences), f"{output}/{STEP_COUNTS}"))
+    counts = write_table(count_steps(sequences), f"{output}/{STEP_COUNTS}")
+    return score_sequences(sequences, counts)

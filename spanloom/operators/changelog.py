@@ -1,140 +1,41 @@
-"""The history of traces: what each fragment and each reduced trace looks like after every span.
+"""The updates that are published while traces grow, built from their history.
 
 An update shows a whole span list, so the output is far larger than the input. To keep that bulk
-out of every shuffle, the history is held as one narrow row per span: the **version** of the merged
-call which that span produced, and the steps for which it stays current. Span lists are put
-together from these versions last.
+out of every shuffle, updates are gathered into **blocks** of consecutive steps together with the
+versions that they show. Span lists are put together from these last.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.records import gather_by, union_all
-from spanloom.functions.shapes import SHAPE_FIELDS, encode_names, sequence_id
-from spanloom.functions.time import extent_ns, floor_to
+from spanloom.functions.time import floor_to
 from spanloom.operators import report
-from spanloom.operators.running import THROUGH_ROW, WHOLE_GROUP, Running, with_running
-from spanloom.operators.skew import hot_keys, slice_by_range
-from spanloom.operators.traces import CALL_FIELDS, FRAGMENT, SHAPE_GROUP, merge_calls, single_calls
+from spanloom.operators.history import SLICE, call_versions
+from spanloom.operators.running import WHOLE_GROUP, Running, with_running
+from spanloom.operators.traces import FRAGMENT, SHAPE_GROUP, single_calls
 from spanloom.sources.layouts import stored_span, trace_records
-from spanloom.sources.scratch import materialize
-from spanloom.sources.sizes import reusable
 
-_SLICE = (*FRAGMENT, "slice")
-_VERSION_FIELDS = ("first_seq", *CALL_FIELDS)
+_FRAGMENT_STATE = ("seq", "append_time", "trace_id", "start_ns", "end_ms", "duration_ns")
 
 # Span lists are built for this many consecutive steps at a time, which bounds the versions that
 # one task gathers to this number plus the fragment's distinct operations.
 _BLOCK_STEPS = 32
 
 
-def _merged_so_far(same_operation: WindowSpec) -> dict[str, Column]:
-    """:func:`merge_calls` as running values: each call merged with those that came before it."""
-    so_far = same_operation.rowsBetween(*THROUGH_ROW)
-    from_first = ("first_seq", "hostname", "app_name", "span_id", "duration_ms")
-    surplus = F.first(F.col("request_count") - F.col("received")).over(so_far)
-    received = F.sum("received").over(so_far)
-    return {
-        **{name: F.first(name).over(so_far) for name in from_first},
-        "start_ns": F.min("start_ns").over(so_far),
-        "end_ms": F.max("end_ms").over(so_far),
-        "request_count": surplus + received,
-        "received": received,
-    }
-
-
-def _seeds(sliced: DataFrame) -> DataFrame:
-    """For each slice of a hot fragment, the merged calls of all the slices before it."""
-    parts = materialize(merge_calls(sliced, "slice"))
-    # There are at most MAX_HOT_KEYS hot fragments, and each has at most MAX_SPREAD slices.
-    ends = F.broadcast(parts.groupBy(*FRAGMENT).agg(F.max("slice").alias("last_slice")))
-    operation = Window.partitionBy(*FRAGMENT, "operation_name").orderBy("slice")
-    feeds_until = F.coalesce(F.lead("slice").over(operation), "last_slice")
-    return (
-        parts.join(ends, list(FRAGMENT))
-        .withColumns({**_merged_so_far(operation), "last_slice": feeds_until})
-        .where("slice < last_slice")
-        .withColumn("slice", F.expr("explode(sequence(slice + 1, last_slice))"))
-        .drop("last_slice")
-    )
-
-
-def _slices_with_seeds(calls: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Cut hot fragments into slices of arrival order that can be replayed independently.
-
-    Each slice gets **seeds**: the fragment's merged calls as they stand when the slice begins.
-    """
-    seeds = None if earlier is None else earlier.withColumn("slice", F.lit(0))
-    hot = hot_keys(calls, FRAGMENT)
-    if hot is None:
-        sliced = calls.withColumn("slice", F.lit(0))
-    else:
-        sliced, _ = slice_by_range(calls, "seq", "slice", only=hot.is_hot)
-        before = None if earlier is None else earlier.withColumn("slice", F.lit(-1))
-        later_seeds = _seeds(union_all([sliced, before]).where(hot.is_hot)).where("slice > 0")
-        seeds = union_all([seeds, later_seeds])
-    return union_all([sliced.withColumn("is_update", F.lit(True)), seeds])
-
-
-def fragment_history(spans: DataFrame, earlier_calls: DataFrame | None = None) -> DataFrame:
-    """One row per windowed span, with its fragment's bounds and shape after that span.
-
-    ``call`` is the merged call's new version, current from ``step`` to ``last_step`` of its slice.
-    Rows with ``step`` 0 are no updates: they hold the versions that a slice starts from.
-    ``earlier_calls`` are the merged calls of spans that came before all of ``spans``.
-    """
-    fragment = Window.partitionBy(*_SLICE).orderBy("first_seq")
-    operation = Window.partitionBy(*_SLICE, "operation_name").orderBy("first_seq")
-    fragment_so_far = fragment.rowsBetween(*THROUGH_ROW)
-
-    updates = F.count("is_update")
-    numbered = _slices_with_seeds(single_calls(spans), earlier_calls).withColumns(
-        {
-            "step": updates.over(fragment_so_far),
-            "steps": updates.over(fragment.rowsBetween(*WHOLE_GROUP)),
-            "trace_start_ns": F.min("start_ns").over(fragment_so_far),
-            "trace_end_ms": F.max("end_ms").over(fragment_so_far),
-        }
-    )
-
-    merged = _merged_so_far(operation)
-    call = F.struct(*(merged.get(name, F.col(name)).alias(name) for name in _VERSION_FIELDS))
-    versions = numbered.withColumns(
-        {
-            "call": call,
-            "last_step": F.coalesce(F.lead("step").over(operation) - 1, "steps"),
-            "shape_entry": F.when(F.row_number().over(operation) == 1, encode_names(*SHAPE_FIELDS)),
-        }
-    )
-    return versions.select(
-        *_SLICE,
-        "seq",
-        "append_time",
-        "step",
-        "last_step",
-        "call",
-        F.col("trace_start_ns").alias("start_ns"),
-        F.col("trace_end_ms").alias("end_ms"),
-        extent_ns("trace_start_ns", "trace_end_ms").alias("duration_ns"),
-        sequence_id(F.collect_list("shape_entry").over(fragment_so_far)).alias("shape_id"),
-        F.count("shape_entry").over(fragment_so_far).cast("int").alias("span_count"),
-    )
-
-
 def _blocks(history: DataFrame, update: Column) -> DataFrame:
-    """Gather each block's ``update`` values that are not null, and the versions they show."""
-    first_block = f"(greatest(step, 1) - 1) div {_BLOCK_STEPS}"
-    last_block = f"(last_step - 1) div {_BLOCK_STEPS}"
-    made_here = F.expr(f"step > 0 AND {first_block} = block") & update.isNotNull()
+    """Gather each block's ``update`` values, and the versions they show."""
+    first_block, last_block = (f"({name} - 1) div {_BLOCK_STEPS}" for name in ("step", "last_step"))
+    made_here = F.expr(f"is_update AND {first_block} = block")
     own_update = F.when(made_here, F.struct("step", update.alias("fields")))
     in_blocks = (
-        history.where("last_step > 0")
+        history.where("step <= last_step")
         .withColumn("block", F.expr(f"explode(sequence({first_block}, {last_block}))"))
-        .select(*_SLICE, "block", "step", "last_step", "call", own_update.alias("update"))
+        .select(*SLICE, "block", "step", "last_step", "call", own_update.alias("update"))
     )
-    return gather_by(in_blocks, *_SLICE, "block").agg(
+    return gather_by(in_blocks, *SLICE, "block").agg(
         F.collect_list(F.struct("step", "last_step", "call")).alias("versions"),
         F.collect_list("update").alias("updates"),
     )
@@ -185,30 +86,28 @@ def update_listings(blocks: DataFrame) -> DataFrame:
     return report.as_text(updates, report.listing_lines(span_lines=F.col("spans")))
 
 
-_FRAGMENT_STATE = ("seq", "append_time", "trace_id", "start_ns", "end_ms", "duration_ns")
-
-
 def fragment_update_blocks(history: DataFrame) -> DataFrame:
     """For :func:`expand_blocks`: per span, its fragment as it stands after that span."""
     return _blocks(history, F.struct(*_FRAGMENT_STATE))
 
 
-def coalesced_updates(history: DataFrame, interval_ms: int) -> DataFrame:
-    """Only each fragment's last update per commit interval of append time.
+def coalesced_updates(
+    spans: DataFrame, interval_ms: int, earlier_calls: DataFrame | None = None
+) -> DataFrame:
+    """Only each fragment's last update per commit interval of its windowed spans' append times.
 
     ``commit_ms`` is the interval's beginning and ``updates`` counts the updates it stands for.
     """
-    history = reusable(history)
     commit_ms = floor_to(F.unix_millis("append_time"), interval_ms)
-    intervals = with_running(
-        history.withColumn("commit_ms", commit_ms),
+    calls = with_running(
+        single_calls(spans).withColumn("commit_ms", commit_ms),
         [*FRAGMENT, "commit_ms"],
         "seq",
-        updates=Running("sum", F.expr("if(step > 0, 1L, 0L)"), WHOLE_GROUP),
-        final_seq=Running("max", F.expr("if(step > 0, seq, NULL)"), WHOLE_GROUP),
+        updates=Running("sum", "received", WHOLE_GROUP),
+        final_seq=Running("max", "seq", WHOLE_GROUP),
     )
-    update = F.struct(*_FRAGMENT_STATE, "commit_ms", "updates")
-    return expand_blocks(_blocks(intervals, F.when(F.col("seq") == F.col("final_seq"), update)))
+    history = call_versions(calls.withColumn("is_update", F.expr("seq = final_seq")), earlier_calls)
+    return expand_blocks(_blocks(history, F.struct(*_FRAGMENT_STATE, "commit_ms", "updates")))
 
 
 def _as_tallies(history: DataFrame) -> DataFrame:
@@ -220,14 +119,14 @@ def _as_tallies(history: DataFrame) -> DataFrame:
         "end_ms": "end_ms",
     }
     return history.withColumns(
-        {name: F.expr(f"if(step > 0, {value}, NULL)") for name, value in counted.items()}
+        {name: F.expr(f"if(is_update, {value}, NULL)") for name, value in counted.items()}
     )
 
 
 def shape_tallies(history: DataFrame, earlier_tallies: DataFrame | None = None) -> DataFrame:
     """Per window and shape: the number and bounds of its updates, and as ``opener`` the first."""
     return (
-        union_all([_as_tallies(history.where("step > 0")), earlier_tallies])
+        union_all([_as_tallies(history.where("is_update")), earlier_tallies])
         .groupBy(*SHAPE_GROUP)
         .agg(
             F.max("seq").alias("seq"),

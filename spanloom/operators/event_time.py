@@ -19,7 +19,7 @@ def with_window(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFra
 
 
 def with_sound_times(spans: DataFrame) -> DataFrame:
-    """The spans whose duration means something: the start is set and the end does not precede it."""
+    """The spans whose duration means something: the start is set and not after the end."""
     return spans.where("start_ns > 0 AND duration_ms >= 0")
 
 
@@ -38,10 +38,10 @@ def with_stream_clock(spans: DataFrame) -> DataFrame:
         .groupBy("slice")
         .agg(latest_ns.alias("before_slice_ns"))
     )
-    in_slice_ns = latest_ns.over(Window.partitionBy("slice").orderBy("seq").rowsBetween(*BEFORE_ROW))
+    earlier = Window.partitionBy("slice").orderBy("seq").rowsBetween(*BEFORE_ROW)
     return (
         sliced.join(F.broadcast(before_slice), "slice", "left")
-        .withColumn("stream_ms", whole_ms(F.greatest("before_slice_ns", in_slice_ns)))
+        .withColumn("stream_ms", whole_ms(F.greatest("before_slice_ns", latest_ns.over(earlier))))
         .drop("slice", "before_slice_ns")
     )
 

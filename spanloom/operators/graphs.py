@@ -12,6 +12,7 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,9 +20,13 @@ from spanloom.functions.records import union_all
 from spanloom.operators.skew import lookup, shuffle_partitions
 from spanloom.shipping import ship_with_tasks
 from spanloom.sources.scratch import discard, materialize, materialize_measured
+from spanloom.sources.sizes import is_small
 
 ship_with_tasks(__name__)
 
+_PATH_COLUMNS = ["source", "target", "hops"]
+_MAX_BROADCAST_EDGES = 200_000
+
 # A search takes longer strides only while the stride table stays within this multiple of the edges.
 _STRIDE_GROWTH = 32
 
@@ -34,24 +39,44 @@ def _counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return table, measured["rows"]
 
 
-def shortest_hops(edges: DataFrame) -> DataFrame:
-    """``hops`` on the shortest path for every ``source`` and other ``target`` that it reaches.
+def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The sorted nodes of some edges, and each edge's source and target as a place among them."""
+    ends = edges["source"], edges["target"]
+    nodes = pa.chunked_array([chunk for end in ends for chunk in end.chunks]).unique().sort()
+    return nodes, *(pc.index_in(end, nodes).to_numpy() for end in ends)
 
-    This is a breadth-first search from all nodes at once. It advances by all known paths up to a
-    stride, not by single edges, and doubles the stride as long as that table stays small.
-    """
-    direct = edges.where("source != target").select("source", "target").distinct()
-    newest, edge_count = _counted(direct.withColumn("hops", F.lit(1)))
-    known, known_count, strides, stride = newest, edge_count, newest, 1
-    reach, frontier_count = 1, edge_count
 
+def _search_in_task(graph: Broadcast, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Search the broadcast graph breadth first from each ``source`` in ``chunks``."""
+    for chunk in chunks:
+        nodes, source, target = _numbered(graph.value)
+        for origin in pc.index_in(chunk["source"], nodes).to_pylist():
+            hops, level, reached = np.full(len(nodes), -1, np.int32), 0, [origin]
+            while len(reached):
+                hops[reached] = level
+                onward = target[hops[source] == level]
+                level, reached = level + 1, onward[hops[onward] < 0]
+            found = np.flatnonzero(hops > 0)
+            origins = pa.repeat(nodes[origin], len(found))
+            yield pa.record_batch([origins, nodes.take(found), hops[found]], _PATH_COLUMNS)
+
+
+def _search_by_joins(direct: DataFrame, edge_count: int) -> DataFrame:
+    """Search breadth first from all nodes at once, for a graph of any size.
+
+    The search advances by all known paths up to a stride, not by single edges, and doubles the
+    stride as long as that table stays small.
+    """
+    known = newest = strides = direct
+    known_count = frontier_count = edge_count
+    reach = stride = 1
     while frontier_count:
         if known_count <= _STRIDE_GROWTH * edge_count:
             strides, stride = known, reach
         frontier = (
             newest.where(F.col("hops") == reach)
             .selectExpr("source", "target AS via")
-            .repartition(shuffle_partitions(edges.sparkSession), "source")
+            .repartition(shuffle_partitions(direct.sparkSession), "source")
         )
         onward = strides.withColumnRenamed("source", "via")
         found = (
@@ -70,6 +95,21 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     return known
 
 
+def shortest_hops(edges: DataFrame) -> DataFrame:
+    """``hops`` on the shortest path for every ``source`` and other ``target`` that it reaches.
+
+    A graph that proves small is broadcast, and the tasks share out the nodes to search from.
+    """
+    spark = edges.sparkSession
+    distinct = edges.where("source != target").select("source", "target").distinct()
+    direct, edge_count = _counted(distinct.withColumn("hops", F.lit(1)))
+    if edge_count > _MAX_BROADCAST_EDGES or not is_small(direct):
+        return _search_by_joins(direct, edge_count)
+    search = partial(_search_in_task, spark.sparkContext.broadcast(direct.toArrow()))
+    origins = direct.select("source").repartition(shuffle_partitions(spark), "source").distinct()
+    return origins.mapInArrow(search, direct.schema)
+
+
 def _least_connected(source: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that the given edges connect each one to."""
     least = np.arange(nodes)
@@ -84,10 +124,8 @@ def _least_connected(source: np.ndarray, target: np.ndarray, nodes: int) -> np.n
 def _contract_locally(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace each bounded run of edges by stars that connect the same nodes."""
     while run := list(islice(chunks, _CHUNKS_PER_CONTRACTION)):
-        source, target = pa.Table.from_batches(run).columns
-        nodes = pa.chunked_array(source.chunks + target.chunks).unique().sort()
-        ends = (pc.index_in(end, nodes).to_numpy() for end in (source, target))
-        centres = nodes.take(_least_connected(*ends, len(nodes)))
+        nodes, source, target = _numbered(pa.Table.from_batches(run))
+        centres = nodes.take(_least_connected(source, target, len(nodes)))
         yield pa.record_batch({"source": nodes, "target": centres})
 
 

@@ -16,7 +16,7 @@ from spanloom.operators.event_time import with_stream_clock, with_window
 from spanloom.operators.skew import lookup
 from spanloom.settings import Windowing
 from spanloom.sources.layouts import arrival_order, spans_from_records
-from spanloom.sources.scratch import materialize_measured
+from spanloom.sources.scratch import materialize, materialize_measured
 from spanloom.sources.sizes import reusable
 
 # All of 64-bit nanosecond time lies within this many eras of about 200 days either side of 1970.
@@ -127,7 +127,7 @@ def overdue_spans(spans: DataFrame, windowing: Windowing = Windowing()) -> DataF
     """The late spans, with ``overdue_ms``: how far the clock was past their window's closing."""
     # Every span moves the clock, but only the late ones need to cross the shuffle whole.
     whole = F.struct("window_ms", *spans.columns)
-    narrow = mark_late(spans, windowing).select(
+    narrow = mark_late(spans, windowing, materialize(window_closers(spans, windowing))).select(
         "seq", "start_ns", F.when(F.col("is_late"), whole).alias("span")
     )
     return (

@@ -19,7 +19,7 @@ def histogram(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
 def exact_percentiles(
     weighted: DataFrame, keys: Sequence[str], value: str, *also: Column, **percents: int
 ) -> DataFrame:
-    """Per group of a :func:`histogram`: its total ``weight``, the aggregates ``also``, and percentiles.
+    """Per group of a :func:`histogram`: its ``weight``, the aggregates ``also`` and percentiles.
 
     Of n values in rising order, percentile p is number ``n * p / 100``, rounded up. The median of
     an even count is therefore the lower middle value.
@@ -31,8 +31,9 @@ def exact_percentiles(
         reached=Running("sum", "weight"),
         total=Running("sum", "weight", WHOLE_GROUP),
     )
+    reaches = "weight > 0 AND reached * 100 >= total * {}"
     percentiles = [
-        F.expr(f"min({value}) FILTER (WHERE weight > 0 AND reached * 100 >= total * {percent}) {name}")
+        F.min(F.when(F.expr(reaches.format(percent)), F.col(value))).alias(name)
         for name, percent in percents.items()
     ]
     return ranked.groupBy(*keys).agg(F.sum("weight").alias("weight"), *also, *percentiles)

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from spanloom.functions.records import is_complete
 from spanloom.functions.text import fill
 from spanloom.functions.time import join_ns, whole_ms
+from spanloom.sources.layouts import FIELDS_AFTER_START
 
 # The line formats of the diagnostic listing and of the report; their readers parse these texts.
 LISTING_HEADER = "Trace with id {}"
@@ -76,7 +77,6 @@ def flatten_spans(records: DataFrame) -> DataFrame:
         join_ns("start_time").alias("trace_start_ns"),
         F.posexplode(F.sort_array(F.transform("span_list", placed))).alias("start_rank", "placed"),
     )
-    span_fields = ("end_ms", "duration_ms", "operation_name", "request_count", "hostname", "app_name")
     return ranked.selectExpr(
         "seq",
         "placed.span_index",
@@ -88,5 +88,5 @@ def flatten_spans(records: DataFrame) -> DataFrame:
         "placed.span.span_id",
         "placed.start_ns",
         "placed.start_ns - trace_start_ns AS offset_ns",
-        *(f"placed.span.{name}" for name in span_fields),
+        *(f"placed.span.{name}" for name in FIELDS_AFTER_START),
     )

@@ -117,6 +117,16 @@ def assemble_fragments(
     )
 
 
+def single_fragments(spans: DataFrame) -> DataFrame:
+    """Each windowed span as a fragment of its own."""
+    return single_calls(spans).withColumns(
+        {
+            "spans": F.array(F.struct("first_seq", *CALL_FIELDS)),
+            "duration_ns": extent_ns("start_ns", "end_ms"),
+        }
+    )
+
+
 def calls_of(fragments: DataFrame) -> DataFrame:
     """Take fragments apart into merged calls again, so that more can be merged in."""
     return fragments.select(*FRAGMENT, "seq", "append_time", F.inline("spans"))

@@ -35,7 +35,7 @@ def archive_span_log(spark: SparkSession, source: str, output: str) -> DataFrame
 
 
 def archive_trace_logs(spark: SparkSession, sources: Sequence[str], output: str) -> DataFrame:
-    """Bring trace logs of either layout into one nested Avro archive, and return it as read back."""
+    """Bring trace logs of either layout into one nested Avro archive, and read it back."""
     records = union_all(nested_trace_records(read_trace_log(spark, path)) for path in sources)
     avro.write_trace_archive(records, f"{output}/{TRACE_ARCHIVE}")
     return avro.read_trace_archive(spark, f"{output}/{TRACE_ARCHIVE}")

@@ -5,6 +5,7 @@ it was, and running it again continues from there.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,10 +62,7 @@ def load_trace_updates(
     loads: int = 1,
 ) -> DataFrame:
     """Merge the new part of a trace log into ``current_traces``, in ``loads`` steps."""
-
-    def changes_of(records: DataFrame) -> DataFrame:
-        return published.newest_updates(published.keyed_updates(records, windowing))
-
+    changes_of = partial(published.keyed_updates, windowing=windowing)
     return _load(trace_table(spark, output), read_trace_log(spark, source), changes_of, loads)
 
 
@@ -80,6 +78,6 @@ def load_spans(
 
     def changes_of(records: DataFrame) -> DataFrame:
         spans = spans_from_records(with_default_span_index(records))
-        return traces.reconstruct(with_window(spans, windowing))
+        return traces.single_fragments(with_window(spans, windowing))
 
     return _load(fragment_table(spark, output), read_span_log(spark, source), changes_of, loads)

@@ -8,10 +8,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spanloom.functions.attributes import APP, attribute
 from spanloom.functions.records import stable_sort
 from spanloom.functions.text import hex_id, span_text, spans_text
 from spanloom.functions.time import epoch_ns, join_ns
 from spanloom.operators import changelog, event_time, lateness, report, traces
+from spanloom.operators.history import fragment_history
 from spanloom.plans import archive, incremental, reconstruction, translation, views
 from spanloom.settings import LENIENT_KEYS
 from spanloom.sources.layouts import nested_trace_records
@@ -62,7 +64,7 @@ def reject_raw_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         "reason",
         hex_id("trace_id").alias("trace_id"),
         hex_id("span_id").alias("span_id"),
-        F.col("attributes")["application_name"].alias("app_name"),
+        attribute(APP).alias("app_name"),
     )
 
 
@@ -132,7 +134,7 @@ def batches_to_reduced_traces(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trace_changelog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trace's part in its window as it stands after every accepted span."""
-    history = changelog.fragment_history(lateness.accepted_spans(read_spans(spark, data_dir)))
+    history = fragment_history(lateness.accepted_spans(read_spans(spark, data_dir)))
     updates = changelog.expand_blocks(
         changelog.fragment_update_blocks(history), lambda call: span_text(call, *views.COUNTED)
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.operators import changelog, event_time, lateness, report, traces
+from spanloom.operators.history import fragment_history
 from spanloom.plans import translation
 from spanloom.settings import AttributeKeys, Windowing
 from spanloom.sources import layouts
@@ -34,7 +35,7 @@ def replay_updates(
 ) -> DataFrame:
     """Rebuild the trace log ``traces`` as the live job publishes it, with an update per span."""
     admitted = lateness.admit(read_span_log(spark, source), windowing)
-    history = reusable(changelog.fragment_history(admitted.spans))
+    history = reusable(fragment_history(admitted.spans))
     records = changelog.update_records(changelog.reduced_update_blocks(history))
     return write_tables({TRACES: records, SET_ASIDE: admitted.set_aside}, output)[TRACES]
 

@@ -5,6 +5,8 @@ one corrupt payload costs only itself.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import chain
+from operator import attrgetter
 
 import numpy as np
 import pandas as pd
@@ -48,6 +50,9 @@ WIRE_LAYOUT = {
 # Most spans repeat the same few entries. Left as bytes, each distinct one is read only once.
 _OPAQUE_ENTRIES = {**WIRE_LAYOUT, "Attributes": [(1, "entries", "repeated bytes")]}
 
+# Parsed spans take many times their wire size, so only about this much is parsed at a time.
+_CHUNK_BYTES = 2**22
+
 
 def _parser(layout: dict, message_name: str) -> Callable:
     """A function that parses bytes as one message of ``layout``."""
@@ -96,11 +101,13 @@ def _offsets(lengths: np.ndarray) -> pa.Array:
 
 
 def _times(spans: list, name: str) -> pa.Array:
-    times = [getattr(span, name) for span in spans]
-    seconds = pa.array([time.seconds for time in times], pa.int64())
-    nanos = pa.array([time.nanos for time in times], pa.int32())
-    unset = pa.array([not span.HasField(name) for span in spans], pa.bool_())
-    return pa.StructArray.from_arrays([seconds, nanos], ["seconds", "nanos"], mask=unset)
+    pairs = map(attrgetter("seconds", "nanos"), map(attrgetter(name), spans))
+    seconds, nanos = np.fromiter(chain.from_iterable(pairs), np.int64).reshape(-1, 2).T
+    # An unset time reads as zero, so only the spans with such a time need to be asked.
+    unset = (seconds == 0) & (nanos == 0)
+    unset[unset] = [not spans[index].HasField(name) for index in np.flatnonzero(unset)]
+    fields = [seconds, nanos.astype(np.int32)]
+    return pa.StructArray.from_arrays(fields, ["seconds", "nanos"], mask=pa.array(unset))
 
 
 def _attribute_maps(spans: list) -> pa.Array:
@@ -123,8 +130,8 @@ def _attribute_maps(spans: list) -> pa.Array:
 def _span_lists(payloads: pa.Array) -> pa.Array:
     """Each payload's raw spans, or null if it is null or damaged anywhere."""
     counts = _span_counts(payloads)
-    readable = map(_parser(_OPAQUE_ENTRIES, "Batch"), payloads.filter(counts.is_valid()).to_pylist())
-    spans = [span for batch in readable for span in batch.spans[:]]
+    parse, readable = _parser(_OPAQUE_ENTRIES, "Batch"), payloads.filter(counts.is_valid())
+    spans = [span for payload in readable.to_pylist() for span in parse(payload).spans[:]]
     codes = [span.status.code if span.HasField("status") else None for span in spans]
     columns = {
         "trace_id": pa.array([span.trace_id for span in spans], pa.binary()),
@@ -140,6 +147,12 @@ def _span_lists(payloads: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, records, mask=counts.is_null())
 
 
+def _in_small_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for chunk in chunks:
+        step = max(1, len(chunk) * _CHUNK_BYTES // max(chunk.nbytes, 1))
+        yield from (chunk.slice(first, step) for first in range(0, len(chunk), step))
+
+
 def _map_payloads(
     batches: DataFrame, name: str, data_type: DataType, read: Callable[[pa.Array], pa.Array]
 ) -> DataFrame:
@@ -149,9 +162,10 @@ def _map_payloads(
     """
 
     def convert(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
+        for chunk in _in_small_chunks(chunks):
             values = read(chunk["payload"])
-            unreadable = pc.if_else(values.is_null(), chunk["payload"], None)
+            rows = pc.if_else(values.is_null(), np.arange(len(chunk)), None)
+            unreadable = chunk["payload"].take(rows)
             position = chunk.schema.get_field_index("payload")
             yield chunk.set_column(position, "payload", unreadable).append_column(name, values)
 

@@ -12,7 +12,8 @@ from spanloom.functions.records import is_complete, stable_sort
 from spanloom.functions.time import join_ns, split_ns
 from spanloom.sources import schemas
 
-_AFTER_START = ("end_ms", "duration_ms", "operation_name", "request_count", "hostname", "app_name")
+# The fields that follow a span's ids and start, and are the same in every layout.
+FIELDS_AFTER_START = tuple(schemas.SPAN.names[3:])
 
 
 def _came_in_batches(rows: DataFrame) -> bool:
@@ -44,19 +45,19 @@ def spans_from_records(records: DataFrame) -> DataFrame:
         "span_id",
         "trace_id",
         join_ns("start_time").alias("start_ns"),
-        *_AFTER_START,
+        *FIELDS_AFTER_START,
     )
 
 
 def span_records(spans: DataFrame, *extra: Column | str) -> DataFrame:
     """Spans in the span log's layout, followed by ``extra`` columns."""
     start_time = split_ns("start_ns").alias("start_time")
-    return _log_records(spans, "span_id", "trace_id", start_time, *_AFTER_START, *extra)
+    return _log_records(spans, "span_id", "trace_id", start_time, *FIELDS_AFTER_START, *extra)
 
 
 def stored_span(call: Column) -> Column:
     """A merged call of trace ``span_trace_id`` as an element of a trace record's ``span_list``."""
-    fields = {name: call[name] for name in _AFTER_START}
+    fields = {name: call[name] for name in FIELDS_AFTER_START}
     fields["request_count"] = fields["request_count"].cast("int")
     return F.struct(
         call["span_id"].alias("span_id"),
@@ -109,7 +110,7 @@ def nested_trace_records(records: DataFrame) -> DataFrame:
                 span["span_id"].alias("span_id"),
                 span["trace_id"].alias("trace_id"),
                 split_ns(span["start_ns"]).alias("start_time"),
-                *(span[name].alias(name) for name in _AFTER_START),
+                *(span[name].alias(name) for name in FIELDS_AFTER_START),
             )
 
         complete = complete.withColumns(

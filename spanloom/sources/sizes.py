@@ -9,7 +9,9 @@ from spanloom.sources.scratch import materialize
 
 _UNKNOWN_BYTES = 2**63 - 1
 _BYTES_WORTH_A_TASK = 2**18
-_SMALLEST_SPLIT_BYTES = 2**22
+
+# Spark cannot split a Parquet row group, which is usually up to this large.
+_ROW_GROUP_BYTES = 2**27
 
 
 def input_bytes(rows: DataFrame) -> float:
@@ -30,7 +32,7 @@ def reusable(rows: DataFrame) -> DataFrame:
 
 
 def across_cores(rows: DataFrame) -> DataFrame:
-    """Spread a log that is too small for Spark to split, ahead of costly work on every row."""
+    """Spread a log that may have fewer row groups than there are cores, ahead of costly work."""
     cores, size = rows.sparkSession.sparkContext.defaultParallelism, input_bytes(rows)
     tasks = int(min(cores, size / _BYTES_WORTH_A_TASK))
-    return rows.repartition(tasks, "seq") if tasks > max(1, size / _SMALLEST_SPLIT_BYTES) else rows
+    return rows.repartition(tasks, "seq") if tasks > max(1, size / _ROW_GROUP_BYTES) else rows

@@ -14,8 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.functions.time import MINUTE_MS, floor_to
-from spanloom.sources import files
-from spanloom.sources.scratch import discard, materialize_measured
+from spanloom.sources import files, scratch
 from spanloom.sources.sinks import publish_once
 
 DEFAULT_PARTITION_MS = 15 * MINUTE_MS
@@ -66,18 +65,26 @@ class UpsertTable:
         copies = self._numbers("load=*/part=*")
         return [self._folder(load, part) for load, part in copies if load < current.get(part, load)]
 
-    def merge(self, changes: DataFrame, position: int) -> None:
-        """Combine ``changes``, one per key, with the stored rows, unless that is done already."""
+    def partitions_of(self, rows: DataFrame) -> set[int]:
+        """The partitions that ``rows`` belong in."""
+        return set(rows.agg(F.collect_set(self.partition)).first()[0])
+
+    def merge(self, changes: DataFrame, position: int, *, combined: bool = False) -> None:
+        """Combine ``changes`` with the stored rows, unless that is done already.
+
+        Plain ``changes`` are read twice. Those that are ``combined`` to one row per key have been
+        through a shuffle, and are computed only once.
+        """
         reached = self.position()
         if reached is None:
-            self.replace((), changes, position)
+            self.replace((), changes if combined else self.combine(changes), position)
         elif reached < position:
-            changes, found = materialize_measured(changes, touched=F.collect_set(self.partition))
-            touched = set(found["touched"])
-            stored = self.read(lambda part: part in touched)
-            merged = self.combine(stored.unionByName(changes.select(*stored.columns)))
-            self.replace(touched, merged, position)
-            discard(changes)
+            with scratch.scope(self.spark):
+                changes = scratch.materialize(changes) if combined else changes
+                touched = self.partitions_of(changes)
+                stored = self.read(lambda part: part in touched)
+                merged = self.combine(stored.unionByName(changes.select(*stored.columns)))
+                self.replace(touched, merged, position)
 
     def replace(self, partitions: Collection[int], rows: DataFrame, position: int) -> None:
         """Make ``rows`` the whole content of ``partitions`` and of any they add."""

@@ -44,16 +44,16 @@ def after_a_pause(deliveries: DataFrame, pause_ms: int) -> DataFrame:
     of the slot before can stand in its way. One aggregation thus decides, however many copies
     there are.
     """
-    own, following = F.col("offset") == 0, F.col("offset") == 1
+    sent_ms = F.unix_millis("append_time")
     rest = F.struct(*(name for name in deliveries.columns if name not in SPAN_IDENTITY))
-    slot = floor_div(F.unix_millis("append_time"), pause_ms) + F.col("offset")
+    in_both_slots = "stack(2, slot, rest, NULL, slot + 1, NULL, sent_ms) AS (slot, own, before_ms)"
+    arrival = F.when(F.isnotnull("own"), F.struct("own.append_time", "own.seq"))
     return (
-        deliveries.withColumn("offset", F.expr("explode(array(0, 1))"))
-        .groupBy(*SPAN_IDENTITY, slot.alias("slot"))
-        .agg(
-            F.min_by(rest, F.when(own, F.struct(*_DELIVERY_ORDER))).alias("first"),
-            F.max(F.when(following, F.unix_millis("append_time"))).alias("previous_ms"),
-        )
+        deliveries.withColumns({"rest": rest, "sent_ms": sent_ms})
+        .withColumn("slot", floor_div("sent_ms", max(pause_ms, 1)))
+        .selectExpr(*SPAN_IDENTITY, in_both_slots)
+        .groupBy(*SPAN_IDENTITY, "slot")
+        .agg(F.min_by("own", arrival).alias("first"), F.max("before_ms").alias("previous_ms"))
         .where("first IS NOT NULL")
         .where(f"previous_ms IS NULL OR unix_millis(first.append_time) - previous_ms > {pause_ms}")
         .select(*SPAN_IDENTITY, "first.*")

@@ -44,7 +44,7 @@ class MicroBatch:
 
     def upsert(self, table: UpsertTable, changes: DataFrame) -> None:
         """Merge ``changes``, one row per key, into ``table``."""
-        self.writes.append(partial(table.merge, changes, self.id))
+        self.writes.append(partial(table.merge, changes, self.id, combined=True))
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand ``rows`` to the next micro-batch, and to that one only."""

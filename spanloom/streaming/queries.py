@@ -4,6 +4,7 @@ Each query replays a stored log through its job and returns what the job stored,
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,21 +28,20 @@ from spanloom.streaming import (
     updates,
 )
 from spanloom.streaming.jobs import LiveJob
-from spanloom.streaming.replay import release_segments, replay, segments_for
+from spanloom.streaming.replay import release_segments, replay, segments_for, stream_in_place
 
 
 def _run(
-    job: Callable[..., LiveJob], spark: SparkSession, data_dir: str, table: str, order: str = "seq"
+    job: Callable[..., LiveJob],
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    order: str | None = "seq",
 ) -> str:
     """Replay ``table`` through ``job``, and return the sink."""
-    sink, checkpoint = new_folder(spark), new_folder(spark)
-    replay(
-        spark,
-        table_path(data_dir, table),
-        schemas.TABLES[table],
-        lambda source: job(spark, source, sink, checkpoint),
-        order=order,
-    )
+    sink = new_folder(spark)
+    job_reading = partial(job, spark, sink=sink, checkpoint=new_folder(spark))
+    replay(spark, table_path(data_dir, table), schemas.TABLES[table], job_reading, order)
     return sink
 
 
@@ -49,9 +49,13 @@ def _appended(spark: SparkSession, sink: str, log: str, schema: StructType | str
     return read_log(spark, open_log(spark, f"{sink}/{log}"), schema)
 
 
+def _published_traces(spark: SparkSession, sink: str) -> DataFrame:
+    return _appended(spark, sink, TRACES, schemas.TRACE_LOG)
+
+
 def translate_span_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed spans that live translation makes of the collector's batches."""
-    sink = _run(translation.translate_live, spark, data_dir, "span_batches")
+    sink = _run(translation.translate_live, spark, data_dir, "span_batches", order=None)
     spans = _appended(spark, sink, SPANS, schemas.with_span_index(schemas.SPAN_LOG))
     return views.flat_spans(spans, *views.batch_position())
 
@@ -59,20 +63,18 @@ def translate_span_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def reconstruct_update_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The update that live reconstruction publishes for each accepted span."""
     sink = _run(updates.publish_every_update, spark, data_dir, "span_log")
-    return views.flat_traces(_appended(spark, sink, TRACES, schemas.TRACE_LOG), views.COUNTED, "seq")
+    return views.flat_traces(_published_traces(spark, sink), views.COUNTED, "seq")
 
 
 def report_trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines that live reporting prints for the trace logs of both layouts."""
-    sink = new_folder(spark)
-    reporting.report_live(
-        spark,
-        table_path(data_dir, "trace_log"),
-        sink,
-        new_folder(spark),
-        flat_source=table_path(data_dir, "flat_trace_log"),
-        index_lines=True,
-    ).catch_up()
+    nested, flat = (
+        stream_in_place(spark, table_path(data_dir, table), schemas.TABLES[table])
+        for table in ("trace_log", "flat_trace_log")
+    )
+    sink, checkpoint = new_folder(spark), new_folder(spark)
+    job = reporting.report_live(spark, nested, sink, checkpoint, flat_source=flat, index_lines=True)
+    job.catch_up()
     lines = _appended(spark, sink, reporting.REPORT_LINES, reporting.REPORT_LINE_COLUMNS)
     return lines.drop("span_index")
 
@@ -88,20 +90,20 @@ def batches_to_report_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 def closed_window_trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reduced traces of all windows that have closed, each published once."""
     sink = _run(closed_windows.publish_on_close, spark, data_dir, "span_log")
-    return views.flat_traces(_appended(spark, sink, TRACES, schemas.TRACE_LOG), views.TIMED)
+    return views.flat_traces(_published_traces(spark, sink), views.TIMED)
 
 
 def watermark_trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reduced traces that the watermark has passed, with the late spans that beat it."""
     sink = _run(closed_windows.publish_on_watermark, spark, data_dir, "span_log")
-    return views.flat_traces(_appended(spark, sink, TRACES, schemas.TRACE_LOG), views.TIMED)
+    return views.flat_traces(_published_traces(spark, sink), views.TIMED)
 
 
 def new_shape_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every call pattern, the first closed window that shows it."""
     sink = _run(closed_windows.alert_on_new_shapes, spark, data_dir, "span_log")
     alerts = _appended(spark, sink, closed_windows.SHAPE_ALERTS, closed_windows.SHAPE_ALERT_COLUMNS)
-    return alerts.select("window_ms", "trace_id", "trace_count", F.size("shape").alias("span_count"))
+    return alerts.selectExpr("window_ms", "trace_id", "trace_count", "size(shape) AS span_count")
 
 
 def open_trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +149,7 @@ def wall_clock_commit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
         for _ in release_segments(log, source, max(2, segments_for(log)), "seq"):
             job.start()
         job.drain()
-    return views.flat_traces(_appended(spark, sink, TRACES, schemas.TRACE_LOG), views.COUNTED, "seq")
+    return views.flat_traces(_published_traces(spark, sink), views.COUNTED, "seq")
 
 
 def dedupe_span_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -172,13 +174,13 @@ def session_trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def operation_metrics_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Call counts and latencies per app, operation and minute."""
-    sink = _run(monitoring.track_operation_metrics, spark, data_dir, "span_log")
+    sink = _run(monitoring.track_operation_metrics, spark, data_dir, "span_log", order=None)
     return monitoring.metrics_table(spark, sink).read()
 
 
 def process_inventory_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitored processes, with when and how much each has sent."""
-    sink = _run(monitoring.track_processes, spark, data_dir, "raw_spans")
+    sink = _run(monitoring.track_processes, spark, data_dir, "raw_spans", order=None)
     return monitoring.process_table(spark, sink).read()
 
 

@@ -1,8 +1,8 @@
 """Feeding a stored log to a live job.
 
-Stored files can be in any order, while live jobs expect micro-batches in arrival order. A log that
-fits one micro-batch is streamed where it lies. A larger one is cut, in one pass, into consecutive
-segments that are released one at a time.
+Stored files can be in any order, while most live jobs expect micro-batches in arrival order. A log
+is streamed where it lies if order doesn't matter or it fits one micro-batch. Otherwise it is cut,
+in one pass, into consecutive segments that are released one at a time.
 """
 
 import math
@@ -20,11 +20,19 @@ from spanloom.sources.sizes import input_bytes
 from spanloom.streaming.jobs import LiveJob
 
 
+def _batch_bytes(spark: SparkSession) -> int:
+    return REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+
+
 def segments_for(log: DataFrame) -> int:
     """How many micro-batches of a size that suits the cluster a stored log makes."""
-    spark = log.sparkSession
-    batch_bytes = REPLAY_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
-    return max(1, math.ceil(input_bytes(log) / batch_bytes))
+    return max(1, math.ceil(input_bytes(log) / _batch_bytes(log.sparkSession)))
+
+
+def stream_in_place(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A stored log as a stream that takes its files in any order, a few at a time."""
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": _batch_bytes(spark)}
+    return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
 def release_segments(log: DataFrame, target: str, segments: int, order: str) -> Iterator[None]:
@@ -43,18 +51,20 @@ def replay(
     spark: SparkSession,
     path: str,
     schema: StructType,
-    job_reading: Callable[[str], LiveJob],
-    *,
-    order: str = "seq",
-    segments: int | None = None,
+    job_reading: Callable[[str | DataFrame], LiveJob],
+    order: str | None = "seq",
 ) -> None:
-    """Run the job that ``job_reading`` builds for a source over the whole log at ``path``."""
+    """Run the job that ``job_reading`` builds for a source over the whole log at ``path``.
+
+    Micro-batches follow column ``order``. Pass None for a job that needs no order.
+    """
     log = read_log(spark, path, schema)
-    segments = segments or segments_for(log)
-    if segments == 1:
+    if order is None:
+        job_reading(stream_in_place(spark, path, schema)).catch_up()
+    elif segments_for(log) == 1:
         job_reading(path).catch_up()
-        return
-    source = new_folder(spark)
-    job = job_reading(source)
-    for _ in release_segments(log, source, segments, order):
-        job.catch_up()
+    else:
+        source = new_folder(spark)
+        job = job_reading(source)
+        for _ in release_segments(log, source, segments_for(log), order):
+            job.catch_up()

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.records import union_all
 from spanloom.operators import changelog, traces
+from spanloom.operators.history import fragment_history
 from spanloom.operators.repeats import latest_per_key
 from spanloom.plans.reconstruction import LISTING, TRACES
 from spanloom.settings import Windowing
@@ -59,7 +60,7 @@ def publish_every_update(
     def process(batch: MicroBatch) -> None:
         windowed = advance_windows(batch, windowing)
         earlier_tallies = batch.carried("shapes")
-        history = reusable(changelog.fragment_history(windowed.spans, windowed.earlier_calls))
+        history = reusable(fragment_history(windowed.spans, windowed.earlier_calls))
         blocks = materialize(changelog.reduced_update_blocks(history, earlier_tallies))
         batch.append(TRACES, changelog.update_records(blocks))
         batch.append(LISTING, changelog.update_listings(blocks))
@@ -149,8 +150,7 @@ def publish_per_commit(
     table = committed_update_table(spark, sink)
 
     def process(batch: MicroBatch) -> None:
-        windowed = advance_windows(batch, windowing)
-        history = changelog.fragment_history(windowed.spans, windowed.earlier_calls)
-        batch.upsert(table, changelog.coalesced_updates(history, commit_interval_ms))
+        spans, earlier_calls, _ = advance_windows(batch, windowing)
+        batch.upsert(table, changelog.coalesced_updates(spans, commit_interval_ms, earlier_calls))
 
     return each_batch(stream_span_log(spark, source), sink, checkpoint, process)

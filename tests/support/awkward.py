@@ -21,7 +21,8 @@ APPS = ["shop", "shop ", "bank", ""]
 def _as_log(rng: random.Random, timed: list[tuple[int, dict]]) -> list[dict]:
     """Order ``(append_ms, record)`` pairs into a log, and deliver some records again."""
     pauses = [0, 1, 30_000, 30_001, 60_000, 60_001]
-    again = [(ms + rng.choice(pauses), record) for ms, record in rng.choices(timed, k=len(timed) // 8)]
+    repeated = rng.choices(timed, k=len(timed) // 8)
+    again = [(ms + rng.choice(pauses), record) for ms, record in repeated]
     seq, log = -500, []
     for ms, record in sorted(timed + again, key=lambda pair: pair[0]):
         seq += rng.choice([1, 1, 1, 7, 10**9])
@@ -147,7 +148,9 @@ def _trace_log(rng: random.Random) -> list[dict]:
             "duration_ns": rng.choice([9 * MS - 7, -5]),
             "overall_request_count": 1,
             "trace_count": rng.randrange(1, 4),
-            "span_list": [None if rng.random() < 0.02 else _with_holes(rng, s, 0.05) for s in spans],
+            "span_list": [
+                None if rng.random() < 0.02 else _with_holes(rng, each, 0.05) for each in spans
+            ],
         }
         timed.append((BEGIN_MS + index, record))
     return _as_log(rng, timed)

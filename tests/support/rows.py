@@ -104,7 +104,8 @@ def stored_records(data_dir: str, table: str) -> list[dict]:
 
 def rows_in(folder: Path, *columns: str) -> list:
     """The records in all Parquet files below a folder, or tuples of some of their ``columns``."""
-    rows = [row for file in folder.rglob("part-*") for row in pq.ParquetFile(file).read().to_pylist()]
+    tables = (pq.ParquetFile(file).read() for file in folder.rglob("part-*"))
+    rows = [row for table in tables for row in table.to_pylist()]
     return [tuple(row[name] for name in columns) for row in rows] if columns else rows
 
 

@@ -34,7 +34,8 @@ def span_fields(span: dict) -> bytes:
     ]
     for field, time in ((5, span["start_time"]), (6, span["end_time"])):
         if time is not None:
-            parts.append(nested(field, number(1, time["seconds"] or 0), number(2, time["nanos"] or 0)))
+            seconds, nanos = time["seconds"] or 0, time["nanos"] or 0
+            parts.append(nested(field, number(1, seconds), number(2, nanos)))
     parts.append(nested(7, *(entry(*item) for item in (span["attributes"] or {}).items())))
     if span["status_code"] is not None:
         parts.append(nested(11, number(1, span["status_code"])))
@@ -80,8 +81,8 @@ def _merged(fields: dict, field: int) -> dict:
 
 def _decode_span(fields: dict) -> dict:
     def time(field: int) -> dict | None:
-        parts = _merged(fields, field)
-        return {"seconds": _last(parts, 1, 0), "nanos": _last(parts, 2, 0)} if fields[field] else None
+        seconds, nanos = (_last(_merged(fields, field), part, 0) for part in (1, 2))
+        return {"seconds": seconds, "nanos": nanos} if fields[field] else None
 
     attributes = {}
     for item in map(_fields, _merged(fields, 7)[1]):

@@ -18,7 +18,8 @@ class Feed:
 
     def __init__(self, spark, folder, job, table="span_log"):
         self.folder, self.table, self.batches, self.next_seq = folder, table, 0, 1
-        self.build = partial(job, spark, f"{folder}/log", str(folder), f"{folder}/checkpoint")
+        session = configured(spark, {"spark.sql.shuffle.partitions": 2})
+        self.build = partial(job, session, f"{folder}/log", str(folder), f"{folder}/checkpoint")
 
     def __call__(self, *records):
         append_file(self.folder / "log", self.table, in_order(records, self.next_seq))
@@ -26,14 +27,15 @@ class Feed:
         self.build().catch_up()
 
     def carried(self, name, *columns):
-        return rows_in(self.folder / f"checkpoint/carried/{(self.batches - 1) % 2}/{name}", *columns)
+        latest = self.folder / f"checkpoint/carried/{(self.batches - 1) % 2}"
+        return rows_in(latest / name, *columns)
 
 
 @pytest.mark.parametrize(
     "job", [closed_windows.publish_on_close, closed_windows.publish_on_watermark]
 )
 def test_a_trace_is_published_once_when_its_window_closes(spark, tmp_path, job):
-    feed = Feed(configured(spark, {"spark.sql.shuffle.partitions": 2}), tmp_path, job)
+    feed = Feed(spark, tmp_path, job)
     feed(span("t", "A", T), span("next", "B", T + 6 * SECOND - 1))
     assert rows_in(tmp_path / "traces") == []
     feed(span("u", "A", T), span("next", "B", T + 6 * SECOND))
@@ -75,7 +77,7 @@ def test_a_silence_is_stored_while_it_lasts_and_closed_when_spans_return(spark,
     def heard(host, ms):
         return span("t", "A", T, hostname=host, append_time=at_ms(ms))
 
-    feed = Feed(configured(spark, {"spark.sql.shuffle.partitions": 2}), tmp_path, silence.alert_on_silence)
+    feed = Feed(spark, tmp_path, silence.alert_on_silence)
     table = silence.silence_table(spark, str(tmp_path))
     feed(heard("quiet", 1_000), heard("busy", 61_000))
     assert table.read().collect() == []

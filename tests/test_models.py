@@ -27,7 +27,8 @@ def test_traces_lie_in_their_nearest_of_twenty_clusters(answer):
     found = by_hand.traces_by_pattern(answer.input_spans())
     ranked = sorted(found, key=lambda names: (-len(found[names]), min(found[names])))
     operations = list(frozenset().union(*ranked))
-    vectors = np.array([[(op in names) / len(names) ** 0.5 for op in operations] for names in ranked])
+    calls = np.array([[operation in names for operation in operations] for names in ranked])
+    vectors = calls / np.linalg.norm(calls, axis=1, keepdims=True)
     weights = np.array([len(found[names]) for names in ranked])
 
     rows = {row.trace_id: row for row in answer.rows}

@@ -7,6 +7,7 @@ import pytest
 
 from spanloom.operators import changelog, lateness, traces
 from spanloom.operators.event_time import with_window
+from spanloom.operators.history import fragment_history
 from spanloom.plans import reconstruction, views
 from spanloom.settings import Windowing
 from spanloom.sources import schemas
@@ -104,7 +105,7 @@ def briefly(records):
 @pytest.mark.parametrize(("records", "updates", "finished"), EXAMPLES.values(), ids=EXAMPLES)
 def test_worked_example(spark, records, updates, finished):
     accepted = materialize(lateness.accepted_spans(span_frame(spark, records)))
-    blocks = changelog.reduced_update_blocks(changelog.fragment_history(accepted))
+    blocks = changelog.reduced_update_blocks(fragment_history(accepted))
     assert briefly(changelog.update_records(blocks)) == updates
     assert briefly(trace_records(traces.reduce_traces(accepted))) == finished
 
@@ -175,7 +176,8 @@ def test_late_spans_are_stored_as_a_log_that_can_be_replayed(spark, tmp_path):
 
 @answer_of("batches_to_reduced_traces")
 def test_the_backfill_from_batches_matches_brute_force(answer):
-    reduced = by_hand.reduced_traces(by_hand.on_time(by_hand.translate(answer.input("span_batches"))))
+    spans = by_hand.translate(answer.input("span_batches"))
+    reduced = by_hand.reduced_traces(by_hand.on_time(spans))
     assert_same_rows(answer.rows, [by_hand.flat(each, views.TIMED) for each in reduced])
 
 

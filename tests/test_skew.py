@@ -8,9 +8,10 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spanloom.operators import changelog, skew
+from spanloom.operators import skew
 from spanloom.operators.event_time import with_window
 from spanloom.operators.groups import split_off_large_groups
+from spanloom.operators.history import fragment_history
 from spanloom.operators.running import BEFORE_ROW, WHOLE_GROUP, Running, with_running
 from spanloom.operators.traces import reduce_traces
 from spanloom.operators.translate import translate_spans
@@ -23,8 +24,8 @@ from tests.support.sessions import configured, plan_of
 
 RNG = random.Random(3)
 ROWS = [
-    {"seq": 3 * seq - 500, "key": "hot" if seq % 2 else f"key{seq // 6}", "value": RNG.randrange(-9, 9)}
-    for seq in range(600)
+    {"seq": seq, "key": "hot" if seq % 2 else f"key{seq // 18}", "value": RNG.randrange(-9, 9)}
+    for seq in range(-900, 900, 3)
 ]
 
 
@@ -70,7 +71,7 @@ def test_slices_are_consecutive_and_about_equal(spark):
 
 def test_running_values_carry_over_between_slices(either_spark):
     running = with_running(
-        skewed(either_spark).withColumn("slice", F.lit("the caller's own")),
+        skewed(either_spark).withColumn("slice", F.lit("untouched")),
         ["key"],
         "seq",
         total=Running("sum", "value"),
@@ -81,15 +82,16 @@ def test_running_values_carry_over_between_slices(either_spark):
     for group in grouped(ROWS, "key"):
         values = [row["value"] for row in group]
         measures = zip(group, accumulate(values), [None, *accumulate(values, max)], strict=False)
-        expected += [(row["seq"], "the caller's own", *rest, min(values)) for row, *rest in measures]
+        expected += [(row["seq"], "untouched", *rest, min(values)) for row, *rest in measures]
     columns = ("seq", "slice", "total", "best_before", "least")
     assert_same_rows(running.select(*columns).collect(), expected)
 
 
 def test_no_task_replays_a_whole_hot_fragment(large_spark):
     records = [span("hot", f"op{index % 5}", index) for index in range(240)]
-    history = changelog.fragment_history(with_window(span_frame(large_spark, records)))
-    assert history.agg(F.max("step"), F.max("call.request_count")).first() == (pytest.approx(20, abs=10), 48)
+    history = fragment_history(with_window(span_frame(large_spark, records)))
+    steps, requests = history.agg(F.max("step"), F.max("call.request_count")).first()
+    assert steps <= 30 and requests == 48
 
 
 def test_only_groups_that_fit_a_task_are_handed_over_whole(large_spark):

@@ -49,20 +49,37 @@ def trace_records(spark, awkward_dir):
 
 def test_traces_survive_a_round_trip_through_their_avro_schema(spark, trace_records, tmp_path):
     schema, fields = topics.avro_schema(schemas.PUBLISHED_TRACE), schemas.TRACE.names
-    published = trace_records.select(F.struct(*fields).cast(schemas.PUBLISHED_TRACE).alias("record"))
-    published.select("record.*").write.save(f"{tmp_path}/avro", AVRO, avroSchema=schema)
+    published = trace_records.select(F.struct(*fields).cast(schemas.PUBLISHED_TRACE).alias("trace"))
+    published.select("trace.*").write.save(f"{tmp_path}/avro", AVRO, avroSchema=schema)
     stored = spark.read.load(f"{tmp_path}/avro", AVRO, avroSchema=schema)
     assert "null" not in schema
     assert_same_rows(stored.collect(), trace_records.select(*fields).collect())
 
 
-def test_traces_survive_a_round_trip_through_messages(trace_records):
+@pytest.fixture(params=["avro", "stand-in"])
+def codec(request, spark, monkeypatch):
+    """Spark's Avro functions if they are installed, and JSON in their place to test the rest."""
+    if request.param == "stand-in":
+        layout = schemas.PUBLISHED_TRACE
+        monkeypatch.setattr(topics, "to_avro", lambda data, _: F.to_json(data).cast("binary"))
+        monkeypatch.setattr(
+            topics, "from_avro", lambda data, *_: F.from_json(data.cast("string"), layout)
+        )
+        return
     try:
-        value = topics.message_value("traces", schema_id=258)
-        messages = trace_records.withColumns({"key": F.col("trace_id"), "value": value})
+        spark.range(1).select(topics.to_avro(F.col("id")))
     except AnalysisException as error:
         if "AVRO_NOT_LOADED" not in str(error):
             raise
         pytest.skip("needs the spark-avro package")
+
+
+def test_traces_survive_a_round_trip_through_messages(codec, trace_records):
+    value = topics.message_value("traces", schema_id=258)
+    messages = trace_records.withColumns({"key": F.lit(b"key"), "value": value})
     assert messages.first().value.startswith(b"\0\0\0\1\2")
     assert_same_rows(topics.log_records(messages, "traces").collect(), trace_records.collect())
+
+    for unreadable in (None, b"\0"):
+        damaged = messages.withColumn("value", F.lit(unreadable).cast("binary"))
+        assert topics.log_records(damaged, "traces").first()[2:] == ("key", *[None] * 6)

@@ -18,23 +18,21 @@ GOOD = raw_span(1, 1, None)
 
 def decoded(spark, *payloads):
     batches = frame(spark, "span_batches", [{"payload": payload} for payload in payloads])
-    return decode_batches(batches).collect()
+    return decode_batches(batches.coalesce(1)).collect()
 
 
 def test_a_span_is_translated_field_by_field(spark):
-    raw = raw_span(
-        0xABCDEF, 0xFE, None, 1_600_000_000_702_319_100, 1_600_000_000_705_981_005,
-        operation="shop.Store.open", host="node-1", app="shop",
-    )
+    times = (1_600_000_000_123_400_700, 1_600_000_000_126_999_001)
+    raw = raw_span(0xABCDEF, 0xFE, None, *times, operation="Store.open", host="node-1", app="shop")
     (typed,) = translate_spans(frame(spark, "raw_spans", [raw])).drop("append_time").collect()
     assert typed.asDict(recursive=True) == {
         "seq": 1,
         "span_id": "00000000000000fe",
         "trace_id": "00000000000000000000000000abcdef",
-        "start_time": {"seconds": 1_600_000_000, "nano_adjust": 702_319_100},
-        "end_ms": 1_600_000_000_705,
+        "start_time": {"seconds": 1_600_000_000, "nano_adjust": 123_400_700},
+        "end_ms": 1_600_000_000_126,
         "duration_ms": 3,
-        "operation_name": "shop.Store.open",
+        "operation_name": "Store.open",
         "request_count": 1,
         "hostname": "node-1",
         "app_name": "shop",
@@ -95,6 +93,22 @@ def test_a_payload_damaged_anywhere_gives_no_spans(spark):
     assert [row.payload for row in found[3:]] == damaged
 
 
+def test_megabytes_of_payloads_are_decoded_piece_by_piece_without_mixing_them_up(spark):
+    statement = "x" * 500_000
+    whole = [encode_batch([raw_span(1, index, None, operation=statement)]) for index in range(30)]
+    payloads = [payload[: -1 if index % 3 else None] for index, payload in enumerate(whole)]
+    for index, row in enumerate(decoded(spark, *payloads)):
+        if index % 3:
+            assert (row.spans, row.payload) == (None, payloads[index])
+        else:
+            assert (row.spans[0].span_id[-1], row.payload) == (index, None)
+
+
+def test_a_time_of_zero_differs_from_an_unset_one(spark):
+    (row,) = decoded(spark, nested(1, nested(5)))
+    assert (row.spans[0].start_time, row.spans[0].end_time) == ((0, 0), None)
+
+
 def test_unknown_fields_are_skipped_and_repeated_ones_follow_the_wire_rules(spark):
     fields = (
         number(99, 1),
