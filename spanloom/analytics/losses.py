@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.records import union_all
+from spanloom.functions.shapes import SHAPE_FIELDS, shape_id
 from spanloom.functions.time import SECOND_MS, floor_to, whole_ms
 from spanloom.operators import event_time, lateness
 from spanloom.operators.history import fragment_history
 from spanloom.operators.skew import lookup
-from spanloom.operators.traces import FRAGMENT, SHAPE_GROUP, fragment_shapes
+from spanloom.operators.traces import FRAGMENT, SHAPE_GROUP, fragment_shapes, reconstruct
 from spanloom.settings import Windowing
 from spanloom.sources.sizes import reusable
 
@@ -105,6 +106,46 @@ def count_inflation(spans: DataFrame, windowing: Windowing = Windowing()) -> Dat
     )
 
 
+def representatives(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
+    """For every fragment, the id and count of the reduced trace that stands for it.
+
+    Reduction keeps one id per window and shape. This is the index that finds the others.
+    """
+    fragments = fragment_shapes(lateness.accepted_spans(spans, windowing))
+    members = reusable(fragments.select(*FRAGMENT, "shape_id", "seq"))
+    reduced = members.groupBy(*SHAPE_GROUP).agg(
+        F.min_by("trace_id", "seq").alias("representative_id"), F.count("*").alias("trace_count")
+    )
+    return lookup(members, reduced, SHAPE_GROUP).select(
+        "window_ms", "trace_id", "representative_id", "trace_count"
+    )
+
+
+def request_errors(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
+    """Per operation, its true requests against those that the reduced traces imply.
+
+    A reduced trace shows only its last fragment's request counts, which a reader can but multiply
+    by the trace count. ``miscounted_requests`` adds up the errors without letting them cancel.
+    """
+    accepted = lateness.accepted_spans(spans, windowing)
+    return (
+        reconstruct(accepted, fields=(*SHAPE_FIELDS, "request_count"))
+        .withColumn("shape_id", shape_id("spans"))
+        .select(*SHAPE_GROUP, "seq", F.inline("spans"))
+        .groupBy(*SHAPE_GROUP, "app_name", "operation_name")
+        .agg(
+            F.sum("request_count").alias("requests"),
+            (F.count("*") * F.max_by("request_count", "seq")).alias("implied"),
+        )
+        .groupBy("app_name", "operation_name")
+        .agg(
+            F.sum("requests").alias("requests"),
+            F.sum("implied").alias("implied_requests"),
+            F.expr("sum(abs(implied - requests)) AS miscounted_requests"),
+        )
+    )
+
+
 def misplaced_calls(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """The spans that merging by operation name credits to a host or app they did not run on."""
     places = (

@@ -55,6 +55,16 @@ def trace_count_inflation(spark: SparkSession, data_dir: str) -> DataFrame:
     return losses.count_inflation(read_spans(spark, data_dir))
 
 
+def reduced_trace_members(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which reduced trace stands for each trace in each window."""
+    return losses.representatives(read_spans(spark, data_dir))
+
+
+def request_count_errors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each operation's requests, as read off the reduced traces, are from the truth."""
+    return losses.request_errors(read_spans(spark, data_dir))
+
+
 def cross_host_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calls that merging credits to the wrong host or app."""
     return losses.misplaced_calls(read_spans(spark, data_dir))

@@ -1,9 +1,9 @@
-"""The call graph over all traces: which apps and operations depend on which."""
+"""The call graph over all traces: which apps, classes and operations depend on which."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.calltrees.spans import callees, tree_spans
+from spanloom.calltrees.spans import TIMES, callees, tree_spans
 from spanloom.functions.time import utc_date
 from spanloom.operators.graphs import page_rank, shortest_hops
 from spanloom.sources.scratch import materialize
@@ -21,6 +21,14 @@ def _calls_between(spans: DataFrame, name: str) -> DataFrame:
     )
 
 
+def _traffic() -> list[Column]:
+    return [
+        F.count("*").alias("calls"),
+        F.count_if("failed").alias("failed_calls"),
+        F.count_distinct("trace_id").alias("traces"),
+    ]
+
+
 def app_links(raw_spans: DataFrame) -> DataFrame:
     """Calls, failures and traces from app to app, per UTC date on which the callee arrived."""
     return (
@@ -30,11 +38,7 @@ def app_links(raw_spans: DataFrame) -> DataFrame:
             F.col("source").alias("caller_app"),
             F.col("target").alias("callee_app"),
         )
-        .agg(
-            F.count("*").alias("calls"),
-            F.count_if("failed").alias("failed_calls"),
-            F.count_distinct("trace_id").alias("traces"),
-        )
+        .agg(*_traffic())
     )
 
 
@@ -43,6 +47,26 @@ def store_app_links(raw_spans: DataFrame, output: str) -> DataFrame:
     return replace_partitions(app_links(raw_spans), f"{output}/{APP_LINKS}", ["link_date"])
 
 
+def class_links(raw_spans: DataFrame) -> DataFrame:
+    """Calls, failures, traces and time from each app's classes to other classes.
+
+    A class is an operation's name before the last dot. Negative durations count as 0.
+    """
+    spans = tree_spans(raw_spans, "app_name", "operation_name", "failed", *TIMES)
+    classified = spans.withColumn("class", F.regexp_extract("operation_name", r"(?s)^(.*)\.", 1))
+    return (
+        callees(classified.where("class != ''"), "app_name", "class")
+        .where("class != parent.class OR app_name != parent.app_name")
+        .groupBy(
+            F.col("parent.app_name").alias("caller_app"),
+            F.col("parent.class").alias("caller_class"),
+            F.col("app_name").alias("callee_app"),
+            F.col("class").alias("callee_class"),
+        )
+        .agg(*_traffic(), F.expr("sum(greatest(end_ns - start_ns, 0)) AS total_ns"))
+    )
+
+
 def operation_graph(raw_spans: DataFrame) -> DataFrame:
     """An edge from each operation to every other that it calls, weighted by the calls."""
     calls = _calls_between(tree_spans(raw_spans, "operation_name"), "operation_name")

@@ -63,6 +63,11 @@ def app_dependency_links(
     return dependencies.store_app_links(_raw_spans(spark, data_dir), output or new_folder(spark))
 
 
+def class_call_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which classes call which, within and across apps, how often and for how long."""
+    return dependencies.class_links(_raw_spans(spark, data_dir))
+
+
 def operation_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every operation, the operations that depend on it directly or through others."""
     return dependencies.dependents(_raw_spans(spark, data_dir))

@@ -27,6 +27,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "audit-batches": translation.audit_batches,
     "validate": translation.validate_raw_spans,
     "translate-raw": translation.translate_decoded_spans,
+    "reconcile": translation.reconcile,
     "assemble": reconstruction.assemble_span_log,
     "reconstruct": reconstruction.reduce_span_log,
     "replay-updates": reconstruction.replay_updates,

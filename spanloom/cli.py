@@ -31,6 +31,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         if isinstance(default, Windowing):
             parser.add_argument("--window-ms", type=int, default=default.size_ms)
             parser.add_argument("--grace-ms", type=int, default=default.grace_ms)
+            parser.add_argument("--max-lead-ms", type=int, help="distrust clocks further ahead")
         elif isinstance(default, AttributeKeys):
             for field, keys in vars(default).items():
                 parser.add_argument(f"--{field}-keys", nargs="+", default=keys, metavar="KEY")
@@ -45,7 +46,7 @@ def _chosen_options(arguments: argparse.Namespace) -> dict[str, object]:
     chosen = {}
     for name, default in _options_of(arguments.job).items():
         if isinstance(default, Windowing):
-            chosen[name] = Windowing(arguments.window_ms, arguments.grace_ms)
+            chosen[name] = Windowing(arguments.window_ms, arguments.grace_ms, arguments.max_lead_ms)
         elif isinstance(default, AttributeKeys):
             keys = (tuple(getattr(arguments, f"{field}_keys")) for field in vars(default))
             chosen[name] = AttributeKeys(*keys)

@@ -44,13 +44,21 @@ def _is_at_or_before(window_ms: int | None) -> Column:
     return F.lit(False) if window_ms is None else F.col("window_ms") <= window_ms
 
 
+def _trusted_start_ns(windowing: Windowing) -> Column:
+    """How far a span moves the stream's clock."""
+    if windowing.max_lead_ms is None:
+        return F.col("start_ns")
+    return F.least("start_ns", (F.unix_millis("append_time") + windowing.max_lead_ms) * NS_PER_MS)
+
+
 def window_closers(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """``closer_seq`` of every closed window that has spans, and of the latest closed one.
 
     One aggregation shrinks the log to a row or two per window. That spares a sort of the whole
     log by arrival, and the result grows with the time covered, not with the traffic.
     """
-    last_closed_ms = floor_to(whole_ms("start_ns") - windowing.lifetime_ms, windowing.size_ms)
+    clock_ms = whole_ms(_trusted_start_ns(windowing))
+    last_closed_ms = floor_to(clock_ms - windowing.lifetime_ms, windowing.size_ms)
     firsts = (
         with_window(spans, windowing)
         .groupBy("window_ms", last_closed_ms.alias("last_closed_ms"))
@@ -128,7 +136,9 @@ def overdue_spans(spans: DataFrame, windowing: Windowing = Windowing()) -> DataF
     # Every span moves the clock, but only the late ones need to cross the shuffle whole.
     whole = F.struct("window_ms", *spans.columns)
     narrow = mark_late(spans, windowing, materialize(window_closers(spans, windowing))).select(
-        "seq", "start_ns", F.when(F.col("is_late"), whole).alias("span")
+        "seq",
+        _trusted_start_ns(windowing).alias("start_ns"),
+        F.when(F.col("is_late"), whole).alias("span"),
     )
     return (
         with_stream_clock(narrow)

@@ -15,13 +15,15 @@ from spanloom.functions.time import epoch_ns, join_ns
 from spanloom.operators import changelog, event_time, lateness, report, traces
 from spanloom.operators.history import fragment_history
 from spanloom.plans import archive, incremental, reconstruction, translation, views
-from spanloom.settings import LENIENT_KEYS
+from spanloom.settings import LENIENT_KEYS, Windowing
 from spanloom.sources.layouts import nested_trace_records
 from spanloom.sources.logs import read_spans, read_table, table_path
 from spanloom.sources.scratch import new_folder
 
 INCREMENTAL_LOADS = 3
 
+_LATE_SPAN = ("seq", "trace_id", "span_id", "hostname", "window_ms", "stream_ms", "overdue_ms")
+
 
 def _run(
     job: Callable[..., DataFrame], spark: SparkSession, data_dir: str, table: str, **options
@@ -74,6 +76,23 @@ def translate_raw_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.flat_spans(_run(job, spark, data_dir, "raw_spans", keys=LENIENT_KEYS), "seq")
 
 
+def rescue_rejected_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quarantined spans that a second translation saves by also accepting ``host_name``."""
+    first_run = new_folder(spark)
+    translation.translate_batch_log(spark, table_path(data_dir, "span_batches"), first_run)
+    rescued = translation.translate_decoded_spans(
+        spark, f"{first_run}/{translation.REJECTED_SPANS}", new_folder(spark), keys=LENIENT_KEYS
+    )
+    return views.flat_spans(rescued, *views.batch_position())
+
+
+def translation_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per minute, the spans that the collector sent against those that translation stored."""
+    source, output = table_path(data_dir, "span_batches"), new_folder(spark)
+    translation.translate_batch_log(spark, source, output)
+    return translation.reconcile(spark, source, output)
+
+
 def span_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each span-log record's event time and window, and the stream's clock when it arrived."""
     return event_time.stamp_event_times(read_table(spark, data_dir, "span_log"))
@@ -81,9 +100,15 @@ def span_event_times(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spans that arrived after their window had closed, and by how much."""
-    return _run(reconstruction.collect_late_spans, spark, data_dir, "span_log").select(
-        "seq", "trace_id", "span_id", "hostname", "window_ms", "stream_ms", "overdue_ms"
-    )
+    late = _run(reconstruction.collect_late_spans, spark, data_dir, "span_log")
+    return late.select(*_LATE_SPAN)
+
+
+def guarded_late_spans(spark: SparkSession, data_dir: str, *, max_lead_ms: int = 0) -> DataFrame:
+    """The spans that are still late when clocks that run ahead cannot close windows early."""
+    guarded = Windowing(max_lead_ms=max_lead_ms)
+    late = _run(reconstruction.collect_late_spans, spark, data_dir, "span_log", windowing=guarded)
+    return late.select(*_LATE_SPAN)
 
 
 def merge_repeated_calls(spark: SparkSession, data_dir: str) -> DataFrame:

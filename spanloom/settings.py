@@ -11,11 +11,14 @@ from spanloom.functions import attributes
 class Windowing:
     """Epoch-aligned tumbling windows on span start time.
 
-    A window closes once a span has arrived that starts ``grace_ms`` or more after its end.
+    A window closes once a span has arrived that starts ``grace_ms`` or more after its end. One
+    host whose clock runs ahead can thus close everyone's windows. With ``max_lead_ms``, a span
+    closes them only as if it had started at most that long after the broker stored it.
     """
 
     size_ms: int = 4_000
     grace_ms: int = 2_000
+    max_lead_ms: int | None = None
 
     def __post_init__(self) -> None:
         if self.size_ms <= 0 or self.grace_ms < 0:

@@ -65,6 +65,8 @@ def publish_on_watermark(
     micro-batches in arrival order, and so suits logs with many partitions. It keeps every span
     that :func:`publish_on_close` keeps, and those late ones that beat the watermark.
     """
+    if windowing.max_lead_ms is not None:
+        raise ValueError("a watermark follows span starts alone, and cannot honour max_lead_ms")
     # A watermark starts at 1970, so earlier windows are kept apart but close with the first one.
     event_time = F.timestamp_millis(F.greatest(whole_ms("start_ns"), F.lit(0)))
     spans = (

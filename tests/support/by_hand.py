@@ -29,12 +29,12 @@ def complete_spans(records: list[dict]) -> list[dict]:
     return [span for span in timed if None not in span.values()]
 
 
-def translate(batches: list[dict]) -> list[dict]:
+def translate(batches: list[dict], host_key: str = "host") -> list[dict]:
     """Typed spans, with fields in the order of the translation queries' columns."""
     spans = []
     for batch in batches:
         for index, raw in enumerate(decode_batch(batch["payload"]) or []):
-            keys = ("method_fqn", "host", "application_name")
+            keys = ("method_fqn", host_key, "application_name")
             has_ids = len(raw["trace_id"]) >= 16 and len(raw["span_id"]) >= 8
             if has_ids and set(keys) <= set(raw["attributes"]):
                 operation, host, app = (raw["attributes"][key] or "" for key in keys)

@@ -5,6 +5,7 @@ from functools import partial
 import pytest
 
 from spanloom.plans.reconstruction import SET_ASIDE
+from spanloom.settings import Windowing
 from spanloom.sources.upserts import DEFAULT_PARTITION_MS
 from spanloom.streaming import closed_windows, deliveries, sessions, silence, updates
 from tests.support.rows import MS, SECOND, append_file, at_ms, in_order, raw_span, rows_in, span
@@ -43,6 +44,19 @@ def test_a_trace_is_published_once_when_its_window_closes(spark, tmp_path, job):
     assert rows_in(tmp_path / "traces", "trace_id", "trace_count") == [("t", 2)]
 
 
+def test_a_guard_keeps_a_clock_that_runs_ahead_from_closing_windows(spark, tmp_path):
+    job = partial(closed_windows.publish_on_close, windowing=Windowing(max_lead_ms=500))
+    feed = Feed(spark, tmp_path, job)
+    feed(span("ahead", "B", 9 * T, append_time=at_ms(105_499)))
+    feed(
+        span("t", "A", T, append_time=at_ms(105_499)),
+        span("ahead", "B", 9 * T, append_time=at_ms(105_500)),
+        span("late", "A", T, append_time=at_ms(105_500)),
+    )
+    assert rows_in(tmp_path / "traces", "trace_id", "trace_count") == [("t", 1)]
+    assert feed.carried("calls", "trace_id", "request_count") == [("ahead", 2)]
+
+
 def test_the_state_of_closed_windows_is_released(spark, tmp_path):
     feed = Feed(spark, tmp_path, updates.publish_every_update)
     feed(span("t", "A", T), span("t", "A", T), {"trace_id": "empty"})

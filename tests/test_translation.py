@@ -3,6 +3,7 @@
 import pytest
 from pyspark.errors import SparkRuntimeException
 
+from spanloom.functions.time import MINUTE_MS
 from spanloom.operators.translate import rejected_spans, translate_batches, translate_spans
 from spanloom.plans import translation
 from spanloom.settings import LENIENT_KEYS, AttributeKeys
@@ -146,6 +147,37 @@ def test_translation_matches_brute_force(answer):
     assert_same_rows(answer.rows, [each.values() for each in expected])
 
 
+@answer_of("rescue_rejected_spans")
+def test_exactly_the_spans_with_only_the_other_host_key_are_rescued(answer):
+    batches = answer.input("span_batches")
+    accepted = {(each["seq"], each["span_index"]) for each in by_hand.translate(batches)}
+    lenient = [tuple(each.values()) for each in by_hand.translate(batches, "host_name")]
+    assert answer.rows
+    assert_same_rows(answer.rows, [row for row in lenient if row[:2] not in accepted])
+
+
+@answer_of("translation_balance")
+def test_every_span_that_was_sent_is_accounted_for(answer):
+    batches, expected = answer.input("span_batches"), []
+    for batch in batches:
+        batch["minute_ms"] = int(batch["append_time"].timestamp() // 60) * MINUTE_MS
+    for minute in by_hand.grouped(batches, "minute_ms"):
+        contents = [decode_batch(batch["payload"]) for batch in minute]
+        sent, kept = sum(len(spans or ()) for spans in contents), len(by_hand.translate(minute))
+        counts = (len(minute), contents.count(None), sent, kept, sent - kept, 0)
+        expected.append((minute[0]["minute_ms"], *counts))
+    assert_same_rows(answer.rows, expected)
+
+
+def test_the_balance_shows_spans_that_were_never_translated(spark, tmp_path):
+    batch = {"payload": encode_batch([GOOD, GOOD])}
+    source = append_file(tmp_path / "log", "span_batches", in_order([batch]))
+    translation.translate_batch_log(spark, source, str(tmp_path))
+    append_file(tmp_path / "log", "span_batches", in_order([batch], first_seq=2))
+    (minute,) = translation.reconcile(spark, source, str(tmp_path)).collect()
+    assert (minute.sent, minute.unaccounted) == (4, 2)
+
+
 @answer_of("decode_span_batches")
 def test_decoding_matches_brute_force(answer):
     expected = [
