@@ -4,9 +4,7 @@ Everything here works on distinct patterns weighted by their traces, of which th
 than traces.
 """
 
-from fractions import Fraction
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.records import union_all
@@ -16,9 +14,6 @@ from spanloom.operators.skew import lookup
 from spanloom.sources.scratch import materialize
 from spanloom.sources.sizes import reusable
 
-# A pattern first tries only this many of the most common patterns per shared operation and size.
-_FIRST_TRIES = 4
-
 
 def trace_patterns(spans: DataFrame) -> DataFrame:
     """Per trace, its sorted distinct ``operation_names`` and a ``pattern_key`` for them."""
@@ -42,11 +37,12 @@ def distinct_patterns(traces: DataFrame) -> DataFrame:
     )
 
 
-def _stored_patterns(spans: DataFrame) -> DataFrame:
+def stored_patterns(spans: DataFrame) -> DataFrame:
+    """The :func:`distinct_patterns` of spans, computed once."""
     return materialize(distinct_patterns(trace_patterns(spans)).drop("pattern_key"))
 
 
-def _with_overlap(pairs: DataFrame, patterns: DataFrame, left: str, right: str) -> DataFrame:
+def with_overlap(pairs: DataFrame, patterns: DataFrame, left: str, right: str) -> DataFrame:
     """Add the sizes of the intersection, ``shared``, and the ``union`` of two patterns."""
     for side, other in ((left, right), (right, left)):
         names = patterns.selectExpr(f"pattern_id AS {side}", f"operation_names AS {side}_names")
@@ -64,7 +60,7 @@ def families(spans: DataFrame) -> DataFrame:
     A set's hash is the XOR of its members' hashes, so the hash of a pattern less one operation
     costs one more XOR. Links are found by joining on it, and then checked against the names.
     """
-    patterns = _stored_patterns(spans)
+    patterns = stored_patterns(spans)
     hashed = patterns.selectExpr(
         "pattern_id", "transform(operation_names, name -> xxhash64(name)) AS hashes"
     ).selectExpr("*", "aggregate(hashes, 0L, (sum, hash) -> sum ^ hash) AS set_hash")
@@ -75,7 +71,7 @@ def families(spans: DataFrame) -> DataFrame:
         ["set_hash"],
         spread_by=["source"],
     )
-    links = _with_overlap(reusable(candidates), patterns, "source", "target")
+    links = with_overlap(reusable(candidates), patterns, "source", "target")
     components = connected_components(links.where("union = shared + 1"))
 
     members = reusable(
@@ -91,75 +87,6 @@ def families(spans: DataFrame) -> DataFrame:
     )
 
 
-def _rare_operation_index(patterns: DataFrame, threshold: Fraction) -> DataFrame:
-    """List each pattern under its rarest operations: enough that any match shares one of them."""
-    entries = patterns.select("pattern_id", "traces", F.explode("operation_names").alias("name"))
-    usage = reusable(entries.groupBy("name").agg(F.count("*").alias("usage")))
-    may_differ = 1 - threshold
-    indexed = f"size * {may_differ.numerator} div {may_differ.denominator} + 1"
-    return (
-        lookup(entries, usage, ["name"], spread_by=["pattern_id"])
-        .groupBy("pattern_id", "traces")
-        .agg(
-            F.count("*").alias("size"),
-            F.expr("sort_array(collect_list(struct(usage, name))).name AS rarest_first"),
-            F.expr("bit_xor(shiftleft(1L, pmod(hash(name), 64))) AS bits"),
-        )
-        .selectExpr("*", f"posexplode(slice(rarest_first, 1, int({indexed}))) AS (skipped, name)")
-        .selectExpr("xxhash64(name) AS token", "pattern_id", "traces", "size", "bits", "skipped")
-    )
-
-
-def _best_matches(
-    seekers: DataFrame, offers: DataFrame, patterns: DataFrame, threshold: Fraction
-) -> DataFrame:
-    """Each seeker's closest match among the offers that are indexed under one of its tokens."""
-    top, bottom = threshold.numerator, threshold.denominator
-    # Neither side can share more than follows the first common token, nor what the bits tell apart.
-    most_shared = """least(
-        size - skipped,
-        offer.size - offer.skipped,
-        (size + offer.size - bit_count(bits ^ offer.bits)) div 2
-    )"""
-    offered = offers.selectExpr("token", "struct(pattern_id, traces, size, bits, skipped) AS offer")
-    candidates = (
-        lookup(seekers, offered, ["token"], spread_by=["pattern_id"])
-        .where("offer.traces > traces OR (offer.traces = traces AND offer.pattern_id < pattern_id)")
-        .where(f"{most_shared} * {top + bottom} >= (size + offer.size) * {top}")
-        .selectExpr("pattern_id", "traces", "offer.pattern_id AS match_id")
-        .distinct()
-    )
-    return (
-        _with_overlap(reusable(candidates), patterns, "pattern_id", "match_id")
-        .where(f"shared * {bottom} >= union * {top}")
-        .groupBy("pattern_id", "traces")
-        .agg(
-            F.expr("min_by(match_id, struct(-shared / union, match_id)) AS match_id"),
-            F.expr("max(shared / union) AS similarity"),
-        )
-    )
-
-
-def near_matches(spans: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """For every pattern that has one, a more common pattern with at least this Jaccard similarity.
-
-    Candidates come from prefix filtering (Xiao et al., "Efficient Similarity Joins for Near
-    Duplicate Detection", 2008), which misses no match. Since one match is enough, a pattern first
-    tries the most common candidates, which settles a crowd of near copies in linear work. Only the
-    patterns that are still unmatched then try all their candidates.
-    """
-    threshold = Fraction(min_similarity).limit_denominator(1_000)
-    patterns = _stored_patterns(spans)
-    index = materialize(_rare_operation_index(patterns, threshold))
-
-    most_common = Window.partitionBy("token", "size").orderBy(F.desc("traces"), "pattern_id")
-    ranked = index.withColumn("place", F.row_number().over(most_common))
-    leaders = ranked.where(F.col("place") <= _FIRST_TRIES)
-    quick = materialize(_best_matches(index, leaders, patterns, threshold))
-    unmatched = index.join(quick, "pattern_id", "left_anti")
-    return quick.unionByName(_best_matches(unmatched, index, patterns, threshold))
-
-
 def frequent_sets(
     spans: DataFrame, one_in: int = 100, min_traces: int = 2, max_size: int = 3
 ) -> DataFrame:
@@ -169,7 +96,7 @@ def frequent_sets(
     operations that were frequent with them one step earlier, and equal remainders are merged first.
     MLlib's version has no size limit and would list all subsets of every common pattern.
     """
-    patterns = _stored_patterns(spans)
+    patterns = stored_patterns(spans)
     total = patterns.agg(F.sum("traces")).first()[0] or 1
     is_frequent = F.col("traces") >= max(min_traces, -(-total // one_in))
 

@@ -5,7 +5,16 @@ Those that store tables on the way put them below ``output``, or else in a scrat
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spanloom.analytics import latency, load, losses, patterns, quality, requests, shapes
+from spanloom.analytics import (
+    latency,
+    load,
+    losses,
+    patterns,
+    quality,
+    requests,
+    shapes,
+    similarity,
+)
 from spanloom.sources.logs import read_spans, read_table
 from spanloom.sources.scratch import new_folder
 
@@ -160,4 +169,4 @@ def pattern_families(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rare call patterns mapped to a nearly equal, more common one."""
-    return patterns.near_matches(read_spans(spark, data_dir))
+    return similarity.near_matches(read_spans(spark, data_dir))

@@ -38,6 +38,7 @@ def tree_spans(raw_spans: DataFrame, *fields: str) -> DataFrame:
 
 
 def is_root() -> Column:
+    """Whether a span names no caller."""
     return F.col("parent_span_id").isNull()
 
 

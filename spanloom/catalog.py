@@ -38,6 +38,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "archive-spans": archive.archive_span_log,
     "archive-traces": archive.archive_trace_logs,
     "compact": archive.compact_trace_log,
+    "export": archive.export_tables,
     "load-traces": incremental.load_trace_updates,
     "load-spans": incremental.load_spans,
 }

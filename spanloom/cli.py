@@ -2,8 +2,9 @@
 
 import argparse
 import inspect
+import logging
 import signal
-import sys
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -65,9 +66,12 @@ def _run_live(spark: SparkSession, arguments: argparse.Namespace) -> None:
     if arguments.catch_up:
         job.catch_up()
         return
-    signal.signal(signal.SIGTERM, lambda *_: sys.exit())
+    # Raising from the handler would break off a call to the JVM, which stopping still needs.
+    stop_requested = threading.Event()
+    for stop_signal in (signal.SIGINT, signal.SIGTERM):
+        signal.signal(stop_signal, lambda *_: stop_requested.set())
     with job.start(arguments.interval_ms):
-        job.wait()
+        job.wait(until=stop_requested.is_set)
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -79,6 +83,7 @@ def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A command for everything in the catalogue, with flags for its keyword parameters."""
     parser = argparse.ArgumentParser(prog="spanloom", description=__doc__)
     kinds = parser.add_subparsers(required=True)
 
@@ -110,5 +115,8 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command in the active Spark session, or in a new one."""
     arguments = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("spanloom").setLevel(logging.INFO)
     arguments.run(SparkSession.getActiveSession() or build_session(), arguments)

@@ -20,6 +20,7 @@ def attribute(key: str) -> Column:
 
 
 def attribute_or_empty(key: str) -> Column:
+    """An attribute's text; empty if it is absent or not text."""
     return F.coalesce(attribute(key), F.lit(""))
 
 

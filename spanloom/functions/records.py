@@ -10,6 +10,7 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 
 def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every one of the ``conditions`` is."""
     return reduce(operator.and_, conditions)
 
 

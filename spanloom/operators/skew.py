@@ -5,6 +5,7 @@ window functions do, and adaptive execution cannot split either when it sits on
 aggregation. What is decided here changes only the physical plan, never a result.
 """
 
+import logging
 import math
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -17,6 +18,8 @@ from pyspark.sql.types import StructType
 from spanloom.settings import HOT_KEY_ROWS
 from spanloom.sources.sizes import input_bytes, is_small
 
+logger = logging.getLogger(__name__)
+
 # The hottest keys are spread. Any other holds under a thousandth of the rows and runs unsplit.
 MAX_HOT_KEYS = 1_000
 MAX_SPREAD = 8_192
@@ -68,6 +71,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     )
     if not hottest:
         return None
+    logger.info("spreading %d hot values of %s", len(hottest), ", ".join(keys))
     most = _most_pieces(rows.sparkSession)
     hashes = ", ".join(f"{key.key_hash}L" for key in hottest)
     counts = ", ".join(str(min(math.ceil(key.tasks * _PIECES_PER_TASK), most)) for key in hottest)

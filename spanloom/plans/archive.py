@@ -7,17 +7,21 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.records import is_complete, union_all
 from spanloom.operators.published import compact_by_hour
-from spanloom.plans.reconstruction import SET_ASIDE
+from spanloom.operators.running import Running, with_running
+from spanloom.plans.reconstruction import SET_ASIDE, TRACES
+from spanloom.plans.translation import RAW_SPANS, SPANS
 from spanloom.settings import Windowing
-from spanloom.sources import avro
-from spanloom.sources.layouts import nested_trace_records
-from spanloom.sources.logs import read_span_log, read_trace_log
+from spanloom.sources import avro, files, schemas
+from spanloom.sources.layouts import arrival_order, nested_trace_records, with_default_span_index
+from spanloom.sources.logs import read_log, read_span_log, read_trace_log, table_path
 from spanloom.sources.sinks import replace_partitions, side_by_side, write_table
 
 SPAN_ARCHIVE = "span_archive"
 TRACE_ARCHIVE = "trace_archive"
 HOURLY_TRACES = "hourly_traces"
 
+_EXPORTED_AS = {RAW_SPANS: "raw_spans", SPANS: "span_log", TRACES: "trace_log"}
+
 
 def archive_span_log(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Archive a span log as Avro files by event date and hour, and return it as read back."""
@@ -47,3 +51,26 @@ def compact_trace_log(
     """Reduce a trace log to one trace per hour and call pattern, replacing the hours it covers."""
     compacted = compact_by_hour(read_trace_log(spark, source), windowing)
     return replace_partitions(compacted, f"{output}/{HOURLY_TRACES}", ["hour_ms"])
+
+
+def _renumbered(records: DataFrame) -> DataFrame:
+    """Records with their place in arrival order, from 1, as ``seq``."""
+    ordered = records.withColumns({"log": F.lit(0), "arrival": arrival_order(records)})
+    numbered = with_running(ordered, ["log"], "arrival", seq=Running("sum", F.lit(1)))
+    return numbered.select(*(name for name in records.columns if name != "span_index"))
+
+
+def export_tables(spark: SparkSession, source: str, output: str) -> dict[str, DataFrame]:
+    """Turn the logs that batch or live jobs wrote below ``source`` into a data folder for queries.
+
+    There ``seq`` alone is unique, while the spans of one collector batch share theirs.
+    """
+    exported = {}
+    for name, table in _EXPORTED_AS.items():
+        if files.exists(spark, f"{source}/{name}"):
+            layout = schemas.with_span_index(schemas.TABLES[table])
+            records = with_default_span_index(read_log(spark, f"{source}/{name}", layout))
+            exported[table] = write_table(_renumbered(records), table_path(output, table))
+    if not exported:
+        raise FileNotFoundError(f"{source} holds none of the logs {', '.join(_EXPORTED_AS)}")
+    return exported

@@ -4,6 +4,7 @@ A DataFrame whose only column is the string ``value`` is written as UTF-8 text,
 Parquet.
 """
 
+import logging
 import uuid
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
@@ -16,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spanloom.sources import files
 
+logger = logging.getLogger(__name__)
+
 # Spark ships this file format, but registers the short name only with the spark-avro package.
 AVRO = "org.apache.spark.sql.avro.AvroFileFormat"
 
@@ -48,6 +51,7 @@ def write_table(
     file_format = file_format or _format_for(rows)
     writer = _arranged(rows, partition_by).write.format(file_format).partitionBy(*partition_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "static").save(path)
+    logger.info("wrote %s", path)
     return rows.sparkSession.read.format(file_format).schema(rows.schema).load(path)
 
 
@@ -75,6 +79,7 @@ def publish_once(spark: SparkSession, parent: str, name: str, write: Callable[[s
     staging = f"{parent}/_staging-{uuid.uuid4().hex}"
     write(staging)
     files.rename(spark, staging, f"{parent}/{name}")
+    logger.info("published %s/%s", parent, name)
     return True
 
 

@@ -33,8 +33,7 @@ _DELIVERY_ORDER = ("append_time", "seq")
 def _recent(rows: DataFrame, horizon_ms: int) -> DataFrame:
     """The rows appended within ``horizon_ms`` of the latest one."""
     appended_ms = F.unix_millis("append_time")
-    (now_ms,) = rows.agg(F.max(appended_ms)).first()
-    return rows if now_ms is None else rows.where(appended_ms >= now_ms - horizon_ms)
+    return rows.where(appended_ms >= rows.select(F.max(appended_ms)).scalar() - horizon_ms)
 
 
 def after_a_pause(deliveries: DataFrame, pause_ms: int) -> DataFrame:

@@ -1,5 +1,7 @@
 """Starting, draining and stopping live jobs."""
 
+from collections.abc import Callable
+
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 COMMIT_INTERVAL_MS = 2_000
@@ -37,10 +39,11 @@ class LiveJob:
         for query in self.queries:
             query.processAllAvailable()
 
-    def wait(self) -> None:
-        """Block until a stage ends, raising its error if it failed."""
-        while self.queries and not any(query.awaitTermination(1) for query in self.queries):
-            pass
+    def wait(self, until: Callable[[], bool] = lambda: False) -> None:
+        """Block until a stage ends, raising its error if it failed, or ``until`` holds."""
+        while self.queries and not until():
+            if any(query.awaitTermination(1) for query in self.queries):
+                return
 
     def stop(self) -> None:
         """Stop all stages. A micro-batch that is cut short runs again at the next start."""

@@ -141,14 +141,13 @@ def coalesce_trace_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def wall_clock_commit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The updates that reconstruction publishes when both stages commit every 2 s of real time.
 
-    The job runs on its timer while the log arrives, so what it publishes depends on timing.
+    The job runs on its timer while the log arrives in parts; what it publishes depends on those.
     """
     log = read_table(spark, data_dir, "span_log")
     source, sink, checkpoint = new_folder(spark), new_folder(spark), new_folder(spark)
     with updates.publish_per_trigger(spark, source, sink, checkpoint) as job:
         for _ in release_segments(log, source, max(2, segments_for(log)), "seq"):
-            job.start()
-        job.drain()
+            job.start().drain()
     return views.flat_traces(_published_traces(spark, sink), views.COUNTED, "seq")
 
 

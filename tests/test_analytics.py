@@ -7,8 +7,9 @@ from fractions import Fraction
 
 import pytest
 
-from spanloom.analytics import patterns, requests
+from spanloom.analytics import requests
 from spanloom.analytics.load import GRAINS_MS
+from spanloom.analytics.similarity import near_matches
 from tests.support import by_hand
 from tests.support.answers import answer_of
 from tests.support.comparison import assert_same_rows
@@ -46,10 +47,20 @@ def test_matches_are_found_among_crowds_that_share_all_their_operations(large_sp
         for trace in range(300)
         for operation in rng.sample("abcdefghijklmnop", rng.choice([1, 4, 5, 8, 9, 10, 13]))
     ]
-    found = patterns.near_matches(span_frame(large_spark, records))
+    found = near_matches(span_frame(large_spark, records))
     assert_every_pattern_is_matched(found.collect(), records)
 
 
+def test_matches_are_found_in_a_crowd_whose_core_is_only_just_too_small(spark):
+    rng = random.Random(12)
+    records = [
+        span(f"{trace:03d}", str(operation), 0)
+        for trace in range(300)
+        for operation in [*range(20), *rng.sample(range(20, 90), rng.choice([2, *[3, 4] * 30]))]
+    ]
+    assert_every_pattern_is_matched(near_matches(span_frame(spark, records)).collect(), records)
+
+
 @answer_of("pattern_families")
 def test_families_match_brute_force(answer):
     found = by_hand.traces_by_pattern(answer.input_spans())

@@ -1,13 +1,26 @@
-"""The text that the jobs write, and the Avro archives."""
+"""The text that the jobs write, and their archives and exports."""
 
 import pytest
 
-from spanloom.plans import archive, reconstruction
+from spanloom.catalog import QUERIES
+from spanloom.plans import archive, reconstruction, views
 from spanloom.sources import schemas
 from spanloom.sources.logs import table_path
 from spanloom.sources.sinks import AVRO
 from spanloom.streaming import reporting
-from tests.support.rows import MS, SECOND, append_file, in_order, raw_span, rows_in, span, text_in
+from tests.support import by_hand
+from tests.support.comparison import assert_same_rows
+from tests.support.rows import (
+    MS,
+    SECOND,
+    append_file,
+    in_order,
+    raw_span,
+    rows_in,
+    span,
+    stored_records,
+    text_in,
+)
 from tests.support.wire import encode_batch
 
 T = 100 * SECOND
@@ -74,3 +87,17 @@ def test_a_log_in_no_trace_layout_is_refused(spark, awkward_dir, tmp_path):
     with pytest.raises(ValueError, match="known layout"):
         archive.archive_trace_logs(spark, sources, str(tmp_path))
     assert not list(tmp_path.iterdir())
+
+
+def test_queries_run_on_what_the_pipeline_has_written(either_spark, awkward_dir, tmp_path):
+    reconstruction.backfill(either_spark, table_path(awkward_dir, "span_batches"), str(tmp_path))
+    exported = archive.export_tables(either_spark, str(tmp_path), f"{tmp_path}/data")
+    assert list(exported) == ["span_log", "trace_log"]
+
+    translated = by_hand.translate(stored_records(awkward_dir, "span_batches"))
+    numbered = exported["span_log"].select("seq", "span_id").collect()
+    assert_same_rows(numbered, enumerate((each["span_id"] for each in translated), 1))
+    assert_same_rows(
+        QUERIES["reconstruct_reduced_traces"](either_spark, f"{tmp_path}/data").collect(),
+        views.flat_traces(exported["trace_log"], views.TIMED).collect(),
+    )
