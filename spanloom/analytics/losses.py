@@ -9,7 +9,7 @@ from spanloom.functions.records import union_all
 from spanloom.functions.shapes import SHAPE_FIELDS, shape_id
 from spanloom.functions.time import SECOND_MS, floor_to, whole_ms
 from spanloom.operators import event_time, lateness
-from spanloom.operators.history import fragment_history
+from spanloom.operators.history import fragment_history, slice_keys
 from spanloom.operators.skew import lookup
 from spanloom.operators.traces import FRAGMENT, SHAPE_GROUP, fragment_shapes, reconstruct
 from spanloom.settings import Windowing
@@ -88,7 +88,7 @@ def count_inflation(spans: DataFrame, windowing: Windowing = Windowing()) -> Dat
     updates = fragment_history(lateness.accepted_spans(spans, windowing))
     stages = (
         updates.where("is_update")
-        .groupBy(*FRAGMENT, "slice", "shape_id", "span_count")
+        .groupBy(*slice_keys(updates), "shape_id", "span_count")
         .agg(F.min("seq").alias("first_seq"), F.count("*").alias("updates"))
     )
     # A fragment now has a row per shape that it passed through in each of a few slices.

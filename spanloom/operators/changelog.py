@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spanloom.functions.records import gather_by, union_all
 from spanloom.functions.time import floor_to
 from spanloom.operators import report
-from spanloom.operators.history import SLICE, call_versions
+from spanloom.operators.history import call_versions, slice_keys
 from spanloom.operators.running import WHOLE_GROUP, Running, with_running
 from spanloom.operators.traces import FRAGMENT, SHAPE_GROUP, single_calls
 from spanloom.sources.layouts import stored_span, trace_records
@@ -30,12 +30,13 @@ def _blocks(history: DataFrame, update: Column) -> DataFrame:
     first_block, last_block = (f"({name} - 1) div {_BLOCK_STEPS}" for name in ("step", "last_step"))
     made_here = F.expr(f"is_update AND {first_block} = block")
     own_update = F.when(made_here, F.struct("step", update.alias("fields")))
+    keys = (*slice_keys(history), "block")
     in_blocks = (
         history.where("step <= last_step")
         .withColumn("block", F.expr(f"explode(sequence({first_block}, {last_block}))"))
-        .select(*SLICE, "block", "step", "last_step", "call", own_update.alias("update"))
+        .select(*keys, "step", "last_step", "call", own_update.alias("update"))
     )
-    return gather_by(in_blocks, *SLICE, "block").agg(
+    return gather_by(in_blocks, *keys).agg(
         F.collect_list(F.struct("step", "last_step", "call")).alias("versions"),
         F.collect_list("update").alias("updates"),
     )

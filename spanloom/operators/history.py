@@ -16,7 +16,10 @@ from spanloom.operators.skew import hot_keys, slice_by_range
 from spanloom.operators.traces import CALL_FIELDS, FRAGMENT, merge_calls, single_calls
 from spanloom.sources.scratch import materialize
 
-SLICE = (*FRAGMENT, "slice")
+
+def slice_keys(history: DataFrame) -> tuple[str, ...]:
+    """The columns that name a slice. Unless some fragment is hot, each is a single slice."""
+    return (*FRAGMENT, "slice") if "slice" in history.columns else FRAGMENT
 
 
 def _merged_so_far(same_operation: WindowSpec) -> dict[str, Column]:
@@ -55,16 +58,15 @@ def _slices_with_seeds(calls: DataFrame, earlier: DataFrame | None) -> DataFrame
 
     Each slice gets **seeds**: the fragment's merged calls as they stand when the slice begins.
     """
-    seeds = None if earlier is None else earlier.withColumn("slice", F.lit(0))
     hot = hot_keys(calls, FRAGMENT)
     if hot is None:
-        sliced = calls.withColumn("slice", F.lit(0))
-    else:
-        sliced, _ = slice_by_range(calls, "seq", "slice", only=hot.is_hot)
-        before = None if earlier is None else earlier.withColumn("slice", F.lit(-1))
-        later_seeds = _seeds(union_all([sliced, before]).where(hot.is_hot)).where("slice > 0")
-        seeds = union_all([seeds, later_seeds])
-    return union_all([sliced, seeds]).fillna({"is_update": False})
+        return union_all([calls, earlier])
+    sliced, _ = slice_by_range(calls, "seq", "slice", only=hot.is_hot)
+    if earlier is None:
+        return union_all([sliced, _seeds(sliced.where(hot.is_hot))])
+    feeding = union_all([sliced, earlier.withColumn("slice", F.lit(-1))]).where(hot.is_hot)
+    ordinary_seeds = earlier.where(~hot.is_hot).withColumn("slice", F.lit(0))
+    return union_all([sliced, _seeds(feeding), ordinary_seeds])
 
 
 def call_versions(calls: DataFrame, earlier_calls: DataFrame | None = None) -> DataFrame:
@@ -74,12 +76,13 @@ def call_versions(calls: DataFrame, earlier_calls: DataFrame | None = None) -> D
     become the fragment's. ``earlier_calls`` are the merged calls of spans that came before all of
     ``calls``. The versions that a slice starts from are added as rows that are no updates.
     """
-    fragment = Window.partitionBy(*SLICE).orderBy("first_seq")
-    operation = Window.partitionBy(*SLICE, "operation_name").orderBy("first_seq")
+    sliced = _slices_with_seeds(calls, earlier_calls).fillna({"is_update": False})
+    keys = slice_keys(sliced)
+    fragment = Window.partitionBy(*keys).orderBy("first_seq")
+    operation = Window.partitionBy(*keys, "operation_name").orderBy("first_seq")
     updates = F.count_if("is_update")
     # One shuffle serves the windows per fragment and those per operation.
-    sliced = _slices_with_seeds(calls, earlier_calls).repartition(*SLICE)
-    numbered = sliced.withColumns(
+    numbered = sliced.repartition(*keys).withColumns(
         {
             "step": updates.over(fragment.rowsBetween(*BEFORE_ROW)) + 1,
             "last_step": updates.over(fragment.rowsBetween(*WHOLE_GROUP)),
@@ -101,14 +104,14 @@ def call_versions(calls: DataFrame, earlier_calls: DataFrame | None = None) -> D
 
 def fragment_history(spans: DataFrame, earlier_calls: DataFrame | None = None) -> DataFrame:
     """:func:`call_versions` with an update for every windowed span, and its fragment's shape."""
-    so_far = Window.partitionBy(*SLICE).orderBy("first_seq").rowsBetween(*THROUGH_ROW)
+    history = call_versions(single_calls(spans).withColumn("is_update", F.lit(True)), earlier_calls)
+    so_far = Window.partitionBy(*slice_keys(history)).orderBy("first_seq").rowsBetween(*THROUGH_ROW)
     adds_operation = F.col("first_seq") == F.col("call.first_seq")
     return (
-        call_versions(single_calls(spans).withColumn("is_update", F.lit(True)), earlier_calls)
-        .withColumn("span_count", F.count_if(adds_operation).over(so_far).cast("int"))
+        history.withColumn("span_count", F.count_if(adds_operation).over(so_far).cast("int"))
         .withColumn("entry", F.when(adds_operation, entry_digest("span_count")))
         .select(
-            *SLICE,
+            *slice_keys(history),
             *("seq", "append_time", "is_update", "step", "last_step", "call"),
             *("start_ns", "end_ms", "duration_ns", "span_count"),
             running_shape_id("entry", so_far).alias("shape_id"),

@@ -16,8 +16,13 @@ _ROW_GROUP_BYTES = 2**27
 
 def input_bytes(rows: DataFrame) -> float:
     """Stored size of all inputs of ``rows``, or infinity if Spark doesn't know it. Runs no job."""
-    leaves = rows._jdf.queryExecution().analyzed().collectLeaves()
-    size = sum(int(leaves.apply(i).stats().sizeInBytes()) for i in range(leaves.size()))
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    # A table that is scanned several times counts once.
+    tables = {
+        (scan.semanticHash(), int(scan.stats().sizeInBytes()))
+        for scan in map(scans.apply, range(scans.size()))
+    }
+    size = sum(size for _, size in tables)
     return size if size < _UNKNOWN_BYTES else math.inf
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spanloom.operators import skew
+from spanloom.operators import changelog, skew
 from spanloom.operators.event_time import with_window
 from spanloom.operators.groups import split_off_large_groups
 from spanloom.operators.history import fragment_history
@@ -17,6 +17,7 @@ from spanloom.operators.traces import reduce_traces
 from spanloom.operators.translate import translate_spans
 from spanloom.sources.logs import read_spans, read_table
 from spanloom.sources.scratch import materialize
+from spanloom.sources.sizes import input_bytes
 from tests.support.by_hand import grouped
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import span, span_frame
@@ -62,6 +63,12 @@ def test_only_details_of_a_known_small_size_are_broadcast(spark):
     assert "Broadcast" in plan_of(skew.lookup(skewed(session), materialize(unknown), ["key"]))
 
 
+def test_input_size_counts_each_table_once(spark):
+    one, other = materialize(spark.range(9)), materialize(spark.range(9))
+    assert input_bytes(one.join(one, "id")) == input_bytes(one) > 0
+    assert input_bytes(one.join(other, "id")) == input_bytes(one) + input_bytes(other)
+
+
 def test_slices_are_consecutive_and_about_equal(spark):
     sliced, last = skew.slice_by_range(skewed(spark), "seq", "slice", slices=6)
     numbers = [row.slice for row in sliced.sort("seq").collect()]
@@ -106,6 +113,12 @@ def test_reduction_takes_three_shuffles_and_no_python(spark, sample_dir):
     assert not re.search("Python|Arrow|SinglePartition", plan_of(reduced))
 
 
+def test_an_update_per_span_takes_three_shuffles_too(spark, sample_dir):
+    history = fragment_history(with_window(read_spans(spark, sample_dir)))
+    assert shuffles_in(history.select("shape_id")) == 1
+    assert shuffles_in(changelog.update_records(changelog.reduced_update_blocks(history))) == 3
+
+
 def test_translation_does_not_shuffle_and_reads_only_what_it_needs(spark, sample_dir):
     typed = translate_spans(read_table(spark, sample_dir, "raw_spans"))
     assert shuffles_in(typed) == 0
