@@ -1,5 +1,7 @@
 """From collector batches to typed spans. The damaged payloads here are made up for the tests."""
 
+import random
+
 import pytest
 from pyspark.errors import SparkRuntimeException
 
@@ -54,6 +56,7 @@ def test_the_first_failed_check_is_the_reason(spark):
         "no_method_fqn": {"attributes": None},
         "no_host": {"attributes": {"method_fqn": None, "Host": "h", "host_name": "h"}},
         "no_application_name": {"attributes": {"method_fqn": "", "host": None}},
+        "time_out_of_range": {"end_time": {"seconds": -(2**63), "nanos": 0}},
     }
     harmless = [{"trace_id": bytes(17)}, {"start_time": None, "end_time": None}]
     raw = frame(spark, "raw_spans", [{**GOOD, **each} for each in (*faults.values(), *harmless)])
@@ -126,6 +129,20 @@ def test_unknown_fields_are_skipped_and_repeated_ones_follow_the_wire_rules(spar
     assert bare == (b"", b"", b"", None, None, None, {})
 
 
+def test_no_flipped_byte_stops_translation_or_goes_unaccounted(spark, tmp_path):
+    rng = random.Random(2)
+    whole = encode_batch([raw_span(1, 1, None, -5, 2**60), GOOD])
+    places = [rng.randrange(len(whole)) for _ in range(3_000)]
+    batches = [{"payload": whole[:at] + rng.randbytes(1) + whole[at + 1 :]} for at in places]
+    source = append_file(tmp_path / "log", "span_batches", in_order(batches))
+
+    translation.translate_batch_log(spark, source, str(tmp_path))
+    (balance,) = translation.reconcile(spark, source, str(tmp_path)).collect()
+    assert min(balance.unreadable_batches, balance.translated, balance.rejected) > 0
+    assert (balance.batches, balance.unaccounted) == (3_000, 0)
+    assert ("time_out_of_range",) in rows_in(tmp_path / translation.REJECTED_SPANS, "reason")
+
+
 def test_bad_input_is_quarantined_whole_and_a_rerun_changes_nothing(spark, tmp_path):
     nameless = {**GOOD, "attributes": {"thread": "main"}}
     payloads = [encode_batch([nameless, GOOD]), b"\xff", None, b""]
