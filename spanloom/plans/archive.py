@@ -1,4 +1,4 @@
-"""Long-term storage of spans and traces."""
+"""Archives and exports of spans and traces."""
 
 from collections.abc import Sequence
 

@@ -7,9 +7,8 @@ from spanloom.operators import changelog, event_time, lateness, report, traces
 from spanloom.operators.history import fragment_history
 from spanloom.plans import translation
 from spanloom.settings import AttributeKeys, Windowing
-from spanloom.sources import layouts
+from spanloom.sources import layouts, scratch
 from spanloom.sources.logs import read_span_log, read_trace_log
-from spanloom.sources.scratch import materialize
 from spanloom.sources.sinks import write_table, write_tables
 from spanloom.sources.sizes import reusable
 
@@ -35,9 +34,10 @@ def replay_updates(
 ) -> DataFrame:
     """Rebuild the trace log ``traces`` as the live job publishes it, with an update per span."""
     admitted = lateness.admit(read_span_log(spark, source), windowing)
-    history = reusable(fragment_history(admitted.spans))
-    records = changelog.update_records(changelog.reduced_update_blocks(history))
-    return write_tables({TRACES: records, SET_ASIDE: admitted.set_aside}, output)[TRACES]
+    with scratch.scope(spark):
+        history = reusable(fragment_history(admitted.spans))
+        records = changelog.update_records(changelog.reduced_update_blocks(history))
+        return write_tables({TRACES: records, SET_ASIDE: admitted.set_aside}, output)[TRACES]
 
 
 def assemble_span_log(
@@ -55,7 +55,8 @@ def list_reduced_traces(
     """Write the text ``listing`` of every finished reduced trace, and return its lines."""
     spans = layouts.spans_from_records(read_span_log(spark, source))
     reduced = traces.reduce_traces(lateness.accepted_spans(spans, windowing))
-    listed = materialize(reduced.select(*traces.FRAGMENT, report.listing_lines().alias("lines")))
+    lines = report.listing_lines().alias("lines")
+    listed = scratch.materialize(reduced.select(*traces.FRAGMENT, lines))
     write_table(report.as_text(listed, F.col("lines")), f"{output}/{LISTING}")
     return report.as_numbered_lines(listed, F.col("lines"), "window_ms", "trace_id")
 

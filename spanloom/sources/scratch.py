@@ -45,7 +45,7 @@ def new_folder(spark: SparkSession) -> str:
 
 @contextmanager
 def scope(spark: SparkSession) -> Iterator[None]:
-    """Remove the folders created inside the block when it ends, as endless jobs must."""
+    """Remove the folders created inside the block when it ends."""
     folders: list[str] = []
     token = _scoped_folders.set(folders)
     try:

@@ -1,5 +1,7 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from spanloom.catalog import BATCH_JOBS, LIVE_JOBS, QUERIES
@@ -16,10 +18,12 @@ def span_log(spark, tmp_path):
 
 
 @pytest.mark.parametrize("kind", KINDS)
-def test_every_job_has_a_command(kind):
+def test_every_job_has_a_documented_command(kind):
     parser, (jobs, locations) = build_parser(), KINDS[kind]
+    catalogue = (Path(__file__).parents[1] / "docs/catalogue.md").read_text("utf-8")
     for name, job in jobs.items():
         assert parser.parse_args([kind, name, *["somewhere"] * locations]).job is job
+        assert f"| `{name}` |" in catalogue
 
 
 def test_a_batch_job_takes_the_window_size(span_log, tmp_path):
