@@ -80,24 +80,21 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     return HotKeys(is_hot, F.when(is_hot, pieces).otherwise(1))
 
 
-def lookup(
+def salted_join(
     rows: DataFrame,
     details: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
-    spread_by: Sequence[str] = ("seq",),
+    spread_by: Sequence[str],
 ) -> DataFrame:
     """Join ``details`` to ``rows``, many of which may share one value of ``keys``.
 
-    Small ``details`` are broadcast. Otherwise the rows of hot keys are salted by their
-    ``spread_by`` columns, and only those keys' details are copied to every salt. ``how`` is
-    ``inner``, ``left``, ``left_semi`` or ``left_anti``. Make ``details`` reusable first if they
-    are much smaller than their input, and ``rows`` if they are costly to read twice.
+    The rows of hot keys are salted by their ``spread_by`` columns, and only those keys' details
+    are copied to every salt. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Store
+    ``rows`` first if they are costly to read twice.
     """
     keys = list(keys)
-    if is_small(details):
-        return rows.join(F.broadcast(details), keys, how)
     hot = hot_keys(rows, keys)
     if hot is None:
         return rows.join(details, keys, how)
@@ -111,6 +108,23 @@ def lookup(
     )
 
 
+def lookup(
+    rows: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    spread_by: Sequence[str] = ("seq",),
+) -> DataFrame:
+    """A broadcast join if ``details`` are small, and a :func:`salted_join` otherwise.
+
+    Make ``details`` reusable first if they are much smaller than their input.
+    """
+    if is_small(details):
+        return rows.join(F.broadcast(details), list(keys), how)
+    return salted_join(rows, details, keys, how, spread_by=spread_by)
+
+
 def slice_by_range(
     rows: DataFrame,
     order: str,
