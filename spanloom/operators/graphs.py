@@ -110,7 +110,7 @@ def shortest_hops(edges: DataFrame) -> DataFrame:
     return origins.mapInArrow(search, direct.schema)
 
 
-def _least_connected(source: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
+def least_connected(source: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that the given edges connect each one to."""
     least = np.arange(nodes)
     while (apart := least[source] != least[target]).any():
@@ -125,7 +125,7 @@ def _contract_locally(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
     """Replace each bounded run of edges by stars that connect the same nodes."""
     while run := list(islice(chunks, _CHUNKS_PER_CONTRACTION)):
         nodes, source, target = _numbered(pa.Table.from_batches(run))
-        centres = nodes.take(_least_connected(source, target, len(nodes)))
+        centres = nodes.take(least_connected(source, target, len(nodes)))
         yield pa.record_batch({"source": nodes, "target": centres})
 
 
