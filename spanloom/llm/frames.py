@@ -32,6 +32,11 @@ def text_or_empty(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def never_broadcast(table: DataFrame) -> DataFrame:
+    """Mark a table that grows with the corpus, so that its joins have one plan at every size."""
+    return table.hint("merge")
+
+
 def _private_name(position: int) -> str:
     return f"_input_{position}"
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.arrays import WORD, bind, positions
-from spanloom.llm.frames import restore, row_key, set_aside
+from spanloom.llm.frames import never_broadcast, restore, row_key, set_aside
 from spanloom.llm.spans import between, merge_spans, total_length
 from spanloom.operators.skew import salted_join
 from spanloom.sources.scratch import discard, materialize
@@ -41,7 +41,7 @@ def _repeated_spans(keyed: DataFrame, width: int) -> DataFrame:
         .agg(F.min(place).alias("first"), F.count("*").alias("occurrences"))
         .where("occurrences > 1")
     )
-    repeated = salted_join(windows, firsts, _FINGERPRINT, spread_by=["key", "start"])
+    repeated = salted_join(windows, never_broadcast(firsts), _FINGERPRINT, spread_by=["key"])
     spans = materialize(merge_spans(repeated.where(place > F.col("first"))))
     discard(windows)
     discard(firsts)
@@ -75,7 +75,7 @@ def remove_repeated_lines(docs: DataFrame, *, window_lines: int = 3) -> DataFram
 
     shortened = bind(F.split("text", "\n"), remaining)
     result = (
-        keyed.join(_repeated_spans(keyed, window_lines), "key", "left")
+        keyed.join(never_broadcast(_repeated_spans(keyed, window_lines)), "key", "left")
         .withColumn("text", F.when(spans.isNull(), F.col("text")).otherwise(shortened))
         .withColumn("removed_lines", F.coalesce(spans, F.array()))
         .withColumn("n_removed_lines", total_length("removed_lines"))
