@@ -3,9 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanloom.llm import line_dedup, mixing, quality, secret_scan
+from spanloom.llm import (
+    chat,
+    embedding_dedup,
+    jaccard_join,
+    line_dedup,
+    mixing,
+    packing,
+    quality,
+    secret_scan,
+    substring_dedup,
+    toxicity,
+)
+from spanloom.llm.spans import total_length
 from spanloom.sources.logs import table_path
 
+# The tokenizer of the packed sequences, and the id that ends each document in them.
+PACKING_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 2
+
+TOXIC_FROM = 0.3
+
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """One corpus table of a data folder, with the columns that it was stored with."""
@@ -64,3 +82,62 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
         "kept",
         F.array_join("failed_rules", ",").alias("failed_rules"),
     )
+
+
+def duplicate_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links at a cosine of 0.9 or more, its component, and whether it leads that."""
+    linked = embedding_dedup.near_duplicate_vectors(read_table(spark, data_dir, "embeddings"))
+    return linked.withColumn("kept", F.col("vec_id").eqNullSafe(F.col("component_id")))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, what goes with the 400-byte strings that occur twice, and what stays."""
+    docs = read_table(spark, data_dir, "documents")
+    return substring_dedup.remove_repeated_substrings(docs).select(
+        "doc_id",
+        "n_bytes",
+        total_length("removed_spans").alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's links at a five-word Jaccard similarity of 0.8 or more, and its class."""
+    linked = jaccard_join.near_duplicate_classes(read_table(spark, data_dir, "documents"))
+    kept = F.col("doc_id").eqNullSafe(F.col("class_id"))
+    return linked.select("doc_id", "class_id", "n_links", kept.alias("kept"))
+
+
+def sequence_layout(docs: DataFrame) -> DataFrame:
+    """Where each piece of ``docs`` lies in the packed sequences, with a checksum of its ids."""
+    pieces = packing.cut_pieces(
+        docs.select("doc_id", "text"), PACKING_TOKENIZER, end_id=END_OF_DOCUMENT
+    )
+    checked = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return packing.place_pieces(checked).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The layout of all documents in sequences of 4,096 tokens."""
+    return sequence_layout(read_table(spark, data_dir, "documents"))
+
+
+def chat_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every conversation as token ids with a loss mask."""
+    return chat.format_conversations(read_table(spark, data_dir, "conversations"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, by a model that saw no label of the quarter that is held out."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    model = toxicity.fit_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
+    )

@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from spanloom.llm.frames import never_broadcast
 from spanloom.operators.skew import shuffle_partitions
 
 
@@ -36,7 +37,7 @@ def with_rank(
     within = Window.partitionBy(*keys, "slice").orderBy("draw", *ties)
     return (
         _sliced(rows)
-        .join(offsets, [*keys, "slice"])
+        .join(never_broadcast(offsets), [*keys, "slice"])
         .withColumn("rank", F.col("before") + F.row_number().over(within) - 1)
         .drop("slice", "members", "before")
     )
