@@ -16,8 +16,8 @@ from spanloom.sources.scratch import discard, materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what the quality rules reject, null and empty texts included; repeated rows agree."""
-    calibration = quality.calibrate(docs, read_table(spark, sf_dir, "labels"))
-    judged = quality.apply_rules(set_aside(docs, "doc_id", "text", "lang"), calibration)
+    labels = read_table(spark, sf_dir, "labels")
+    judged = quality.judge_quality(set_aside(docs, "doc_id", "text", "lang"), labels)
     return restore(judged.where("kept"), docs)
 
 

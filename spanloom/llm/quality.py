@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.llm.arrays import WORD, bind, positions, words_of
-from spanloom.llm.frames import restore, set_aside, text_or_empty
+from spanloom.llm.frames import never_broadcast, restore, row_key, set_aside, text_or_empty
 from spanloom.operators.skew import lookup
 from spanloom.sources.scratch import discard, materialize, materialize_measured
 
@@ -109,7 +109,8 @@ def _repeat_words(words: Column) -> Column:
 
     def repeated(windows: Column) -> Column:
         def has_twin(window: Column, at: Column) -> Column:
-            return window.hash.isin(F.get(windows, at - 1).hash, F.get(windows, at + 1).hash)
+            before, after = F.get(windows, at - 1), F.get(windows, at + 1)
+            return (window.hash == before.hash) | (window.hash == after.hash)
 
         return bind(F.sort_array(F.filter(windows, has_twin)["start"]), covered)
 
@@ -124,8 +125,8 @@ def _repeat_words(words: Column) -> Column:
     )
 
 
-def _measure(docs: DataFrame) -> DataFrame:
-    """Add the :data:`STATISTICS` of each text and ``base_failed``."""
+def measure(docs: DataFrame, control: RiskControl = RiskControl()) -> DataFrame:
+    """A stored table of the :data:`STATISTICS` and ``base_failed`` of each distinct document."""
     text = text_or_empty()
 
     def statistics(words: Column, lines: Column) -> Column:
@@ -145,9 +146,11 @@ def _measure(docs: DataFrame) -> DataFrame:
     measured = bind(words_of(text), lambda w: bind(worded_lines, lambda ls: statistics(w, ls)))
     too_short = F.col("n_words") < MIN_WORDS
     too_repetitive = 100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
-    # Unlike a projection, a generator keeps later filters from measuring the text once more.
-    return docs.select("*", F.inline_outer(F.array(measured))).withColumn(
-        "base_failed", too_short | too_repetitive
+    keys = row_key().alias("key"), control.stratum_key().alias("stratum_key")
+    return materialize(
+        docs.select("doc_id", *keys, F.inline_outer(F.array(measured)))
+        .distinct()
+        .withColumn("base_failed", too_short | too_repetitive)
     )
 
 
@@ -225,13 +228,13 @@ def _certify(holdout: DataFrame, ladder: list[list[int]], control: RiskControl)
 
 
 def calibrate(
-    docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
+    measured: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
     """The certified ``cutoffs`` of each stratum, with the holdout counts that back them.
 
-    ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad, and all of them are used.
-    Labels with a null are ignored, an id with both verdicts counts as good, and repeated rows count
-    once. A stratum with too few labels to certify any cutoff has no row.
+    ``measured`` comes from :func:`measure`. ``labels`` has ``doc_id`` and ``quality``, 1 for good
+    and 0 for bad, and all of them are used. Labels with a null are ignored, and an id with both
+    verdicts counts as good. A stratum with too few labels to certify any cutoff has no row.
     """
     verdicts = (
         labels.where(F.col("quality").isin(0, 1))
@@ -239,11 +242,9 @@ def calibrate(
         .agg(F.bool_or(F.col("quality") == 1).alias("good"))
     )
     examples = materialize(
-        _measure(docs.select("doc_id", "text", control.stratum_key().alias("stratum_key")))
-        .where(~F.col("base_failed"))
+        measured.where(~F.col("base_failed"))
         .select("doc_id", "stratum_key", _failing_steps(control).alias("failing"))
-        .distinct()
-        .join(verdicts, "doc_id")
+        .join(never_broadcast(verdicts), "doc_id")
     )
     draw = F.pmod(F.xxhash64("doc_id", F.lit(control.seed)), F.lit(1_000)) / 1_000
     held_out = draw < control.holdout_share
@@ -253,8 +254,8 @@ def calibrate(
     return certified
 
 
-def apply_rules(
-    docs: DataFrame, calibration: DataFrame, control: RiskControl = RiskControl()
+def judge_quality(
+    docs: DataFrame, labels: DataFrame, control: RiskControl = RiskControl()
 ) -> DataFrame:
     """Judge every document by the base rules and by its stratum's cutoffs from :func:`calibrate`.
 
@@ -263,19 +264,23 @@ def apply_rules(
     through, unless they have one of those names.
 
     A null text has no words and fails the base rules. Null is a stratum like any other, and a
-    stratum without certified cutoffs is held to the base rules alone. Each row is judged on its
-    own whole text, so repeated rows agree, and an empty table gives an empty one.
+    stratum without certified cutoffs is held to the base rules alone. A row with a null id has no
+    label but is judged. Repeated rows agree, and count once in the calibration. An empty table
+    gives an empty one.
     """
     rows = set_aside(docs, "doc_id", "text", control.stratum)
-    rows = rows.withColumn("stratum_key", control.stratum_key())
-    steps = calibration.select("stratum_key", "steps")
-    measured = _measure(lookup(rows, steps, ["stratum_key"], "left", spread_by=["doc_id"]))
+    measured = measure(rows, control)
+    steps = calibrate(measured, labels, control).select("stratum_key", "steps")
     names = F.lit([rule.name for rule in control.rules])
     failed_rules = bind(
         _violations(_failing_steps(control), F.col("steps")),
         lambda violated: F.filter(names, lambda _, at: violated[at]),
     )
-    judged = measured.withColumn("failed_rules", failed_rules).withColumn(
-        "kept", ~F.col("base_failed") & (F.size("failed_rules") == 0)
+    verdicts = (
+        lookup(measured.drop("doc_id"), steps, ["stratum_key"], "left", spread_by=["key"])
+        .withColumn("failed_rules", failed_rules)
+        .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
     )
+    keyed = rows.withColumns({"key": row_key(), "stratum_key": control.stratum_key()})
+    judged = keyed.join(never_broadcast(verdicts), ["key", "stratum_key"], "left")
     return restore(judged, docs, *STATISTICS, "base_failed", "failed_rules", "kept")

@@ -69,9 +69,8 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text statistics, and whether the calibrated quality rules keep it."""
-    docs = read_table(spark, data_dir, "documents")
-    calibration = quality.calibrate(docs, read_table(spark, data_dir, "labels"))
-    return quality.apply_rules(docs, calibration).select(
+    docs, labels = (read_table(spark, data_dir, table) for table in ("documents", "labels"))
+    return quality.judge_quality(docs, labels).select(
         "doc_id",
         "n_words",
         "word_chars",
