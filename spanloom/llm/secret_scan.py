@@ -65,7 +65,7 @@ CHARACTER_CLASSES = (
 ALLOW_LIST = (
     r"^[^0-9]*$",  # words, names and paths without a digit
     r"^[^A-Za-z]*$",  # numbers and dates
-    r"^(?:[A-Z]?[a-z]{3,}+|[0-9]{1,4}+|[/_-])++$",  # identifiers made of words and numbers
+    r"^(?:[A-Za-z][a-z]{2,}+|[0-9]{1,4}+|[/_-])++$",  # identifiers made of words and numbers
     r"^\p{XDigit}{8}(?:-\p{XDigit}{4}){3}-\p{XDigit}{12}$",  # UUIDs
     r"(?i)example|placeholder|changeme|dummy|x{6}",  # stand-ins in documentation
     r"(?i)abcdefgh|01234567|12345678",  # alphabets written out

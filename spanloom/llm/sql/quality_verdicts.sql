@@ -1,0 +1,29 @@
+-- The statistics and the base rules; the calibrated verdict is beyond SQL.
+WITH split AS (
+    SELECT doc_id, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words,
+        [line FOR line IN string_split(body, chr(10)) IF regexp_matches(line, '[^\x20\x09-\x0D]')]
+            AS lines
+    FROM documents
+),
+windows AS (
+    SELECT doc_id, place, [word, lead(word, 1) OVER onward, lead(word, 2) OVER onward] AS content
+    FROM (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM split)
+    WINDOW onward AS (PARTITION BY doc_id ORDER BY place)
+),
+repeated AS (
+    SELECT * FROM windows QUALIFY count(*) OVER (PARTITION BY doc_id, content) > 1
+),
+covered AS (
+    SELECT doc_id, count(DISTINCT word_no) AS covered_words
+    FROM (SELECT doc_id, unnest([place, place + 1, place + 2]) AS word_no FROM repeated)
+    GROUP BY doc_id
+)
+SELECT doc_id,
+    len(words) AS n_words,
+    length(regexp_replace(body, '[\x20\x09-\x0D]', '', 'g')) AS word_chars,
+    len(regexp_extract_all(body, '[#*$%&|<>]')) AS n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines,
+    coalesce(covered_words, 0) AS n_repeat_words,
+    n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed
+FROM split LEFT JOIN covered USING (doc_id)
