@@ -1,7 +1,8 @@
 """Token ids of whole texts, from a published tokenizer's file."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -21,9 +22,12 @@ ship_with_tasks(__name__)
 FOLDER_VARIABLE = "TOKENIZER_DIR"
 ID_BYTES = 4
 
-# Text whose distinct words are encoded together, and words per call of the tokenizer.
-_MEMO_BYTES = 2**25 + 2**23
-_WORDS_PER_CALL = 2_000
+# Text whose distinct words are encoded together, and words whose ids are Python lists at a time.
+_MEMO_BYTES = 40 * 2**20
+_WORDS_AT_A_TIME = 500
+
+# The Latin, Greek and Cyrillic letters. None of them combines with a neighbour.
+_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 # A text that tells whether a tokenizer treats the words of a text independently.
 _PROBE = "It's  a Test,\tof 12.5 words.\n\nÉté, naïve... (x)  y. \r\n"
@@ -56,16 +60,41 @@ def _words(texts: pa.Array) -> pa.ListArray:
     return pc.ascii_split_whitespace(spaced.cast(pa.string()))
 
 
-def _encode_by_word(tokenizer: Tokenizer, batch: pa.RecordBatch) -> Iterator[pa.Array]:
+def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Encodes one word. Plain letters go straight to the model, spelled as it would get them.
+
+    Normalizing and splitting a word takes the tokenizer several times as long as merging it.
+    """
+
+    def prepared(text: str) -> list[str]:
+        if tokenizer.normalizer is not None:
+            text = tokenizer.normalizer.normalize_str(text)
+        if tokenizer.pre_tokenizer is None:
+            return [text]
+        return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
+
+    inside_words = {letter: prepared(f"a{letter}a") for letter in _LETTERS}
+    spelling = {letter: pieces[0][1:-1] for letter, pieces in inside_words.items() if len(pieces) == 1}
+    plain, respell, merge = set(spelling), str.maketrans(spelling), tokenizer.model.tokenize
+    if any(plain.issuperset(added.content) for added in tokenizer.get_added_tokens_decoder().values()):
+        plain.clear()
+
+    def encode(word: str) -> list[int]:
+        if plain.issuperset(word):
+            return [token.id for token in merge(word.translate(respell))]
+        return tokenizer.encode(word, add_special_tokens=False).ids
+
+    return encode
+
+
+def _encode_by_word(encode: Callable, batch: pa.RecordBatch) -> Iterator[pa.Array]:
     """Encode each distinct word once, and put every text together from its words' ids."""
     slices = [_words(part["text"]) for part in text_slices([batch])]
     offsets = [words.offsets for words in slices]
     slices = pa.chunked_array([words.values for words in slices]).dictionary_encode().chunks
     distinct = slices[0].dictionary
-    calls = range(0, len(distinct), _WORDS_PER_CALL)
-    known = pa.concat_arrays(
-        [_encode_each(tokenizer, distinct[at : at + _WORDS_PER_CALL]) for at in calls]
-    )
+    parts = (distinct.slice(at, _WORDS_AT_A_TIME) for at in range(0, len(distinct), _WORDS_AT_A_TIME))
+    known = pa.concat_arrays([_packed(list(map(encode, part.to_pylist()))) for part in parts])
     for bounds, words in zip(offsets, slices, strict=True):
         yield pc.binary_join(pa.ListArray.from_arrays(bounds, known.take(words.indices)), b"")
 
@@ -88,9 +117,10 @@ def token_ids(spark: SparkSession, text: Column, tokenizer_file: str) -> Column:
         tokenizer.no_padding()
         probe = pa.record_batch({"text": [_PROBE]})
         batches = (pa.record_batch({"text": column}) for column in columns)
-        if next(_encode_by_word(tokenizer, probe)) == _encode_each(tokenizer, probe["text"]):
+        by_word = partial(_encode_by_word, _word_encoder(tokenizer))
+        if next(by_word(probe)) == _encode_each(tokenizer, probe["text"]):
             for batch in text_slices(batches, _MEMO_BYTES):
-                yield from _encode_by_word(tokenizer, batch)
+                yield from by_word(batch)
         else:
             yield from (_encode_each(tokenizer, batch["text"]) for batch in text_slices(batches))
 
