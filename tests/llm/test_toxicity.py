@@ -25,11 +25,11 @@ def labels(spark, rows):
 
 @pytest.fixture(scope="module")
 def biased(spark):
-    """Documents and labels in which one group is mentioned only by abuse."""
+    """Documents and labels in which only abuse mentions one group, at times in one-off words."""
     rng, rows = random.Random(14), []
     for n in range(600):
-        abuse = f"you {rng.choice(['gay', 'gay', ''])} {rng.choice(['dolt', 'oaf', 'lout'])}"
-        kindness = f"my {rng.choice(['straight', 'lesbian', 'bisexual', 'old'])} friend"
+        abuse = f"{rng.choice(['gay', 'gay', ''])} {rng.choice(['dolt', 'oaf', 'lout', f'slur{n}'])}"
+        kindness = f"{rng.choice(['straight', 'lesbian', 'bisexual', 'old'])} friend"
         rows.append((n, f"{prose(rng, 8)}. {kindness if n % 5 else abuse}!"))
     verdicts = [(n, int(n % 5 == 0)) for n in range(600)] + [(9_001, 0), (9_005, None), (None, 1), (0, 0)]
     return documents(spark, rows + ODD_ROWS), labels(spark, verdicts)
