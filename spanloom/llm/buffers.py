@@ -71,7 +71,8 @@ def _hash_substrings(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray)
     eight_from = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=[1])
     blocks = (lengths + 7) >> 3
     left = np.repeat(lengths, blocks) - 8 * ranges(0, blocks)
-    values = eight_from[np.repeat(starts + lengths, blocks) - left] & _LOW_BYTES[np.minimum(left, 8)]
+    values = eight_from[np.repeat(starts + lengths, blocks) - left]
+    values &= _LOW_BYTES[np.minimum(left, 8)]
     sums = np.cumsum(mix(values ^ left.view(np.uint64) * GOLDEN))
     return np.diff(sums[np.cumsum(blocks) - 1], prepend=np.uint64(0))
 

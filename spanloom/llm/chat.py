@@ -85,7 +85,7 @@ def unescape(content: str) -> str:
 
 
 class ChatCodec:
-    """Turns to ids and back, for a byte-level vocabulary; the markers get the ids after its last."""
+    """Turns to ids and back, for a byte-level vocabulary; markers get the ids after its last."""
 
     def __init__(self, rank_file: bytes) -> None:
         lines = map(bytes.split, rank_file.splitlines())
@@ -220,7 +220,8 @@ def _digest_conversations(
             all_loss.update(learned.encode())
             loss_chars += len(learned)
             formatted_chars += len(codec.render(ids))
-        return conv_id, n_turns, all_turns.hexdigest(), loss_chars, all_loss.hexdigest(), formatted_chars
+        loss = loss_chars, all_loss.hexdigest()
+        return conv_id, n_turns, all_turns.hexdigest(), *loss, formatted_chars
 
     conversations = groupby(_rows(batches), lambda row: row[0].as_py())
     return _as_batches((digests(*conversation) for conversation in conversations), _DIGESTS)

@@ -87,9 +87,10 @@ def _split(members: DataFrame, search: PathSearch) -> DataFrame:
 
 
 def _first_buckets(sets: DataFrame, runs: range, search: PathSearch) -> DataFrame:
-    """The members of the first buckets. Most sets are alone there, so sketches travel only later."""
+    """The members of the first buckets. Most sets are alone there, so sketches follow later."""
     run = F.explode(F.sequence(F.lit(runs[0]), F.lit(runs[-1])))
-    members = sets.withColumn("run", run).withColumn("bucket", F.xxhash64(F.lit(search.seed), "run"))
+    root = F.xxhash64(F.lit(search.seed), "run")
+    members = sets.withColumn("run", run).withColumn("bucket", root)
     for _ in range(_BLIND_DEPTH):
         members = _split(members, search)
     paths = members.select("bucket", "key")
@@ -146,7 +147,8 @@ def find_leaves(sets: DataFrame, search: PathSearch) -> DataFrame:
     depths: list[int] = []
     while search.recall_after(depths) < search.recall:
         expected = max([_EXPECTED_DEPTH, *depths])
-        more = next(n for n in count(1) if search.recall_after(depths + [expected] * n) >= search.recall)
+        recalls = (search.recall_after(depths + [expected] * runs) for runs in count())
+        more = next(runs for runs, recall in enumerate(recalls) if recall >= search.recall)
         found = _recurse(sets, range(len(depths), len(depths) + more), search)
         levels += found
         depths += [_BLIND_DEPTH + len(found) - 1] * more

@@ -209,7 +209,9 @@ def _tiles(planned: DataFrame, cells_per_shelf: int, block_rows: int) -> DataFra
     )
 
 
-def _link_reports(vectors: DataFrame, count: int, dimension: int, search: CosineSearch) -> DataFrame:
+def _link_reports(
+    vectors: DataFrame, count: int, dimension: int, search: CosineSearch
+) -> DataFrame:
     index, visits = fit_index(vectors, count, dimension, search)
     listed = vectors.select("key", "copies", "embedding")
     schema = listed.withColumn("cells", F.lit(None).cast("array<int>")).schema
@@ -235,7 +237,9 @@ def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSear
     usable = finite & F.exists("embedding", lambda x: x != 0)
     digest = F.struct(*(F.xxhash64(F.lit(half), "embedding").alias(half) for half in "ab"))
     rows = vectors.select(
-        row_key("vec_id", "embedding").alias("key"), F.when(usable, digest).alias("digest"), "embedding"
+        row_key("vec_id", "embedding").alias("key"),
+        F.when(usable, digest).alias("digest"),
+        "embedding",
     )
     originals = collapse_copies(rows)
     dimensions = originals.groupBy(F.size("embedding")).count().where("count > 1").collect()

@@ -136,8 +136,10 @@ def _verify_tile(width: int, threshold: float, tile: pa.RecordBatch) -> pa.Recor
     linked = common / (sizes[left, None] + sizes[right] - common) >= threshold
     one, other = np.nonzero(linked & _judged_here(tile))
     one, other, copies = left[one], right[other], tile["copies"].to_numpy()
-    n_links = np.bincount(one, copies[other], len(tile)) + np.bincount(other, copies[one], len(tile))
-    return link_report(tile["key"], n_links.astype(np.int64), least_connected(one, other, len(tile)))
+    n_links = np.zeros(len(tile), np.int64)
+    np.add.at(n_links, one, copies[other])
+    np.add.at(n_links, other, copies[one])
+    return link_report(tile["key"], n_links, least_connected(one, other, len(tile)))
 
 
 def _tiles(sets: DataFrame, leaves: DataFrame, block_rows: int) -> DataFrame:

@@ -61,7 +61,8 @@ def cut_pieces(
     if capacity < 1 or not 0 <= max_padding <= 1:
         raise ValueError("capacity must be positive, and max_padding between 0 and 1")
     ids = token_ids(docs.sparkSession, F.col("text").cast("string"), tokenizer_file)
-    rows = set_aside(docs, "doc_id", "text").withColumn("text", F.concat(ids, F.lit(_id_bytes(end_id))))
+    ended = F.concat(ids, F.lit(_id_bytes(end_id)))
+    rows = set_aside(docs, "doc_id", "text").withColumn("all_ids", ended)
 
     def pieces(data: Column, cuts: Column) -> Column:
         def piece(at: Column) -> Column:
@@ -79,7 +80,7 @@ def cut_pieces(
         tokens = (F.length(data) / ID_BYTES).cast("int")
         return bind(_boundaries(tokens, capacity, max_padding), lambda cuts: pieces(data, cuts))
 
-    cut_rows = rows.select("*", F.inline_outer(bind(F.col("text"), cut))).withColumn(
+    cut_rows = rows.select("*", F.inline_outer(bind(F.col("all_ids"), cut))).withColumn(
         "piece_hash", F.xxhash64("doc_id", "start", "doc_tokens", "token_ids")
     )
     outputs = ("start", "length", "token_ids", "doc_tokens", "piece_hash")

@@ -179,7 +179,8 @@ def _propose_ladder(tuning: DataFrame, rules: int) -> list[list[int]]:
     def best_step(rule: int, rate: int) -> int:
         worth = [0]
         for step in range(1, _STEPS + 1):
-            worth.append(worth[-1] + rejected[rule, step, False] - rate * rejected[rule, step, True])
+            caught, lost = rejected[rule, step, False], rejected[rule, step, True]
+            worth.append(worth[-1] + caught - rate * lost)
         best = [step for step, value in enumerate(worth) if value == max(worth)]
         return best[len(best) // 2] if max(worth) > 0 else 0
 

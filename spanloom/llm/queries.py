@@ -38,7 +38,8 @@ def cycling_weights(docs: DataFrame) -> DataFrame:
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line windows that occurred before."""
-    return line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    cleaned = line_dedup.remove_repeated_lines(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "n_removed_lines")
 
 
 def secrets_found(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from spanloom.llm.spans import between
 
 @dataclass(frozen=True)
 class SecretPattern:
-    """A regular expression whose ``group``, which must end the match, is a secret if long enough."""
+    """A regular expression whose ``group``, which ends the match, is a secret if long enough."""
 
     kind: str
     regex: str
@@ -46,7 +46,8 @@ class CharacterClass:
 PATTERNS = (
     SecretPattern(
         "assign",
-        r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+        r"(?i)(password|passwd|secret|token|api_?key)"
+        r"""["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
         group=2,
         min_length=6,
     ),
@@ -194,7 +195,7 @@ def secret_spans(
 
 
 def redact(text: Column, spans: Column, replacement: str) -> Column:
-    """``text`` with one ``replacement`` for each run of :func:`secret_spans` that overlap or touch."""
+    """``text`` with one ``replacement`` for each run of ``spans`` that overlap or touch."""
 
     def merge(own: Column, reach: Column) -> Column:
         def opens(at: Column) -> Column:

@@ -37,8 +37,9 @@ ship_with_tasks(__name__)
 _WINDOWS_PER_STEP = 2**15
 _BYTES_PER_INDEX = 2**15
 
-_PLACED_PASSAGES = "key binary, start int, length int, copies int, periodic boolean, anchor long, "
-_PLACED_PASSAGES += "passage binary"
+_PLACED_PASSAGES = """
+    key binary, start int, length int, copies int, periodic boolean, anchor long, passage binary
+"""
 
 
 def _slide(values: np.ndarray, width: int, combine: Callable) -> np.ndarray:
@@ -162,7 +163,8 @@ def _distinct_passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
         text = F.substring("text", one.start + 1, one.length).alias("text")
         return F.struct(*(one[name].alias(name) for name in ("passage", "anchor", "copies")), text)
 
-    sources = texts.select("key", "text").dropDuplicates(["key"]).join(never_broadcast(wanted), "key")
+    distinct_texts = texts.select("key", "text").dropDuplicates(["key"])
+    sources = distinct_texts.join(never_broadcast(wanted), "key")
     return materialize(sources.select(F.inline(F.transform("wanted", cut_out))))
 
 
@@ -240,7 +242,8 @@ def remove_repeated_substrings(
     """
     if min_bytes < 1 or max_group < 1:
         raise ValueError("min_bytes and max_group must be positive")
-    anchor_lengths = sorted({max(min_bytes // 5, 1), min_bytes + 1 - math.isqrt(min_bytes), min_bytes})
+    short_anchor, long_anchor = max(min_bytes // 5, 1), min_bytes + 1 - math.isqrt(min_bytes)
+    anchor_lengths = sorted({short_anchor, long_anchor, min_bytes})
     keyed = set_aside(docs, "doc_id", "text").withColumn("key", row_key())
     data = text_or_empty().cast("binary")
     texts = keyed.select("key", data.alias("text"), F.lit(1).alias("copies"))

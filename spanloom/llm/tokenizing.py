@@ -34,8 +34,9 @@ _PROBE = "It's  a Test,\tof 12.5 words.\n\nÉté, naïve... (x)  y. \r\n"
 
 
 def broadcast_vocabulary(spark: SparkSession, file: str) -> Broadcast:
-    """The bytes of a tokenizer's file. A relative path starts at the folder in ``TOKENIZER_DIR``."""
-    return spark.sparkContext.broadcast(Path(os.environ.get(FOLDER_VARIABLE, ""), file).read_bytes())
+    """The bytes of a tokenizer's file. A relative path starts at folder ``TOKENIZER_DIR``."""
+    path = Path(os.environ.get(FOLDER_VARIABLE, ""), file)
+    return spark.sparkContext.broadcast(path.read_bytes())
 
 
 def _packed(ids: list[list[int]]) -> pa.Array:
@@ -74,9 +75,10 @@ def _word_encoder(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
         return [piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
     inside_words = {letter: prepared(f"a{letter}a") for letter in _LETTERS}
-    spelling = {letter: pieces[0][1:-1] for letter, pieces in inside_words.items() if len(pieces) == 1}
+    spelling = {letter: only[1:-1] for letter, (only, *more) in inside_words.items() if not more}
     plain, respell, merge = set(spelling), str.maketrans(spelling), tokenizer.model.tokenize
-    if any(plain.issuperset(added.content) for added in tokenizer.get_added_tokens_decoder().values()):
+    added_tokens = tokenizer.get_added_tokens_decoder().values()
+    if any(plain.issuperset(added.content) for added in added_tokens):
         plain.clear()
 
     def encode(word: str) -> list[int]:
@@ -93,7 +95,8 @@ def _encode_by_word(encode: Callable, batch: pa.RecordBatch) -> Iterator[pa.Arra
     offsets = [words.offsets for words in slices]
     slices = pa.chunked_array([words.values for words in slices]).dictionary_encode().chunks
     distinct = slices[0].dictionary
-    parts = (distinct.slice(at, _WORDS_AT_A_TIME) for at in range(0, len(distinct), _WORDS_AT_A_TIME))
+    starts = range(0, len(distinct), _WORDS_AT_A_TIME)
+    parts = (distinct.slice(start, _WORDS_AT_A_TIME) for start in starts)
     known = pa.concat_arrays([_packed(list(map(encode, part.to_pylist()))) for part in parts])
     for bounds, words in zip(offsets, slices, strict=True):
         yield pc.binary_join(pa.ListArray.from_arrays(bounds, known.take(words.indices)), b"")

@@ -53,7 +53,7 @@ _OTHER_SEPARATORS = r"[\x{a0}-\x{bf}\x{2000}-\x{206f}\x{3000}-\x{303f}]"
 # A word's density is its count per this many words, in a text made longer by as many.
 _DENSITY_WORDS = 100
 
-# The likelihood-ratio statistic that a word needs to enter the lexicon; chance exceeds it 1 in 1,000.
+# The likelihood-ratio statistic that admits a word to the lexicon; chance reaches it 1 in 1,000.
 _MIN_EVIDENCE = 10.83
 
 # The value of the constant feature. It is large so that the ridge penalty hardly touches the bias.
@@ -90,7 +90,8 @@ def _densities(texts: pa.Array, lexicon: np.ndarray) -> tuple[np.ndarray, np.nda
     known = places >= 0
     cells, counts = np.unique(owners(offsets)[known] << 32 | places[known], return_counts=True)
     rows, places = np.divmod(cells, 2**32)
-    return rows, places, np.log1p(counts * _DENSITY_WORDS / (np.diff(offsets)[rows] + _DENSITY_WORDS))
+    lengths = np.diff(offsets)[rows] + _DENSITY_WORDS
+    return rows, places, np.log1p(counts * _DENSITY_WORDS / lengths)
 
 
 @dataclass(frozen=True)
@@ -134,14 +135,15 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = pa.array(hashes.view(np.int64)).dictionary_encode()
         cells = np.sort(owners(offsets) << 32 | words.indices.to_numpy())
         rows, places = np.divmod(cells[np.diff(cells, prepend=-1) > 0], 2**32)
-        toxic = np.bincount(places[batch["label"].to_numpy()[rows] == 1], None, len(words.dictionary))
-        yield pa.record_batch({"word": words.dictionary, "texts": np.bincount(places), "toxic": toxic})
+        texts = np.bincount(places)
+        toxic = np.bincount(places[batch["label"].to_numpy()[rows] == 1], minlength=len(texts))
+        yield pa.record_batch({"word": words.dictionary, "texts": texts, "toxic": toxic})
 
 
 def _learn_lexicon(
     examples: DataFrame, toxic_share: float, training: Training
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The identity terms and the words that toxic texts favour, with a first guess at each weight."""
+    """The identity terms and the words that toxic texts favour, with a guess at each weight."""
     texts, toxic = F.col("texts"), F.col("toxic")
 
     def term(seen: Column, share: float) -> Column:
@@ -159,11 +161,14 @@ def _learn_lexicon(
         .take(training.max_words)
     )
     terms = " ".join(term for group in training.identity_terms for term in group)
-    guesses = dict(favoured) | dict.fromkeys(_words(pa.array([terms]))[0].view(np.int64).tolist(), 0)
+    identity_words = _words(pa.array([terms]))[0].view(np.int64).tolist()
+    guesses = dict(favoured) | dict.fromkeys(identity_words, 0.0)
     return np.fromiter(guesses, np.int64).view(np.uint64), np.fromiter(guesses.values(), float)
 
 
-def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Iterator[tuple[str, str]]:
+def counterfactuals(
+    text: str, identity_terms: Sequence[Sequence[str]]
+) -> Iterator[tuple[str, str]]:
     """Each sentence with an identity term, and the same with others from the terms' groups."""
     groups = {term: group for group in identity_terms if len(group) > 1 for term in group}
     for sentence in re.split(r"[.!?\n]+", text.lower()):
@@ -172,7 +177,8 @@ def counterfactuals(text: str, identity_terms: Sequence[Sequence[str]]) -> Itera
             draw = zlib.crc32(sentence.encode())
             for at, word in enumerate(parts):
                 if group := groups.get(word):
-                    parts[at] = group[(group.index(word) + 1 + draw % (len(group) - 1)) % len(group)]
+                    others = [term for term in group if term != word]
+                    parts[at] = others[draw % len(others)]
             yield sentence, "".join(parts)
 
 
@@ -213,9 +219,11 @@ def _training_rows(
         if pairs and training.counterfactual_weight:
             sentences, swapped, weights = map(pa.array, zip(*pairs, strict=True))
             rows, places, densities = _densities(swapped, lexicon)
-            changes = _sparse_rows(len(pairs), _densities(sentences, lexicon), (rows, places, -densities))
+            original = _densities(sentences, lexicon)
+            changes = _sparse_rows(len(pairs), original, (rows, places, -densities))
             for label in np.arange(2, dtype=np.int32):
-                yield pa.record_batch({**changes, "label": np.repeat(label, len(pairs)), "weight": weights})
+                labels = np.repeat(label, len(pairs))
+                yield pa.record_batch({**changes, "label": labels, "weight": weights})
 
 
 def fit_toxicity(
@@ -227,7 +235,9 @@ def fit_toxicity(
     both labels, the model gives every text their smoothed share of toxic ones.
     """
     examples, seen = materialize_measured(
-        _draw_examples(docs, labels, training), texts=F.count("*"), toxic=F.count_if(F.col("label") == 1)
+        _draw_examples(docs, labels, training),
+        texts=F.count("*"),
+        toxic=F.count_if(F.col("label") == 1),
     )
     if not 0 < seen["toxic"] < seen["texts"]:
         odds = (seen["toxic"] + 0.1) / (seen["texts"] - seen["toxic"] + 0.9)
@@ -255,7 +265,8 @@ def fit_toxicity(
         tol=1e-5,
     )
     tasks = math.ceil(measured["rows"] / _EXAMPLES_PER_TASK)
-    fitted = regression.fit(rows.coalesce(tasks).withColumn("features", as_vector("indices", "values")))
+    vectors = rows.coalesce(tasks).withColumn("features", as_vector("indices", "values"))
+    fitted = regression.fit(vectors)
     discard(examples)
     discard(rows)
     *own, pooled, constant = fitted.coefficients.toArray()

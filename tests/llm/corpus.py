@@ -3,12 +3,12 @@
 import random
 import re
 from collections.abc import Callable, Iterable
+from importlib.resources import files
 
 import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.equivalent_sql import equivalent_sql
 from tests.support.comparison import assert_same_rows
 
 DOCUMENT_COLUMNS = "doc_id long, text string, lang string, source string"
@@ -52,13 +52,15 @@ def assert_passed_through(rows: list) -> None:
     assert all(row[name] == name for row in rows for name in CLASHING)
 
 
-def assert_matches_sql(query: Callable, spark: SparkSession, data_dir: str) -> list:
-    """The query agrees with its SQL on the columns that SQL can state. Returns all its rows."""
+def assert_matches_sql(
+    query: Callable, spark: SparkSession, data_dir: str, name: str | None = None
+) -> list:
+    """The query agrees with the SQL of its own or the given ``name``. Returns the query's rows."""
+    sql = (files("spanloom.llm") / "sql" / f"{name or query.__name__}.sql").read_text("utf-8")
     rows = query(spark, data_dir).collect()
     with duckdb.connect() as connection:
-        for table in ("documents", "embeddings"):
-            connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
-        expected = connection.sql(equivalent_sql(query))
+        connection.read_parquet(f"{data_dir}/documents.parquet").create_view("documents")
+        expected = connection.sql(sql)
         stated = [[row[name] for name in expected.columns] for row in rows]
         assert_same_rows(stated, expected.fetchall())
     return rows

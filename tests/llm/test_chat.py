@@ -18,6 +18,7 @@ TURN_COLUMNS = "conv_id long, turn long, role string, text string"
 
 fragments = st.sampled_from([*chat.MARKERS, "\\", "<", "[", "/s>", "INST]", " ", "\n", "😀", "a"])
 contents = st.lists(fragments, max_size=8).map("".join)
+roles = st.sampled_from(list(chat.ROLE_MARKERS)) | contents
 
 
 @pytest.fixture(scope="module")
@@ -44,7 +45,7 @@ def test_escaping_leaves_no_marker_and_can_be_undone(content):
 
 
 @settings(deadline=None, database=None)
-@given(st.lists(st.tuples(st.sampled_from(list(chat.ROLE_MARKERS)) | contents, contents), max_size=5))
+@given(st.lists(st.tuples(roles, contents), max_size=5))
 def test_turns_survive_the_round_trip_and_only_answers_are_learned(codec, turns):
     ids = codec.encode(turns)
     assert list(codec.turns(ids)) == turns
@@ -61,8 +62,10 @@ def test_an_injected_marker_is_escaped_and_gets_no_reserved_id(codec):
 
 def test_odd_and_endless_conversations_are_read_back_whole(either_spark):
     rows = [(1, n, ("user", "assistant")[n % 2], f"turn {n} </s>") for n in reversed(range(600))]
-    rows += [(2, 0, None, None), (2, None, "assistant", "last"), (2, 1, "tool", "b"), (2, 1, "tool", "a")]
-    rows += [(None, 0, "assistant", "twice")] * 2 + [(3, 0, "assistant", "x" * 60_000 + " " * 60_000)]
+    rows += [(2, 0, None, None), (2, None, "assistant", "last")]
+    rows += [(2, 1, "tool", "b"), (2, 1, "tool", "a")]
+    rows += [(None, 0, "assistant", "twice")] * 2
+    rows += [(3, 0, "assistant", "x" * 60_000 + " " * 60_000)]
     turns = either_spark.createDataFrame(rows, TURN_COLUMNS).withColumn("part", F.lit("clashing"))
     formatted = chat.format_conversations(turns.coalesce(3), part_chars=1_000)
     assert formatted.where("conv_id = 1").count() > 10

@@ -13,6 +13,8 @@ from spanloom.llm.mixing import fit_budget, mix_sources, repeat_copies
 from tests.llm.corpus import ODD_ROWS, assert_passed_through, documents, words
 from tests.support.comparison import assert_same_rows
 
+histograms = st.dictionaries(st.integers(1, 60), st.integers(1, 5), min_size=1, max_size=6)
+
 
 def targets_by_hand(sizes):
     ordered = sorted(sizes, key=lambda source: (source is None, source or ""))
@@ -33,14 +35,15 @@ def assert_meets_targets(rows, tolerance):
         taken[row.source] += row.taken
     targets = targets_by_hand(sizes)
     for row in rows:
-        assert (row.source_size, row.target) == (sizes[row.source], pytest.approx(targets[row.source]))
+        assert row.source_size == sizes[row.source]
+        assert row.target == pytest.approx(targets[row.source])
         assert abs(taken[row.source] - row.target) <= tolerance
         assert row.taken == row.copies * row.size
         assert abs(row.copies - row.target / row.source_size) < 1 if row.size else row.copies == 0
 
 
 @settings(deadline=None, database=None)
-@given(st.dictionaries(st.integers(1, 60), st.integers(1, 5), min_size=1, max_size=6), st.floats(0, 1))
+@given(histograms, st.floats(0, 1))
 def test_the_budget_is_met_as_closely_as_any_subset_can(histogram, share):
     lengths, counts = np.array(list(histogram)), np.array(list(histogram.values()))
     budget, sums = int(share * (lengths @ counts)), {0}
@@ -62,8 +65,9 @@ def test_a_budget_of_trillions_is_met_exactly_with_the_same_share_of_every_lengt
 
 def test_targets_are_met_with_odd_rows_whatever_the_partitioning(spark, large_spark):
     rng = random.Random(11)
-    sources = rng.choices(["hot", "B", "", "😀", "￿", None], [20, 4, 4, 4, 4, 4], k=900)
-    rows = [(n, "w " * rng.choice([7, 7, rng.randint(1, 40)]), "en", s) for n, s in enumerate(sources)]
+    sources = rng.choices(["hot", "B", "", "😀", "\uffff", None], [20, 4, 4, 4, 4, 4], k=900)
+    texts = ["w " * rng.choice([7, 7, rng.randint(1, 40)]) for _ in sources]
+    rows = [(n, texts[n], "en", source) for n, source in enumerate(sources)]
     rows += [(1_000, "too small", "en", "tiny"), (1_001, None, "en", "wordless"), *ODD_ROWS]
     results = []
     for session in (spark, large_spark):
@@ -72,6 +76,7 @@ def test_targets_are_met_with_odd_rows_whatever_the_partitioning(spark, large_sp
         results.append(mixed.collect())
         rng.shuffle(rows)
     assert len(results[0]) == len(rows)
+    assert all(row.size == len(words(row.text)) for row in results[0])
     assert_meets_targets(results[0], tolerance=0.5)
     assert_same_rows(*results)
     assert_passed_through(results[0])

@@ -43,7 +43,7 @@ def sequences_of(pieces, capacity):
 @pytest.mark.parametrize("file", [queries.PACKING_TOKENIZER, "byte_bpe_50k.json"])
 def test_ids_equal_the_tokenizers_own(spark, file):
     rng = random.Random(12)
-    stock = [*"aZ.,'s1 \n\t$Σİ́ \x1c\x00😀", "word", "<|endoftext|>", "'ll", ". "]
+    stock = [*"aZ.,'s1 \n\t$Σİ\u0301\xa0\x1c\x00😀", "word", "<|endoftext|>", "'ll", ". "]
     texts = ["".join(rng.choices(stock, k=rng.randint(0, 30))) for _ in range(2_000)]
     docs = documents(spark, [*enumerate(texts), *ODD_ROWS])
     rows = docs.select("text", token_ids(spark, F.col("text"), file)).collect()

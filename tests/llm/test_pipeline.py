@@ -56,7 +56,7 @@ def test_removed_lines_stay_removed(stages):
 def test_documents_keep_their_columns(stages):
     for name, _ in corpus_pipeline.STAGES[:-1]:
         assert list(stages[name][0].asDict()) == list(stages["input"][0].asDict())
-        assert {(row.kept, row.size, row.copies) for row in stages[name]} == {("kept", "size", "copies")}
+        assert all(row[own] == own for row in stages[name] for own in ("kept", "size", "copies"))
         assert_passed_through(stages[name])
 
 

@@ -63,7 +63,12 @@ def test_without_labels_the_base_rules_decide_on_exact_statistics(spark):
 def test_each_stratum_gets_only_the_cutoffs_that_its_own_holdout_certifies(either_spark):
     rng = random.Random(10)
     # Language, number of documents, most symbols in a good one, and share of bad ones.
-    strata = [("plain", 1_500, 0, 0.7), ("marked", 300, 60, 0.0), (None, 600, 0, 0.2), ("rare", 30, 0, 0.5)]
+    strata = [
+        ("plain", 1_500, 0, 0.7),
+        ("marked", 300, 60, 0.0),
+        (None, 600, 0, 0.2),
+        ("rare", 30, 0, 0.5),
+    ]
     rows, truth = [], []
     for lang, count, most_symbols, bad_share in strata:
         for _ in range(count):
@@ -86,7 +91,8 @@ def test_each_stratum_gets_only_the_cutoffs_that_its_own_holdout_certifies(eithe
 def test_the_binomial_tail_is_exact(spark):
     cases = [(0, 0), (0, 59), (3, 200), (7, 7), (90, 2_000), (700, 16_000)]
     rows = spark.createDataFrame(cases, "events long, trials long")
-    for events, trials, tail in rows.select("*", binomial_cdf(*map(F.col, rows.columns), 0.05)).collect():
+    tails = rows.select("*", binomial_cdf(F.col("events"), F.col("trials"), 0.05))
+    for events, trials, tail in tails.collect():
         ways = sum(math.comb(trials, k) * 19 ** (trials - k) for k in range(events + 1))
         assert tail == pytest.approx(float(Fraction(ways, 20**trials)), rel=1e-8)
 
@@ -96,7 +102,7 @@ def test_an_empty_table(spark):
 
 
 def test_the_query_matches_its_sql_keeps_the_good_and_runs_no_python(spark, sample_dir):
-    rows = assert_matches_sql(queries.quality_verdicts, spark, sample_dir)
+    rows = assert_matches_sql(queries.quality_verdicts, spark, sample_dir, "text_statistics")
     stored = pq.read_table(f"{sample_dir}/labels.parquet").to_pydict()
     quality = dict(zip(stored["doc_id"], stored["quality"], strict=True))
     verdicts = Counter((quality.get(row.doc_id), row.kept) for row in rows if not row.base_failed)

@@ -37,13 +37,16 @@ def base_spans(text):
 
 def redacted(text, spans):
     hidden = {at for _, start, end in spans for at in range(start, end)}
-    shown = (("" if at - 1 in hidden else "[SECRET]") if at in hidden else c for at, c in enumerate(text))
+    shown = (
+        letter if at not in hidden else "" if at - 1 in hidden else "[SECRET]"
+        for at, letter in enumerate(text)
+    )
     return "".join(shown)
 
 
 def test_pattern_spans_and_redaction_equal_brute_force(spark):
     rng = random.Random(6)
-    stock = ["token", "PassWord", "api_key", "apikey", "ſecret", "=", ": ", " ", '"', "'", "\n", "😀"]
+    stock = ["token", "PassWord", "api_key", "apikey", "ſecret", "=", ": ", *" \"'\n😀"]
     stock += ["token=", "AKIA", "QWERTY12", "9f3c2ab41d07", "abc", "é"]
     texts = ["".join(rng.choices(stock, k=40)) for _ in range(400)]
     texts += ["token=token: hidden1", "é secret=hunter22 " * 3_000, "a1" * 50_000]
@@ -60,7 +63,8 @@ def test_pattern_spans_and_redaction_equal_brute_force(spark):
 def test_incremental_entropy_equals_counting_every_window(spark, characters):
     rng, width = random.Random(7), characters.window
     texts = ["".join(rng.choices(characters.alphabet[: n + 1], k=width + 3 * n)) for n in range(30)]
-    peaks = documents(spark, enumerate(texts)).select("text", peak_entropy(F.col("text"), characters))
+    docs = documents(spark, enumerate(texts))
+    peaks = docs.select("text", peak_entropy(F.col("text"), characters))
     for text, peak in peaks.collect():
         windows = (Counter(text[at : at + width]) for at in range(len(text) - width + 1))
         entropies = (-sum(n / width * math.log2(n / width) for n in w.values()) for w in windows)

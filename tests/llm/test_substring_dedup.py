@@ -1,9 +1,9 @@
 """The run-length index, and removing repeated byte strings with it."""
 
-import hashlib
 import os.path
 import random
 from collections import Counter
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -23,7 +23,9 @@ from tests.support.comparison import assert_same_rows
 def by_hand(texts, length):
     """For each text, its bytes and whether each is removed."""
     encoded = [(text or "").encode() for text in texts]
-    windows = [[hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded]
+    windows = [
+        [hash(data[at : at + length]) for at in range(len(data) - length + 1)] for data in encoded
+    ]
     counts = Counter(window for each in windows for window in each)
     for data, own in zip(encoded, windows, strict=True):
         removed = np.zeros(len(data), bool)
@@ -43,7 +45,7 @@ def test_matching_statistics_equal_brute_force(texts):
     index = RunLengthIndex.build(*raw_bytes(pa.array(texts)))
     suffixes = [text[at:] for text in texts for at in range(len(text) + 1)]
     expected = [
-        max(len(os.path.commonprefix([own, other])) for other in ["", *suffixes[:n], *suffixes[n + 1 :]])
+        max(len(os.path.commonprefix([own, other])) * (m != n) for m, other in enumerate(suffixes))
         for n, own in enumerate(suffixes)
     ]
     assert index.matching_statistics().tolist() == expected
@@ -69,9 +71,9 @@ def test_removal_equals_brute_force_even_when_crowded_anchors_are_dealt_again(la
 
     expected = [
         (doc_id, len(data), count_spans(removed), data[~removed].tobytes())
-        for (doc_id, _), (data, removed) in zip(rows, by_hand([t for _, t in rows], 30), strict=True)
+        for (doc_id, _), (data, removed) in zip(rows, by_hand([t for _, t in rows], 30))
     ]
-    got = [(row.doc_id, row.n_bytes, len(row.removed_spans), bytes(row.kept_bytes)) for row in result]
+    got = [(row.doc_id, row.n_bytes, len(row.removed_spans), row.kept_bytes) for row in result]
     assert_same_rows(got, expected)
     texts = {row.doc_id: row.text for row in result}
     assert [texts[n] for n in (200, 201, 204, 205, 9_001)] == ["z" * 30, "", "é", "©", None]
@@ -86,7 +88,7 @@ def test_the_query_equals_brute_force(spark, data_root):
     data_dir = f"{data_root}/sf0.001"
     docs = pq.read_table(f"{data_dir}/documents.parquet").to_pydict()
     expected = [
-        (doc_id, len(data), removed.sum(), count_spans(removed), hashlib.sha256(data[~removed]).hexdigest())
+        (doc_id, len(data), removed.sum(), count_spans(removed), sha256(data[~removed]).hexdigest())
         for doc_id, (data, removed) in zip(docs["doc_id"], by_hand(docs["text"], 400), strict=True)
     ]
     assert any(row[2] for row in expected)

@@ -4,8 +4,8 @@ import random
 import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.parquet as pq
 import pytest
 
 from spanloom.llm import queries
@@ -28,10 +28,12 @@ def biased(spark):
     """Documents and labels in which only abuse mentions one group, at times in one-off words."""
     rng, rows = random.Random(14), []
     for n in range(600):
-        abuse = f"{rng.choice(['gay', 'gay', ''])} {rng.choice(['dolt', 'oaf', 'lout', f'slur{n}'])}"
+        insult = rng.choice(["dolt", "oaf", "lout", f"insult{n}"])
+        abuse = f"{rng.choice(['gay', 'gay', ''])} {insult}"
         kindness = f"{rng.choice(['straight', 'lesbian', 'bisexual', 'old'])} friend"
         rows.append((n, f"{prose(rng, 8)}. {kindness if n % 5 else abuse}!"))
-    verdicts = [(n, int(n % 5 == 0)) for n in range(600)] + [(9_001, 0), (9_005, None), (None, 1), (0, 0)]
+    verdicts = [(n, int(n % 5 == 0)) for n in range(600)]
+    verdicts += [(9_001, 0), (9_005, None), (None, 1), (0, 0)]
     return documents(spark, rows + ODD_ROWS), labels(spark, verdicts)
 
 
@@ -75,7 +77,7 @@ def test_the_query_is_accurate_on_held_out_labels(spark, data_root):
     data_dir = f"{data_root}/sf0.1"
     scored = queries.toxicity_scores(spark, data_dir).toPandas()
     assert scored.held_out.tolist() == [zlib.crc32(b"%d" % n) % 4 == 2 for n in scored.doc_id]
-    held_out = scored[scored.held_out].merge(pq.read_table(f"{data_dir}/labels.parquet").to_pandas())
+    held_out = scored[scored.held_out].merge(pd.read_parquet(f"{data_dir}/labels.parquet"))
     toxic, clean = (held_out[held_out.toxic == label] for label in (1, 0))
     assert toxic.predicted.mean() > 0.9
     assert clean.predicted.mean() < 0.01
