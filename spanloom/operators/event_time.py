@@ -4,12 +4,14 @@ A span's event time is its start. The stream's clock is the greatest start that
 far, across all traces and hosts.
 """
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.time import floor_to, join_ns, period_ms, whole_ms
 from spanloom.operators.running import BEFORE_ROW
-from spanloom.operators.skew import slice_by_range
+from spanloom.operators.skew import slice_by_range, tasks_for
 from spanloom.settings import Windowing
 
 
@@ -27,20 +29,28 @@ def with_stream_clock(spans: DataFrame) -> DataFrame:
     """Add ``stream_ms``, the clock just before each span arrives; null for the first.
 
     The log is cut into slices of arrival order, each of which starts from the greatest start of
-    those before it. That table has one row per slice, and the number of slices is capped.
+    those before it. That is found in two levels: within a shelf of slices, and between shelves.
     """
     sliced, last_slice = slice_by_range(spans, "seq", "slice")
+    shelves = math.isqrt(last_slice) + 1
     latest_ns = F.max("start_ns")
-    before_slice = (
-        sliced.groupBy("slice")
+    per_slice = sliced.groupBy("slice").agg(latest_ns.alias("start_ns"))
+    per_slice = per_slice.withColumn("shelf", F.expr(f"slice div {shelves}"))
+    from_earlier_shelves = (
+        per_slice.groupBy("shelf")
         .agg(latest_ns.alias("start_ns"))
-        .selectExpr(f"explode(sequence(slice + 1, {last_slice + 1})) AS slice", "start_ns")
-        .groupBy("slice")
-        .agg(latest_ns.alias("before_slice_ns"))
+        .selectExpr("-1 AS slice", "start_ns", f"explode(sequence(shelf + 1, {shelves})) AS shelf")
+    )
+    earlier_slices = Window.partitionBy("shelf").orderBy("slice").rowsBetween(*BEFORE_ROW)
+    before_slice = (
+        per_slice.unionByName(from_earlier_shelves)
+        .select("slice", latest_ns.over(earlier_slices).alias("before_slice_ns"))
+        .where("slice >= 0")
     )
     earlier = Window.partitionBy("slice").orderBy("seq").rowsBetween(*BEFORE_ROW)
     return (
         sliced.join(F.broadcast(before_slice), "slice", "left")
+        .repartition(tasks_for(spans.sparkSession, last_slice + 1), "slice")
         .withColumn("stream_ms", whole_ms(F.greatest("before_slice_ns", latest_ns.over(earlier))))
         .drop("slice", "before_slice_ns")
     )

@@ -12,7 +12,7 @@ from spanloom.functions.records import union_all
 from spanloom.functions.shapes import entry_digest, running_shape_id
 from spanloom.functions.time import extent_ns
 from spanloom.operators.running import BEFORE_ROW, THROUGH_ROW, WHOLE_GROUP
-from spanloom.operators.skew import hot_keys, slice_by_range
+from spanloom.operators.skew import hot_keys, lookup, slice_by_range
 from spanloom.operators.traces import CALL_FIELDS, FRAGMENT, merge_calls, single_calls
 from spanloom.sources.scratch import materialize
 
@@ -40,12 +40,11 @@ def _merged_so_far(same_operation: WindowSpec) -> dict[str, Column]:
 def _seeds(sliced: DataFrame) -> DataFrame:
     """For each slice of a hot fragment, the merged calls of all the slices before it."""
     parts = materialize(merge_calls(sliced, "slice"))
-    # There are at most MAX_HOT_KEYS hot fragments, and each has at most MAX_SPREAD slices.
-    ends = F.broadcast(parts.groupBy(*FRAGMENT).agg(F.max("slice").alias("last_slice")))
+    ends = parts.groupBy(*FRAGMENT).agg(F.max("slice").alias("last_slice"))
     operation = Window.partitionBy(*FRAGMENT, "operation_name").orderBy("slice")
     feeds_until = F.coalesce(F.lead("slice").over(operation), "last_slice")
     return (
-        parts.join(ends, list(FRAGMENT))
+        lookup(parts, ends, FRAGMENT, spread_by=["slice"])
         .withColumns({**_merged_so_far(operation), "last_slice": feeds_until})
         .where("slice < last_slice")
         .withColumn("slice", F.expr("explode(sequence(slice + 1, last_slice))"))

@@ -103,18 +103,23 @@ def accepted_spans(spans: DataFrame, windowing: Windowing = Windowing()) -> Data
 
 
 def admit(
-    records: DataFrame, windowing: Windowing = Windowing(), last_closed_ms: int | None = None
+    records: DataFrame,
+    windowing: Windowing = Windowing(),
+    last_closed_ms: int | None = None,
+    *,
+    at_once: bool = False,
 ) -> Admission:
     """Accept span-log records, and set the ``incomplete`` and ``late`` ones aside.
 
     If the records continue a log, ``last_closed_ms`` is what admitting the earlier ones gave.
+    Records that arrive ``at_once`` close windows only for those that come after all of them.
     """
     spans = spans_from_records(records)
     closers, measured = materialize_measured(
         window_closers(spans, windowing),
         last_closed_ms=F.greatest(F.max("window_ms"), F.lit(last_closed_ms)),
     )
-    is_late = F.col("is_late") | _is_at_or_before(last_closed_ms)
+    is_late = (F.col("is_late") & F.lit(not at_once)) | _is_at_or_before(last_closed_ms)
     accepted = mark_late(spans, windowing, closers).where(~is_late).drop("is_late")
 
     whole = records.select(
@@ -133,15 +138,17 @@ def admit(
 
 def overdue_spans(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
     """The late spans, with ``overdue_ms``: how far the clock was past their window's closing."""
-    # Every span moves the clock, but only the late ones need to cross the shuffle whole.
-    whole = F.struct("window_ms", *spans.columns)
-    narrow = mark_late(spans, windowing, materialize(window_closers(spans, windowing))).select(
-        "seq",
-        _trusted_start_ns(windowing).alias("start_ns"),
-        F.when(F.col("is_late"), whole).alias("span"),
+    # Of the spans that are on time, only the first of each millisecond can move the clock. So what
+    # is sorted is the late spans and a part that grows with the time covered, not with the traffic.
+    late_span = F.when(F.col("is_late"), F.struct("window_ms", *spans.columns))
+    clock_ns = whole_ms(_trusted_start_ns(windowing)) * NS_PER_MS
+    ticks = materialize(
+        mark_late(spans, windowing)
+        .groupBy(clock_ns.alias("start_ns"), late_span.alias("span"))
+        .agg(F.min("seq").alias("seq"))
     )
     return (
-        with_stream_clock(narrow)
+        with_stream_clock(ticks)
         .where("span IS NOT NULL")
         .select("span.*", "stream_ms")
         .withColumn("overdue_ms", F.col("stream_ms") - F.col("window_ms") - windowing.lifetime_ms)

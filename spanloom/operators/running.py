@@ -55,7 +55,7 @@ def with_running(
     sliced, _ = slice_by_range(rows, order, "_slice", only=hot.is_hot)
     slice_keys = [*keys, "_slice"]
     within_slice = Window.partitionBy(*slice_keys).orderBy(order)
-    # A group has at most MAX_SPREAD slices, so this window is small whatever the data.
+    # This window sees one row for each task's worth of a group.
     across_slices = Window.partitionBy(*keys).orderBy("_slice")
 
     totals, offsets, results = [], [], {}

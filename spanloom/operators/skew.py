@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spanloom.settings import HOT_KEY_ROWS
+from spanloom.sources.scratch import materialize, materialize_measured
 from spanloom.sources.sizes import input_bytes, is_small
 
 logger = logging.getLogger(__name__)
 
-# The hottest keys are spread. Any other holds under a thousandth of the rows and runs unsplit.
-MAX_HOT_KEYS = 1_000
-MAX_SPREAD = 8_192
+# Up to this many hot keys are listed in the plan. More are looked up in a table of hash slots.
+_LISTED_KEYS = 1_000
+_SLOTS_PER_KEY = 16
+_MAX_SLOTS = 2**20
+
+# However few shuffle partitions the session has, there is a slice for this many stored bytes.
+_SLICE_BYTES = 2**26
 
 # Rows that the hot-key probe expects to see of a key that is just hot.
 _PROBE_HITS = 100
@@ -49,8 +54,32 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _most_pieces(spark: SparkSession) -> int:
-    return min(_PIECES_PER_TASK * shuffle_partitions(spark), MAX_SPREAD)
+def tasks_for(spark: SparkSession, slices: int) -> int:
+    """The number of tasks to share out so many slices among."""
+    return max(shuffle_partitions(spark), slices // _PIECES_PER_TASK)
+
+
+def _most_pieces(rows: DataFrame) -> int:
+    size = input_bytes(rows)
+    by_size = math.ceil(size / _SLICE_BYTES) if size < math.inf else 0
+    return max(_PIECES_PER_TASK * shuffle_partitions(rows.sparkSession), by_size)
+
+
+def _pieces_by_slot(hot: DataFrame, key_hash: str) -> Column:
+    """The pieces of any number of ``hot`` keys, from a stored vector of bounded length.
+
+    A key is cut like the hottest key of its slot. Cutting one that is not hot does no harm.
+    """
+    hot, measured = materialize_measured(hot, keys=F.count("*"))
+    slots = min(_SLOTS_PER_KEY * measured["keys"], _MAX_SLOTS)
+    vector = (
+        hot.selectExpr(f"pmod(key_hash, {slots}) AS slot", "pieces")
+        .union(hot.sparkSession.range(slots).selectExpr("id", "1"))
+        .groupBy("slot")
+        .agg(F.max("pieces").alias("pieces"))
+        .selectExpr("sort_array(collect_list(struct(slot, pieces))).pieces AS pieces")
+    )
+    return materialize(vector).scalar()[F.expr(f"int(pmod({key_hash}, {slots}))")]
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
@@ -60,26 +89,46 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
     limit = HOT_KEY_ROWS.get(rows.sparkSession)
     fraction = min(1.0, _PROBE_HITS / limit)
     key_hash = f"xxhash64({', '.join(keys)})"
-    hottest = (
+    pieces = F.least(F.ceil(F.col("tasks") * _PIECES_PER_TASK), F.lit(_most_pieces(rows)))
+    hot = (
         rows.selectExpr(f"{key_hash} AS key_hash")
         .sample(fraction, seed=0)
         .groupBy("key_hash")
         .agg((F.count("*") / (limit * fraction)).alias("tasks"))
         .where("tasks > 1")
-        .orderBy(F.desc("tasks"))
-        .take(MAX_HOT_KEYS)
+        .select("key_hash", pieces.cast("int").alias("pieces"))
     )
+    hottest = hot.orderBy(F.desc("pieces")).take(_LISTED_KEYS + 1)
     if not hottest:
         return None
-    logger.info("spreading %d hot values of %s", len(hottest), ", ".join(keys))
-    most = _most_pieces(rows.sparkSession)
+    logger.info("spreading the hot values of %s", ", ".join(keys))
+    if len(hottest) > _LISTED_KEYS:
+        pieces = _pieces_by_slot(hot, key_hash)
+        return HotKeys(pieces > 1, pieces)
     hashes = ", ".join(f"{key.key_hash}L" for key in hottest)
-    counts = ", ".join(str(min(math.ceil(key.tasks * _PIECES_PER_TASK), most)) for key in hottest)
+    counts = ", ".join(str(key.pieces) for key in hottest)
     is_hot = F.expr(f"{key_hash} IN ({hashes})")
     pieces = F.expr(f"map_from_arrays(array({hashes}), array({counts}))[{key_hash}]")
     return HotKeys(is_hot, F.when(is_hot, pieces).otherwise(1))
 
 
+def join_spreading(
+    rows: DataFrame,
+    details: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    hot: HotKeys | None,
+    spread_by: Sequence[str],
+) -> DataFrame:
+    """:func:`salted_join` for ``rows`` whose :func:`hot_keys` are known already."""
+    if hot is None:
+        return rows.join(details, list(keys), how)
+    salt = F.pmod(F.xxhash64(*spread_by), hot.pieces).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_salt") - 1))
+    copied = details.withColumn("_salt", hot.pieces).withColumn("_salt", every_salt)
+    return rows.withColumn("_salt", salt).join(copied, [*keys, "_salt"], how).drop("_salt")
+
+
 def salted_join(
     rows: DataFrame,
     details: DataFrame,
@@ -94,18 +143,7 @@ def salted_join(
     are copied to every salt. ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``. Store
     ``rows`` first if they are costly to read twice.
     """
-    keys = list(keys)
-    hot = hot_keys(rows, keys)
-    if hot is None:
-        return rows.join(details, keys, how)
-
-    salt = F.pmod(F.xxhash64(*spread_by), hot.pieces).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), hot.pieces - 1))
-    return (
-        rows.withColumn("_salt", salt)
-        .join(details.withColumn("_salt", every_salt), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+    return join_spreading(rows, details, keys, how, hot_keys(rows, keys), spread_by)
 
 
 def lookup(
@@ -143,7 +181,7 @@ def slice_by_range(
     leading = f"{order}.{order_type.names[0]}" if isinstance(order_type, StructType) else order
     placed = rows.withColumn("_place", F.col(leading).cast("double"))
 
-    slices, size = slices or _most_pieces(rows.sparkSession), input_bytes(rows)
+    slices, size = slices or _most_pieces(rows), input_bytes(rows)
     probe = placed.where(only)
     if slices * _PROBE_BYTES < size < math.inf:
         probe = probe.sample(slices * _PROBE_BYTES / size, seed=0)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spanloom.operators import changelog, skew
-from spanloom.operators.event_time import with_window
+from spanloom.operators.event_time import with_stream_clock, with_window
 from spanloom.operators.groups import split_off_large_groups
 from spanloom.operators.history import fragment_history
 from spanloom.operators.running import BEFORE_ROW, WHOLE_GROUP, Running, with_running
@@ -56,6 +56,23 @@ def test_a_hot_key_is_joined_in_several_tasks(large_spark):
     assert sum(row.key == "key1" for row in tasks) == 1
 
 
+def test_thousands_of_hot_keys_are_all_split(large_spark):
+    rows = materialize(large_spark.range(45_000).selectExpr("id AS seq", "id % 1500 AS key"))
+    joined = skew.lookup(rows, rows.groupBy("key").count(), ["key"])
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert tasks.where("count > 1").count() == 1_500
+    numbered = with_running(rows, ["key"], "seq", number=Running("sum", F.lit(1)))
+    assert numbered.where("number = seq div 1500 + 1").count() == 45_000
+
+
+def test_slices_grow_with_the_input(spark, monkeypatch):
+    rows = materialize(spark.range(20_000).selectExpr("id AS seq", "id * 1000000 AS start_ns"))
+    monkeypatch.setattr(skew, "input_bytes", lambda _: 500 * 2**26)
+    monkeypatch.setattr(skew, "_PROBE_BYTES", 2**26)
+    assert skew.slice_by_range(rows, "seq", "slice")[1] == 499
+    assert with_stream_clock(rows).where("stream_ms = seq - 1").count() == 19_999
+
+
 def test_only_details_of_a_known_small_size_are_broadcast(spark):
     session = configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1})
     unknown = session.createDataFrame([("hot", 1)], "key string, note int")
