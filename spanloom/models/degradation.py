@@ -32,18 +32,22 @@ FEATURES = {
 # Traces whose id ends in one of these, a quarter of all, are kept out of training.
 HELD_OUT_ENDINGS = ("0", "1", "2", "3")
 
-# A span counts as at most about 50 times slower or faster than usual.
+# In the features, a span counts as at most about 50 times slower or faster than usual.
 _EXCESS_LIMIT = 4.0
 
 
 def with_excess(spans: DataFrame) -> DataFrame:
-    """Add ``log_ms`` and its ``excess`` over the operation's mean; null where times are unsound."""
+    """Add ``log_ms``, its ``full_excess`` over the operation's mean, and a limited ``excess``.
+
+    All three are null where times are unsound.
+    """
     log_ms = F.expr("if(start_ns > 0 AND duration_ms >= 0, log1p(duration_ms), NULL)")
     timed = spans.withColumn("log_ms", log_ms)
     usual = reusable(timed.groupBy(*OPERATION).agg(F.avg("log_ms").alias("usual_log_ms")))
     difference = F.col("log_ms") - F.col("usual_log_ms")
     excess = F.signum(difference) * F.least(F.abs(difference), F.lit(_EXCESS_LIMIT))
-    return lookup(timed, usual, OPERATION).withColumn("excess", excess).drop("usual_log_ms")
+    excesses = {"full_excess": difference, "excess": excess}
+    return lookup(timed, usual, OPERATION).withColumns(excesses).drop("usual_log_ms")
 
 
 def trace_features(excesses: DataFrame, *also: Column) -> DataFrame:

@@ -20,10 +20,11 @@ def judge_traces(spans: DataFrame, reviews: DataFrame) -> DataFrame:
     A verdict decides where there is one, and the model elsewhere. A slow call also slows its
     callers, but by a smaller factor, so the span with the greatest excess is taken as the cause.
     """
+    worst = F.struct(F.round("full_excess", 6), -F.col("duration_ms"), "seq")
     traces = degradation.trace_features(
         degradation.with_excess(spans).where("excess IS NOT NULL"),
         period_ms(F.min("start_ns"), MINUTE_MS).alias("minute_ms"),
-        F.max_by(F.struct(*SUSPECT_KINDS), F.struct(F.round("excess", 6), "seq")).alias("culprit"),
+        F.max_by(F.struct(*SUSPECT_KINDS), worst).alias("culprit"),
     )
     labelled = materialize(degradation.with_verdicts(traces, reviews))
     scored = degradation.score_traces(labelled, degradation.fit_model(labelled))

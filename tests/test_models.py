@@ -93,15 +93,14 @@ def test_the_degradation_model_ranks_held_out_traces_well(spark, data_root, tmp_
     assert reported[True] == pytest.approx(area)
 
 
-@pytest.fixture(scope="module")
-def outage():
+def outage(slowdown=20):
     """Half an hour of made-up requests. In minutes 10 to 12, ``db.query`` on ``db-2`` is slow."""
     rng, records, reviews = random.Random(1), [], []
     for number in range(1_200):
         minute, trace, host = number // 40, f"{number:x}", rng.choice(["db-1", "db-2"])
         is_slow = 10 <= minute <= 12 and host == "db-2"
         start_ms = minute * MINUTE_MS + rng.randrange(1, 50_000)
-        query_ms = rng.randrange(8, 12) * (20 if is_slow else 1)
+        query_ms = rng.randrange(8, 12) * (slowdown if is_slow else 1)
         records += [
             span(trace, "db.query", start_ms * MS, start_ms + query_ms, hostname=host),
             span(trace, "web.get", start_ms * MS, start_ms + query_ms + 40, hostname="web"),
@@ -111,8 +110,8 @@ def outage():
     return [*records, {"trace_id": "empty"}, span("unset", "web.get", 0)], reviews
 
 
-def test_held_out_verdicts_do_not_influence_scores(spark, outage, tmp_path):
-    records, reviews = outage
+def test_held_out_verdicts_do_not_influence_scores(spark, tmp_path):
+    records, reviews = outage()
 
     def scores(verdicts):
         labels = frame(spark, "trace_reviews", verdicts)
@@ -124,8 +123,9 @@ def test_held_out_verdicts_do_not_influence_scores(spark, outage, tmp_path):
     assert set(scores(held_out).values()) == {0.5}
 
 
-def test_an_outage_is_found_and_blamed_on_its_cause(spark, outage):
-    records, reviews = outage
+@pytest.mark.parametrize("slowdown", [20, 3_000])
+def test_an_outage_is_found_and_blamed_on_its_cause(spark, slowdown):
+    records, reviews = outage(slowdown)
     labels = frame(spark, "trace_reviews", reviews)
     found = incidents.explain_incidents(span_frame(spark, records), labels).collect()
     assert {(row.from_ms, row.until_ms) for row in found} == {(10 * MINUTE_MS, 13 * MINUTE_MS)}
