@@ -4,11 +4,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.calltrees.ancestry import walk_up
-from spanloom.calltrees.spans import TIMES, callees, tree_spans, with_parent
+from spanloom.calltrees.spans import SIBLINGS, TIMES, callees, tree_spans
 from spanloom.functions.text import hex_id
 from spanloom.functions.time import floor_div
 from spanloom.operators.event_time import with_window
 from spanloom.operators.quantiles import MEDIAN, exact_percentiles
+from spanloom.operators.skew import lookup
 from spanloom.settings import Windowing
 from spanloom.sources.sizes import reusable
 
@@ -39,24 +40,37 @@ def clock_offsets(raw_spans: DataFrame) -> DataFrame:
     return medians.withColumnRenamed("weight", "calls")
 
 
-def align_clocks(raw_spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
-    """Every span on the clock of its tree's top, with the ``shift_ns`` applied and its new window.
-
-    A call to another host that does not lie within its caller is centred in it, which assumes
-    equal network time both ways, or starts with it if it is the longer one. Everything below
-    moves along, so calls within one host keep their timing. Spans on cycles stay as they are.
-    """
+def _host_shifts(spans: DataFrame) -> DataFrame:
+    """One ``shift_ns`` for all the calls that a span makes to one other host."""
     fits_in_caller = F.expr("end_ns - start_ns <= parent.end_ns - parent.start_ns")
-    correction = (
-        F.when(~F.expr(f"coalesce({_CROSSES_HOSTS}, false)"), 0)
-        .when(F.expr("start_ns >= parent.start_ns AND end_ns <= parent.end_ns"), 0)
+    shift_ns = (
+        F.when(F.expr("start_ns >= parent.start_ns AND end_ns <= parent.end_ns"), 0)
         .when(fits_in_caller, -_midpoint_offset_ns())
         .otherwise(F.expr("parent.start_ns - start_ns"))
     )
+    return (
+        callees(spans, "hostname", *TIMES)
+        .where(_CROSSES_HOSTS)
+        .groupBy(*SIBLINGS, "hostname", "parent")
+        .agg(F.min("start_ns").alias("start_ns"), F.max("end_ns").alias("end_ns"))
+        .select(*SIBLINGS, "hostname", shift_ns.alias("shift_ns"))
+        .where("shift_ns != 0")
+    )
+
+
+def align_clocks(raw_spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
+    """Every span on the clock of its tree's top, with the ``shift_ns`` applied and its new window.
+
+    A span's calls to one other host move together, so they keep their order and spacing. Unless
+    they lie within their caller they are centred in it, which assumes equal network time both
+    ways, or start with it if they take longer. Everything below moves along. Spans on cycles stay
+    as they are.
+    """
     spans = tree_spans(raw_spans, "operation_name", "hostname", *TIMES)
-    corrected = with_parent(spans, "hostname", *TIMES).withColumn("shift_ns", correction)
     shift_ns = F.zeroifnull("shift_ns")
-    aligned = walk_up(reusable(corrected.drop("parent")), inherit="shift_ns").select(
+    corrected = lookup(spans, reusable(_host_shifts(spans)), [*SIBLINGS, "hostname"], "left")
+    corrected = reusable(corrected.withColumn("shift_ns", shift_ns))
+    aligned = walk_up(corrected, inherit="shift_ns").select(
         "seq",
         *(hex_id(name).alias(name) for name in ("trace_id", "span_id", "parent_span_id")),
         "operation_name",

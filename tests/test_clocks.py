@@ -1,5 +1,7 @@
 """Correcting the clocks of hosts along call trees."""
 
+from collections import defaultdict
+
 from spanloom.calltrees.clocks import align_clocks
 from tests.support import by_hand
 from tests.support.answers import answer_of
@@ -20,25 +22,46 @@ def test_a_call_to_a_host_that_runs_ahead_moves_into_its_caller_with_all_below_i
     assert [row.shift_ns for row in aligned] == [0, -5_000, -5_000, 0, 0, 0]
 
 
-def shift_of(span):
-    """The sum of the corrections from a span up to its top, or 0 if it has none."""
-    total, seen = 0, set()
-    while parent := span["parent"]:
-        if span["seq"] in seen:
-            return 0
+def test_calls_to_one_host_move_together(spark):
+    records = [
+        raw_span(1, 1, None, 0, 100, host="a"),
+        raw_span(1, 2, 1, 5_010, 5_020, host="ahead"),
+        raw_span(1, 3, 1, 5_050, 5_090, host="ahead"),
+    ]
+    aligned = align_clocks(frame(spark, "raw_spans", records)).sort("seq").collect()
+    assert [(row.start_ns, row.end_ns) for row in aligned] == [(0, 100), (10, 20), (50, 90)]
+
+
+def reaches_a_top(span):
+    seen = set()
+    while span and span["seq"] not in seen:
         seen.add(span["seq"])
-        early_by, late_by = parent["start_ns"] - span["start_ns"], span["end_ns"] - parent["end_ns"]
-        crosses_hosts = span["host"] and parent["host"] and span["host"] != parent["host"]
-        if crosses_hosts and max(early_by, late_by) > 0:
-            total += early_by if early_by + late_by > 0 else -((late_by - early_by) // 2)
-        span = parent
-    return total
+        span = span["parent"]
+    return not span
 
 
 @answer_of("correct_clock_skew")
-def test_the_correction_matches_brute_force(answer):
-    expected = [
-        (each["seq"], each["start_ns"] + shift_of(each), each["end_ns"] + shift_of(each))
-        for each in by_hand.call_trees(answer.input("raw_spans"), timed=True)
-    ]
-    assert_same_rows([(row.seq, row.start_ns, row.end_ns) for row in answer.rows], expected)
+def test_a_hosts_calls_keep_their_spacing_and_lie_within_their_caller_if_they_can(answer):
+    spans = by_hand.call_trees(answer.input("raw_spans"), timed=True)
+    moved = {row.seq: row for row in answer.rows}
+    assert_same_rows(
+        [(row.seq, row.start_ns - row.shift_ns, row.end_ns - row.shift_ns) for row in answer.rows],
+        [(each["seq"], each["start_ns"], each["end_ns"]) for each in spans],
+    )
+    groups = defaultdict(list)
+    for each in spans:
+        if each["parent"] and reaches_a_top(each):
+            groups[each["parent"]["seq"], each["host"]].append(moved[each["seq"]])
+        else:
+            assert moved[each["seq"]].shift_ns == 0
+
+    for (caller_seq, host), calls in groups.items():
+        caller = moved[caller_seq]
+        (shift_ns,) = {call.shift_ns - caller.shift_ns for call in calls}
+        room_before = min(call.start_ns for call in calls) - caller.start_ns
+        room_after = caller.end_ns - max(call.end_ns for call in calls)
+        fitted_already = room_before >= shift_ns >= -room_after
+        if fitted_already or not host or caller.hostname in ("", host):
+            assert shift_ns == 0
+        elif room_before + room_after >= 0:
+            assert min(room_before, room_after) >= 0
