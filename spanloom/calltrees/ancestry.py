@@ -4,6 +4,7 @@ Traces of ordinary size are walked inside one task each. Larger ones are walked
 in every pass a span skips to its ancestor's ancestor, so depth d takes about log2(d) joins.
 """
 
+import operator
 from functools import partial
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, BooleanType, IntegerType, StringType
+from pyspark.sql.types import BinaryType, BooleanType, IntegerType
 
 from spanloom.calltrees.spans import is_root, with_parent
 from spanloom.functions.records import union_all
@@ -25,6 +26,9 @@ from spanloom.sources.scratch import materialize, materialize_measured
 
 ship_with_tasks(__name__)
 
+# The SQL operators by which a column can be inherited, and their counterparts for arrays.
+_OPERATORS = {"+": operator.add, "||": operator.add, "^": operator.xor}
+
 
 def _parent_rows(spans: pa.Table, traces: np.ndarray) -> np.ndarray:
     """Row number of each span's parent, or -1."""
@@ -38,7 +42,7 @@ def _parent_rows(spans: pa.Table, traces: np.ndarray) -> np.ndarray:
     return np.where(parent == np.arange(len(spans)), -1, parent)
 
 
-def _walk_in_task(inherit: str | None, spans: pa.Table, traces: np.ndarray) -> pa.Table:
+def _walk_in_task(inherit: str | None, by: str, spans: pa.Table, traces: np.ndarray) -> pa.Table:
     parent = _parent_rows(spans, traces)
     top = np.where(parent < 0, np.arange(len(spans)), parent)
     depth = (parent >= 0).astype(np.int32)
@@ -51,7 +55,7 @@ def _walk_in_task(inherit: str | None, spans: pa.Table, traces: np.ndarray) -> p
         below_top = np.flatnonzero((depth > 0) & ~cyclic)
         downwards = below_top[np.argsort(depth[below_top])]
         for level in np.split(downwards, np.flatnonzero(np.diff(depth[downwards])) + 1):
-            totals[level] = totals[parent[level]] + totals[level]
+            totals[level] = _OPERATORS[by](totals[parent[level]], totals[level])
         column = pa.array(totals, spans[inherit].type, mask=cyclic)
         spans = spans.set_column(spans.schema.get_field_index(inherit), inherit, column)
 
@@ -63,7 +67,7 @@ def _walk_in_task(inherit: str | None, spans: pa.Table, traces: np.ndarray) -> p
     )
 
 
-def _walk_by_jumping(spans: DataFrame, inherit: str | None) -> DataFrame:
+def _walk_by_jumping(spans: DataFrame, inherit: str | None, by: str) -> DataFrame:
     """While ``rooted`` is null, ``top_span_id`` is the ancestor that a span has got to so far."""
     is_top = F.col("parent").isNull()
     state = with_parent(spans, "span_id").withColumns(
@@ -79,8 +83,7 @@ def _walk_by_jumping(spans: DataFrame, inherit: str | None) -> DataFrame:
         "rooted": F.col("above.rooted"),
     }
     if inherit:
-        plus = "||" if isinstance(spans.schema[inherit].dataType, StringType) else "+"
-        jumped[inherit] = F.expr(f"above.{inherit} {plus} {inherit}")
+        jumped[inherit] = F.expr(f"above.{inherit} {by} {inherit}")
 
     finished = []
     while True:
@@ -98,12 +101,12 @@ def _walk_by_jumping(spans: DataFrame, inherit: str | None) -> DataFrame:
         state = lookup(pending, ancestors, ["trace_id", "top_span_id"]).withColumns(jumped)
 
 
-def walk_up(spans: DataFrame, inherit: str | None = None) -> DataFrame:
+def walk_up(spans: DataFrame, inherit: str | None = None, by: str = "+") -> DataFrame:
     """Add each span's ``top_span_id``, its ``depth`` below it, and whether that top is a root.
 
     The top is the first ancestor with no parent among ``spans``; if it names one all the same,
-    ``rooted`` is false. Column ``inherit``, numbers or text without nulls, is added up or strung
-    together from the top down. All of these are null for spans on or below a cycle.
+    ``rooted`` is false. Column ``inherit``, which has no nulls, is combined downwards ``by``
+    ``+``, ``^`` or ``||``. All of these are null for spans on or below a cycle.
     """
     ordinary, large = split_off_large_groups(spans, ["trace_id"])
     schema = schemas.record(
@@ -112,8 +115,8 @@ def walk_up(spans: DataFrame, inherit: str | None = None) -> DataFrame:
         depth=IntegerType(),
         rooted=BooleanType(),
     )
-    walked = map_whole_groups(ordinary, ["trace_id"], partial(_walk_in_task, inherit), schema)
-    return walked if large is None else walked.unionByName(_walk_by_jumping(large, inherit))
+    walked = map_whole_groups(ordinary, ["trace_id"], partial(_walk_in_task, inherit, by), schema)
+    return walked if large is None else walked.unionByName(_walk_by_jumping(large, inherit, by))
 
 
 def count_endless_walks(cyclic: DataFrame) -> DataFrame:

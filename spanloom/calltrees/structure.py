@@ -8,7 +8,8 @@ from spanloom.calltrees.spans import TIMES, callees, is_root, tree_spans, with_p
 from spanloom.functions.text import hex_id
 from spanloom.operators.repeats import SPAN_IDENTITY
 from spanloom.operators.running import Running, with_running
-from spanloom.sources.scratch import materialize_measured
+from spanloom.operators.skew import lookup
+from spanloom.sources.scratch import materialize, materialize_measured
 from spanloom.sources.sizes import reusable
 
 
@@ -69,26 +70,44 @@ def trace_steps(raw_spans: DataFrame) -> DataFrame:
 
 
 def folded_stacks(raw_spans: DataFrame) -> DataFrame:
-    """Spans, traces and time per stack of operations from a root: the input of a flame graph."""
-    frame = F.expr("if(parent_span_id IS NULL, '', ';') || replace(operation_name, ';', ':')")
-    frames = tree_spans(raw_spans, "operation_name", *TIMES).select(
-        *SPAN_IDENTITY,
-        "seq",
-        "parent_span_id",
-        frame.alias("call_stack"),
-        F.expr("greatest(end_ns - start_ns, 0) AS duration_ns"),
-    )
-    return (
-        walk_up(frames, inherit="call_stack")
+    """Spans, traces and time per stack of operations from a root: the input of a flame graph.
+
+    Spans are grouped on a digest of their stack, the XOR of a hash of each name with its depth.
+    The distinct stacks form a tree of their own, along which each one's text is built once.
+    """
+    name = F.replace("operation_name", F.lit(";"), F.lit(":"))
+    spans = tree_spans(raw_spans, "operation_name", *TIMES).withColumn("frame", F.xxhash64(name))
+    duration_ns = F.expr("greatest(end_ns - start_ns, 0) AS duration_ns")
+    frames = spans.select(*SPAN_IDENTITY, "seq", "parent_span_id", "frame", duration_ns)
+    own_part = "xxhash64(frame, level)"
+    placed = (
+        walk_up(frames)
         .where("rooted")
-        .groupBy("call_stack")
+        .select(*frames.columns, (F.col("depth") + 1).alias("level"))
+        .withColumn("stack", F.expr(own_part))
+    )
+    stacks = reusable(
+        walk_up(reusable(placed), inherit="stack", by="^")
+        .groupBy("stack", "frame", "level")
         .agg(
-            (F.max("depth") + 1).alias("depth"),
             F.count("*").alias("spans"),
             F.count_distinct("trace_id").alias("traces"),
             F.sum("duration_ns").alias("total_ns"),
         )
     )
+    names = reusable(spans.select("frame", name.alias("name")).distinct())
+    totals = ("spans", "traces", "total_ns")
+    tree = lookup(stacks, names, ["frame"], spread_by=["stack"]).selectExpr(
+        "X'' AS trace_id",
+        "unhex(hex(stack)) AS span_id",
+        f"if(level > 1, unhex(hex(stack ^ {own_part})), NULL) AS parent_span_id",
+        "stack AS seq",
+        "if(level > 1, ';', '') || name AS call_stack",
+        *totals,
+    )
+    return walk_up(materialize(tree), inherit="call_stack", by="||").select(
+        "call_stack", (F.col("depth") + 1).alias("depth"), *totals
+    )
 
 
 def failure_origins(raw_spans: DataFrame) -> DataFrame:

@@ -1,23 +1,21 @@
 """Where the time of a request goes: self time and the critical path."""
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.calltrees.ancestry import walk_up
 from spanloom.calltrees.spans import SIBLINGS, TIMES, callees, is_root, tree_spans
-from spanloom.functions.records import union_all
+from spanloom.functions.records import gather_by, union_all
 from spanloom.functions.text import hex_id
-from spanloom.operators.groups import map_whole_groups, split_off_large_groups
+from spanloom.operators.groups import split_off_large_groups
 from spanloom.operators.repeats import SPAN_IDENTITY, first_deliveries
 from spanloom.operators.running import BEFORE_ROW, Running, with_running
 from spanloom.operators.skew import lookup
-from spanloom.shipping import ship_with_tasks
 from spanloom.sources.scratch import discard, materialize, materialize_measured
 from spanloom.sources.sizes import reusable
 
-ship_with_tasks(__name__)
+# A scan copies its picks for every further one, so callers with more callees are not scanned.
+_MAX_SCANNED_CALLEES = 4_096
 
 _OPERATION = ("app_name", "operation_name")
 
@@ -55,15 +53,20 @@ def self_times(raw_spans: DataFrame) -> DataFrame:
     )
 
 
-def _pick_in_task(children: pa.Table, callers: np.ndarray) -> pa.Table:
+def _pick_by_scanning(children: DataFrame) -> DataFrame:
     """Scan each caller's callees from the last end backwards."""
-    picks, current, cursor_ns = [], -1, 0
-    rows = zip(callers.tolist(), *(children[name].to_pylist() for name in TIMES), strict=True)
-    for row, (caller, start_ns, end_ns) in enumerate(rows):
-        if caller != current or end_ns <= cursor_ns:
-            picks.append(row)
-            current, cursor_ns = caller, start_ns
-    return children.take(picks)
+    callee = F.struct((-F.col("end_ns")).alias("last_first"), "seq", "span_id", *TIMES)
+
+    def consider(picks: Column, other: Column) -> Column:
+        ends_in_time = other.end_ns <= F.element_at(picks, -1).start_ns
+        return F.when(ends_in_time, F.concat(picks, F.array(other))).otherwise(picks)
+
+    return (
+        gather_by(children, *SIBLINGS)
+        .agg(F.sort_array(F.collect_list(callee)).alias("callees"))
+        .select(*SIBLINGS, F.inline(F.aggregate("callees", F.slice("callees", 1, 1), consider)))
+        .drop("last_first")
+    )
 
 
 def _pick_by_jumping(children: DataFrame) -> DataFrame:
@@ -106,12 +109,11 @@ def critical_spans(raw_spans: DataFrame) -> DataFrame:
     """
     spans = tree_spans(raw_spans, *TIMES).where("end_ns > start_ns")
     nested = callees(spans, *TIMES).where("start_ns >= parent.start_ns AND end_ns <= parent.end_ns")
-    ordinary, crowded = split_off_large_groups(reusable(nested.drop("parent")), SIBLINGS)
+    nested = reusable(nested.drop("parent"))
+    ordinary, crowded = split_off_large_groups(nested, SIBLINGS, _MAX_SCANNED_CALLEES)
     picks = [
         spans.where(is_root()),
-        map_whole_groups(
-            ordinary, SIBLINGS, _pick_in_task, ordinary.schema, order=[F.desc("end_ns"), "seq"]
-        ),
+        _pick_by_scanning(ordinary),
         None if crowded is None else _pick_by_jumping(crowded),
     ]
     picked = materialize(union_all(picks))

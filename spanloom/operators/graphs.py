@@ -4,28 +4,25 @@ Every pass ends in a stored table, which keeps plans short and lets a lost execu
 than its share of one pass.
 """
 
-import math
 from collections.abc import Iterator
-from functools import partial
-from itertools import islice
+from itertools import accumulate, islice
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.records import union_all
-from spanloom.operators.skew import lookup, shuffle_partitions
+from spanloom.operators.skew import hot_keys, join_spreading, lookup, shuffle_partitions
 from spanloom.shipping import ship_with_tasks
 from spanloom.sources.scratch import discard, materialize, materialize_measured
 from spanloom.sources.sizes import is_small
 
 ship_with_tasks(__name__)
 
-_PATH_COLUMNS = ["source", "target", "hops"]
-_MAX_BROADCAST_EDGES = 200_000
+# PageRank steps between two stored tables.
+_STEPS_PER_PASS = 6
 
 # A search takes longer strides only while the stride table stays within this multiple of the edges.
 _STRIDE_GROWTH = 32
@@ -46,27 +43,14 @@ def _numbered(edges: pa.Table) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     return nodes, *(pc.index_in(end, nodes).to_numpy() for end in ends)
 
 
-def _search_in_task(graph: Broadcast, chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Search the broadcast graph breadth first from each ``source`` in ``chunks``."""
-    for chunk in chunks:
-        nodes, source, target = _numbered(graph.value)
-        for origin in pc.index_in(chunk["source"], nodes).to_pylist():
-            hops, level, reached = np.full(len(nodes), -1, np.int32), 0, [origin]
-            while len(reached):
-                hops[reached] = level
-                onward = target[hops[source] == level]
-                level, reached = level + 1, onward[hops[onward] < 0]
-            found = np.flatnonzero(hops > 0)
-            origins = pa.repeat(nodes[origin], len(found))
-            yield pa.record_batch([origins, nodes.take(found), hops[found]], _PATH_COLUMNS)
-
-
-def _search_by_joins(direct: DataFrame, edge_count: int) -> DataFrame:
-    """Search breadth first from all nodes at once, for a graph of any size.
+def shortest_hops(edges: DataFrame) -> DataFrame:
+    """``hops`` on the shortest path for every ``source`` and other ``target`` that it reaches.
 
-    The search advances by all known paths up to a stride, not by single edges, and doubles the
-    stride as long as that table stays small.
+    The search runs breadth first from all nodes at once. It advances by all known paths up to a
+    stride, not by single edges, and doubles the stride as long as that table stays small.
     """
+    distinct = edges.where("source != target").select("source", "target").distinct()
+    direct, edge_count = _counted(distinct.withColumn("hops", F.lit(1)))
     known = newest = strides = direct
     known_count = frontier_count = edge_count
     reach = stride = 1
@@ -95,21 +79,6 @@ def _search_by_joins(direct: DataFrame, edge_count: int) -> DataFrame:
     return known
 
 
-def shortest_hops(edges: DataFrame) -> DataFrame:
-    """``hops`` on the shortest path for every ``source`` and other ``target`` that it reaches.
-
-    A graph that proves small is broadcast, and the tasks share out the nodes to search from.
-    """
-    spark = edges.sparkSession
-    distinct = edges.where("source != target").select("source", "target").distinct()
-    direct, edge_count = _counted(distinct.withColumn("hops", F.lit(1)))
-    if edge_count > _MAX_BROADCAST_EDGES or not is_small(direct):
-        return _search_by_joins(direct, edge_count)
-    search = partial(_search_in_task, spark.sparkContext.broadcast(direct.toArrow()))
-    origins = direct.select("source").repartition(shuffle_partitions(spark), "source").distinct()
-    return origins.mapInArrow(search, direct.schema)
-
-
 def least_connected(source: np.ndarray, target: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the least node that the given edges connect each one to."""
     least = np.arange(nodes)
@@ -160,62 +129,44 @@ def connected_components(edges: DataFrame) -> DataFrame:
             return components
 
 
-def _settle_block(damping: float, sweeps: int, block: pa.Table) -> pa.Table:
-    """Iterate the scores of a block's nodes, holding what flows in from other blocks fixed."""
-    nodes = block["target"].unique()
-    target = pc.index_in(block["target"], nodes).to_numpy()
-    source = pc.index_in(block["source"], nodes).fill_null(-1).to_numpy()
-    inside = source >= 0
-    share, sent = damping * block["share"].to_numpy(), block["score"].to_numpy().copy()
-    for _ in range(sweeps):
-        scores = 1 + np.bincount(target, share * sent, len(nodes))
-        if np.array_equal(sent[inside], scores[source[inside]]):
-            break
-        sent[inside] = scores[source[inside]]
-    return pa.table({"node": nodes, "score": scores})
-
-
-def page_rank(
-    edges: DataFrame,
-    *,
-    damping: float = 0.85,
-    tolerance: float = 1e-12,
-    block_edges: int = 1_000_000,
-) -> DataFrame:
-    """The converged PageRank ``score`` of every ``node``, for distinct edges with a ``weight``.
+def page_rank(edges: DataFrame, *, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """The PageRank ``score`` of every ``node``, for distinct edges with a ``weight``.
 
     Random jumps and the score of nodes without outgoing edges both spread evenly, so the ranks are
-    the solution of ``score = 1 + damping * inflow``, scaled to sum to 1. It is found by block
-    iteration: nodes are hashed into blocks of about ``block_edges`` incoming edges, tasks iterate
-    within their block, and each pass exchanges scores between blocks.
+    the solution of ``score = 1 + damping * inflow``, scaled to sum to 1. Each step joins the edges
+    with what their sources gained in the step before, so nodes drop out as their inflow dries up.
+    It ends once all that is still to come is within ``tolerance`` of the total.
     """
     outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = lookup(edges, outflow, ["source"], spread_by=["target"]).selectExpr(
-        "source", "target", "weight / outflow AS share"
+    shares = materialize(
+        lookup(edges, outflow, ["source"], spread_by=["target"]).select(
+            "source", "target", (damping * F.col("weight") / F.col("outflow")).alias("share")
+        )
     )
-    # An edge that carries nothing puts the nodes that are never called into their blocks too.
-    uncalled = outflow.selectExpr("source", "source AS target", "0d AS share")
-    shares, edge_count = _counted(union_all([shares, uncalled]))
-    blocks = max(1, math.ceil(edge_count / block_edges))
-    settle = partial(_settle_block, damping, math.ceil(math.log(tolerance, damping)) + 1)
-
-    def one_pass(flows: DataFrame) -> tuple[DataFrame, float]:
-        settled = (
-            flows.withColumn("block", F.pmod(F.xxhash64("target"), F.lit(blocks)))
-            .groupBy("block")
-            .applyInArrow(lambda block: settle(block), scored_nodes)
+    hubs = hot_keys(shares, ["source"])
+    shares = F.broadcast(shares) if is_small(shares) else shares
+
+    def step(nodes: DataFrame) -> DataFrame:
+        senders = nodes.where("gain > 0").selectExpr("node AS source", "gain")
+        return (
+            join_spreading(shares, senders, ["source"], "inner", hubs, ["target"])
+            .groupBy(F.col("target").alias("node"))
+            .agg(F.sum(F.col("share") * F.col("gain")).alias("gain"))
+        )
+
+    ends = shares.selectExpr("explode(array(source, target)) AS node").distinct()
+    scores = materialize(ends.selectExpr("node", "1d AS score", "1d AS gain"))
+    while True:
+        # The steps of one pass share a single shuffle, or broadcast, of the edges.
+        _, *gains, last = accumulate(range(_STEPS_PER_PASS), lambda n, _: step(n), initial=scores)
+        parts = [scores.drop("gain"), *(gain.toDF("node", "score") for gain in gains)]
+        summed = union_all([*parts, last.withColumn("score", F.col("gain"))]).groupBy("node")
+        previous = scores
+        scores, sums = materialize_measured(
+            summed.agg(F.sum("score").alias("score"), F.sum("gain").alias("gain")),
+            score=F.sum("score"),
+            gain=F.sum("gain"),
         )
-        table, measured = materialize_measured(settled, total=F.sum("score"))
-        return table, measured["total"] or 0.0
-
-    scored_nodes = shares.selectExpr("target AS node", "share AS score").schema
-    scores, total = one_pass(shares.withColumn("score", F.lit(1.0)))
-    # Scores only rise from pass to pass, so the growth of their sum is their whole change.
-    growth = math.inf if blocks > 1 else 0.0
-    while growth > tolerance * total:
-        previous, previous_total = scores, total
-        senders = previous.withColumnRenamed("node", "source")
-        scores, total = one_pass(lookup(shares, senders, ["source"], spread_by=["target"]))
-        growth = total - previous_total
         discard(previous)
-    return scores.withColumn("score", F.col("score") / total)
+        if not sums["gain"] or sums["gain"] * damping / (1 - damping) <= tolerance * sums["score"]:
+            return scores.select("node", (F.col("score") / F.lit(sums["score"])).alias("score"))

@@ -4,12 +4,13 @@ Almost all traces are small, and a few array operations on one do the work of ma
 run that way on the groups that are proven small, and use joins for the rest.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,14 +24,14 @@ ship_with_tasks(__name__)
 
 
 def split_off_large_groups(
-    rows: DataFrame, keys: Sequence[str]
+    rows: DataFrame, keys: Sequence[str], max_rows: float = math.inf
 ) -> tuple[DataFrame, DataFrame | None]:
-    """The rows of the groups that fit in a task, and those of the others, if there are any."""
+    """The rows of the groups that fit in a task and in ``max_rows``, and those of any others."""
     if is_small(rows):
         return rows, None
-    sizes = rows.groupBy(*keys).count()
+    limit = min(HOT_KEY_ROWS.get(rows.sparkSession), max_rows)
     large, measured = materialize_measured(
-        sizes.where(F.col("count") > HOT_KEY_ROWS.get(rows.sparkSession)), groups=F.count("*")
+        rows.groupBy(*keys).count().where(F.col("count") > limit), groups=F.count("*")
     )
     if not measured["groups"]:
         return rows, None
@@ -48,10 +49,9 @@ def map_whole_groups(
     rows: DataFrame,
     keys: Sequence[str],
     kernel: Callable[[pa.Table, np.ndarray], pa.Table],
-    schema: StructType,
-    order: Sequence[Column | str] = (),
+    schema: StructType | str,
 ) -> DataFrame:
-    """Apply ``kernel`` to Arrow tables of whole groups, sorted by ``order`` within each.
+    """Apply ``kernel`` to Arrow tables of whole groups.
 
     Unlike ``applyInArrow``, one call covers thousands of small groups. Its second argument
     numbers each row's group from 0.
@@ -70,4 +70,4 @@ def map_whole_groups(
             table = pa.Table.from_batches(unfinished)
             yield from kernel(table, np.zeros(len(table), dtype=np.int64)).to_batches()
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInArrow(run, schema)
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(run, schema)

@@ -66,12 +66,10 @@ def test_hops_are_those_of_the_shortest_path(either_spark, edges):
     assert_same_rows(found.collect(), by_hand.shortest_hops(edges))
 
 
-@pytest.mark.parametrize("block_edges", [1_000, 40])
-def test_page_rank_converges_however_the_graph_is_cut(spark, block_edges):
-    edges = GRAPHS["loops, cycles and islands"]
-    found = graphs.page_rank(
-        edge_frame(spark, edges), damping=0.3, tolerance=1e-5, block_edges=block_edges
-    )
+@pytest.mark.parametrize("graph", ["loops, cycles and islands", "hub with a long tail"])
+def test_page_rank_converges_however_the_graph_is_cut(either_spark, graph):
+    edges = GRAPHS[graph]
+    found = graphs.page_rank(edge_frame(either_spark, edges), damping=0.3, tolerance=1e-5)
     assert dict(found.collect()) == pytest.approx(page_ranks(edges, damping=0.3), abs=1e-5)
 
 
