@@ -1,27 +1,37 @@
 """Matching each pattern with a nearly equal, more common one, without comparing all pairs.
 
 Candidates come from prefix and position filtering (Xiao et al., "Efficient Similarity Joins for
-Near Duplicate Detection", 2008), which miss no match. Two more steps keep a crowd of patterns with
-a common core from costing quadratic work:
+Near Duplicate Detection", 2008), which miss no match. Three more steps keep crowds of patterns from
+costing quadratic work:
 
 * The index is divided into **shelves** of equal operation, size and position, and the filters are
   applied to whole shelves. A crowd whose core is too small to make a match is never paired up.
 * One match is enough, so a pattern first tries the few most common of each shelf. That settles a
-  crowd whose core is large enough. Only the patterns still unmatched try all their candidates.
+  crowd whose core is large enough. Only the patterns still unmatched try further candidates.
+* A large shelf is split by MinHash bands, and a pattern meets only those that share one with it.
+  That misses a pair at the threshold about once in 10,000 times, and closer pairs more rarely.
 """
 
+import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.analytics.patterns import stored_patterns, with_overlap
+from spanloom.functions.records import union_all
 from spanloom.operators.skew import lookup
-from spanloom.sources.scratch import materialize
+from spanloom.sources.scratch import materialize, materialize_measured
 from spanloom.sources.sizes import reusable
 
 _SHELF = ("token", "offer_size", "offer_skipped")
 _FIRST_TRIES = 4
+_LARGE_SHELF = 256
+
+# The chances that a pair at the threshold shares a given band, and that it shares none.
+_BAND_CHANCE = 0.4
+_MISS_CHANCE = 1e-4
 
 
 def _rare_operation_index(patterns: DataFrame, threshold: Fraction) -> DataFrame:
@@ -56,7 +66,8 @@ def _is_enough(shared: str, threshold: Fraction) -> str:
 
 def _promising_shelves(index: DataFrame, offers: DataFrame, threshold: Fraction) -> DataFrame:
     """Each index entry with every shelf of its operation that could hold a match for it."""
-    shelves = reusable(offers.groupBy(*_SHELF).agg(F.min("offer_rank").alias("best_rank")))
+    summary = F.min("offer_rank").alias("best_rank"), F.count("*").alias("offers")
+    shelves = reusable(offers.groupBy(*_SHELF).agg(*summary))
     # Two patterns share nothing that is rarer than their first common operation.
     most_shared = "least(size - skipped, offer_size - offer_skipped)"
     return (
@@ -66,13 +77,30 @@ def _promising_shelves(index: DataFrame, offers: DataFrame, threshold: Fraction)
     )
 
 
+def _bands(patterns: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each pattern's ``bands``: hashes of a few MinHash values each."""
+    width = max(1, int(math.log(_BAND_CHANCE, min(threshold, 0.9))))
+    count = math.ceil(math.log(_MISS_CHANCE, 1 - min(threshold, 0.9) ** width))
+    minima = (
+        ", ".join(f"min(hash(token, {band}, {row}))" for row in range(width))
+        for band in range(count)
+    )
+    bands = F.array(*(F.expr(f"xxhash64({values})") for values in minima))
+    tokens = F.explode(F.transform("operation_names", lambda name: F.xxhash64(name)))
+    return patterns.withColumn("token", tokens).groupBy("pattern_id").agg(bands.alias("bands"))
+
+
 def _best_matches(
-    searches: DataFrame, offers: DataFrame, patterns: DataFrame, threshold: Fraction
+    searches: DataFrame,
+    offers: DataFrame,
+    patterns: DataFrame,
+    threshold: Fraction,
+    meet_on: Sequence[str] = _SHELF,
 ) -> DataFrame:
     """Each pattern's closest match among the offers on the shelves that it searches."""
     most_shared = "(size + offer_size - bit_count(bits ^ offer_bits)) div 2"
     candidates = (
-        lookup(searches, offers, _SHELF, spread_by=["pattern_id"])
+        lookup(searches, offers, meet_on, spread_by=["pattern_id"])
         .where(_is_enough(most_shared, threshold))
         .where("offer_rank < rank")
         .selectExpr("pattern_id", "traces", "offer_rank.pattern_id AS match_id")
@@ -89,8 +117,10 @@ def _best_matches(
     )
 
 
-def near_matches(spans: DataFrame, min_similarity: float = 0.8) -> DataFrame:
-    """For every pattern that has one, a more common one with at least this Jaccard similarity."""
+def near_matches(
+    spans: DataFrame, min_similarity: float = 0.8, large_shelf: int = _LARGE_SHELF
+) -> DataFrame:
+    """For the patterns that have one, a more common one with at least this Jaccard similarity."""
     threshold = Fraction(min_similarity).limit_denominator(1_000)
     patterns = stored_patterns(spans)
     index = materialize(_rare_operation_index(patterns, threshold))
@@ -102,5 +132,22 @@ def near_matches(spans: DataFrame, min_similarity: float = 0.8) -> DataFrame:
     place = F.row_number().over(Window.partitionBy(*_SHELF).orderBy("offer_rank"))
     leaders = offers.withColumn("place", place).where(F.col("place") <= _FIRST_TRIES)
     quick = materialize(_best_matches(searches, leaders, patterns, threshold))
-    unmatched = searches.join(quick, "pattern_id", "left_anti")
-    return quick.unionByName(_best_matches(unmatched, offers, patterns, threshold))
+    is_large = F.col("offers") > large_shelf
+    unmatched, measured = materialize_measured(
+        searches.join(quick, "pattern_id", "left_anti"), on_large_shelves=F.count_if(is_large)
+    )
+    found = [quick, _best_matches(unmatched.where(~is_large), offers, patterns, threshold)]
+    if measured["on_large_shelves"]:
+        bands = materialize(_bands(patterns, threshold))
+
+        def by_band(entries: DataFrame) -> DataFrame:
+            banded = materialize(entries.join(bands, "pattern_id"))
+            return banded.withColumn("band", F.explode("bands")).drop("bands")
+
+        searched = materialize(unmatched.where(is_large).select(*_SHELF).distinct())
+        shelved = lookup(offers, searched, _SHELF, "left_semi", spread_by=["offer_rank"])
+        shelved = by_band(shelved.select("*", "offer_rank.pattern_id")).drop("pattern_id")
+        sought = by_band(unmatched.where(is_large))
+        meet_on = [*_SHELF, "band"]
+        found.append(_best_matches(sought, materialize(shelved), patterns, threshold, meet_on))
+    return union_all(found)

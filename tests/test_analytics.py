@@ -61,6 +61,16 @@ def test_matches_are_found_in_a_crowd_whose_core_is_only_just_too_small(spark):
     assert_every_pattern_is_matched(near_matches(span_frame(spark, records)).collect(), records)
 
 
+def test_matches_are_found_on_shelves_that_are_split_by_bands(spark):
+    rng, records = random.Random(13), []
+    for trace in range(600):
+        operations = rng.sample(range(40), 10)
+        records += [span(f"a{trace:03d}", str(operation), 0) for operation in operations]
+        records += [span(f"b{trace:03d}", str(operation), 0) for operation in operations[:8]]
+    found = near_matches(span_frame(spark, records), large_shelf=4)
+    assert_every_pattern_is_matched(found.collect(), records)
+
+
 @answer_of("pattern_families")
 def test_families_match_brute_force(answer):
     found = by_hand.traces_by_pattern(answer.input_spans())
