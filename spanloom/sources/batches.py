@@ -82,18 +82,24 @@ def _parser(layout: dict, message_name: str) -> Callable:
     return message_factory.GetMessageClass(pool.FindMessageTypeByName(message_name)).FromString
 
 
-def _span_counts(payloads: pa.Array) -> pa.Array:
-    """Each payload's number of spans, or null if it is null or damaged anywhere."""
-    parse = _parser(WIRE_LAYOUT, "Batch")
+def _parse_all(layout: dict, message_name: str, encoded: pa.Array) -> list:
+    """Each value as a message, or None if it is null or not well-formed by ``layout``."""
+    parse = _parser(layout, message_name)
     from google.protobuf.message import DecodeError
 
-    def count(payload: bytes | None) -> int | None:
+    def attempt(value: bytes | None) -> object:
         try:
-            return None if payload is None else len(parse(payload).spans)
+            return None if value is None else parse(value)
         except (DecodeError, UnicodeDecodeError):
             return None
 
-    return pa.array(map(count, payloads.to_pylist()), pa.int32())
+    return list(map(attempt, encoded.to_pylist()))
+
+
+def _span_counts(payloads: pa.Array) -> pa.Array:
+    """Each payload's number of spans, or null if it is null or damaged anywhere."""
+    batches = _parse_all(WIRE_LAYOUT, "Batch", payloads)
+    return pa.array([batch and len(batch.spans) for batch in batches], pa.int32())
 
 
 def _offsets(lengths: np.ndarray) -> pa.Array:
@@ -110,28 +116,35 @@ def _times(spans: list, name: str) -> pa.Array:
     return pa.StructArray.from_arrays(fields, ["seconds", "nanos"], mask=pa.array(unset))
 
 
-def _attribute_maps(spans: list) -> pa.Array:
+def _attribute_maps(spans: list) -> tuple[pa.Array, np.ndarray]:
+    """Each span's attributes, and the numbers of the spans that have a damaged entry."""
     per_span = [span.attributes.entries[:] for span in spans]
     owners = np.repeat(np.arange(len(spans)), list(map(len, per_span)))
     entries = pa.array(per_span, pa.list_(pa.binary())).flatten().dictionary_encode()
 
-    distinct = list(map(_parser(WIRE_LAYOUT, "Entry"), entries.dictionary.to_pylist()))
-    keys = pa.array([entry.key for entry in distinct], pa.string())
-    texts = [entry.value.text.value if entry.value.HasField("text") else None for entry in distinct]
+    distinct = _parse_all(WIRE_LAYOUT, "Entry", entries.dictionary)
+    is_damaged = np.array([entry is None for entry in distinct], bool)
+    keys = pa.array([entry.key if entry else "" for entry in distinct], pa.string())
+    texts = [
+        entry.value.text.value if entry and entry.value.HasField("text") else None
+        for entry in distinct
+    ]
 
     key_codes = keys.dictionary_encode().indices.take(entries.indices).to_numpy()
     is_last = ~pd.Index(owners * len(keys) + key_codes).duplicated(keep="last")
     kept = entries.indices.filter(pa.array(is_last))
     lengths = np.bincount(owners[is_last], minlength=len(spans))
     values = pa.array(texts, pa.string())
-    return pa.MapArray.from_arrays(_offsets(lengths), keys.take(kept), values.take(kept))
+    maps = pa.MapArray.from_arrays(_offsets(lengths), keys.take(kept), values.take(kept))
+    return maps, owners[is_damaged[entries.indices.to_numpy()]]
 
 
 def _span_lists(payloads: pa.Array) -> pa.Array:
     """Each payload's raw spans, or null if it is null or damaged anywhere."""
-    counts = _span_counts(payloads)
-    parse, readable = _parser(_OPAQUE_ENTRIES, "Batch"), payloads.filter(counts.is_valid())
-    spans = [span for payload in readable.to_pylist() for span in parse(payload).spans[:]]
+    batches = _parse_all(_OPAQUE_ENTRIES, "Batch", payloads)
+    per_batch = [batch.spans[:] if batch else [] for batch in batches]
+    spans = list(chain.from_iterable(per_batch))
+    attributes, damaged_spans = _attribute_maps(spans)
     codes = [span.status.code if span.HasField("status") else None for span in spans]
     columns = {
         "trace_id": pa.array([span.trace_id for span in spans], pa.binary()),
@@ -140,11 +153,13 @@ def _span_lists(payloads: pa.Array) -> pa.Array:
         "start_time": _times(spans, "start_time"),
         "end_time": _times(spans, "end_time"),
         "status_code": pa.array(codes, pa.int32()),
-        "attributes": _attribute_maps(spans),
+        "attributes": attributes,
     }
-    offsets = _offsets(counts.fill_null(0).to_numpy())
+    offsets = _offsets(np.fromiter(map(len, per_batch), np.int64))
+    unreadable = np.array([batch is None for batch in batches], bool)
+    unreadable[np.searchsorted(offsets, damaged_spans, "right") - 1] = True
     records = pa.record_batch(columns).to_struct_array()
-    return pa.ListArray.from_arrays(offsets, records, mask=counts.is_null())
+    return pa.ListArray.from_arrays(offsets, records, mask=pa.array(unreadable))
 
 
 def _in_small_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
