@@ -21,12 +21,15 @@ def _definitions(sql: str, found: dict[str, str]) -> dict[str, str]:
     return found
 
 
-def equivalent_sql(query: Callable) -> str | None:
-    """The statement for a query function, or None if SQL cannot state its result."""
-    file = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not file.is_file():
-        return None
-    sql = file.read_text("utf-8")
+def with_definitions(sql: str) -> str:
+    """``sql`` preceded by the shared definitions that it uses."""
     parts = {**_definitions(sql, {}), "result": sql}
     named = ",\n".join(f"{name} AS (\n{body})" for name, body in parts.items())
     return f"WITH {named}\nSELECT * FROM result"
+
+
+def equivalent_sql(query: Callable) -> str | None:
+    """The statement for a query function, or None if SQL cannot state its result."""
+    package = query.__module__.rpartition(".")[0]
+    file = package and files(package) / "sql" / f"{query.__name__}.sql"
+    return with_definitions(file.read_text("utf-8")) if file and file.is_file() else None

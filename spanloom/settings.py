@@ -67,3 +67,6 @@ SMALL_INPUT_BYTES = Tunable("spark.spanloom.smallInputBytes", 10 * 2**20)
 
 # Stored bytes per core that one micro-batch takes when a stored log is replayed as a stream.
 REPLAY_BYTES_PER_CORE = Tunable("spark.spanloom.replayBytesPerCore", 32 * 2**20)
+
+# Stored bytes per core beyond which a live job works through its backlog in steps of this size.
+STEP_BYTES_PER_CORE = Tunable("spark.spanloom.stepBytesPerCore", 128 * 2**20)

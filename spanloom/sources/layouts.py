@@ -4,6 +4,8 @@ Operators see a start as one ``start_ns`` number, and arrival order as one sorta
 a number, or ``struct<seq, span_index>`` for spans that came in batches.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -96,24 +98,36 @@ def trace_layout(schema: StructType) -> str:
     raise ValueError(f"not a trace log in a known layout: {schema.simpleString()}")
 
 
+def _with_nested_starts(records: DataFrame, start_time: Callable[[Column], Column]) -> DataFrame:
+    """Give trace records and their spans the ``start_time`` that is computed from each."""
+
+    def nested(span: Column) -> Column:
+        return F.struct(
+            span["span_id"].alias("span_id"),
+            span["trace_id"].alias("trace_id"),
+            start_time(span).alias("start_time"),
+            *(span[name].alias(name) for name in FIELDS_AFTER_START),
+        )
+
+    starts = {"start_ns": start_time(F.struct("*")), "span_list": F.transform("span_list", nested)}
+    restarted = records.withColumns(starts).drop("start_time")
+    return restarted.withColumnRenamed("start_ns", "start_time")
+
+
 def nested_trace_records(records: DataFrame) -> DataFrame:
     """The complete records of a trace log of either layout, in the nested one.
 
-    ``layout`` tells which one they came in.
+    ``layout`` tells which one they came in. Records that were read with the fields of both layouts
+    are told apart one by one.
     """
+    if {"start_ns", "start_time"} <= set(records.columns):
+        told = records.selectExpr("if(start_ns IS NULL, 'nested', 'flat') AS layout", "*")
+        told = _with_nested_starts(
+            told, lambda record: F.coalesce(record.start_time, split_ns(record.start_ns))
+        )
+        return told.where(is_complete(told))
     layout = trace_layout(records.schema)
     complete = records.where(is_complete(records))
     if layout == "flat":
-
-        def nested(span: Column) -> Column:
-            return F.struct(
-                span["span_id"].alias("span_id"),
-                span["trace_id"].alias("trace_id"),
-                split_ns(span["start_ns"]).alias("start_time"),
-                *(span[name].alias(name) for name in FIELDS_AFTER_START),
-            )
-
-        complete = complete.withColumns(
-            {"start_ns": split_ns("start_ns"), "span_list": F.transform("span_list", nested)}
-        ).withColumnRenamed("start_ns", "start_time")
+        complete = _with_nested_starts(complete, lambda record: split_ns(record.start_ns))
     return complete.select(F.lit(layout).alias("layout"), "*")

@@ -106,6 +106,9 @@ TRACE_REVIEWS = record(trace_id=StringType(), review_time=TimestampType(), degra
 
 TRACE_LAYOUTS = {"nested": TRACE_LOG, "flat": FLAT_TRACE_LOG}
 
+# Reads a trace log of either layout; the start fields of the other one are null.
+EITHER_TRACE_LOG = record(LOG_POSITION, _trace(start_time=START_TIME, start_ns=LongType()))
+
 TABLES = {
     "span_batches": SPAN_BATCHES,
     "raw_spans": RAW_SPANS,

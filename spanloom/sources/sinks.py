@@ -90,3 +90,9 @@ def append_batch(rows: DataFrame, log: str, batch_id: int) -> None:
     """
     writer = rows.write.format(_format_for(rows))
     publish_once(rows.sparkSession, log, f"batch-{batch_id:012d}", writer.save)
+
+
+def batch_folders(spark: SparkSession, log: str, last_batch_id: int) -> list[str]:
+    """The folders that :func:`append_batch` has published, up to a batch."""
+    folders = files.glob(spark, f"{log}/batch-*")
+    return [folder for folder in folders if int(folder.rpartition("-")[2]) <= last_batch_id]

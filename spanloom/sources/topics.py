@@ -1,25 +1,40 @@
-"""Kafka messages, and their conversion to and from log records.
+"""Keyed messages, and their conversion to and from log records.
 
-Spans and traces travel as Avro records keyed by trace id, behind the five bytes with which a
-schema registry's clients name the schema. Brokers need Spark's ``spark-sql-kafka`` package, and
-Avro values its ``spark-avro`` package.
+Spans and traces travel keyed by trace id, behind the five bytes with which a schema registry's
+clients name the schema. Their ``encoding`` is ``avro`` by default if Spark's ``spark-avro`` package
+is installed, and ``json`` otherwise. Brokers need the ``spark-sql-kafka`` package.
 """
 
 import json
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import Column, DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.avro.functions import from_avro, to_avro
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    BinaryType,
+    DataType,
+    IntegerType,
+    LongType,
+    StructType,
+    TimestampType,
+)
 
 from spanloom.sources import schemas
+from spanloom.sources.logs import read_log
 
 # A value begins with a zero byte and the schema's id in four bytes, most significant first.
 _HEADER_BYTES = 5
 
-# The low bits of ``seq`` order the messages of one micro-batch, and the others count micro-batches.
-_PLACE_BITS = 36
+MESSAGE = schemas.record(
+    partition=IntegerType(),
+    offset=LongType(),
+    timestamp=TimestampType(),
+    key=BinaryType(),
+    value=BinaryType(),
+)
 
 _AVRO_PRIMITIVES = {"string": "string", "bigint": "long", "int": "int"}
 _LAYOUTS = {
@@ -37,21 +52,33 @@ def parse_address(address: str) -> tuple[str, dict[str, str]]:
     return topic, {"kafka.bootstrap.servers": parts.netloc, **dict(parse_qsl(parts.query))}
 
 
-def with_log_position(messages: DataFrame, batch_id: int) -> DataFrame:
-    """Add ``seq`` and ``append_time`` to one micro-batch of a topic's messages.
+def is_address(topic: str) -> bool:
+    """Whether a topic is on a broker, and not a folder of stored messages."""
+    return topic.startswith("kafka:")
 
-    A topic is ordered only within each partition. ``seq`` keeps that order, takes the partitions
-    in turns, puts earlier micro-batches first, and comes out the same when a batch is repeated.
-    """
-    # This has one row per partition of the topic.
-    firsts = messages.groupBy("partition").agg(F.min("offset").alias("first_offset"))
-    partitions = firsts.select(F.max("partition") + 1).scalar()
-    place = (F.col("offset") - F.col("first_offset")) * partitions + F.col("partition")
-    too_far = F.raise_error("too many messages in one micro-batch: set maxOffsetsPerTrigger")
-    seq = F.when(place < 2**_PLACE_BITS, place + batch_id * 2**_PLACE_BITS).otherwise(too_far)
-    return messages.join(F.broadcast(firsts), "partition").select(
-        seq.alias("seq"), F.col("timestamp").alias("append_time"), "key", "value"
-    )
+
+def stream_messages(spark: SparkSession, topic: str, max_per_trigger: int = 0) -> DataFrame:
+    """A topic from its beginning, if wanted by so many Kafka messages or stored files at a time."""
+    reader = spark.readStream
+    if max_per_trigger:
+        unit = "maxOffsetsPerTrigger" if is_address(topic) else "maxFilesPerTrigger"
+        reader = reader.option(unit, max_per_trigger)
+    if not is_address(topic):
+        return reader.schema(MESSAGE).option("recursiveFileLookup", True).parquet(topic)
+    name, options = parse_address(topic)
+    return reader.load(format="kafka", subscribe=name, **{"startingOffsets": "earliest"} | options)
+
+
+def read_messages(spark: SparkSession, topic: str, since_micros: int) -> DataFrame:
+    """The messages that a topic holds just now, from a timestamp on."""
+    if not is_address(topic):
+        return read_log(spark, topic, MESSAGE).where(F.unix_micros("timestamp") >= since_micros)
+    name, options = parse_address(topic)
+    start = {
+        "startingTimestamp": max(since_micros // 1_000, 0),
+        "startingOffsetsByTimestampStrategy": "latest",
+    }
+    return spark.read.load(format="kafka", subscribe=name, **options | start)
 
 
 def avro_schema(layout: StructType) -> str:
@@ -71,27 +98,47 @@ def avro_schema(layout: StructType) -> str:
     return json.dumps(described(layout, "Record"))
 
 
-def log_records(messages: DataFrame, content: str) -> DataFrame:
-    """Positioned messages as records of the log of ``batches``, ``spans`` or ``traces``.
+def has_avro(spark: SparkSession) -> bool:
+    """Whether Spark can encode single values as Avro."""
+    try:
+        spark.range(0).select(to_avro(F.col("id")))
+    except AnalysisException as error:
+        if "AVRO_NOT_LOADED" not in str(error):
+            raise
+        return False
+    return True
+
+
+def _is_avro(encoding: str | None) -> bool:
+    if encoding not in (None, "avro", "json"):
+        raise ValueError(f"encoding must be avro or json, not {encoding!r}")
+    return encoding == "avro" if encoding else has_avro(SparkSession.active())
+
+
+def log_records(messages: DataFrame, content: str, encoding: str | None = None) -> DataFrame:
+    """Replace ``key`` and ``value`` by the fields of a log of ``batches``, ``spans`` or ``traces``.
 
     A span or trace that is missing or cannot be read becomes an empty record with only its key.
     """
-    position = schemas.LOG_POSITION.names
     if content == "batches":
-        return messages.selectExpr(*position, "key AS record_key", "value AS payload")
+        return messages.withColumnsRenamed({"key": "record_key", "value": "payload"})
     stored, published = _LAYOUTS[content]
     body = F.expr(f"substring(value, {_HEADER_BYTES + 1})")
-    record = from_avro(body, avro_schema(published), {"mode": "PERMISSIVE"}).cast(stored)
+    if _is_avro(encoding):
+        record = from_avro(body, avro_schema(published), {"mode": "PERMISSIVE"})
+    else:
+        record = F.from_json(body.cast("string"), published)
+    # A generator decodes the value once, where a projection might do so for every field.
     return (
-        messages.withColumn("record", record)
-        .select(*position, "record.*", "key")
+        messages.select("*", F.inline_outer(F.array(record.cast(stored))))
         .withColumn("trace_id", F.expr("coalesce(trace_id, string(key))"))
-        .drop("key")
+        .drop("key", "value")
     )
 
 
-def message_value(content: str, schema_id: int) -> Column:
+def message_value(content: str, schema_id: int, encoding: str | None = None) -> Column:
     """The value of the message for a complete record of the log of ``spans`` or ``traces``."""
     stored, published = _LAYOUTS[content]
-    body = to_avro(F.struct(*stored.names).cast(published), avro_schema(published))
-    return F.concat(F.lit(schema_id.to_bytes(_HEADER_BYTES, "big")), body)
+    record = F.struct(*stored.names).cast(published)
+    body = to_avro(record, avro_schema(published)) if _is_avro(encoding) else F.to_json(record)
+    return F.concat(F.lit(schema_id.to_bytes(_HEADER_BYTES, "big")), body.cast("binary"))

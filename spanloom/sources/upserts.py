@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from spanloom.functions.time import MINUTE_MS, floor_to
 from spanloom.sources import files, scratch
-from spanloom.sources.sinks import publish_once
+from spanloom.sources.sinks import append_batch, batch_folders, publish_once
 
 DEFAULT_PARTITION_MS = 15 * MINUTE_MS
 
@@ -46,7 +46,8 @@ class UpsertTable:
         """For each partition, the load that holds its newest copy."""
         return {part: load for load, part in self._numbers("load=*/part=*")}
 
-    def _folder(self, load: int, part: int) -> str:
+    def folder(self, load: int, part: int) -> str:
+        """Where a load keeps its copy of a partition."""
         return f"{self.path}/load={load}/part={part}"
 
     def position(self) -> int | None:
@@ -56,14 +57,14 @@ class UpsertTable:
     def read(self, wanted: Callable[[int], bool] = lambda part: True) -> DataFrame:
         """The table's content, or that of the ``wanted`` partitions."""
         current = self._current_loads().items()
-        folders = [self._folder(load, part) for part, load in current if wanted(part)]
+        folders = [self.folder(load, part) for part, load in current if wanted(part)]
         return self.spark.read.schema(self.schema).parquet(*folders)
 
     def superseded_folders(self) -> list[str]:
         """Copies that no new reader needs. Those of earlier runs are left to a retention job."""
         current = self._current_loads()
         copies = self._numbers("load=*/part=*")
-        return [self._folder(load, part) for load, part in copies if load < current.get(part, load)]
+        return [self.folder(load, part) for load, part in copies if load < current.get(part, load)]
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions that ``rows`` belong in."""
@@ -112,11 +113,45 @@ class UpsertTable:
                 del self._own_copies[load]
                 continue
             for part in parts & replaced:
-                files.remove_own(self.spark, self._folder(load, part))
+                files.remove_own(self.spark, self.folder(load, part))
             self._own_copies[load] = parts - replaced
             replaced |= parts
 
 
+class SettlingTable:
+    """A table whose rows change for a short while and are then final.
+
+    Final rows are appended once, to ``final``. A load rewrites only ``open``, so it costs what it
+    brings and what is still open, however much is stored.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self.path = path
+        self._final = f"{path}/final"
+        self._open = UpsertTable(spark, f"{path}/open", schema, F.lit(0), combine)
+
+    def merge(self, changes: DataFrame, is_final: Column, position: int) -> None:
+        """Combine ``changes``, one row per key, with the open rows, unless that is done already."""
+        reached, stored = self._open.position(), self._open.read()
+        if reached is not None and reached >= position:
+            return
+        rows = changes.select(*stored.columns)
+        with scratch.scope(self._open.spark):
+            rows = rows if reached is None else self._open.combine(rows.unionByName(stored))
+            rows = scratch.materialize(rows)
+            append_batch(rows.where(is_final), self._final, position)
+            self._open.replace({0}, rows.where(~is_final), position)
+
+    def read(self) -> DataFrame:
+        """The table as of its last complete load."""
+        spark, position, folders = self._open.spark, self._open.position(), []
+        if position is not None:
+            folders = [self._open.folder(position, 0), *batch_folders(spark, self._final, position)]
+        return spark.read.schema(self._open.schema).parquet(*folders)
+
+
 def by_period(time_ms: str, length_ms: int = DEFAULT_PARTITION_MS) -> Column:
     """Partition by event time, so that a load touches the recent periods and few others."""
     return floor_to(time_ms, length_ms)

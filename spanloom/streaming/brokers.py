@@ -1,16 +1,28 @@
-"""Live jobs that connect the stored logs, which all other jobs use, to Kafka topics."""
+"""Live jobs that connect the stored logs, which all other jobs use, to keyed topics.
+
+A topic is a Kafka address like ``kafka://host:port/topic``, or a folder of stored messages.
+"""
+
+from collections.abc import Callable, Mapping
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spanloom.functions.records import is_complete
+from spanloom.functions.records import is_complete, union_all
+from spanloom.operators.running import Running, with_running
 from spanloom.sources import schemas, topics
+from spanloom.sources.layouts import arrival_order
 from spanloom.sources.logs import stream_log
-from spanloom.sources.scratch import materialize
+from spanloom.sources.scratch import materialize, materialize_measured
 from spanloom.streaming.jobs import LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
 
 _PUBLISHED_LOGS = {"spans": schemas.SPAN_LOG, "traces": schemas.TRACE_LOG}
+_BEFORE_ALL = (-1, -(2**63))
+
+# For each partition, by its number as text: its greatest offset and timestamp, in microseconds.
+Ends = dict[str, tuple[int, int]]
 
 
 def _check_content(content: str, *known: str) -> None:
@@ -18,6 +30,37 @@ def _check_content(content: str, *known: str) -> None:
         raise ValueError(f"content must be one of {', '.join(known)}, not {content!r}")
 
 
+def _ends(messages: DataFrame) -> Ends:
+    last = messages.groupBy("partition").agg(F.max("offset"), F.max(F.unix_micros("timestamp")))
+    return {str(partition): (offset, micros) for partition, offset, micros in last.collect()}
+
+
+def _frontier(reached: Ends, ends: Ends) -> int | None:
+    """The earliest time that a partition with a backlog can still deliver; None without one."""
+    positions = {partition: reached.get(partition, _BEFORE_ALL) for partition in ends}
+    behind = (time for number, (offset, time) in positions.items() if offset < ends[number][0])
+    return min(behind, default=None)
+
+
+def _ready_messages(batch: MicroBatch, look_ahead: Callable[[int], DataFrame]) -> DataFrame:
+    """The messages that nothing unread can precede. The others are held for a later micro-batch."""
+    pending = materialize(union_all([batch.rows, batch.carried("held")]))
+    reached = dict(batch.carried_value("reached", {}))
+    for partition, end in _ends(pending).items():
+        reached[partition] = max(end, tuple(reached.get(partition, end)))
+    ends = batch.carried_value("ends", {})
+    # Whatever is appended after one look ahead is later than all that it saw.
+    if _frontier(reached, ends) is None:
+        since = max((time for _, time in ends.values()), default=_BEFORE_ALL[1])
+        ends = {**ends, **batch.decide("ends", lambda: _ends(look_ahead(since)))}
+    frontier = _frontier(reached, ends)
+    is_ready = F.lit(True) if frontier is None else F.unix_micros("timestamp") < frontier
+    batch.carry("held", pending.where(~is_ready))
+    batch.carry_value("reached", reached)
+    batch.carry_value("ends", ends)
+    return pending.where(is_ready)
+
+
 def land_topic(
     spark: SparkSession,
     source: str | DataFrame,
@@ -25,22 +68,48 @@ def land_topic(
     checkpoint: str,
     *,
     content: str = "batches",
+    encoding: str | None = None,
+    max_per_trigger: int = 0,
 ) -> LiveJob:
-    """Append a topic of ``batches``, ``spans`` or ``traces`` to the log of that name.
+    """Append a topic of ``batches``, ``spans`` or ``traces`` to the log of that name, by time.
 
-    ``source`` is an address like ``kafka://host:port/topic``, or a stream of Kafka messages.
+    ``seq`` follows timestamp, partition and offset, and the last two are stored beside it.
+    ``max_per_trigger`` limits a micro-batch to so many Kafka messages or stored files. Quiet
+    partitions then run ahead in time, so messages are held back while a partition with a backlog
+    could still precede them. A ``source`` given as a stream must deliver all it has at once.
     """
     _check_content(content, "batches", *_PUBLISHED_LOGS)
-    if isinstance(source, str):
-        topic, options = topics.parse_address(source)
-        reader = spark.readStream.format("kafka").option("startingOffsets", "earliest")
-        source = reader.options(subscribe=topic, **options).load()
+    is_stream = isinstance(source, DataFrame)
+    if is_stream and max_per_trigger:
+        raise ValueError("max_per_trigger needs the topic's address or folder, to see its backlog")
+    stream = source if is_stream else topics.stream_messages(spark, source, max_per_trigger)
 
     def process(batch: MicroBatch) -> None:
-        messages = topics.with_log_position(materialize(batch.rows), batch.id)
-        batch.append(content, topics.log_records(messages, content))
+        look_ahead = partial(topics.read_messages, batch.spark, source)
+        ready = _ready_messages(batch, look_ahead) if max_per_trigger else batch.rows
+        ready, measured = materialize_measured(ready, messages=F.count("*"))
+        place = F.struct(F.unix_micros("timestamp").alias("time"), "partition", "offset")
+        placed = ready.withColumns({"log": F.lit(content), "place": place})
+        numbered = with_running(placed, ["log"], "place", number=Running("sum", F.lit(1)))
+        landed = batch.carried_value("landed", 0)
+        position = {"seq": F.col("number") + landed, "append_time": F.col("timestamp")}
+        messages = numbered.withColumns(position).drop("log", "place", "number", "timestamp")
+        batch.append(content, topics.log_records(messages, content, encoding))
+        batch.carry_value("landed", landed + measured["messages"])
 
-    return each_batch(source, sink, checkpoint, process)
+    return each_batch(stream.select(*topics.MESSAGE.names), sink, checkpoint, process)
+
+
+def _with_offsets(batch: MicroBatch, messages: DataFrame, partitions: int) -> DataFrame:
+    """Place keyed messages as a broker would: by key in a partition, and there in log order."""
+    batch.insist_on("partitions", partitions)
+    placed = messages.withColumn("partition", F.pmod(F.hash("key"), F.lit(partitions)))
+    numbered = with_running(placed, ["partition"], "place", number=Running("sum", F.lit(1)))
+    stored = batch.carried_value("stored", [0] * partitions)
+    added = dict(placed.groupBy("partition").count().collect())
+    batch.carry_value("stored", [count + added.get(at, 0) for at, count in enumerate(stored)])
+    offset = F.lit(stored)[F.col("partition")] + F.col("number") - 1
+    return numbered.withColumn("offset", offset).select(*topics.MESSAGE.names, "place.*")
 
 
 def publish_log(
@@ -50,21 +119,61 @@ def publish_log(
     checkpoint: str,
     *,
     content: str = "traces",
+    encoding: str | None = None,
     schema_id: int = 1,
+    partitions: int = 16,
 ) -> LiveJob:
-    """Send a log of ``spans`` or ``traces`` to the topic at address ``sink``, at least once.
+    """Send a log of ``spans`` or ``traces`` to the topic ``sink``, keyed by trace id, in log order.
+
+    ``schema_id`` is the id that the schema registry has for the published layout. Records with
+    nulls are set aside under ``quarantine/``, beside a stored topic or else in the checkpoint.
 
-    ``schema_id`` is the id that the schema registry has for the published layout. The messages of
-    a trace are sent in log order, so each trace goes through one task as it does one partition.
+    A folder gets each message exactly once, in one of its ``partitions`` and with its record's
+    ``seq``. Kafka gets it at least once. It keeps a key's order only for a single producer, so
+    there each step's messages of one trace, already encoded, leave through one task.
     """
     _check_content(content, *_PUBLISHED_LOGS)
-    topic, options = topics.parse_address(sink)
+    if topics.is_address(sink):
+        folder, (topic, options) = checkpoint, topics.parse_address(sink)
+    else:
+        folder, _, topic = sink.rstrip("/").rpartition("/")
 
     def process(batch: MicroBatch) -> None:
-        ordered = batch.rows.repartition("trace_id").sortWithinPartitions("seq", "span_index")
-        value = topics.message_value(content, schema_id)
-        messages = ordered.select(F.col("trace_id").alias("key"), value.alias("value"))
-        messages.write.format("kafka").options(topic=topic, **options).save()
+        records = batch.rows
+        incomplete = records.where(~is_complete(records)).withColumn("reason", F.lit("incomplete"))
+        batch.append(f"quarantine/{topic}", incomplete)
+        messages = records.where(is_complete(records)).select(
+            F.encode("trace_id", "UTF-8").alias("key"),
+            topics.message_value(content, schema_id, encoding).alias("value"),
+            F.col("append_time").alias("timestamp"),
+            arrival_order(records).alias("place"),
+        )
+        if topics.is_address(sink):
+            ordered = messages.repartition("key").sortWithinPartitions("place")
+            ordered.select("key", "value").write.save(format="kafka", topic=topic, **options)
+        else:
+            batch.append(topic, _with_offsets(batch, messages, partitions))
+
+    stream = stream_log(spark, source, schemas.with_span_index(_PUBLISHED_LOGS[content]))
+    return each_batch(stream, folder or ".", checkpoint, process, in_steps=True)
+
+
+def publish_logs(
+    spark: SparkSession,
+    sources: Mapping[str, str | DataFrame],
+    sink: str,
+    checkpoint: str,
+    *,
+    topic_names: Mapping[str, str] | None = None,
+) -> LiveJob:
+    """:func:`publish_log` for the ``sources`` of ``spans`` and ``traces``, as one job.
+
+    ``sink`` is a folder or ``kafka://host:port``. A topic is named after its content by default.
+    """
+
+    def job(content: str) -> LiveJob:
+        topic = f"{sink}/{(topic_names or {}).get(content, content)}"
+        locations = sources[content], topic, f"{checkpoint}/{content}"
+        return publish_log(spark, *locations, content=content)
 
-    records = stream_log(spark, source, schemas.with_span_index(_PUBLISHED_LOGS[content]))
-    return each_batch(records.where(is_complete(records)), sink, checkpoint, process)
+    return reduce(LiveJob.then, map(job, sources))

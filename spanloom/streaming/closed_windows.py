@@ -4,20 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from spanloom.functions.shapes import SHAPE_FIELDS, shape_of
-from spanloom.functions.time import whole_ms
 from spanloom.operators import traces
-from spanloom.operators.event_time import with_window
 from spanloom.plans.reconstruction import TRACES
 from spanloom.settings import Windowing
-from spanloom.sources.layouts import spans_from_records, trace_records
-from spanloom.sources.logs import open_log, read_log, stream_span_log
+from spanloom.sources.layouts import trace_records
+from spanloom.sources.logs import open_log, stream_log, stream_span_log
 from spanloom.streaming.jobs import LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
-from spanloom.streaming.windows import advance_windows
+from spanloom.streaming.windows import WindowedBatch, advance_windows
 
 SHAPE_ALERTS = "shape_alerts"
+SHAPE_SIGHTINGS = "shape_sightings"
 
 SHAPE_ALERT_COLUMNS = """
     shape_id binary, window_ms bigint, trace_id string, trace_count bigint,
@@ -26,10 +26,9 @@ SHAPE_ALERT_COLUMNS = """
 
 
 def _closed_traces(
-    batch: MicroBatch, windowing: Windowing, fields: Sequence[str] = traces.CALL_FIELDS
+    windowed: WindowedBatch, fields: Sequence[str] = traces.CALL_FIELDS
 ) -> DataFrame:
     """The reduced traces of the windows that this micro-batch closes."""
-    windowed = advance_windows(batch, windowing)
     calls = windowed.merged_calls().where(windowed.is_closed)
     fragments = traces.assemble_fragments(calls, fields=fields)
     return traces.merge_traces(traces.single_traces(fragments))
@@ -46,9 +45,9 @@ def publish_on_close(
     """Append each reduced trace to ``traces`` once, when its window closes, without late spans."""
 
     def process(batch: MicroBatch) -> None:
-        batch.append(TRACES, trace_records(_closed_traces(batch, windowing)))
+        batch.append(TRACES, trace_records(_closed_traces(advance_windows(batch, windowing))))
 
-    return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
+    return each_batch(stream_span_log(spark, source), sink, checkpoint, process, in_steps=True)
 
 
 def publish_on_watermark(
@@ -61,22 +60,17 @@ def publish_on_watermark(
 ) -> LiveJob:
     """Append each reduced trace to ``traces`` once, when the watermark passes its window.
 
-    The three aggregations of the backfill run as one chain of stateful operators. This needs no
-    micro-batches in arrival order, and so suits logs with many partitions. It keeps every span
-    that :func:`publish_on_close` keeps, and those late ones that beat the watermark.
+    The watermark moves only between micro-batches, so these need not come in arrival order, and
+    what counts depends on how they are cut. In arrival order, this keeps every span that
+    :func:`publish_on_close` keeps and the late ones that beat the watermark. The others are set
+    aside.
     """
-    if windowing.max_lead_ms is not None:
-        raise ValueError("a watermark follows span starts alone, and cannot honour max_lead_ms")
-    # A watermark starts at 1970, so earlier windows are kept apart but close with the first one.
-    event_time = F.timestamp_millis(F.greatest(whole_ms("start_ns"), F.lit(0)))
-    spans = (
-        with_window(spans_from_records(stream_span_log(spark, source)), windowing)
-        .withColumn("event_time", event_time)
-        .withWatermark("event_time", f"{windowing.grace_ms} milliseconds")
-        .withColumn("window", F.window("event_time", f"{windowing.size_ms} milliseconds"))
-    )
-    writer = trace_records(traces.reduce_traces(spans, "window")).writeStream.format("parquet")
-    return LiveJob(writer.options(path=f"{sink}/{TRACES}", checkpointLocation=checkpoint))
+
+    def process(batch: MicroBatch) -> None:
+        windowed = advance_windows(batch, windowing, in_order=False)
+        batch.append(TRACES, trace_records(_closed_traces(windowed)))
+
+    return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
 
 
 def alert_on_new_shapes(
@@ -89,19 +83,39 @@ def alert_on_new_shapes(
 ) -> LiveJob:
     """Append to ``shape_alerts`` each call pattern the first time a closed window shows it.
 
-    The alerts themselves are the memory of which shapes are known.
+    One stage logs the shapes of the windows that close, in ``shape_sightings``. Another remembers
+    them in Spark's state store, where a micro-batch touches only the shapes that it brings. Old
+    alerts and sightings can therefore be removed without any shape being forgotten.
     """
-    alerts = open_log(spark, f"{sink}/{SHAPE_ALERTS}")
 
-    def process(batch: MicroBatch) -> None:
+    def sight(batch: MicroBatch) -> None:
         alert = F.struct("window_ms", "trace_id", "trace_count", shape_of("spans").alias("shape"))
         earliest = (
-            _closed_traces(batch, windowing, SHAPE_FIELDS)
+            _closed_traces(advance_windows(batch, windowing), SHAPE_FIELDS)
             .groupBy("shape_id")
             .agg(F.min_by(alert, "window_ms").alias("alert"))
         )
-        known = read_log(batch.spark, alerts, SHAPE_ALERT_COLUMNS).select("shape_id")
-        unknown = earliest.join(known, "shape_id", "left_anti")
-        batch.append(SHAPE_ALERTS, unknown.select("shape_id", "alert.*"))
-
-    return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
+        batch.append(SHAPE_SIGHTINGS, earliest.select("shape_id", "alert.*"))
+
+    def alert(batch: MicroBatch) -> None:
+        # Windows close in order, so a new shape is one first seen after all earlier sightings.
+        covered_ms = F.lit(batch.carried_value("covered_ms"))
+        is_new = F.coalesce(F.col("earliest.window_ms") > covered_ms, F.lit(True))
+        batch.append(SHAPE_ALERTS, batch.rows.where(is_new).select("earliest.*"))
+        (latest_ms,) = batch.rows.agg(F.greatest(F.max("latest_ms"), covered_ms)).first()
+        batch.carry_value("covered_ms", latest_ms)
+
+    sightings = open_log(spark, f"{sink}/{SHAPE_SIGHTINGS}")
+    shapes = (
+        stream_log(spark, sightings, StructType.fromDDL(SHAPE_ALERT_COLUMNS))
+        .withColumn("sighting", F.struct("*"))
+        .groupBy("shape_id")
+        .agg(
+            F.min_by("sighting", "window_ms").alias("earliest"),
+            F.max("window_ms").alias("latest_ms"),
+        )
+    )
+    spans = stream_span_log(spark, source)
+    return each_batch(spans, sink, f"{checkpoint}/sight", sight, in_steps=True).then(
+        each_batch(shapes, sink, f"{checkpoint}/alert", alert, stateful_mode="update")
+    )

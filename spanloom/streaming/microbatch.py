@@ -1,16 +1,25 @@
 """``foreachBatch`` sinks that write several tables per micro-batch, each exactly once."""
 
-from collections.abc import Callable
+import json
+import math
+from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import cached_property, partial
+from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spanloom.settings import STEP_BYTES_PER_CORE
 from spanloom.sources import files, scratch
+from spanloom.sources.logs import open_log, range_ends
 from spanloom.sources.sinks import append_batch, side_by_side, write_table
+from spanloom.sources.sizes import input_bytes
 from spanloom.sources.upserts import UpsertTable
 from spanloom.streaming.jobs import LiveJob
 
 _NOTE = "note.json"
+_MAX_STEPS = 999
 
 
 class MicroBatch:
@@ -20,31 +29,44 @@ class MicroBatch:
     with a hot key in one task. They **carry** what is still open to the next micro-batch as a
     table. Two folders in the checkpoint take turns: a micro-batch reads one and overwrites the
     other, so after a failure it finds its input unchanged, and old state never piles up.
+
+    A backlog may be cut into an odd number of steps, which keeps those turns. To a job, each step
+    is a micro-batch of its own, and ``position`` orders them all.
     """
 
-    def __init__(self, rows: DataFrame, batch_id: int, sink: str, checkpoint: str) -> None:
+    def __init__(
+        self, rows: DataFrame, batch_id: int, sink: str, checkpoint: str, step: int = 0
+    ) -> None:
         self.rows = rows
         self.id = batch_id
+        self.position = batch_id * (_MAX_STEPS + 1) + step
         self.spark = rows.sparkSession
         self.checkpoint = checkpoint
         self.writes: list[Callable[[], object]] = []
+        self.targets: set[str] = set()
         self._sink = sink
-        self._carried_in = f"{checkpoint}/carried/{(batch_id + 1) % 2}"
-        self._carried_out = f"{checkpoint}/carried/{batch_id % 2}"
-        self._note_out: dict[str, str | int | None] = {}
+        self._carried_in = f"{checkpoint}/carried/{(batch_id + step + 1) % 2}"
+        self._carried_out = f"{checkpoint}/carried/{(batch_id + step) % 2}"
+        self._note_out: dict[str, Any] = {}
 
     @cached_property
     def _note_in(self) -> dict:
-        """The numbers that were handed in, and the columns of the tables."""
-        return files.read_note(self.spark, f"{self._carried_in}/{_NOTE}") if self.id else {}
+        """The values that were handed in, and the columns of the tables."""
+        return files.read_note(self.spark, f"{self._carried_in}/{_NOTE}") if self.position else {}
+
+    def write(self, target: str, action: Callable[[int], object]) -> None:
+        """Have ``action`` bring folder ``target`` to this position, unless it is there already."""
+        self.targets.add(target)
+        self.writes.append(partial(action, self.position))
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Append ``rows`` to the sink's log ``name``."""
-        self.writes.append(partial(append_batch, rows, f"{self._sink}/{name}", self.id))
+        log = f"{self._sink}/{name}"
+        self.write(log, partial(append_batch, rows, log))
 
     def upsert(self, table: UpsertTable, changes: DataFrame) -> None:
         """Merge ``changes``, one row per key, into ``table``."""
-        self.writes.append(partial(table.merge, changes, self.id, combined=True))
+        self.write(table.path, partial(table.merge, changes, combined=True))
 
     def carry(self, name: str, rows: DataFrame) -> None:
         """Hand ``rows`` to the next micro-batch, and to that one only."""
@@ -57,13 +79,32 @@ class MicroBatch:
             return None
         return self.spark.read.schema(self._note_in[name]).parquet(f"{self._carried_in}/{name}")
 
-    def carry_number(self, name: str, number: int | None) -> None:
-        """:meth:`carry` for a single number."""
-        self._note_out[name] = number
-
-    def carried_number(self, name: str) -> int | None:
-        """:meth:`carried` for a single number."""
-        return self._note_in.get(name)
+    def carry_value(self, name: str, value: Any) -> None:
+        """:meth:`carry` for a small value that JSON can hold."""
+        self._note_out[name] = value
+
+    def carried_value(self, name: str, default: Any = None) -> Any:
+        """:meth:`carried` for a value."""
+        return self._note_in.get(name, default)
+
+    def insist_on(self, name: str, setting: object) -> None:
+        """Fail if a setting that the stored rows depend on differs from that of earlier runs."""
+        if (earlier := self.carried_value(name, repr(setting))) != repr(setting):
+            raise ValueError(f"this job began with {name} {earlier} and cannot change to {setting}")
+        self.carry_value(name, repr(setting))
+
+    def decide(self, name: str, choose: Callable[[], Any]) -> Any:
+        """What ``choose`` returns, or what it returned when this micro-batch was tried before."""
+        note = f"{self.checkpoint}/decisions/{name}.json"
+        if files.exists(self.spark, note):
+            # A note that was cut short has not been acted on.
+            with suppress(json.JSONDecodeError):
+                earlier = files.read_note(self.spark, note)
+                if earlier["position"] == self.position:
+                    return earlier["value"]
+        value = choose()
+        files.write_note(self.spark, note, {"position": self.position, "value": value})
+        return value
 
     def commit(self) -> None:
         """Run the writes."""
@@ -72,6 +113,34 @@ class MicroBatch:
             files.write_note(self.spark, f"{self._carried_out}/{_NOTE}", self._note_out)
 
 
+def _claim(spark: SparkSession, folder: str, query_id: str) -> None:
+    """Tie a folder to one checkpoint, since another's positions would pass for written already."""
+    marker = f"_writer-{query_id}"
+    if any(not other.endswith(marker) for other in files.glob(spark, f"{folder}/_writer-*")):
+        raise ValueError(f"{folder} belongs to another checkpoint: resume that, or use a new sink")
+    files.make_folder(spark, f"{folder}/{marker}")
+
+
+def _step_ends(rows: DataFrame) -> list[int]:
+    """The last ``seq`` of every step but the last; none if the rows suit the cluster whole."""
+    spark, size = rows.sparkSession, input_bytes(rows)
+    step_bytes = STEP_BYTES_PER_CORE.get(spark) * spark.sparkContext.defaultParallelism
+    if not step_bytes < size < math.inf:
+        return []
+    ends = range_ends(rows, F.col("seq"), min(math.ceil(size / step_bytes) | 1, _MAX_STEPS))[:-1]
+    return ends[len(ends) % 2 :]
+
+
+def _cut_into_steps(rows: DataFrame, ends: list[int]) -> Iterator[DataFrame]:
+    spark = rows.sparkSession
+    staging = f"{scratch.new_folder(spark)}/steps"
+    passed = ", ".join(f"seq > {end}L" for end in ends)
+    step = F.expr(f"array_position(array({passed}, false), false) - 1")
+    rows.withColumn("step", step).write.partitionBy("step").parquet(staging)
+    for number in range(len(ends) + 1):
+        yield spark.read.schema(rows.schema).parquet(open_log(spark, f"{staging}/step={number}"))
+
+
 def each_batch(
     stream: DataFrame,
     sink: str,
@@ -79,19 +148,40 @@ def each_batch(
     process: Callable[[MicroBatch], None],
     *,
     stateful_mode: str | None = None,
+    in_steps: bool = False,
 ) -> LiveJob:
     """A job that hands every micro-batch of ``stream`` to ``process``.
 
     For a stream with stateful operators, give their output mode. Its micro-batches are then
     computed once and in full, which their state needs even if nothing is left to write.
+
+    With ``in_steps``, a large backlog is worked through in ranges of ``seq``. Each is published as
+    it is done, and a restart goes on after the last one that was.
     """
+    claimed: set[tuple[str, str]] = set()
 
-    def run(rows: DataFrame, batch_id: int) -> None:
-        with scratch.scope(rows.sparkSession):
-            computed = scratch.materialize(rows) if stateful_mode else rows
-            batch = MicroBatch(computed, batch_id, sink, checkpoint)
+    def complete(batch: MicroBatch) -> None:
+        query_id = files.read_note(batch.spark, f"{checkpoint}/metadata")["id"]
+        with scratch.scope(batch.spark):
             process(batch)
+            for claim in {(target, query_id) for target in batch.targets} - claimed:
+                _claim(batch.spark, *claim)
+                claimed.add(claim)
             batch.commit()
 
+    def run(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        with scratch.scope(spark):
+            computed = scratch.materialize(rows) if stateful_mode else rows
+            whole = MicroBatch(computed, batch_id, sink, checkpoint)
+            ends = whole.decide("steps", partial(_step_ends, computed)) if in_steps else []
+            for step, part in enumerate(_cut_into_steps(computed, ends) if ends else [computed]):
+                batch = MicroBatch(part, batch_id, sink, checkpoint, step)
+                done = f"{checkpoint}/steps/{batch.position}"
+                if not files.exists(spark, done):
+                    complete(batch)
+                if step < len(ends):
+                    files.make_folder(spark, done)
+
     writer = stream.writeStream.outputMode(stateful_mode or "append").foreachBatch(run)
     return LiveJob(writer.option("checkpointLocation", checkpoint))

@@ -3,21 +3,25 @@
 Each query replays a stored log through its job and returns what the job stored, as flat rows.
 """
 
+import time
 from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spanloom.functions.records import union_all
 from spanloom.functions.text import spans_text
+from spanloom.functions.time import MINUTE_MS, join_ns
 from spanloom.plans import views
 from spanloom.plans.reconstruction import TRACES
 from spanloom.plans.translation import SPANS
-from spanloom.sources import schemas
+from spanloom.sources import schemas, topics
 from spanloom.sources.logs import open_log, read_log, read_table, table_path
 from spanloom.sources.scratch import new_folder
 from spanloom.streaming import (
+    brokers,
     closed_windows,
     deliveries,
     monitoring,
@@ -28,7 +32,7 @@ from spanloom.streaming import (
     updates,
 )
 from spanloom.streaming.jobs import LiveJob
-from spanloom.streaming.replay import release_segments, replay, segments_for, stream_in_place
+from spanloom.streaming.replay import release_periods, replay, stream_in_place
 
 
 def _run(
@@ -93,9 +97,18 @@ def closed_window_trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return views.flat_traces(_published_traces(spark, sink), views.TIMED)
 
 
-def watermark_trace_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reduced traces that the watermark has passed, with the late spans that beat it."""
-    sink = _run(closed_windows.publish_on_watermark, spark, data_dir, "span_log")
+def watermark_trace_stream(
+    spark: SparkSession, data_dir: str, *, batch_minutes: int = 60
+) -> DataFrame:
+    """The reduced traces that the watermark has passed, with the late spans that beat it.
+
+    A micro-batch is ``batch_minutes`` of append time, whatever the size of the log or the cluster.
+    """
+    source, sink, checkpoint = new_folder(spark), new_folder(spark), new_folder(spark)
+    job = closed_windows.publish_on_watermark(spark, source, sink, checkpoint)
+    log = read_table(spark, data_dir, "span_log")
+    for _ in release_periods(log, source, batch_minutes * MINUTE_MS):
+        job.catch_up()
     return views.flat_traces(_published_traces(spark, sink), views.TIMED)
 
 
@@ -138,16 +151,18 @@ def coalesce_trace_updates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def wall_clock_commit_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def wall_clock_commit_stream(spark: SparkSession, data_dir: str, *, pace: int = 900) -> DataFrame:
     """The updates that reconstruction publishes when both stages commit every 2 s of real time.
 
-    The job runs on its timer while the log arrives in parts; what it publishes depends on those.
+    The log arrives minute by minute of append time, ``pace`` times as fast as it was written and
+    skipping idle minutes. The job's own timer decides what is coalesced, so counts vary by run.
     """
-    log = read_table(spark, data_dir, "span_log")
     source, sink, checkpoint = new_folder(spark), new_folder(spark), new_folder(spark)
-    with updates.publish_per_trigger(spark, source, sink, checkpoint) as job:
-        for _ in release_segments(log, source, max(2, segments_for(log)), "seq"):
-            job.start().drain()
+    minutes = release_periods(read_table(spark, data_dir, "span_log"), source, MINUTE_MS)
+    with updates.publish_per_trigger(spark, source, sink, checkpoint).start() as job:
+        for _ in minutes:
+            time.sleep(60 / pace)
+        job.drain()
     return views.flat_traces(_published_traces(spark, sink), views.COUNTED, "seq")
 
 
@@ -187,3 +202,38 @@ def silent_host_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when an app on a host sent no spans for more than a minute."""
     sink = _run(silence.alert_on_silence, spark, data_dir, "span_log", order="append_time")
     return silence.silence_table(spark, sink).read()
+
+
+def publish_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spans and reduced traces, published as messages keyed by trace id and decoded again."""
+    tables = {"spans": "span_log", "traces": "trace_log"}
+    sources = {content: table_path(data_dir, table) for content, table in tables.items()}
+    sink = new_folder(spark)
+    brokers.publish_logs(spark, sources, sink, new_folder(spark)).catch_up()
+
+    def span_line(span: Column) -> Column:
+        fields = {name: span[name] for name in schemas.SPAN.names}
+        return F.concat_ws(":", *(fields | {"start_time": join_ns(span.start_time)}).values())
+
+    def consumed(topic: str, spans: Column, duration: str, *counts: str) -> DataFrame:
+        messages = _appended(spark, sink, topic, "seq bigint, key binary, value binary")
+        keyed = messages.withColumn("message_key", F.decode("key", "UTF-8"))
+        return topics.log_records(keyed, topic).select(
+            F.lit(topic).alias("topic"),
+            "seq",
+            "message_key",
+            "trace_id",
+            join_ns("start_time").alias("start_ns"),
+            "end_ms",
+            F.col(duration).alias("duration"),
+            *counts,
+            F.array_join(F.transform(spans, span_line), "\n").alias("spans"),
+        )
+
+    counts = ("overall_request_count", "trace_count")
+    return union_all(
+        [
+            consumed("traces", F.col("span_list"), "duration_ns", *counts),
+            consumed("spans", F.array(F.struct(*schemas.SPAN.names)), "duration_ms"),
+        ]
+    )

@@ -9,8 +9,11 @@ import math
 from collections.abc import Callable, Iterator
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spanloom.functions.time import floor_div
+from spanloom.operators.running import Running, with_running
 from spanloom.operators.skew import slice_by_range
 from spanloom.settings import REPLAY_BYTES_PER_CORE
 from spanloom.sources import files
@@ -35,16 +38,31 @@ def stream_in_place(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.readStream.schema(schema).options(**options).parquet(path)
 
 
-def release_segments(log: DataFrame, target: str, segments: int, order: str) -> Iterator[None]:
-    """Copy a log into folder ``target`` by ranges of ``order``, pausing after each."""
-    spark = log.sparkSession
+def _release(sliced: DataFrame, target: str) -> Iterator[None]:
+    """Store rows now, then move them into folder ``target`` by ``slice``, pausing after each."""
+    spark = sliced.sparkSession
     staging = f"{new_folder(spark)}/segments"
-    sliced, last_slice = slice_by_range(log, order, "slice", slices=segments)
     sliced.write.partitionBy("slice").parquet(staging)
-    for index in range(last_slice + 1):
-        if files.exists(spark, f"{staging}/slice={index}"):
-            files.rename(spark, f"{staging}/slice={index}", f"{target}/segment-{index:06d}")
-            yield
+    folders = files.glob(spark, f"{staging}/slice=*")
+    in_order = enumerate(sorted(folders, key=lambda folder: int(folder.rpartition("=")[2])))
+    return (files.rename(spark, folder, f"{target}/segment-{n:06d}") for n, folder in in_order)
+
+
+def release_segments(log: DataFrame, target: str, segments: int, order: str) -> Iterator[None]:
+    """Copy a log into folder ``target`` by equal ranges of ``order``, pausing after each."""
+    return _release(slice_by_range(log, order, "slice", slices=segments)[0], target)
+
+
+def release_periods(log: DataFrame, target: str, period_ms: int) -> Iterator[None]:
+    """Copy a log into folder ``target`` by periods of append time, pausing after each.
+
+    These follow from the log alone, whatever its size and the cluster's. Should the broker's clock
+    step back, records still come in arrival order.
+    """
+    period = floor_div(F.unix_millis("append_time"), period_ms)
+    whole = log.withColumn("log", F.lit(0))
+    sliced = with_running(whole, ["log"], "seq", slice=Running("max", period))
+    return _release(sliced.drop("log"), target)
 
 
 def replay(

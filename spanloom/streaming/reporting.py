@@ -9,7 +9,7 @@ from spanloom.plans.translation import SPANS
 from spanloom.plans.views import record_window
 from spanloom.settings import AttributeKeys, Windowing
 from spanloom.sources import schemas
-from spanloom.sources.layouts import nested_trace_records
+from spanloom.sources.layouts import nested_trace_records, trace_layout
 from spanloom.sources.logs import open_log, stream_log
 from spanloom.streaming.jobs import LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
@@ -27,6 +27,13 @@ SUMMARY_COLUMNS = (
 REPORT_LINE_COLUMNS = f"{_RECORD_COLUMNS}, line_no int, line string"
 
 
+def _stream_trace_log(spark: SparkSession, log: str | DataFrame) -> DataFrame:
+    """A path is read with the fields of both layouts, since it may hold no file yet to tell."""
+    layout = None if isinstance(log, str) else trace_layout(log.schema)
+    schema = schemas.TRACE_LAYOUTS.get(layout, schemas.EITHER_TRACE_LOG)
+    return stream_log(spark, log, schemas.with_span_index(schema))
+
+
 def report_live(
     spark: SparkSession,
     source: str | DataFrame | None,
@@ -39,17 +46,12 @@ def report_live(
 ) -> LiveJob:
     """Append a text ``report`` on every published trace, and a row to ``summaries``.
 
-    ``source`` is a trace log in the nested layout and ``flat_source`` one in the flat layout;
-    either may be None. Names may hold line breaks, so the text cannot be split into lines again.
-    ``index_lines`` also stores them numbered in ``report_lines``.
+    ``source`` is a trace log in either layout, and ``flat_source`` a further one; either may be
+    None. Names may hold line breaks, so the text cannot be split into lines again. ``index_lines``
+    also stores them numbered in ``report_lines``.
     """
-    records = union_all(
-        nested_trace_records(
-            stream_log(spark, log, schemas.with_span_index(schemas.TRACE_LAYOUTS[layout]))
-        )
-        for layout, log in (("nested", source), ("flat", flat_source))
-        if log is not None
-    )
+    logs = [log for log in (source, flat_source) if log is not None]
+    records = union_all(nested_trace_records(_stream_trace_log(spark, log)) for log in logs)
 
     def process(batch: MicroBatch) -> None:
         lines = report.report_lines()
@@ -58,7 +60,7 @@ def report_live(
         if index_lines:
             batch.append(REPORT_LINES, report.as_numbered_lines(batch.rows, lines, *_RECORD))
 
-    return each_batch(records, sink, checkpoint, process)
+    return each_batch(records, sink, checkpoint, process, in_steps=True)
 
 
 def live_stages(
@@ -72,6 +74,7 @@ def live_stages(
 ) -> dict[str, LiveJob]:
     """The stages from collector batches to the report, by name. Each can run and resume alone."""
     spans, updates = open_log(spark, f"{sink}/{SPANS}"), open_log(spark, f"{sink}/{TRACES}")
+    updates = stream_log(spark, updates, schemas.with_span_index(schemas.TRACE_LOG))
     return {
         "translate": translate_live(spark, source, sink, f"{checkpoint}/translate", keys=keys),
         "reconstruct": publish_every_update(

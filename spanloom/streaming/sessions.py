@@ -5,21 +5,24 @@ only allow that by keeping every session in its state store for ever, so the sto
 state, and a micro-batch rewrites just the sessions near its spans.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spanloom.functions.time import floor_div, whole_ms
+from spanloom.functions.time import MINUTE_MS, floor_div, whole_ms
 from spanloom.operators.running import BEFORE_ROW
 from spanloom.sources.layouts import spans_from_records
 from spanloom.sources.logs import stream_span_log
-from spanloom.sources.scratch import materialize, materialize_measured
-from spanloom.sources.upserts import DEFAULT_PARTITION_MS, UpsertTable, by_period
+from spanloom.sources.scratch import materialize
+from spanloom.sources.upserts import UpsertTable
 from spanloom.streaming.jobs import LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
 
 SESSIONS = "sessions"
 SESSION_GAP_MS = 4_000
 
+_PERIOD_MS = 5 * MINUTE_MS
 _COLUMNS = """
     trace_id string, first_start_ms bigint, last_start_ms bigint, end_ms bigint, spans bigint,
     operation_names array<string>
@@ -64,31 +67,51 @@ def join_pieces(pieces: DataFrame, gap_ms: int) -> DataFrame:
     )
 
 
+def _partition() -> Column:
+    """The beginning of the period in which a session starts, plus the level of that period.
+
+    Each level's periods are eight times as long as the last one's, and a session takes the first
+    level whose periods outlast it. So it ends within two periods, and the rare long sessions do not
+    make a micro-batch read the partitions of the many short ones.
+    """
+    periods = f"(last_start_ms - first_start_ms) div {_PERIOD_MS}"
+    level = f"int(if({periods} = 0, 0, (length(bin({periods})) + 2) div 3))"
+    period_ms = f"shiftleft({_PERIOD_MS}L, 3 * {level})"
+    return F.expr(f"first_start_ms - pmod(first_start_ms, {period_ms}) + {level}")
+
+
+def _may_overlap(reaches: list[Row], part: int) -> bool:
+    """Whether a partition can hold a session within one of the ``reaches``, in basic periods."""
+    first, level = divmod(part, _PERIOD_MS)
+    return any(first <= last and start < first + 2 * 8**level for start, last in reaches)
+
+
 def session_table(spark: SparkSession, sink: str, gap_ms: int = SESSION_GAP_MS) -> UpsertTable:
     """The table that :func:`track_sessions` keeps."""
-    path, partition = f"{sink}/{SESSIONS}", by_period("last_start_ms")
-    return UpsertTable(spark, path, _COLUMNS, partition, lambda rows: join_pieces(rows, gap_ms))
+    combine = partial(join_pieces, gap_ms=gap_ms)
+    return UpsertTable(spark, f"{sink}/{SESSIONS}", _COLUMNS, _partition(), combine)
 
 
-def _merge_sessions(table: UpsertTable, fresh: DataFrame, gap_ms: int, batch_id: int) -> None:
+def _merge_sessions(table: UpsertTable, fresh: DataFrame, gap_ms: int, position: int) -> None:
     """Like :meth:`UpsertTable.merge`, for rows that change partition as they merge."""
-    fresh, measured = materialize_measured(fresh, earliest=F.min("first_start_ms") - gap_ms)
-    if measured["earliest"] is None:
+    if table.position() >= position:
         return
-    reach = fresh.groupBy(F.col("trace_id").alias("reached_id")).agg(
-        (F.min("first_start_ms") - gap_ms).alias("from_ms"),
-        (F.max("last_start_ms") + gap_ms).alias("to_ms"),
-    )
+    from_ms, to_ms = F.col("first_start_ms") - gap_ms, F.col("last_start_ms") + gap_ms
+    periods = F.struct(floor_div(from_ms, _PERIOD_MS), floor_div(to_ms, _PERIOD_MS))
+    fresh = materialize(fresh)
+    (reaches,) = fresh.agg(F.collect_set(periods)).first()
+    if not reaches:
+        return
+    reach = fresh.select("trace_id", from_ms, to_ms).toDF("reached_id", "from_ms", "to_ms")
     is_near = F.expr(
         "trace_id = reached_id AND last_start_ms >= from_ms AND first_start_ms <= to_ms"
     )
-    recent = table.read(lambda part: part + DEFAULT_PARTITION_MS > measured["earliest"])
-    near = recent.join(reach, is_near, "left_semi")
+    near = table.read(partial(_may_overlap, reaches)).join(reach, is_near, "left_semi")
 
     merged = materialize(table.combine(near.unionByName(fresh)))
     touched = table.partitions_of(near.unionByName(merged))
     others = table.read(lambda part: part in touched).join(reach, is_near, "left_anti")
-    table.replace(touched, others.unionByName(merged), batch_id)
+    table.replace(touched, others.unionByName(merged), position)
 
 
 def track_sessions(
@@ -104,10 +127,10 @@ def track_sessions(
 
     def process(batch: MicroBatch) -> None:
         fresh = join_pieces(session_pieces(spans_from_records(batch.rows), gap_ms), gap_ms)
-        reached = table.position()
-        if reached is None:
+        batch.insist_on("gap_ms", gap_ms)
+        if table.position() is None:
             batch.upsert(table, fresh)
-        elif reached < batch.id:
-            _merge_sessions(table, fresh, gap_ms, batch.id)
+        else:
+            batch.write(table.path, partial(_merge_sessions, table, fresh, gap_ms))
 
-    return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
+    return each_batch(stream_span_log(spark, source), sink, checkpoint, process, in_steps=True)

@@ -24,4 +24,5 @@ def translate_live(
         for name, rows in translation_tables(batch.rows, keys).items():
             batch.append(name, rows)
 
-    return each_batch(stream_log(spark, source, schemas.SPAN_BATCHES), sink, checkpoint, process)
+    batches = stream_log(spark, source, schemas.SPAN_BATCHES)
+    return each_batch(batches, sink, checkpoint, process, in_steps=True)

@@ -19,7 +19,7 @@ from spanloom.sources.layouts import trace_records
 from spanloom.sources.logs import stream_span_log
 from spanloom.sources.scratch import materialize
 from spanloom.sources.sizes import reusable
-from spanloom.sources.upserts import UpsertTable, by_period
+from spanloom.sources.upserts import SettlingTable
 from spanloom.streaming.jobs import COMMIT_INTERVAL_MS, LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
 from spanloom.streaming.windows import WindowedBatch, advance_windows
@@ -40,7 +40,10 @@ def _current_fragments(windowed: WindowedBatch) -> DataFrame:
 
 
 def _with_grew(rows: DataFrame, earlier: DataFrame | None) -> DataFrame:
-    """Add ``grew``: whether a row holds a span that arrived after all those in ``earlier``."""
+    """Add ``grew``: whether a row holds a span that arrived after all those in ``earlier``.
+
+    Every new span did, because records out of arrival order have been set aside.
+    """
     if earlier is None:
         return rows.withColumn("grew", F.lit(True))
     last_seq = earlier.select(F.max("seq")).scalar()
@@ -67,7 +70,7 @@ def publish_every_update(
         tallies = changelog.shape_tallies(history, earlier_tallies)
         batch.carry("shapes", tallies.where(~windowed.is_closed))
 
-    return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
+    return each_batch(stream_span_log(spark, source), sink, checkpoint, process, in_steps=True)
 
 
 def publish_per_trigger(
@@ -96,11 +99,11 @@ def publish_per_trigger(
     return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
 
 
-def live_trace_table(spark: SparkSession, sink: str) -> UpsertTable:
+def live_trace_table(spark: SparkSession, sink: str) -> SettlingTable:
     """The table that :func:`track_open_traces` keeps."""
     latest = partial(latest_per_key, keys=traces.FRAGMENT, order=["seq", "closed"])
     columns = f"{traces.FRAGMENT_COLUMNS}, closed boolean"
-    return UpsertTable(spark, f"{sink}/{LIVE_TRACES}", columns, by_period("window_ms"), latest)
+    return SettlingTable(spark, f"{sink}/{LIVE_TRACES}", columns, latest)
 
 
 def track_open_traces(
@@ -117,12 +120,13 @@ def track_open_traces(
     def process(batch: MicroBatch) -> None:
         windowed = advance_windows(batch, windowing)
         fragments = _current_fragments(windowed).withColumn("closed", windowed.is_closed)
-        batch.upsert(table, fragments.where("grew OR closed"))
+        changes = fragments.where("grew OR closed")
+        batch.write(table.path, partial(table.merge, changes, windowed.is_closed))
 
-    return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
+    return each_batch(stream_span_log(spark, source), sink, checkpoint, process, in_steps=True)
 
 
-def committed_update_table(spark: SparkSession, sink: str) -> UpsertTable:
+def committed_update_table(spark: SparkSession, sink: str) -> SettlingTable:
     """The table that :func:`publish_per_commit` keeps."""
 
     def combine(parts: DataFrame) -> DataFrame:
@@ -130,8 +134,7 @@ def committed_update_table(spark: SparkSession, sink: str) -> UpsertTable:
         whole = parts.groupBy(*_COMMIT).agg(F.sum("updates").alias("updates"), state.alias("state"))
         return whole.select(*_COMMIT, "updates", "state.*")
 
-    path = f"{sink}/{COMMITTED_UPDATES}"
-    return UpsertTable(spark, path, _COMMIT_COLUMNS, by_period("commit_ms"), combine)
+    return SettlingTable(spark, f"{sink}/{COMMITTED_UPDATES}", _COMMIT_COLUMNS, combine)
 
 
 def publish_per_commit(
@@ -150,7 +153,9 @@ def publish_per_commit(
     table = committed_update_table(spark, sink)
 
     def process(batch: MicroBatch) -> None:
-        spans, earlier_calls, _ = advance_windows(batch, windowing)
-        batch.upsert(table, changelog.coalesced_updates(spans, commit_interval_ms, earlier_calls))
+        batch.insist_on("commit_interval_ms", commit_interval_ms)
+        spans, earlier_calls, is_closed = advance_windows(batch, windowing)
+        changes = changelog.coalesced_updates(spans, commit_interval_ms, earlier_calls)
+        batch.write(table.path, partial(table.merge, changes, is_closed))
 
-    return each_batch(stream_span_log(spark, source), sink, checkpoint, process)
+    return each_batch(stream_span_log(spark, source), sink, checkpoint, process, in_steps=True)

@@ -7,11 +7,13 @@ merged call per open window, trace and operation. That state stays small however
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from spanloom.functions.records import union_all
 from spanloom.operators import lateness, traces
 from spanloom.plans.reconstruction import SET_ASIDE
 from spanloom.settings import Windowing
+from spanloom.sources.layouts import arrival_order
 from spanloom.streaming.microbatch import MicroBatch
 
 
@@ -30,11 +32,34 @@ class WindowedBatch(NamedTuple):
         return traces.merge_calls(union_all([traces.single_calls(self.spans), self.earlier_calls]))
 
 
-def advance_windows(batch: MicroBatch, windowing: Windowing) -> WindowedBatch:
-    """Take in span-log records, quarantine the incomplete and late ones, and carry what is open."""
-    admitted = lateness.admit(batch.rows, windowing, batch.carried_number("last_closed_ms"))
+def _split_off_overtaken(batch: MicroBatch) -> tuple[DataFrame, DataFrame | None]:
+    """The records that continue the log, and those that belong before what was processed."""
+    order, reached = arrival_order(batch.rows), batch.carried("reached")
+    places = union_all([batch.rows.select(order.alias("place")), reached])
+    batch.carry("reached", places.agg(F.max("place").alias("place")))
+    last = None if reached is None else reached.first().place
+    if last is None:
+        return batch.rows, None
+    is_overtaken = order <= F.struct(*(F.lit(n).alias(name) for name, n in last.asDict().items()))
+    overtaken = batch.rows.where(is_overtaken).withColumn("reason", F.lit("out_of_order"))
+    return batch.rows.where(~is_overtaken), overtaken
+
+
+def advance_windows(
+    batch: MicroBatch, windowing: Windowing, *, in_order: bool = True
+) -> WindowedBatch:
+    """Take in span-log records, quarantine those that cannot count, and carry what is open.
+
+    Those are the ``incomplete`` and the ``late`` records, and those of a file that came
+    ``out_of_order``. Unless ``in_order``, files may come in any order, and windows close only
+    between micro-batches.
+    """
+    batch.insist_on("windowing", windowing)
+    records, overtaken = _split_off_overtaken(batch) if in_order else (batch.rows, None)
+    last_closed_ms = batch.carried_value("last_closed_ms")
+    admitted = lateness.admit(records, windowing, last_closed_ms, at_once=not in_order)
     windowed = WindowedBatch(admitted.spans, batch.carried("calls"), admitted.is_closed)
-    batch.append(SET_ASIDE, admitted.set_aside)
-    batch.carry_number("last_closed_ms", admitted.last_closed_ms)
+    batch.append(SET_ASIDE, union_all([admitted.set_aside, overtaken]))
+    batch.carry_value("last_closed_ms", admitted.last_closed_ms)
     batch.carry("calls", windowed.merged_calls().where(~windowed.is_closed))
     return windowed

@@ -2,12 +2,16 @@
 
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from spanloom.plans.reconstruction import SET_ASIDE
-from spanloom.settings import Windowing
+from spanloom.settings import STEP_BYTES_PER_CORE, Windowing
+from spanloom.sources.sinks import side_by_side
 from spanloom.sources.upserts import DEFAULT_PARTITION_MS
-from spanloom.streaming import closed_windows, deliveries, sessions, silence, updates
+from spanloom.streaming import closed_windows, deliveries, queries, sessions, silence, updates
+from spanloom.streaming.microbatch import MicroBatch
 from tests.support.rows import MS, SECOND, append_file, at_ms, in_order, raw_span, rows_in, span
 from tests.support.sessions import configured
 
@@ -17,9 +21,9 @@ T = 100 * SECOND
 class Feed:
     """Appends records to a log, and has a newly built job resume on them."""
 
-    def __init__(self, spark, folder, job, table="span_log"):
+    def __init__(self, spark, folder, job, table="span_log", settings=None):
         self.folder, self.table, self.batches, self.next_seq = folder, table, 0, 1
-        session = configured(spark, {"spark.sql.shuffle.partitions": 2})
+        session = configured(spark, {"spark.sql.shuffle.partitions": 2, **(settings or {})})
         self.build = partial(job, session, f"{folder}/log", str(folder), f"{folder}/checkpoint")
 
     def __call__(self, *records):
@@ -42,6 +46,8 @@ def test_a_trace_is_published_once_when_its_window_closes(spark, tmp_path, job):
     feed(span("u", "A", T), span("next", "B", T + 6 * SECOND))
     feed(span("late", "A", T))
     assert rows_in(tmp_path / "traces", "trace_id", "trace_count") == [("t", 2)]
+    assert rows_in(tmp_path / SET_ASIDE, "trace_id", "reason") == [("late", "late")]
+    assert feed.carried("calls", "trace_id", "request_count") == [("next", 2)]
 
 
 def test_a_guard_keeps_a_clock_that_runs_ahead_from_closing_windows(spark, tmp_path):
@@ -77,6 +83,85 @@ def test_per_trigger_a_trace_counts_once_for_each_micro_batch_it_grew_in(spark,
     assert sorted(published) == [(3, "t", 2), (4, "v", 1), (6, "t", 3)]
 
 
+def test_the_timer_decides_what_a_commit_coalesces(spark, tmp_path):
+    minutes = [0, 0, 0, 1, 2, 3, 4, 5, 6]
+    records = in_order([span("t", "A", T, append_time=at_ms(60_000 * n)) for n in minutes])
+    append_file(tmp_path / "span_log.parquet", "span_log", records)
+    published = sorted(queries.wall_clock_commit_stream(spark, str(tmp_path), pace=60).collect())
+    assert 1 < len(published) < len(set(minutes))
+    assert [row.trace_count for row in published] == list(range(1, len(published) + 1))
+    assert published[-1].spans == f"1:{len(minutes)}"
+
+
+def test_a_file_out_of_order_is_set_aside(spark, tmp_path):
+    feed = Feed(spark, tmp_path, updates.publish_per_trigger)
+    feed.next_seq = 10
+    feed(span("t", "A", T))
+    feed.next_seq = 5
+    feed(span("overtaken", "B", T), span("u", "C", T, seq=11))
+    assert sorted(rows_in(tmp_path / "traces", "trace_id")) == [("t",), ("u",)]
+    assert rows_in(tmp_path / SET_ASIDE, "seq", "reason") == [(5, "out_of_order")]
+
+
+def test_a_sink_refuses_another_checkpoint_and_other_windows(spark, tmp_path):
+    feed = Feed(spark, tmp_path, closed_windows.publish_on_close)
+    feed(span("t", "A", T))
+    locations = (f"{tmp_path}/log", str(tmp_path), f"{tmp_path}/another-checkpoint")
+    with pytest.raises(StreamingQueryException, match="belongs to another checkpoint"):
+        closed_windows.publish_on_close(spark, *locations).catch_up()
+    feed.build = partial(feed.build, windowing=Windowing(size_ms=10_000))
+    with pytest.raises(StreamingQueryException, match="began with windowing"):
+        feed(span("t", "A", T))
+
+
+def test_a_backlog_runs_in_steps_and_a_restart_repeats_only_one(spark, tmp_path, monkeypatch):
+    commit, positions = MicroBatch.commit, []
+
+    def fail_once_in_the_second_step(batch):
+        commit(batch)
+        positions.append(batch.position)
+        if positions == [0, 1]:
+            raise OSError("made-up failure")
+
+    monkeypatch.setattr(MicroBatch, "commit", fail_once_in_the_second_step)
+    tiny_steps = {STEP_BYTES_PER_CORE.key: 1}
+    feed = Feed(spark, tmp_path, closed_windows.publish_on_close, settings=tiny_steps)
+    with pytest.raises(StreamingQueryException, match="made-up failure"):
+        feed(span("t", "A", T), span("u", "A", T), span("v", "A", T), span("w", "A", T))
+    feed(span("next", "B", 2 * T))
+    assert positions == [0, 1, 1, 2, 1_000]
+    assert rows_in(tmp_path / "traces", "trace_id", "trace_count") == [("t", 4)]
+
+
+def test_the_rows_written_per_micro_batch_do_not_grow(spark, tmp_path):
+    def rows_written(job, table, stride):
+        feed, seen, written = Feed(spark, tmp_path / table, job), set(), []
+        for number in range(10):
+            starts = [1_000 * T + number * stride] * 5 + [0] * (number == 8)
+            feed(*(span(f"{number}-{n}", "A", start) for n, start in enumerate(starts)))
+            stored = set((feed.folder / table).rglob("part-*"))
+            written.append(sum(pq.read_metadata(file).num_rows for file in stored - seen))
+            seen |= stored
+        return written
+
+    runs = [
+        partial(rows_written, updates.track_open_traces, updates.LIVE_TRACES, 10 * SECOND),
+        partial(rows_written, updates.publish_per_commit, updates.COMMITTED_UPDATES, 10 * SECOND),
+        partial(rows_written, sessions.track_sessions, sessions.SESSIONS, 200 * SECOND),
+    ]
+    for written in side_by_side(spark, runs):
+        assert 5 <= max(written[4:]) <= max(written[:4]) + 1
+
+
+def test_known_shapes_outlive_their_alerts(spark, tmp_path):
+    feed = Feed(spark, tmp_path, closed_windows.alert_on_new_shapes)
+    feed(span("t", "A", T), span("u", "A", 2 * T))
+    (alerts,) = (tmp_path / closed_windows.SHAPE_ALERTS).glob("batch-*")
+    assert rows_in(alerts.rename(tmp_path / "archived"), "trace_id") == [("t",)]
+    feed(span("v", "B", 2 * T), span("w", "C", 3 * T))
+    assert rows_in(tmp_path / closed_windows.SHAPE_ALERTS, "trace_id") == [("v",)]
+
+
 def test_a_late_span_joins_two_sessions_and_leaves_neither_behind(spark, tmp_path):
     edge = DEFAULT_PARTITION_MS * MS
     feed = Feed(spark, tmp_path, sessions.track_sessions)

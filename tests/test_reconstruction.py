@@ -1,7 +1,6 @@
 """From typed spans to reduced traces: worked examples, and whole logs against brute force."""
 
 import math
-from collections import Counter
 
 import pytest
 
@@ -187,17 +186,18 @@ def test_the_chained_live_stages_match_brute_force(answer):
 
 
 @answer_of("watermark_trace_stream")
-def test_a_watermark_keeps_at_least_the_traces_that_are_on_time(answer):
-    spans = answer.input_spans()
-    last_closed_ms = max(each["start_ns"] for each in spans) // MS - Windowing().lifetime_ms
-
-    def fragments(grace_ms):
-        accepted = by_hand.on_time(spans, grace_ms=grace_ms)
-        found = {(each["window_ms"], each["trace_id"]) for each in accepted}
-        return Counter(window_ms for window_ms, _ in found if window_ms <= last_closed_ms)
-
-    counted = Counter(row.window_ms for row in answer.rows for _ in range(row.trace_count))
-    assert fragments(Windowing().grace_ms) <= counted <= fragments(math.inf)
+def test_a_watermark_drops_exactly_what_an_earlier_hour_had_closed(answer):
+    kept, hour, clock_ms, watermark_ms = [], -math.inf, -math.inf, -math.inf
+    spans = {each["seq"]: each for each in by_hand.on_time(answer.input_spans(), grace_ms=math.inf)}
+    for record in answer.input("span_log"):
+        if record["append_time"].timestamp() // 3_600 > hour:
+            hour, watermark_ms = record["append_time"].timestamp() // 3_600, clock_ms
+        if each := spans.get(record["seq"]):
+            kept += [each] * (each["window_ms"] + Windowing().lifetime_ms > watermark_ms)
+            clock_ms = max(clock_ms, each["start_ns"] // MS)
+    closed = [each for each in kept if each["window_ms"] + Windowing().lifetime_ms <= clock_ms]
+    reduced = by_hand.reduced_traces(closed)
+    assert_same_rows(answer.rows, [by_hand.flat(each, views.TIMED) for each in reduced])
 
 
 @answer_of("wall_clock_commit_stream")

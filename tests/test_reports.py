@@ -56,6 +56,14 @@ def test_the_report_follows_start_order_and_the_listing_arrival_order(spark, bat
     assert text_in(tmp_path / "listing") == FINAL_LISTING
 
 
+@pytest.mark.parametrize(("table", "layout"), [("trace_log", "nested"), ("flat_trace_log", "flat")])
+def test_the_live_report_tells_the_layout_by_itself(spark, sample_dir, tmp_path, table, layout):
+    source, checkpoint = table_path(sample_dir, table), f"{tmp_path}/checkpoint"
+    reporting.report_live(spark, source, str(tmp_path), checkpoint).catch_up()
+    expected = [(r["seq"], layout, len(r["span_list"])) for r in stored_records(sample_dir, table)]
+    assert sorted(rows_in(tmp_path / "summaries", "seq", "layout", "span_count")) == expected
+
+
 def test_the_running_stages_list_and_report_every_update(spark, batches, tmp_path):
     job = reporting.batches_to_report(spark, batches, str(tmp_path), str(tmp_path / "checkpoint"))
     with job.start(interval_ms=100):

@@ -1,18 +1,23 @@
 """The Kafka edge, on made-up messages. No test needs a broker."""
 
+import os
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from spanloom.sources import schemas, topics
 from spanloom.sources.layouts import nested_trace_records
 from spanloom.sources.logs import read_log, read_table
 from spanloom.sources.sinks import AVRO
 from spanloom.streaming import brokers
+from tests.support.by_hand import grouped
 from tests.support.comparison import assert_same_rows
-from tests.support.rows import at_ms
+from tests.support.rows import append_file, at_ms, in_order, rows_in, span
 
-MESSAGE = "partition int, offset bigint, timestamp timestamp, key binary, value binary"
+POSITION = ("partition", "offset")
 
 
 def test_an_address_names_brokers_topic_and_options():
@@ -28,18 +33,53 @@ def test_other_addresses_are_refused(address):
         topics.parse_address(address)
 
 
-def test_landed_messages_stay_in_order_though_partitions_advance_unevenly(spark, tmp_path):
-    arrivals = [[(2, 7), (0, 901), (0, 900)], [(2, 8), (1, 0)]]
-    for positions in arrivals:
-        messages = [(*place, at_ms(5), None, str(place).encode()) for place in positions]
-        spark.createDataFrame(messages, MESSAGE).write.mode("append").parquet(f"{tmp_path}/topic")
-        stream = spark.readStream.schema(MESSAGE).parquet(f"{tmp_path}/topic")
-        brokers.land_topic(spark, stream, str(tmp_path), f"{tmp_path}/checkpoint").catch_up()
+def store_messages(folder, number, positions):
+    """A file of messages at (partition, offset, millisecond), dated by its ``number``."""
+    messages = [(*place, at_ms(ms), None, str(ms).encode()) for *place, ms in positions]
+    columns = list(map(list, zip(*messages, strict=True)))
+    folder.mkdir(exist_ok=True)
+    pq.write_table(pa.table(columns, schema=to_arrow_schema(topics.MESSAGE)), folder / str(number))
+    os.utime(folder / str(number), (number, number))
+
+
+def test_a_quiet_partition_is_held_back_until_the_busy_one_has_caught_up(spark, tmp_path):
+    def land():
+        topic, checkpoint = f"{tmp_path}/topic", f"{tmp_path}/checkpoint"
+        brokers.land_topic(spark, topic, str(tmp_path), checkpoint, max_per_trigger=1).catch_up()
+        return [place[1:] for place in sorted(rows_in(tmp_path / "batches", "seq", *POSITION))]
+
+    store_messages(tmp_path / "topic", 1, [(0, 0, 1), (0, 1, 3), (1, 7, 3), (1, 8, 90)])
+    store_messages(tmp_path / "topic", 2, [(0, 2, 3), (2, 0, 2), (2, 1, 50)])
+    store_messages(tmp_path / "topic", 3, [(0, 3, 3), (0, 4, 60)])
+    in_time_order = [(0, 0), (2, 0), (0, 1), (0, 2), (0, 3), (1, 7), (2, 1), (0, 4), (1, 8)]
+    assert land() == in_time_order
+    assert [len(rows_in(batch)) for batch in sorted(tmp_path.glob("batches/batch-*"))] == [0, 2, 7]
+
+    store_messages(tmp_path / "topic", 4, [(1, 9, 200)])
+    store_messages(tmp_path / "topic", 5, [(0, 5, 100)])
+    assert land() == [*in_time_order, (0, 5), (1, 9)]
 
-    landed = read_log(spark, f"{tmp_path}/batches", schemas.SPAN_BATCHES).sort("seq").collect()
-    expected = [(0, 900), (2, 7), (0, 901), (1, 0), (2, 8)]
-    assert [row.payload for row in landed] == [str(place).encode() for place in expected]
-    assert len({row.seq for row in landed}) == len(expected)
+
+def test_published_spans_keep_each_keys_order_and_land_again_unchanged(either_spark, tmp_path):
+    records = in_order([span("hot" if n % 2 else f"t{n % 7}", "A", n) for n in range(60)])
+    log, topic = f"{tmp_path}/log", f"{tmp_path}/topic"
+    for part in (records[:30], [*records[30:], {"seq": 99, "trace_id": "empty"}]):
+        append_file(tmp_path / "log", "span_log", part[::-1])
+        brokers.publish_log(either_spark, log, topic, f"{tmp_path}/out", content="spans").catch_up()
+    assert rows_in(tmp_path / "quarantine/topic", "seq", "reason") == [(99, "incomplete")]
+
+    messages = sorted(rows_in(tmp_path / "topic"), key=lambda message: message["seq"])
+    assert [message["key"].decode() for message in messages] == [r["trace_id"] for r in records]
+    for same_key in grouped(messages, "key"):
+        assert len({message["partition"] for message in same_key}) == 1
+    for partition in grouped(messages, "partition"):
+        assert [message["offset"] for message in partition] == list(range(len(partition)))
+
+    job = brokers.land_topic(either_spark, topic, str(tmp_path), f"{tmp_path}/in", content="spans")
+    job.catch_up()
+    landed = read_log(either_spark, f"{tmp_path}/spans", schemas.SPAN_LOG)
+    sent = read_log(either_spark, log, schemas.SPAN_LOG)
+    assert_same_rows(landed.collect(), sent.where("seq < 99").collect())
 
 
 @pytest.fixture
@@ -56,30 +96,16 @@ def test_traces_survive_a_round_trip_through_their_avro_schema(spark, trace_reco
     assert_same_rows(stored.collect(), trace_records.select(*fields).collect())
 
 
-@pytest.fixture(params=["avro", "stand-in"])
-def codec(request, spark, monkeypatch):
-    """Spark's Avro functions if they are installed, and JSON in their place to test the rest."""
-    if request.param == "stand-in":
-        layout = schemas.PUBLISHED_TRACE
-        monkeypatch.setattr(topics, "to_avro", lambda data, _: F.to_json(data).cast("binary"))
-        monkeypatch.setattr(
-            topics, "from_avro", lambda data, *_: F.from_json(data.cast("string"), layout)
-        )
-        return
-    try:
-        spark.range(1).select(topics.to_avro(F.col("id")))
-    except AnalysisException as error:
-        if "AVRO_NOT_LOADED" not in str(error):
-            raise
+@pytest.mark.parametrize("encoding", ["avro", "json"])
+def test_traces_survive_a_round_trip_through_messages(spark, encoding, trace_records):
+    if encoding == "avro" and not topics.has_avro(spark):
         pytest.skip("needs the spark-avro package")
-
-
-def test_traces_survive_a_round_trip_through_messages(codec, trace_records):
-    value = topics.message_value("traces", schema_id=258)
-    messages = trace_records.withColumns({"key": F.lit(b"key"), "value": value})
+    value = topics.message_value("traces", 258, encoding).alias("value")
+    messages = trace_records.select("seq", "append_time", F.lit(b"key").alias("key"), value)
     assert messages.first().value.startswith(b"\0\0\0\1\2")
-    assert_same_rows(topics.log_records(messages, "traces").collect(), trace_records.collect())
+    decoded = topics.log_records(messages, "traces", encoding)
+    assert_same_rows(decoded.collect(), trace_records.collect())
 
     for unreadable in (None, b"\0"):
         damaged = messages.withColumn("value", F.lit(unreadable).cast("binary"))
-        assert topics.log_records(damaged, "traces").first()[2:] == ("key", *[None] * 6)
+        assert topics.log_records(damaged, "traces", encoding).first()[2:] == ("key", *[None] * 6)
