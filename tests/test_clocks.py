@@ -61,7 +61,7 @@ def test_a_hosts_calls_keep_their_spacing_and_lie_within_their_caller_if_they_ca
         room_before = min(call.start_ns for call in calls) - caller.start_ns
         room_after = caller.end_ns - max(call.end_ns for call in calls)
         fitted_already = room_before >= shift_ns >= -room_after
-        if fitted_already or not host or caller.hostname in ("", host):
+        if fitted_already or not host or caller.hostname in (None, "", host):
             assert shift_ns == 0
         elif room_before + room_after >= 0:
             assert min(room_before, room_after) >= 0
