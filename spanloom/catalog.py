@@ -6,10 +6,11 @@ from collections.abc import Callable
 from spanloom.analytics import queries as analytics_queries
 from spanloom.calltrees import queries as calltree_queries
 from spanloom.models import queries as model_queries
-from spanloom.plans import archive, incremental, reconstruction, translation
+from spanloom.plans import archive, incremental, reconstruction, translation, viewer
 from spanloom.plans import queries as batch_queries
 from spanloom.streaming import (
     brokers,
+    budgets,
     closed_windows,
     deliveries,
     monitoring,
@@ -39,6 +40,7 @@ BATCH_JOBS: dict[str, Callable] = {
     "archive-traces": archive.archive_trace_logs,
     "compact": archive.compact_trace_log,
     "export": archive.export_tables,
+    "export-viewer": viewer.export_for_viewer,
     "load-traces": incremental.load_trace_updates,
     "load-spans": incremental.load_spans,
 }
@@ -60,6 +62,7 @@ LIVE_JOBS: dict[str, Callable] = {
     "metrics": monitoring.track_operation_metrics,
     "processes": monitoring.track_processes,
     "silences": silence.alert_on_silence,
+    "error-budgets": budgets.alert_on_burn,
     "from-topic": brokers.land_topic,
     "to-topic": brokers.publish_log,
 }

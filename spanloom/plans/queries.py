@@ -14,7 +14,7 @@ from spanloom.functions.text import hex_id, span_text, spans_text
 from spanloom.functions.time import epoch_ns, join_ns
 from spanloom.operators import changelog, event_time, lateness, report, traces
 from spanloom.operators.history import fragment_history
-from spanloom.plans import archive, incremental, reconstruction, translation, views
+from spanloom.plans import archive, incremental, reconstruction, translation, viewer, views
 from spanloom.settings import LENIENT_KEYS, Windowing
 from spanloom.sources.layouts import nested_trace_records
 from spanloom.sources.logs import read_spans, read_table, table_path
@@ -268,3 +268,20 @@ def merge_late_spans(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("seq.seq").alias("last_seq"),
         spans_text(by_start, *views.COUNTED).alias("spans"),
     )
+
+
+def export_viewer_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw spans, exported as JSON for a trace viewer and read back."""
+    tags = F.transform(
+        F.sort_array(F.map_entries("tags")), lambda tag: F.concat_ws("=", tag.key, tag.value)
+    )
+    return _run(viewer.export_for_viewer, spark, data_dir, "raw_spans").select(
+        F.col("traceId").alias("trace_id"),
+        F.col("id").alias("span_id"),
+        F.col("parentId").alias("parent_id"),
+        "name",
+        F.col("localEndpoint.serviceName").alias("service_name"),
+        F.col("timestamp").alias("timestamp_us"),
+        F.col("duration").alias("duration_us"),
+        F.array_join(tags, "\n").alias("tags"),
+    )

@@ -122,15 +122,21 @@ class SettlingTable:
     """A table whose rows change for a short while and are then final.
 
     Final rows are appended once, to ``final``. A load rewrites only ``open``, so it costs what it
-    brings and what is still open, however much is stored.
+    brings and what is still open, however much is stored. ``combine`` folds the rows of one key
+    into one; without it, a load's rows replace all open ones.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, combine: Callable[[DataFrame], DataFrame]
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         self.path = path
         self._final = f"{path}/final"
-        self._open = UpsertTable(spark, f"{path}/open", schema, F.lit(0), combine)
+        self._open = UpsertTable(spark, f"{path}/open", schema, F.lit(0), lambda rows: rows)
+        self._combine = combine
 
     def merge(self, changes: DataFrame, is_final: Column, position: int) -> None:
         """Combine ``changes``, one row per key, with the open rows, unless that is done already."""
@@ -139,7 +145,8 @@ class SettlingTable:
             return
         rows = changes.select(*stored.columns)
         with scratch.scope(self._open.spark):
-            rows = rows if reached is None else self._open.combine(rows.unionByName(stored))
+            if self._combine and reached is not None:
+                rows = self._combine(rows.unionByName(stored))
             rows = scratch.materialize(rows)
             append_batch(rows.where(is_final), self._final, position)
             self._open.replace({0}, rows.where(~is_final), position)

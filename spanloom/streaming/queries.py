@@ -22,6 +22,7 @@ from spanloom.sources.logs import open_log, read_log, read_table, table_path
 from spanloom.sources.scratch import new_folder
 from spanloom.streaming import (
     brokers,
+    budgets,
     closed_windows,
     deliveries,
     monitoring,
@@ -204,6 +205,12 @@ def silent_host_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return silence.silence_table(spark, sink).read()
 
 
+def error_budget_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of minutes in which over 1.44% of an app's spans failed, over 5 and 60 minutes."""
+    sink = _run(budgets.alert_on_burn, spark, data_dir, "raw_spans", order="append_time")
+    return budgets.budget_alert_table(spark, sink).read()
+
+
 def publish_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spans and reduced traces, published as messages keyed by trace id and decoded again."""
     tables = {"spans": "span_log", "traces": "trace_log"}
