@@ -2,7 +2,10 @@
 
 Equal vectors are collapsed. Every other vector is listed in one cell of the grid and visits its
 nearest cells, as many as the target recall needs. Neighbouring cells form a *shelf*, and a vector
-travels once to each shelf that it visits. A crowded shelf is cut into tiles of bounded size.
+travels once to each shelf that it visits. A full shelf is cut into tiles of bounded size.
+
+The vectors within half the threshold angle of one centre all link with each other. Such a *crowd*
+is counted instead of compared, so that a flood of near copies costs linear work.
 """
 
 import logging
@@ -10,11 +13,12 @@ import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.records import union_all
@@ -31,10 +35,14 @@ ship_with_tasks(__name__)
 
 logger = logging.getLogger(__name__)
 
-_TILE = ["shelf", "resident_block", "visitor_block"]
+_TILE = ["shelf", "resident_crowd", "resident_block", "visitor_block"]
 _VECTORS_PER_CELL = 32
 _MAX_CODEBOOK_SIZE = 4_096
 _ROWS_PER_PRODUCT = 256
+_MAX_CROWDS = 64
+
+# Sampled vectors on which the visits are tuned and among which crowds are sought.
+_TUNING_VECTORS = 2_048
 
 # A tile takes this many times as many visitors as residents.
 _VISITORS_PER_RESIDENT = 8
@@ -46,7 +54,7 @@ class CosineSearch:
 
     The codebooks are fitted on at most ``sample_values`` components of sampled vectors. Recall is
     measured by comparing ``recall_queries`` of those with all rows. ``block_rows`` bounds a task's
-    memory and changes no result.
+    memory.
     """
 
     threshold: float = 0.9
@@ -62,6 +70,14 @@ class CosineSearch:
             raise ValueError(f"threshold and recall must lie in (0, 1], sizes above 0: {self}")
 
 
+class FittedIndex(NamedTuple):
+    """The ``grid``, how many of its cells each vector ``visits``, and the crowds' ``centres``."""
+
+    grid: MultiIndex
+    visits: int
+    centres: np.ndarray
+
+
 def _matrix(vectors: pa.Array) -> np.ndarray:
     """Vectors of one length as doubles, each scaled by a power of two so that nothing overflows."""
     values = vectors.flatten().to_numpy().astype(np.float64).reshape(len(vectors), -1)
@@ -103,9 +119,20 @@ def _brute_force(
             yield pa.record_batch(list(np.unique(needed, return_counts=True)), ["visits", "pairs"])
 
 
-def fit_index(
-    vectors: DataFrame, count: int, dimension: int, search: CosineSearch
-) -> tuple[MultiIndex, int]:
+def _crowd_centres(units: np.ndarray, count: int, search: CosineSearch) -> np.ndarray:
+    """The centres of the largest groups of near copies that a sample of ``count`` vectors shows."""
+    near, centres = units @ units.T >= search.threshold, []
+    worth_counting = max(3, search.block_rows / _VISITORS_PER_RESIDENT * len(units) / count)
+    while len(centres) < _MAX_CROWDS:
+        members = np.flatnonzero(near[near.sum(axis=1).argmax()])
+        if len(members) < worth_counting:
+            break
+        centres.append(units[members].mean(axis=0))
+        near[:, members] = False
+    return _unit(np.reshape(centres, (-1, units.shape[1])))
+
+
+def fit_index(vectors: DataFrame, count: int, dimension: int, search: CosineSearch) -> FittedIndex:
     """A grid for ``count`` distinct vectors of one dimension, and the cells that each must visit.
 
     The visits reach the recall both on true pairs, found by brute force, and on neighbours placed
@@ -113,13 +140,17 @@ def fit_index(
     """
     random = np.random.default_rng(search.seed)
     size = min(math.ceil(math.sqrt(count / _VECTORS_PER_CELL)), _MAX_CODEBOOK_SIZE)
-    wanted = min(max(search.sample_values // dimension, 1), 2_048 + 64 * size)
+    wanted = min(max(search.sample_values // dimension, 1), _TUNING_VECTORS + 64 * size)
     draw = F.pmod(F.xxhash64(F.lit(search.seed), "digest"), F.lit(count))
     drawn = vectors.where(draw < 2 * wanted + 32).orderBy(draw, "key").limit(wanted)
     sample = pa.concat_batches(drawn.select("key", "embedding").toArrow().to_batches())
     units = _unit(_matrix(sample["embedding"]))
+    # A crowd stands in the sample only once. Else it would take many codewords, and all vectors
+    # near it would have to visit all of their cells.
+    centres = _crowd_centres(units[:_TUNING_VECTORS], count, search)
+    units = np.concatenate([centres, units[(units @ centres.T < search.threshold).all(axis=1)]])
     index = MultiIndex.fit(units, min(size, len(units)), random)
-    visits = _visits_at_threshold(index, units[:2_048], search, random)
+    visits = _visits_at_threshold(index, units[:_TUNING_VECTORS], search, random)
 
     queries = sample.take(np.arange(min(search.recall_queries, len(sample))))
     measure = partial(_brute_force, index, queries, search.threshold)
@@ -137,16 +168,22 @@ def fit_index(
         "visiting %d of %d cells reaches %d of %d pairs found by brute force",
         *(visits, index.size**2, found or 0, total or 0),
     )
-    return index, visits
+    return FittedIndex(index, visits, centres)
 
 
 def _plan_visits(
-    index: MultiIndex, visits: int, batches: Iterator[pa.RecordBatch]
+    index: FittedIndex, threshold: float, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
+    """Add the ``cells`` that each vector visits, and its ``crowd``, numbered from 1, or else 0."""
+    half_angle_cosine = math.sqrt((1 + threshold) / 2) + 1e-9
     for batch in _steps(batches):
-        cells = index.traverse(_unit(_matrix(batch["embedding"])), visits)
-        offsets = np.arange(0, cells.size + 1, visits, dtype=np.int32)
-        yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+        units = _unit(_matrix(batch["embedding"]))
+        cells = index.grid.traverse(units, index.visits)
+        offsets = np.arange(0, cells.size + 1, index.visits, dtype=np.int32)
+        inside = units @ index.centres.T >= half_angle_cosine
+        crowds = np.column_stack([~inside.any(axis=1), inside]).argmax(axis=1)
+        planned = batch.append_column("cells", pa.ListArray.from_arrays(offsets, cells.ravel()))
+        yield planned.append_column("crowd", pa.array(crowds))
 
 
 def _verify_tile(threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
@@ -191,34 +228,49 @@ def _tiles(planned: DataFrame, cells_per_shelf: int, block_rows: int) -> DataFra
         .withColumn("cells", F.expr(f"filter(cells, cell -> cell div {cells_per_shelf} = shelf)"))
     )
     everyone, is_resident = residents.unionByName(visitors), F.col("is_resident")
+    # The residents of a crowd get tiles of their own, which its other members do not visit.
+    strangers = F.sum("visitors").over(Window.partitionBy("shelf")) - F.expr(
+        "if(crowd > 0, visitors, 0)"
+    )
     blocks = materialize(
-        everyone.groupBy("shelf")
-        .agg(
-            F.ceil(F.count_if(is_resident) / block_rows).alias("across"),
-            F.ceil(F.count_if(~is_resident) / (_VISITORS_PER_RESIDENT * block_rows)).alias("down"),
+        everyone.groupBy("shelf", "crowd")
+        .agg(F.count_if(is_resident).alias("residents"), F.count_if(~is_resident).alias("visitors"))
+        .select(
+            "shelf",
+            F.col("crowd").alias("resident_crowd"),
+            F.ceil(F.col("residents") / block_rows).alias("across"),
+            F.ceil(strangers / (_VISITORS_PER_RESIDENT * block_rows)).alias("down"),
         )
-        .where("across > 0")
+        .where("across > 0 AND down > 0")
     )
     return (
         lookup(everyone, blocks, ["shelf"], spread_by=["key"])
+        .where("if(is_resident, crowd = resident_crowd, crowd = 0 OR crowd != resident_crowd)")
         .withColumn("own", F.expr("pmod(xxhash64(key), if(is_resident, across, down))"))
         .withColumn("other", F.expr("explode(sequence(0, if(is_resident, down, across) - 1))"))
         .withColumn("resident_block", F.expr("if(is_resident, own, other)"))
         .withColumn("visitor_block", F.expr("if(is_resident, other, own)"))
-        .drop("across", "down", "own", "other")
+        .drop("crowd", "across", "down", "own", "other")
     )
 
 
 def _link_reports(
     vectors: DataFrame, count: int, dimension: int, search: CosineSearch
 ) -> DataFrame:
-    index, visits = fit_index(vectors, count, dimension, search)
+    index = fit_index(vectors, count, dimension, search)
     listed = vectors.select("key", "copies", "embedding")
-    schema = listed.withColumn("cells", F.lit(None).cast("array<int>")).schema
-    planned = materialize(listed.mapInArrow(partial(_plan_visits, index, visits), schema))
-    cells_per_shelf = max(search.block_rows * index.size**2 // (2 * count), 1)
+    schema = f"{listed.schema.toDDL()}, cells array<int>, crowd long"
+    planned = materialize(listed.mapInArrow(partial(_plan_visits, index, search.threshold), schema))
+    cells_per_shelf = max(search.block_rows * index.grid.size**2 // (2 * count), 1)
     tiles = _tiles(planned, cells_per_shelf, search.block_rows)
-    return map_tiles(tiles, _TILE, partial(_verify_tile, search.threshold), LINK_REPORTS)
+    compared = map_tiles(tiles, _TILE, partial(_verify_tile, search.threshold), LINK_REPORTS)
+    if not len(index.centres):
+        return compared
+    members = planned.where("crowd > 0")
+    totals = F.sum("copies").alias("size"), F.min("key").alias("least")
+    crowds = materialize(members.groupBy("crowd").agg(*totals))
+    counted = lookup(members, crowds, ["crowd"], spread_by=["key"])
+    return compared.union(counted.selectExpr("key", "size - copies", "least"))
 
 
 def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:

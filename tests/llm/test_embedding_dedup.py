@@ -43,12 +43,14 @@ def test_the_traversal_visits_all_cells_from_the_nearest_to_the_farthest():
 def test_links_equal_brute_force_with_a_crowd_cut_into_tiles_and_odd_rows(large_spark):
     random = np.random.default_rng(1)
     loners = random.standard_normal((300, 24))
-    crowd = loners[0] + 0.05 * random.standard_normal((150, 24))
+    spread = np.repeat([0.05, 0.3], [150, 40])[:, None]
+    crowd = loners[0] + spread * random.standard_normal((190, 24))
     vectors = np.concatenate([loners, crowd, loners[1:20] * 3, loners[[20] * 30]])
     unusable = [None, [], [0.0] * 24, [None] + [1.0] * 23, [math.nan] * 24, [math.inf] * 24] * 2
     short = [(2_000, [3.0, 1.0, 0.0]), (None, [3.0, 0.0, 1.0]), *[(2_001, [-1e300, 0.0, 0.0])] * 2]
     rows = [*enumerate(vectors.tolist()), *enumerate(unusable, 1_000), *short]
-    result = near_duplicate_vectors(embeddings(large_spark, rows), CosineSearch(block_rows=16))
+    search = CosineSearch(recall=1.0, block_rows=16)
+    result = near_duplicate_vectors(embeddings(large_spark, rows), search)
     assert_same_rows(
         result.collect(),
         by_hand(vectors)
@@ -70,6 +72,12 @@ def test_pairs_just_above_the_threshold_reach_the_recall_and_none_below_is_linke
     assert len(found) >= CosineSearch().recall * len(expected)
 
 
+def test_a_flood_of_near_copies_is_counted_without_comparing_its_pairs(spark):
+    jitter = "transform(sequence(1, 8), axis -> axis + hash(id, axis) / 1e11) AS embedding"
+    result = near_duplicate_vectors(spark.range(60_000).selectExpr("id AS vec_id", jitter))
+    assert result.groupBy("n_links", "component_id").count().collect() == [(59_999, 0, 60_000)]
+
+
 def test_an_empty_table(spark):
     assert near_duplicate_vectors(embeddings(spark, [])).collect() == []
 
