@@ -22,9 +22,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spanloom.functions.records import union_all
+from spanloom.llm import links
 from spanloom.llm.buffers import runs
 from spanloom.llm.frames import id_of, row_key
-from spanloom.llm.links import LINK_REPORTS, collapse_copies, link_report, map_tiles, with_classes
+from spanloom.llm.links import LINK_REPORTS, link_report, map_tiles
 from spanloom.llm.multi_index import MultiIndex
 from spanloom.operators.graphs import least_connected
 from spanloom.operators.skew import lookup
@@ -39,7 +40,6 @@ _TILE = ["shelf", "resident_crowd", "resident_block", "visitor_block"]
 _VECTORS_PER_CELL = 32
 _MAX_CODEBOOK_SIZE = 4_096
 _ROWS_PER_PRODUCT = 256
-_MAX_CROWDS = 64
 
 # Sampled vectors on which the visits are tuned and among which crowds are sought.
 _TUNING_VECTORS = 2_048
@@ -121,15 +121,9 @@ def _brute_force(
 
 def _crowd_centres(units: np.ndarray, count: int, search: CosineSearch) -> np.ndarray:
     """The centres of the largest groups of near copies that a sample of ``count`` vectors shows."""
-    near, centres = units @ units.T >= search.threshold, []
-    worth_counting = max(3, search.block_rows / _VISITORS_PER_RESIDENT * len(units) / count)
-    while len(centres) < _MAX_CROWDS:
-        members = np.flatnonzero(near[near.sum(axis=1).argmax()])
-        if len(members) < worth_counting:
-            break
-        centres.append(units[members].mean(axis=0))
-        near[:, members] = False
-    return _unit(np.reshape(centres, (-1, units.shape[1])))
+    worth_counting = search.block_rows / _VISITORS_PER_RESIDENT * len(units) / count
+    groups = links.largest_groups(units @ units.T >= search.threshold, worth_counting)
+    return _unit(np.reshape([units[group].mean(axis=0) for group in groups], (-1, units.shape[1])))
 
 
 def fit_index(vectors: DataFrame, count: int, dimension: int, search: CosineSearch) -> FittedIndex:
@@ -264,13 +258,7 @@ def _link_reports(
     cells_per_shelf = max(search.block_rows * index.grid.size**2 // (2 * count), 1)
     tiles = _tiles(planned, cells_per_shelf, search.block_rows)
     compared = map_tiles(tiles, _TILE, partial(_verify_tile, search.threshold), LINK_REPORTS)
-    if not len(index.centres):
-        return compared
-    members = planned.where("crowd > 0")
-    totals = F.sum("copies").alias("size"), F.min("key").alias("least")
-    crowds = materialize(members.groupBy("crowd").agg(*totals))
-    counted = lookup(members, crowds, ["crowd"], spread_by=["key"])
-    return compared.union(counted.selectExpr("key", "size - copies", "least"))
+    return compared.union(links.crowd_reports(planned)) if len(index.centres) else compared
 
 
 def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -293,14 +281,14 @@ def near_duplicate_vectors(vectors: DataFrame, search: CosineSearch = CosineSear
         F.when(usable, digest).alias("digest"),
         "embedding",
     )
-    originals = collapse_copies(rows)
+    originals = links.collapse_copies(rows)
     dimensions = originals.groupBy(F.size("embedding")).count().where("count > 1").collect()
     reports = [
         _link_reports(originals.where(F.size("embedding") == dimension), count, dimension, search)
         for dimension, count in dimensions
     ]
     reports = union_all(reports or [vectors.sparkSession.createDataFrame([], LINK_REPORTS)])
-    classes = with_classes(rows.drop("embedding"), originals, reports)
+    classes = links.with_classes(rows.drop("embedding"), originals, reports)
     discard(originals)
     return classes.select(
         id_of("key").alias("vec_id"), "n_links", id_of("class_key").alias("component_id")

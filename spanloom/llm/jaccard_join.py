@@ -3,35 +3,25 @@
 Exact copies are collapsed, and :mod:`spanloom.llm.chosen_paths` sorts the rest into leaves. A leaf
 is compared by brute force, in tiles of bounded size if it is large: first on sketches, to learn
 whose texts are needed, and then exactly, on whole texts. A pair that shares several leaves is
-judged only in the first, so links can be counted where they are found.
+judged only in the first, so links can be counted where they are found. The pairs within a large
+crowd of close copies are certain, and are counted without being compared.
 """
 
 import math
-import string
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.llm.buffers import (
-    GOLDEN,
-    mix,
-    offsets_of,
-    ranges,
-    raw_bytes,
-    runs,
-    text_slices,
-    word_hashes,
-)
+from spanloom.llm import links
+from spanloom.llm.buffers import raw_bytes, runs, text_slices
 from spanloom.llm.chosen_paths import SKETCH_TOKENS, PathSearch, find_leaves
 from spanloom.llm.frames import id_of, never_broadcast, restore, row_key, set_aside, text_or_empty
-from spanloom.llm.links import LINK_REPORTS, collapse_copies, link_report, map_tiles, with_classes
+from spanloom.llm.links import LINK_REPORTS, link_report, map_tiles
+from spanloom.llm.shingles import find_crowds, shingle_hashes, sketches
 from spanloom.operators.graphs import least_connected
 from spanloom.operators.skew import salted_join
 from spanloom.shipping import ship_with_tasks
@@ -48,38 +38,6 @@ _BLOCK_SHINGLES = 2**19
 _COLUMNS_PER_PRODUCT = 2_048
 
 
-def _shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every ``width`` consecutive words, or of all if a text has fewer, and offsets."""
-    words, offsets = word_hashes(texts, string.whitespace.encode())
-    counts = np.diff(offsets)
-    counts = np.maximum(counts - width + 1, np.minimum(counts, 1))
-    padded = np.insert(words, np.repeat(offsets[1:], width), 0)
-    hashes = np.zeros(len(padded) - width, np.uint64)
-    for step in range(width):
-        hashes = hashes * GOLDEN + padded[step : step + len(hashes)]
-    starts = ranges(offsets[:-1] + width * np.arange(len(texts)), counts)
-    return mix(hashes[starts]), offsets_of(counts)
-
-
-def _sketch(width: int, seed: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    orders = np.random.default_rng(seed).integers(2**64, size=SKETCH_TOKENS, dtype=np.uint64) | 1
-    for batch in text_slices(batches):
-        shingles, offsets = _shingles(batch["text"], width)
-        worded = np.diff(offsets) > 0
-        least = [np.minimum.reduceat(shingles * order, offsets[:-1][worded]) for order in orders]
-        tokens = np.zeros((len(batch), SKETCH_TOKENS), np.uint16)
-        tokens[worded] = np.stack(least, axis=1).astype(np.uint16)
-        digests = [xxhash.xxh3_128_digest(shingles[a:b]) for a, b in pairwise(offsets.tolist())]
-        yield pa.record_batch(
-            {
-                "key": batch["key"],
-                "digest": pa.array(digests, pa.binary(), mask=~worded),
-                "n_shingles": np.diff(offsets),
-                "sketch": [row.tobytes() for row in tokens],
-            }
-        )
-
-
 def _sides(tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
     """The rows of a tile's two blocks, which are the same on the diagonal."""
     block = tile["block"].to_numpy()
@@ -129,7 +87,7 @@ def _screen_tile(min_agreement: int, tile: pa.RecordBatch) -> pa.RecordBatch:
 
 def _verify_tile(width: int, threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
     left, right = _sides(tile)
-    parts = [_shingles(part["text"], width) for part in text_slices([tile])]
+    parts = [shingle_hashes(part["text"], width) for part in text_slices([tile])]
     counts = np.concatenate([np.diff(offsets) for _, offsets in parts])
     shingles = np.concatenate([hashes for hashes, _ in parts])
     common, sizes = _overlaps(tile, np.repeat(np.arange(len(tile)), counts), shingles)
@@ -143,16 +101,31 @@ def _verify_tile(width: int, threshold: float, tile: pa.RecordBatch) -> pa.Recor
 
 
 def _tiles(sets: DataFrame, leaves: DataFrame, block_rows: int) -> DataFrame:
-    """Each set once for every tile that it is in: a leaf has one for every two of its blocks."""
+    """Each set once for every tile that it is in: a leaf has one for every two of its blocks.
+
+    The members of a ``crowd`` have blocks of their own, and no tile pairs two of those.
+    """
     members = materialize(never_broadcast(leaves).join(sets, "key"))
     members = members.select("*", F.posexplode("leaves").alias("pos", "leaf"))
     share = F.greatest(F.lit(math.ceil(_BLOCK_SHINGLES / block_rows)), F.col("n_shingles"))
     needed = F.ceil(F.sum(F.least(share, F.lit(_BLOCK_SHINGLES))) / _BLOCK_SHINGLES)
-    blocks = materialize(members.groupBy("leaf").agg(needed.cast("int").alias("blocks")))
+    blocks = materialize(
+        members.groupBy("leaf", "crowd")
+        .agg(needed.alias("blocks"))
+        .groupBy("leaf")
+        .agg(F.map_from_entries(F.collect_list(F.struct("crowd", "blocks"))).alias("blocks"))
+    )
+
+    def block_numbers(crowd: Column) -> Column:
+        first = F.shiftleft(crowd.key, 32)
+        is_compared = (crowd.key == 0) | (crowd.key != F.col("crowd"))
+        return F.when(is_compared, F.sequence(first, first + crowd.value - 1)).otherwise(F.array())
+
+    others = F.flatten(F.transform(F.map_entries("blocks"), block_numbers))
     return (
         salted_join(members, blocks, ["leaf"], spread_by=["key"])
-        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", F.expr("shiftleft(crowd, 32) + pmod(xxhash64(key), blocks[crowd])"))
+        .withColumn("other", F.explode(others))
         .selectExpr(
             "leaf",
             "least(block, other) AS low_block",
@@ -170,19 +143,23 @@ def _classes(docs: DataFrame, shingle_words: int, search: PathSearch, block_rows
     if shingle_words < 1 or block_rows < 1:
         raise ValueError("shingle_words and block_rows must be positive")
     texts = docs.select(row_key().alias("key"), text_or_empty().alias("text"))
-    sketched = materialize(
-        texts.mapInArrow(
-            partial(_sketch, shingle_words, search.seed),
-            "key binary, digest binary, n_shingles long, sketch binary",
-        )
-    )
-    sets = collapse_copies(sketched)
-    tiles = _tiles(sets, find_leaves(sets, search), block_rows)
+    sketched = materialize(sketches(texts, shingle_words, search.seed))
+    sets = links.collapse_copies(sketched)
+    crowds = find_crowds(texts, sets, shingle_words, search, block_rows)
+    if crowds is None:
+        placed = sets.withColumn("crowd", F.lit(0).cast("long"))
+    else:
+        placed = materialize(sets.join(never_broadcast(crowds), "key", "left").fillna(0, "crowd"))
+
+    tiles = _tiles(placed, find_leaves(sets, search), block_rows)
     screen = partial(_screen_tile, search.min_agreement)
     needed = materialize(map_tiles(tiles, _TILE, screen, tiles.drop("sketch").schema))
     verify = partial(_verify_tile, shingle_words, search.threshold)
     with_texts = never_broadcast(needed).join(texts.dropDuplicates(["key"]), "key")
-    classes = with_classes(sketched, sets, map_tiles(with_texts, _TILE, verify, LINK_REPORTS))
+    reports = map_tiles(with_texts, _TILE, verify, LINK_REPORTS)
+    if crowds is not None:
+        reports = reports.union(links.crowd_reports(placed))
+    classes = links.with_classes(sketched, sets, reports)
     discard(sets)
     discard(needed)
     return classes
@@ -199,7 +176,7 @@ def near_duplicate_classes(
 
     Words are separated by ASCII white space and compared as written; a text with fewer than
     ``shingle_words`` is one shingle. Every link is verified on the whole texts. ``block_rows``
-    bounds a task's memory and changes no result.
+    bounds a task's memory.
 
     Returns one row per input row: ``doc_id``, ``n_links`` (other rows linked directly) and
     ``class_id`` (the least id reachable by links; null ids come last). A text without words, or a

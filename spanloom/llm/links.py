@@ -1,7 +1,8 @@
 """From the links that tasks find to one class per row, for both kinds of near-duplicate search.
 
 Links never leave a task as pairs. For each row that it links, a task reports how many links it
-found and one row of the same class, so even a crowd of near copies gives few rows.
+found and one row of the same class, so even a large group of near copies gives few rows. A *crowd*
+is a group whose members are known to link with each other, and is not compared at all.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from spanloom.llm.buffers import runs
 from spanloom.operators.graphs import connected_components
 from spanloom.operators.groups import map_whole_groups
-from spanloom.operators.skew import salted_join
+from spanloom.operators.skew import lookup, salted_join
 from spanloom.shipping import ship_with_tasks
 from spanloom.sources.scratch import materialize
 
@@ -23,6 +24,8 @@ ship_with_tasks(__name__)
 
 LINK_REPORTS = "key binary, n_links long, classmate binary"
 
+_MAX_CROWDS = 64
+
 
 def collapse_copies(rows: DataFrame) -> DataFrame:
     """One row for each non-null ``digest``, with its least ``key`` and its number of ``copies``.
@@ -59,6 +62,27 @@ def link_report(keys: pa.Array, n_links: np.ndarray, roots: np.ndarray) -> pa.Re
     return report.filter((n_links > 0) | (roots != np.arange(len(roots))))
 
 
+def largest_groups(near: np.ndarray, min_size: float) -> list[np.ndarray]:
+    """Disjoint groups of a sample, each ``near`` one of its rows, from the largest down."""
+    near, groups = near.copy(), []
+    while len(near) and len(groups) < _MAX_CROWDS:
+        members = np.flatnonzero(near[near.sum(axis=1).argmax()])
+        if len(members) < max(min_size, 3):
+            break
+        groups.append(members)
+        near[:, members] = False
+    return groups
+
+
+def crowd_reports(originals: DataFrame) -> DataFrame:
+    """The links within each ``crowd`` of the ``originals``; number 0 stands for none."""
+    members = originals.where("crowd > 0")
+    totals = F.sum("copies").alias("size"), F.min("key").alias("classmate")
+    crowds = materialize(members.groupBy("crowd").agg(*totals))
+    counted = lookup(members, crowds, ["crowd"], spread_by=["key"])
+    return counted.selectExpr("key", "size - copies AS n_links", "classmate")
+
+
 def with_classes(rows: DataFrame, originals: DataFrame, reports: DataFrame) -> DataFrame:
     """The ``key``, ``n_links`` and ``class_key``, the least reachable key, of all ``rows``.
 

@@ -72,6 +72,14 @@ def test_pairs_just_at_the_threshold_are_found_at_the_target_recall_and_none_bel
     assert len(linked) >= 2_000 * PathSearch().recall
 
 
+def test_a_flood_of_close_copies_is_counted_without_comparing_its_pairs(spark):
+    template = prose(random.Random(17), 60)
+    flood = spark.range(20_000).selectExpr("id AS doc_id", f"concat('{template} ', id) AS text")
+    fringe = spark.createDataFrame([(-1, f"{template} {'x y z ' * 9}")], flood.schema)
+    result = near_duplicate_classes(flood.union(fringe)).groupBy("n_links", "class_id").count()
+    assert result.collect() == [(20_000, -1, 20_001)]
+
+
 def test_deeper_runs_promise_less_and_more_runs_more():
     search = PathSearch()
     assert search.recall_after([]) == 0
