@@ -18,7 +18,7 @@ from spanloom.sources.scratch import materialize
 
 CAPACITY = 4_096
 
-# What is left after a cut in class k is in class k(k + 1) or higher, so few cuts are ever needed.
+# A cut in class k leaves about a k-th of the piece, so few cuts are ever needed.
 _MAX_CUTS = 6
 
 
@@ -28,13 +28,15 @@ def _id_bytes(token: int) -> bytes:
 
 def _boundaries(tokens: Column, capacity: int, max_padding: float) -> Column:
     """Where a document's pieces start, and where the last one ends."""
+    shortest_tail = max(int(max_padding * capacity / 3), 1)
 
     def cut_again(cuts: Column, _: Column) -> Column:
         last = F.element_at(cuts, -1)
         rest = F.greatest(tokens - last, F.lit(1))
-        next_slot = F.floor(capacity / (F.floor(capacity / rest) + 1)).cast("int")
+        longest_head = F.greatest(rest - shortest_tail, F.lit(1))
+        slot = F.floor(capacity / F.ceil(capacity / longest_head)).cast("int")
         fits = capacity % rest <= max_padding * capacity
-        return F.when(fits, cuts).otherwise(F.array_append(cuts, last + next_slot))
+        return F.when(fits, cuts).otherwise(F.array_append(cuts, last + slot))
 
     whole = F.sequence(F.lit(0), tokens - 1, F.lit(capacity))
     return F.array_append(F.aggregate(positions(F.lit(_MAX_CUTS)), whole, cut_again), tokens)
@@ -51,7 +53,8 @@ def cut_pieces(
     """Tokenize each ``text``, append ``end_id``, and cut the ids into pieces that pack well.
 
     Full sequences come off first. The rest stays whole if a sequence of its like would be padded
-    by at most ``max_padding``; otherwise the largest piece of the next class comes off, and so on.
+    by at most ``max_padding``; otherwise the largest piece comes off that fills a slot exactly and
+    leaves more than a scrap, and so on.
 
     Returns a row per piece: its ``start`` among the document's ids, ``length``, ``token_ids``
     (little-endian 32-bit values), ``doc_tokens`` and a ``piece_hash``. Other columns than ``text``
