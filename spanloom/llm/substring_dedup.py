@@ -159,13 +159,15 @@ def _distinct_passages(texts: DataFrame, candidates: DataFrame) -> DataFrame:
         .toDF("key", "wanted")
     )
 
-    def cut_out(one: Column) -> Column:
-        text = F.substring("text", one.start + 1, one.length).alias("text")
+    def cut_out(data: Column, one: Column) -> Column:
+        text = F.substring(data, one.start + 1, one.length).alias("text")
         return F.struct(*(one[name].alias(name) for name in ("passage", "anchor", "copies")), text)
 
     distinct_texts = texts.select("key", "text").dropDuplicates(["key"])
     sources = distinct_texts.join(never_broadcast(wanted), "key")
-    return materialize(sources.select(F.inline(F.transform("wanted", cut_out))))
+    # Every read of a binary column copies it, which for a long text must not happen per passage.
+    cut = bind(F.col("text"), lambda data: F.transform("wanted", lambda one: cut_out(data, one)))
+    return materialize(sources.select(F.inline(cut)))
 
 
 def _repeated_spans(

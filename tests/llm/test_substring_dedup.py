@@ -80,6 +80,13 @@ def test_removal_equals_brute_force_even_when_crowded_anchors_are_dealt_again(la
     assert_passed_through(result)
 
 
+def test_a_copy_of_a_very_long_text_goes_from_both(spark):
+    text = prose(random.Random(18), 300_000)
+    docs = documents(spark, [(1, f"<{text}>"), (2, f"({text})")])
+    result = remove_repeated_substrings(docs).select("doc_id", "text")
+    assert dict(result.collect()) == {1: "<>", 2: "()"}
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
 
