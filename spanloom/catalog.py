@@ -6,7 +6,7 @@ from collections.abc import Callable
 from spanloom.analytics import queries as analytics_queries
 from spanloom.calltrees import queries as calltree_queries
 from spanloom.models import queries as model_queries
-from spanloom.plans import archive, incremental, reconstruction, translation, viewer
+from spanloom.plans import archive, incremental, reconstruction, retention, translation, viewer
 from spanloom.plans import queries as batch_queries
 from spanloom.streaming import (
     brokers,
@@ -43,6 +43,8 @@ BATCH_JOBS: dict[str, Callable] = {
     "export-viewer": viewer.export_for_viewer,
     "load-traces": incremental.load_trace_updates,
     "load-spans": incremental.load_spans,
+    "store-spans": retention.store_span_log,
+    "expire": retention.expire_span_store,
 }
 
 LIVE_JOBS: dict[str, Callable] = {

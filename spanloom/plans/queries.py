@@ -14,11 +14,20 @@ from spanloom.functions.text import hex_id, span_text, spans_text
 from spanloom.functions.time import epoch_ns, join_ns
 from spanloom.operators import changelog, event_time, lateness, report, traces
 from spanloom.operators.history import fragment_history
-from spanloom.plans import archive, incremental, reconstruction, translation, viewer, views
+from spanloom.plans import (
+    archive,
+    incremental,
+    reconstruction,
+    retention,
+    translation,
+    viewer,
+    views,
+)
 from spanloom.settings import LENIENT_KEYS, Windowing
 from spanloom.sources.layouts import nested_trace_records
 from spanloom.sources.logs import read_spans, read_table, table_path
 from spanloom.sources.scratch import new_folder
+from spanloom.sources.span_store import SpanStore
 
 INCREMENTAL_LOADS = 3
 
@@ -270,6 +279,14 @@ def merge_late_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def expire_whole_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The span store after deleting the traces that got no span in its last hour."""
+    store = SpanStore(spark, new_folder(spark))
+    retention.append_log(store, read_table(spark, data_dir, "span_log"), INCREMENTAL_LOADS)
+    retention.expire_traces(store)
+    return views.flat_spans(store.read(), "seq", "hour_ms")
+
+
 def export_viewer_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw spans, exported as JSON for a trace viewer and read back."""
     tags = F.transform(

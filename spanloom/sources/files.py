@@ -25,6 +25,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in system.globStatus(location) or ()]
 
 
+def usage(spark: SparkSession, path: str) -> tuple[int, int]:
+    """The number of files below a folder, and their bytes."""
+    system, location = _locate(spark, path)
+    summary = system.getContentSummary(location)
+    return summary.getFileCount(), summary.getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents, unless they exist."""
     system, location = _locate(spark, path)
