@@ -23,8 +23,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from spanloom.llm.buffers import runs
 from spanloom.llm.frames import text_or_empty
 from spanloom.llm.tokenizing import broadcast_vocabulary
-from spanloom.operators.running import BEFORE_ROW, Running, with_running
+from spanloom.operators.running import BEFORE_ROW, WHOLE_GROUP, Running, with_running
 from spanloom.shipping import ship_with_tasks
+from spanloom.sources.scratch import materialize
 
 ship_with_tasks(__name__)
 
@@ -57,11 +58,24 @@ _FORMATTED = pa.schema(
     {
         "conv_id": pa.int64(),
         "part": pa.int64(),
+        "is_last": pa.bool_(),
         "input_ids": pa.list_(pa.int32()),
         "loss_mask": pa.list_(pa.bool_()),
         "formatted": pa.string(),
     }
 )
+_DECODED = pa.schema(
+    {
+        "conv_id": pa.int64(),
+        "part": pa.int64(),
+        "is_last": pa.bool_(),
+        "n_turns": pa.int64(),
+        "turns": pa.string(),
+        "loss_chars": pa.int64(),
+        "loss": pa.string(),
+        "formatted_chars": pa.int64(),
+    }
+)
 _DIGESTS = pa.schema(
     {
         "conv_id": pa.int64(),
@@ -153,13 +167,13 @@ def _format_parts(
 ) -> Iterator[pa.RecordBatch]:
     codec = ChatCodec(vocabulary.value)
 
-    def formatted(conv_id: pa.Scalar, part: pa.Scalar, turns: pa.Scalar) -> tuple:
-        pairs = ((turn["role"], turn["text"]) for turn in turns.as_py())
-        ids = codec.encode(pairs, opens=part.as_py() == 0)
+    def formatted(row: tuple[pa.Scalar, ...]) -> tuple:
+        conv_id, part, is_last, turns = (value.as_py() for value in row)
+        ids = codec.encode(((turn["role"], turn["text"]) for turn in turns), opens=part == 0)
         mask = codec.loss_mask(ids, learn_stop=learn_stop)
-        return conv_id.as_py(), part.as_py(), ids, mask, codec.render(ids)
+        return conv_id, part, is_last, ids, mask, codec.render(ids)
 
-    return _as_batches((formatted(*row) for row in _rows(batches)), _FORMATTED)
+    return _as_batches(map(formatted, _rows(batches)), _FORMATTED)
 
 
 def format_conversations(
@@ -174,8 +188,8 @@ def format_conversations(
     Returns ``conv_id``, ``part``, ``input_ids``, ``loss_mask`` and the ``formatted`` text. The mask
     covers the assistant's contents, and with ``learn_stop`` the marker that ends them. So that no
     row is unbounded, a conversation of over ``part_chars`` continues, between turns, in rows of a
-    higher ``part``; put together in that order they are the whole. ``vocabulary_file`` holds the
-    ranks of a byte-level vocabulary.
+    higher ``part``, up to the one that ``is_last``; put together in that order they are the whole.
+    ``vocabulary_file`` holds the ranks of a byte-level vocabulary.
 
     A null text or role is empty, and a role that the template lacks is spelled out. Null turns come
     last, ties go by role and text, and a repeated row is a repeated turn. Rows without a
@@ -190,12 +204,14 @@ def format_conversations(
         F.struct(number, role, text).alias("turn"),
     )
     chars = F.length("turn.role") + F.length("turn.text") + 1
-    placed = with_running(rows, ["conversation"], "turn", before=Running("sum", chars, BEFORE_ROW))
-    placed = placed.withColumn("part", F.expr(f"coalesce(before, 0) div {part_chars}"))
+    before, total = (Running("sum", chars, frame) for frame in (BEFORE_ROW, WHOLE_GROUP))
+    placed = with_running(rows, ["conversation"], "turn", before=before, total=total)
+    ends = F.coalesce("before", F.lit(0)) + chars == F.col("total")
     parts = (
-        placed.groupBy("conversation", "part")
-        .agg(F.sort_array(F.collect_list("turn")).alias("turns"))
-        .selectExpr("conversation[0] AS conv_id", "part", "turns")
+        placed.withColumn("part", F.expr(f"coalesce(before, 0) div {part_chars}"))
+        .groupBy("conversation", "part")
+        .agg(F.bool_or(ends).alias("is_last"), F.sort_array(F.collect_list("turn")).alias("turns"))
+        .selectExpr("conversation[0] AS conv_id", "part", "is_last", "turns")
     )
     vocabulary = broadcast_vocabulary(turns.sparkSession, vocabulary_file)
     return parts.mapInArrow(
@@ -203,27 +219,35 @@ def format_conversations(
     )
 
 
-def _digest_conversations(
+def _decode_parts(
     vocabulary: Broadcast, batches: Iterator[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     codec = ChatCodec(vocabulary.value)
 
-    def digests(conv_id: int | None, parts: Iterator[tuple]) -> tuple:
-        all_turns, all_loss = hashlib.sha256(), hashlib.sha256()
+    def decoded(row: tuple[pa.Scalar, ...]) -> tuple:
+        ids, mask = (one.values.to_numpy(zero_copy_only=False) for one in row[-2:])
+        turns = [f"{role}\n{content}\n" for role, content in codec.turns(ids)]
+        learned = codec.masked_text(ids, mask)
+        place = (value.as_py() for value in row[:-2])
+        return *place, len(turns), "".join(turns), len(learned), learned, len(codec.render(ids))
+
+    return _as_batches(map(decoded, _rows(batches)), _DECODED)
+
+
+def _digest_conversations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def digests(conv_id: int | None, parts: Iterator[dict]) -> tuple:
+        turns, loss = hashlib.sha256(), hashlib.sha256()
         n_turns = loss_chars = formatted_chars = 0
-        for _, *lists in parts:
-            ids, mask = (one.values.to_numpy(zero_copy_only=False) for one in lists)
-            for role, content in codec.turns(ids):
-                all_turns.update(f"{role}\n{content}\n".encode())
-                n_turns += 1
-            learned = codec.masked_text(ids, mask)
-            all_loss.update(learned.encode())
-            loss_chars += len(learned)
-            formatted_chars += len(codec.render(ids))
-        loss = loss_chars, all_loss.hexdigest()
-        return conv_id, n_turns, all_turns.hexdigest(), *loss, formatted_chars
-
-    conversations = groupby(_rows(batches), lambda row: row[0].as_py())
+        for part in parts:
+            turns.update(part["turns"].encode())
+            loss.update(part["loss"].encode())
+            n_turns += part["n_turns"]
+            loss_chars += part["loss_chars"]
+            formatted_chars += part["formatted_chars"]
+        return conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars
+
+    parts = (part for batch in batches for part in batch.to_pylist())
+    conversations = groupby(parts, lambda part: part["conv_id"])
     return _as_batches((digests(*conversation) for conversation in conversations), _DIGESTS)
 
 
@@ -232,12 +256,21 @@ def read_back(formatted: DataFrame, *, vocabulary_file: str = VOCABULARY_FILE) -
 
     Returns per ``conv_id``: ``n_turns``, ``turns_sha256`` (of role, line feed, content and line
     feed, per turn), ``loss_chars`` and ``loss_sha256`` (of the unescaped text under the mask), and
-    ``formatted_chars``. A conversation's parts stream through the digests one at a time.
+    ``formatted_chars``. Parts are decoded where they lie. Only the texts of a conversation with
+    several parts move, to stream through its digests one at a time.
     """
     vocabulary = broadcast_vocabulary(formatted.sparkSession, vocabulary_file)
-    return (
-        formatted.repartition("conv_id")
+    is_whole, texts = (F.col("part") == 0) & F.col("is_last"), ("turns", "loss")
+    parts = materialize(
+        formatted.select("conv_id", "part", "is_last", "input_ids", "loss_mask")
+        .mapInArrow(partial(_decode_parts, vocabulary), from_arrow_schema(_DECODED))
+        .withColumns({f"{name}_sha256": F.when(is_whole, F.sha2(name, 256)) for name in texts})
+        .withColumns({name: F.when(~is_whole, F.col(name)) for name in texts})
+    )
+    continued = (
+        parts.where(~is_whole)
+        .repartition("conv_id")
         .sortWithinPartitions("conv_id", "part")
-        .select("conv_id", "input_ids", "loss_mask")
-        .mapInArrow(partial(_digest_conversations, vocabulary), from_arrow_schema(_DIGESTS))
+        .mapInArrow(_digest_conversations, from_arrow_schema(_DIGESTS))
     )
+    return parts.where(is_whole).select(*_DIGESTS.names).union(continued)

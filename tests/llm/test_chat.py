@@ -68,7 +68,9 @@ def test_odd_and_endless_conversations_are_read_back_whole(either_spark):
     rows += [(3, 0, "assistant", "x" * 60_000 + " " * 60_000)]
     turns = either_spark.createDataFrame(rows, TURN_COLUMNS).withColumn("part", F.lit("clashing"))
     formatted = chat.format_conversations(turns.coalesce(3), part_chars=1_000)
-    assert formatted.where("conv_id = 1").count() > 10
+    endless = sorted(formatted.where("conv_id = 1").select("part", "is_last").collect())
+    assert len(endless) > 10
+    assert [row for row in endless if row.is_last] == endless[-1:]
     digests = chat.read_back(formatted).drop("formatted_chars").collect()
     assert_same_rows(digests, list(digests_by_hand(rows)))
 
