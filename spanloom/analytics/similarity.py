@@ -8,11 +8,11 @@ costing quadratic work:
   applied to whole shelves. A crowd whose core is too small to make a match is never paired up.
 * One match is enough, so a pattern first tries the few most common of each shelf. That settles a
   crowd whose core is large enough. Only the patterns still unmatched try further candidates.
-* A large shelf is split by MinHash bands, and a pattern meets only those that share one with it.
-  That misses a pair at the threshold about once in 10,000 times, and closer pairs more rarely.
+* On a large shelf, patterns are cut into more parts than a match has differences, so that it
+  equals one of them (Deng et al., "An Efficient Partition Based Method for Exact Set Similarity
+  Joins", 2015). A pattern meets only those that share a part with it, which misses no match either.
 """
 
-import math
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -29,10 +29,6 @@ _SHELF = ("token", "offer_size", "offer_skipped")
 _FIRST_TRIES = 4
 _LARGE_SHELF = 256
 
-# The chances that a pair at the threshold shares a given band, and that it shares none.
-_BAND_CHANCE = 0.4
-_MISS_CHANCE = 1e-4
-
 
 def _rare_operation_index(patterns: DataFrame, threshold: Fraction) -> DataFrame:
     """List each pattern under its rarest operations: enough that any match shares one of them.
@@ -77,17 +73,27 @@ def _promising_shelves(index: DataFrame, offers: DataFrame, threshold: Fraction)
     )
 
 
-def _bands(patterns: DataFrame, threshold: Fraction) -> DataFrame:
-    """Each pattern's ``bands``: hashes of a few MinHash values each."""
-    width = max(1, int(math.log(_BAND_CHANCE, min(threshold, 0.9))))
-    count = math.ceil(math.log(_MISS_CHANCE, 1 - min(threshold, 0.9) ** width))
-    minima = (
-        ", ".join(f"min(hash(token, {band}, {row}))" for row in range(width))
-        for band in range(count)
+def _by_part(entries: DataFrame, patterns: DataFrame, threshold: Fraction) -> DataFrame:
+    """Each entry once for every part of its pattern, with a hash of that ``part``.
+
+    There is one part more than the operations in which a match can differ from an offer.
+    """
+    may_differ = (1 - threshold) / threshold
+    parts = f"int(offer_size * {may_differ.numerator} div {may_differ.denominator} + 1)"
+    entries = entries.withColumn("parts", F.expr(parts))
+    part_hash = "xxhash64(part, filter(tokens, token -> pmod(token, parts) = part))"
+    tokens = F.transform("operation_names", lambda name: F.xxhash64(name)).alias("tokens")
+    cuts = (
+        entries.select("pattern_id", "parts")
+        .distinct()
+        .join(patterns.select("pattern_id", tokens), "pattern_id")
+        .withColumn("hashes", F.expr(f"transform(sequence(0, parts - 1), part -> {part_hash})"))
+    )
+    return materialize(
+        entries.join(cuts, ["pattern_id", "parts"])
+        .withColumn("part", F.explode_outer("hashes"))
+        .drop("parts", "tokens", "hashes")
     )
-    bands = F.array(*(F.expr(f"xxhash64({values})") for values in minima))
-    tokens = F.explode(F.transform("operation_names", lambda name: F.xxhash64(name)))
-    return patterns.withColumn("token", tokens).groupBy("pattern_id").agg(bands.alias("bands"))
 
 
 def _best_matches(
@@ -138,16 +144,10 @@ def near_matches(
     )
     found = [quick, _best_matches(unmatched.where(~is_large), offers, patterns, threshold)]
     if measured["on_large_shelves"]:
-        bands = materialize(_bands(patterns, threshold))
-
-        def by_band(entries: DataFrame) -> DataFrame:
-            banded = materialize(entries.join(bands, "pattern_id"))
-            return banded.withColumn("band", F.explode("bands")).drop("bands")
-
-        searched = materialize(unmatched.where(is_large).select(*_SHELF).distinct())
+        sought = unmatched.where(is_large).drop("skipped", "best_rank", "offers")
+        searched = materialize(sought.select(*_SHELF).distinct())
         shelved = lookup(offers, searched, _SHELF, "left_semi", spread_by=["offer_rank"])
-        shelved = by_band(shelved.select("*", "offer_rank.pattern_id")).drop("pattern_id")
-        sought = by_band(unmatched.where(is_large))
-        meet_on = [*_SHELF, "band"]
-        found.append(_best_matches(sought, materialize(shelved), patterns, threshold, meet_on))
+        shelved = _by_part(shelved.select("*", "offer_rank.pattern_id"), patterns, threshold)
+        sides = _by_part(sought, patterns, threshold), shelved.drop("pattern_id")
+        found.append(_best_matches(*sides, patterns, threshold, [*_SHELF, "part"]))
     return union_all(found)

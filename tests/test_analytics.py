@@ -61,7 +61,7 @@ def test_matches_are_found_in_a_crowd_whose_core_is_only_just_too_small(spark):
     assert_every_pattern_is_matched(near_matches(span_frame(spark, records)).collect(), records)
 
 
-def test_matches_are_found_on_shelves_that_are_split_by_bands(spark):
+def test_matches_are_found_on_shelves_that_are_split_by_parts(spark):
     rng, records = random.Random(13), []
     for trace in range(600):
         operations = rng.sample(range(40), 10)
