@@ -25,9 +25,9 @@ BASE = {
 }
 
 
-def base_spans(text):
+def base_spans(text, whole_matches=False):
     found = [
-        (kind, *match.span(group))
+        (kind, *match.span(0 if whole_matches else group))
         for kind, (pattern, group, least) in BASE.items()
         for match in pattern.finditer(text or "")
         if len(match[group]) >= least
@@ -94,7 +94,7 @@ def test_an_empty_table(spark):
 
 def test_the_query_equals_brute_force_without_python_or_a_shuffle(spark, sample_dir):
     def expected(doc):
-        spans = base_spans(doc["text"])
+        spans = base_spans(doc["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, span)) for span in spans)
         counts = (sum(span[0] == kind for span in spans) for kind in BASE)
         return doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest()
@@ -103,3 +103,16 @@ def test_the_query_equals_brute_force_without_python_or_a_shuffle(spark, sample_
     docs = pq.read_table(f"{sample_dir}/documents.parquet").to_pylist()
     assert_same_rows(found.drop("spans").collect(), list(map(expected, docs)))
     assert not re.search("Python|Arrow|Exchange", plan_of(found))
+
+
+def test_the_query_reports_an_assignment_from_its_name_on(spark, tmp_path):
+    cases = {
+        "😀 PassWord = 'hunter22'": "assign:2:22",
+        f"api_key:{'ab' * 12}": "assign:0:32,hex:8:32",
+        "token=short": "",
+    }
+    documents(spark, enumerate(cases)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.secrets_found(spark, str(tmp_path)).sort("doc_id")
+    assert found.select("spans", "base_sha256").collect() == [
+        (spans, hashlib.sha256(spans.encode()).hexdigest()) for spans in cases.values()
+    ]
