@@ -54,6 +54,10 @@ def test_the_budget_is_met_as_closely_as_any_subset_can(histogram, share):
     assert abs(lengths @ chosen - budget) == min(abs(total - budget) for total in sums)
 
 
+def test_a_budget_between_multiples_of_the_common_divisor_gets_the_nearer_sum():
+    assert fit_budget(np.array([52, 56]), np.array([3, 5]), 81).tolist() == [2, 0]
+
+
 def test_a_budget_of_trillions_is_met_exactly_with_the_same_share_of_every_length():
     lengths = np.arange(50, 20_000)
     counts = 10**12 // lengths**2
