@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spanloom.functions.time import DAY_MS, HOUR_MS, MINUTE_MS, floor_to, period_ms, whole_ms
@@ -19,34 +19,36 @@ GRAINS_MS = {"minute": MINUTE_MS, "hour": HOUR_MS, "day": DAY_MS}
 _SKETCH_BITS = 14
 
 
+def _paths(name: Column) -> Column:
+    """Every leading run of the segments of a dotted name, shortest first."""
+    return F.transform(
+        F.split(name, r"\."),
+        lambda _, index: F.call_function("substring_index", name, F.lit("."), index + 1),
+    )
+
+
 def code_tree(spans: DataFrame) -> DataFrame:
     """The load on every package, class and method of each app, read off the operation names."""
-    paths = """
-        posexplode(transform(
-            split(operation_name, '[.]'),
-            (_, index) -> substring_index(operation_name, '.', index + 1)
-        )) AS (index, path)
-    """
     named = spans.where("operation_name != ''")
-    node = ["app_name", "path", "index"]
+    node = ["app_name", "path"]
     load = (
         named.groupBy("app_name", "operation_name")
         .agg(F.count("*").alias("spans"), F.sum("request_count").alias("requests"))
-        .selectExpr("*", paths)
-        .groupBy(*node)
+        .select("*", F.posexplode(_paths(F.col("operation_name"))).alias("index", "path"))
+        .groupBy(*node, "index")
         .agg(
             F.sum("spans").alias("spans"),
             F.sum("requests").alias("requests"),
             F.count("*").alias("operations"),
         )
     )
-    # With a trace's operations in one place, its paths are made distinct before any shuffle.
+    # A trace's paths are made distinct within its own row. A task then keeps one counter per node
+    # of the tree, and no entry per trace and node.
+    own_paths = F.array_distinct(F.flatten(F.transform("operation_names", _paths)))
     reach = (
         named.groupBy("app_name", "trace_id")
         .agg(F.collect_set("operation_name").alias("operation_names"))
-        .selectExpr("app_name", "trace_id", "explode(operation_names) AS operation_name")
-        .selectExpr("app_name", "trace_id", paths)
-        .distinct()
+        .select("app_name", F.explode(own_paths).alias("path"))
         .groupBy(*node)
         .agg(F.count("*").alias("traces"))
     )

@@ -2,18 +2,20 @@
 
 import math
 import random
+import re
 from collections import Counter, defaultdict
 from fractions import Fraction
 
 import pytest
 
 from spanloom.analytics import requests
-from spanloom.analytics.load import GRAINS_MS
+from spanloom.analytics.load import GRAINS_MS, code_tree
 from spanloom.analytics.similarity import near_matches
 from tests.support import by_hand
 from tests.support.answers import answer_of
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import MS, rows_in, span, span_frame
+from tests.support.sessions import plan_of
 
 
 def true_matches(found):
@@ -121,3 +123,18 @@ def test_sampled_traces_are_stored_whole_and_leading_zeros_do_not_matter(spark,
     assert 160 <= len(kept) <= 240
     stored = Counter(rows_in(tmp_path / requests.SAMPLED_SPANS, "trace_id", "weight"))
     assert stored == {(row.trace_id, 10): 2 for row in kept}
+
+
+def test_the_code_tree_counts_traces_without_a_group_per_trace_and_path(spark):
+    calls = [("t", "a.b"), ("t", "a.b"), ("t", "a..c"), ("u", "a"), ("u", "."), ("u", "")]
+    tree = code_tree(span_frame(spark, [span(trace, name, 0) for trace, name in calls]))
+    groupings = re.findall(r"Keys \[\d+\]: (.*)", plan_of(tree))
+    assert groupings and not any("trace_id" in keys and "path" in keys for keys in groupings)
+    assert sorted(tree.select("path", "depth", "spans", "operations", "traces").collect()) == [
+        ("", 1, 1, 1, 1),
+        (".", 2, 1, 1, 1),
+        ("a", 1, 4, 3, 2),
+        ("a.", 2, 1, 1, 1),
+        ("a..c", 3, 1, 1, 1),
+        ("a.b", 2, 2, 1, 1),
+    ]
