@@ -6,17 +6,20 @@ versions that they show. Span lists are put together from these last.
 """
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spanloom.functions.records import gather_by, union_all
+from spanloom.functions.records import union_all
 from spanloom.functions.time import floor_to
 from spanloom.operators import report
-from spanloom.operators.history import call_versions, slice_keys
-from spanloom.operators.running import WHOLE_GROUP, Running, with_running
+from spanloom.operators.history import call_versions, fragment_history, slice_keys
+from spanloom.operators.running import WHOLE_GROUP, Running, with_running, with_running_whole
+from spanloom.operators.skew import deal_out, hot_keys
 from spanloom.operators.traces import FRAGMENT, SHAPE_GROUP, single_calls
 from spanloom.sources.layouts import stored_span, trace_records
+from spanloom.sources.sizes import is_small, reusable
 
 _FRAGMENT_STATE = ("seq", "append_time", "trace_id", "start_ns", "end_ms", "duration_ns")
 
@@ -24,9 +27,22 @@ _FRAGMENT_STATE = ("seq", "append_time", "trace_id", "start_ns", "end_ms", "dura
 # one task gathers to this number plus the fragment's distinct operations.
 _BLOCK_STEPS = 32
 
+# A window is replayed in one task if it has at most this many times the rows of a hot key.
+_WINDOW_ALLOWANCE = 4
+
+
+class Replayed(NamedTuple):
+    """The :func:`reduced_update_blocks` of some spans, and the :func:`shape_tallies` after them."""
+
+    blocks: DataFrame
+    tallies: DataFrame
+
 
 def _blocks(history: DataFrame, update: Column) -> DataFrame:
-    """Gather each block's ``update`` values, and the versions they show."""
+    """Gather each block's ``update`` values, and the versions they show.
+
+    This needs no shuffle if each slice of ``history`` lies in one task.
+    """
     first_block, last_block = (f"({name} - 1) div {_BLOCK_STEPS}" for name in ("step", "last_step"))
     made_here = F.expr(f"is_update AND {first_block} = block")
     own_update = F.when(made_here, F.struct("step", update.alias("fields")))
@@ -36,7 +52,7 @@ def _blocks(history: DataFrame, update: Column) -> DataFrame:
         .withColumn("block", F.expr(f"explode(sequence({first_block}, {last_block}))"))
         .select(*keys, "step", "last_step", "call", own_update.alias("update"))
     )
-    return gather_by(in_blocks, *keys).agg(
+    return in_blocks.groupBy(*keys).agg(
         F.collect_list(F.struct("step", "last_step", "call")).alias("versions"),
         F.collect_list("update").alias("updates"),
     )
@@ -140,25 +156,63 @@ def shape_tallies(history: DataFrame, earlier_tallies: DataFrame | None = None)
 
 
 def reduced_update_blocks(
-    history: DataFrame, earlier_tallies: DataFrame | None = None
+    history: DataFrame, earlier_tallies: DataFrame | None = None, *, whole_windows: bool = False
 ) -> DataFrame:
     """For :func:`expand_blocks`: per span, the reduced trace that its update went into.
 
     Nothing is ever retracted. ``trace_count`` thus counts updates rather than traces, and a shape
     that a fragment only passed through keeps its count. ``earlier_tallies`` are the
-    :func:`shape_tallies` of the updates before these. A large ``history`` is read several times.
+    :func:`shape_tallies` of the updates before these. A large ``history`` is read several times,
+    unless it was made of ``whole_windows``.
     """
-    groups = with_running(
-        union_all([_as_tallies(history), earlier_tallies]),
-        SHAPE_GROUP,
-        "seq",
-        opener=Running("min", "opener"),
-        trace_count=Running("sum", "trace_count"),
-        start_ns=Running("min", "start_ns"),
-        end_ms=Running("max", "end_ms"),
-    )
+    measures = {
+        "opener": Running("min", "opener"),
+        "trace_count": Running("sum", "trace_count"),
+        "start_ns": Running("min", "start_ns"),
+        "end_ms": Running("max", "end_ms"),
+    }
+    if whole_windows and earlier_tallies is not None:
+        # Tables that are dealt alike are united task by task.
+        earlier_tallies = deal_out(earlier_tallies, ["window_ms"], like=history)
+    tallies = union_all([_as_tallies(history), earlier_tallies])
+    if whole_windows:
+        groups = with_running_whole(tallies, SHAPE_GROUP, "seq", **measures)
+    else:
+        by_shape = with_running(tallies, SHAPE_GROUP, "seq", wide=True, **measures)
+        groups = deal_out(by_shape, slice_keys(history))
     update = F.expr(
         "struct(seq, append_time, opener.trace_id AS trace_id, start_ns, end_ms,"
         " opener.duration_ns AS duration_ns, trace_count)"
     )
     return _blocks(groups, update)
+
+
+def replay_spans(
+    spans: DataFrame,
+    earlier_calls: DataFrame | None = None,
+    earlier_tallies: DataFrame | None = None,
+) -> Replayed:
+    """An update of a reduced trace for every windowed span, going on from any earlier state.
+
+    Fragments and shapes both lie within a window, so one shuffle by window serves all steps. Only
+    crowded windows are dealt by fragment, by shape and by fragment again. So is a small input,
+    which may have too few windows to keep the cores busy.
+    """
+
+    def replay(chosen: Column, whole_windows: bool) -> Replayed:
+        own_spans, calls, tallies = (
+            None if rows is None else rows.where(chosen)
+            for rows in (spans, earlier_calls, earlier_tallies)
+        )
+        history = fragment_history(own_spans, calls, whole_windows=whole_windows)
+        history = history if whole_windows else reusable(history)
+        blocks = reduced_update_blocks(history, tallies, whole_windows=whole_windows)
+        return Replayed(blocks, shape_tallies(history, tallies))
+
+    if is_small(spans):
+        return replay(F.lit(True), whole_windows=False)
+    crowded = hot_keys(spans, ["window_ms"], allowance=_WINDOW_ALLOWANCE)
+    if crowded is None:
+        return replay(F.lit(True), whole_windows=True)
+    parts = replay(~crowded.is_hot, whole_windows=True), replay(crowded.is_hot, whole_windows=False)
+    return Replayed(*map(union_all, zip(*parts, strict=True)))

@@ -12,7 +12,7 @@ from spanloom.functions.records import union_all
 from spanloom.functions.shapes import entry_digest, running_shape_id
 from spanloom.functions.time import extent_ns
 from spanloom.operators.running import BEFORE_ROW, THROUGH_ROW, WHOLE_GROUP
-from spanloom.operators.skew import hot_keys, lookup, slice_by_range
+from spanloom.operators.skew import deal_out, hot_keys, lookup, slice_by_range
 from spanloom.operators.traces import CALL_FIELDS, FRAGMENT, merge_calls, single_calls
 from spanloom.sources.scratch import materialize
 
@@ -68,20 +68,28 @@ def _slices_with_seeds(calls: DataFrame, earlier: DataFrame | None) -> DataFrame
     return union_all([sliced, _seeds(feeding), ordinary_seeds])
 
 
-def call_versions(calls: DataFrame, earlier_calls: DataFrame | None = None) -> DataFrame:
+def call_versions(
+    calls: DataFrame, earlier_calls: DataFrame | None = None, *, whole_windows: bool = False
+) -> DataFrame:
     """The history of single calls, of which those marked ``is_update`` each make a step.
 
     ``call`` is the new version, current from ``step`` to ``last_step`` of its slice, and the bounds
     become the fragment's. ``earlier_calls`` are the merged calls of spans that came before all of
     ``calls``. The versions that a slice starts from are added as rows that are no updates.
+
+    Each slice ends up in one task. With ``whole_windows`` each window does, and must fit there.
     """
-    sliced = _slices_with_seeds(calls, earlier_calls).fillna({"is_update": False})
+    if whole_windows:
+        sliced = union_all([calls, earlier_calls])
+    else:
+        sliced = _slices_with_seeds(calls, earlier_calls)
     keys = slice_keys(sliced)
+    dealt = deal_out(sliced.fillna({"is_update": False}), ["window_ms"] if whole_windows else keys)
     fragment = Window.partitionBy(*keys).orderBy("first_seq")
     operation = Window.partitionBy(*keys, "operation_name").orderBy("first_seq")
     updates = F.count_if("is_update")
     # One shuffle serves the windows per fragment and those per operation.
-    numbered = sliced.repartition(*keys).withColumns(
+    numbered = dealt.withColumns(
         {
             "step": updates.over(fragment.rowsBetween(*BEFORE_ROW)) + 1,
             "last_step": updates.over(fragment.rowsBetween(*WHOLE_GROUP)),
@@ -101,9 +109,12 @@ def call_versions(calls: DataFrame, earlier_calls: DataFrame | None = None) -> D
     )
 
 
-def fragment_history(spans: DataFrame, earlier_calls: DataFrame | None = None) -> DataFrame:
+def fragment_history(
+    spans: DataFrame, earlier_calls: DataFrame | None = None, *, whole_windows: bool = False
+) -> DataFrame:
     """:func:`call_versions` with an update for every windowed span, and its fragment's shape."""
-    history = call_versions(single_calls(spans).withColumn("is_update", F.lit(True)), earlier_calls)
+    calls = single_calls(spans).withColumn("is_update", F.lit(True))
+    history = call_versions(calls, earlier_calls, whole_windows=whole_windows)
     so_far = Window.partitionBy(*slice_keys(history)).orderBy("first_seq").rowsBetween(*THROUGH_ROW)
     adds_operation = F.col("first_seq") == F.col("call.first_seq")
     return (

@@ -4,13 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spanloom.operators import changelog, event_time, lateness, report, traces
-from spanloom.operators.history import fragment_history
 from spanloom.plans import translation
 from spanloom.settings import AttributeKeys, Windowing
 from spanloom.sources import layouts, scratch
 from spanloom.sources.logs import read_span_log, read_trace_log
 from spanloom.sources.sinks import write_table, write_tables
-from spanloom.sources.sizes import reusable
 
 TRACES = "traces"
 FRAGMENTS = "fragments"
@@ -35,8 +33,7 @@ def replay_updates(
     """Rebuild the trace log ``traces`` as the live job publishes it, with an update per span."""
     admitted = lateness.admit(read_span_log(spark, source), windowing)
     with scratch.scope(spark):
-        history = reusable(fragment_history(admitted.spans))
-        records = changelog.update_records(changelog.reduced_update_blocks(history))
+        records = changelog.update_records(changelog.replay_spans(admitted.spans).blocks)
         return write_tables({TRACES: records, SET_ASIDE: admitted.set_aside}, output)[TRACES]
 
 

@@ -15,12 +15,13 @@ from spanloom.operators.history import fragment_history
 from spanloom.operators.running import BEFORE_ROW, WHOLE_GROUP, Running, with_running
 from spanloom.operators.traces import reduce_traces
 from spanloom.operators.translate import translate_spans
+from spanloom.settings import SMALL_INPUT_BYTES, SORT_BYTES_PER_TASK
 from spanloom.sources.logs import read_spans, read_table
 from spanloom.sources.scratch import materialize
 from spanloom.sources.sizes import input_bytes
 from tests.support.by_hand import grouped
 from tests.support.comparison import assert_same_rows
-from tests.support.rows import span, span_frame
+from tests.support.rows import SECOND, span, span_frame
 from tests.support.sessions import configured, plan_of
 
 RNG = random.Random(3)
@@ -136,6 +137,41 @@ def test_an_update_per_span_takes_three_shuffles_too(spark, sample_dir):
     assert shuffles_in(changelog.update_records(changelog.reduced_update_blocks(history))) == 3
 
 
+def stored_spans(spark, seconds):
+    records = [span(f"t{n % 7}", f"op{n % 3}", at * SECOND) for n, at in enumerate(seconds)]
+    return materialize(with_window(span_frame(spark, records)).coalesce(1))
+
+
+@pytest.mark.parametrize("whole_windows", [False, True])
+def test_more_spans_make_more_tasks_for_their_history(spark, whole_windows):
+    session = configured(spark, {SMALL_INPUT_BYTES.key: -1, SORT_BYTES_PER_TASK.key: 2_000})
+    few, many = (
+        fragment_history(spans, whole_windows=whole_windows).rdd.getNumPartitions()
+        for spans in (stored_spans(session, range(count)) for count in (1_000, 4_000))
+    )
+    assert many >= 3 * few
+
+
+def test_windows_that_fit_a_task_are_replayed_with_one_shuffle(spark):
+    spans = stored_spans(configured(spark, {SMALL_INPUT_BYTES.key: -1}), range(100))
+    blocks, tallies = changelog.replay_spans(spans)
+    assert blocks.inputFiles() == spans.inputFiles()
+    assert shuffles_in(changelog.update_records(blocks)) == 1
+    continued = changelog.replay_spans(spans, earlier_tallies=materialize(tallies))
+    assert shuffles_in(continued.blocks) == 2
+
+
+def test_crowded_windows_are_split_and_give_the_same_updates(spark, large_spark):
+    seconds = [*range(12), *[12] * 200, *range(16, 30)]
+    plain, split = (changelog.replay_spans(stored_spans(s, seconds)) for s in (spark, large_spark))
+    blocks = materialize(split.blocks)
+    assert blocks.where("slice > 0").select("window_ms").distinct().collect() == [(12_000,)]
+    assert sorted(changelog.update_records(blocks).collect()) == sorted(
+        changelog.update_records(plain.blocks).collect()
+    )
+    assert sorted(split.tallies.collect()) == sorted(plain.tallies.collect())
+
+
 def test_translation_does_not_shuffle_and_reads_only_what_it_needs(spark, sample_dir):
     typed = translate_spans(read_table(spark, sample_dir, "raw_spans"))
     assert shuffles_in(typed) == 0
