@@ -59,10 +59,10 @@ class MicroBatch:
         self.targets.add(target)
         self.writes.append(partial(action, self.position))
 
-    def append(self, name: str, rows: DataFrame) -> None:
+    def append(self, name: str, rows: DataFrame, *, compression: str | None = None) -> None:
         """Append ``rows`` to the sink's log ``name``."""
         log = f"{self._sink}/{name}"
-        self.write(log, partial(append_batch, rows, log))
+        self.write(log, partial(append_batch, rows, log, compression=compression))
 
     def upsert(self, table: UpsertTable, changes: DataFrame) -> None:
         """Merge ``changes``, one row per key, into ``table``."""

@@ -11,14 +11,13 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.records import union_all
 from spanloom.operators import changelog, traces
-from spanloom.operators.history import fragment_history
 from spanloom.operators.repeats import latest_per_key
 from spanloom.plans.reconstruction import LISTING, TRACES
 from spanloom.settings import Windowing
 from spanloom.sources.layouts import trace_records
 from spanloom.sources.logs import stream_span_log
 from spanloom.sources.scratch import materialize
-from spanloom.sources.sizes import reusable
+from spanloom.sources.sizes import is_small
 from spanloom.sources.upserts import SettlingTable
 from spanloom.streaming.jobs import COMMIT_INTERVAL_MS, LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
@@ -58,16 +57,21 @@ def publish_every_update(
     *,
     windowing: Windowing = Windowing(),
 ) -> LiveJob:
-    """Append an update of a reduced trace for every span to ``traces``, and its ``listing``."""
+    """Append an update of a reduced trace for every span to ``traces``, and its ``listing``.
+
+    The listing repeats a trace's lines with every update, and is many times the size of the input.
+    That of a large micro-batch is therefore written as gzipped text.
+    """
 
     def process(batch: MicroBatch) -> None:
         windowed = advance_windows(batch, windowing)
-        earlier_tallies = batch.carried("shapes")
-        history = reusable(fragment_history(windowed.spans, windowed.earlier_calls))
-        blocks = materialize(changelog.reduced_update_blocks(history, earlier_tallies))
+        blocks, tallies = changelog.replay_spans(
+            windowed.spans, windowed.earlier_calls, batch.carried("shapes")
+        )
+        blocks = materialize(blocks)
+        compression = None if is_small(batch.rows) else "gzip"
         batch.append(TRACES, changelog.update_records(blocks))
-        batch.append(LISTING, changelog.update_listings(blocks))
-        tallies = changelog.shape_tallies(history, earlier_tallies)
+        batch.append(LISTING, changelog.update_listings(blocks), compression=compression)
         batch.carry("shapes", tallies.where(~windowed.is_closed))
 
     return each_batch(stream_span_log(spark, source), sink, checkpoint, process, in_steps=True)

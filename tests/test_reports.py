@@ -1,13 +1,16 @@
 """The text that the jobs write, and their archives and exports."""
 
+import gzip
+
 import pytest
 
 from spanloom.catalog import QUERIES
 from spanloom.plans import archive, reconstruction, views
+from spanloom.settings import SMALL_INPUT_BYTES
 from spanloom.sources import schemas
 from spanloom.sources.logs import table_path
 from spanloom.sources.sinks import AVRO
-from spanloom.streaming import reporting
+from spanloom.streaming import reporting, updates
 from tests.support import by_hand
 from tests.support.comparison import assert_same_rows
 from tests.support.rows import (
@@ -21,6 +24,7 @@ from tests.support.rows import (
     stored_records,
     text_in,
 )
+from tests.support.sessions import configured
 from tests.support.wire import encode_batch
 
 T = 100 * SECOND
@@ -109,3 +113,18 @@ def test_queries_run_on_what_the_pipeline_has_written(either_spark, awkward_dir,
         QUERIES["reconstruct_reduced_traces"](either_spark, f"{tmp_path}/data").collect(),
         views.flat_traces(exported["trace_log"], views.TIMED).collect(),
     )
+
+
+def test_large_micro_batches_list_the_same_lines_in_a_fraction_of_the_space(spark, tmp_path):
+    records = in_order([span(f"t{n % 3}", f"Shop.step{n % 20}", n * 20 * MS) for n in range(300)])
+    plain, packed = tmp_path / "plain", tmp_path / "packed"
+    for session, sink in (spark, plain), (configured(spark, {SMALL_INPUT_BYTES.key: -1}), packed):
+        for part in records[:150], records[150:]:
+            source = append_file(sink / "spans", "span_log", part)
+            updates.publish_every_update(session, source, str(sink), f"{sink}/state").catch_up()
+    stored = b"".join(file.read_bytes() for file in (packed / "listing").rglob("part-*.txt.gz"))
+    listing = text_in(plain / "listing")
+    assert sorted(gzip.decompress(stored).decode().split("Trace")) == sorted(listing.split("Trace"))
+    assert len(stored) < len(listing) / 10
+    got, expected = ({r["seq"]: r for r in rows_in(sink / "traces")} for sink in (packed, plain))
+    assert got == expected and len(got) == len(records)
