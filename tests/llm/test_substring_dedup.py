@@ -87,6 +87,15 @@ def test_a_copy_of_a_very_long_text_goes_from_both(spark):
     assert dict(result.collect()) == {1: "<>", 2: "()"}
 
 
+def test_a_shared_passage_goes_by_its_bytes_however_many_words_it_has(spark, tmp_path):
+    short, long = (" ".join(f"{mark}{n}" for n in range(200)) for mark in "ab")
+    passages = (short[:399], long[:400])
+    texts = [f"{mark}{passage}{mark}" for passage in passages for mark in "<("]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    found = queries.repeated_substrings(spark, str(tmp_path)).sort("doc_id")
+    assert found.select("n_bytes", "n_removed").collect() == [(401, 0)] * 2 + [(402, 400)] * 2
+
+
 def test_an_empty_table(spark):
     assert remove_repeated_substrings(documents(spark, [])).collect() == []
 
