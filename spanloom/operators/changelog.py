Read a backlog three times, not seven, in reconstruct_update_stream

Symptom: reconstruct_update_stream read each micro-batch seven times, all columns each time, as Spark cannot prune a micro-batch.
Evidence: On 1.5 M spans, four full scans served only to find the last seq, to look for crowded windows, and to carry the calls and shapes of 287 open spans.
Fix: Take that bookkeeping from passes that run anyway. The search for closers also gives each window's size and last seq, and the pass that sets records aside also keeps the spans of open windows. Every live job that tracks windows shares this.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1978 -> 1799 s, shuffle 1.16 -> 1.16 GB, spill 0.00 -> 0.00 GB, read 7.13 -> 4.83 GB, longest task 28 -> 25 s, peak JVM execution memory of a task 436 -> 436 MB; at 6 GB of input CPU 9395 -> 9184 s, shuffle 7.33 -> 7.25 GB, spill 0.00 -> 0.00 GB, read 45.40 -> 30.55 GB, longest task 53 -> 45 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 5294 -> 4716 s, shuffle 1.19 -> 1.19 GB, spill 0.00 -> 0.00 GB, read 9.07 -> 6.73 GB, longest task 125 -> 116 s, peak JVM execution memory of a task 436 -> 436 MB.

@@ -5,6 +5,7 @@ out of every shuffle, updates are gathered into **blocks** of consecutive steps
 versions that they show. Span lists are put together from these last.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
@@ -191,12 +192,19 @@ def replay_spans(
     spans: DataFrame,
     earlier_calls: DataFrame | None = None,
     earlier_tallies: DataFrame | None = None,
+    *,
+    open_spans: DataFrame | None = None,
+    largest_window: float = math.inf,
 ) -> Replayed:
     """An update of a reduced trace for every windowed span, going on from any earlier state.
 
     Fragments and shapes both lie within a window, so one shuffle by window serves all steps. Only
     crowded windows are dealt by fragment, by shape and by fragment again. So is a small input,
-    which may have too few windows to keep the cores busy.
+    which may have too few windows to keep the cores busy. The size of the ``largest_window`` can
+    spare the search for crowded ones.
+
+    Given the ``open_spans``, those of the windows that can still grow, the tallies take no second
+    pass over ``spans`` and hold for these windows only.
     """
 
     def replay(chosen: Column, whole_windows: bool) -> Replayed:
@@ -205,13 +213,16 @@ def replay_spans(
             for rows in (spans, earlier_calls, earlier_tallies)
         )
         history = fragment_history(own_spans, calls, whole_windows=whole_windows)
+        is_recomputed = whole_windows or is_small(history)
         history = history if whole_windows else reusable(history)
         blocks = reduced_update_blocks(history, tallies, whole_windows=whole_windows)
+        if is_recomputed and open_spans is not None:
+            history = fragment_history(open_spans.where(chosen), calls, whole_windows=whole_windows)
         return Replayed(blocks, shape_tallies(history, tallies))
 
     if is_small(spans):
         return replay(F.lit(True), whole_windows=False)
-    crowded = hot_keys(spans, ["window_ms"], allowance=_WINDOW_ALLOWANCE)
+    crowded = hot_keys(spans, ["window_ms"], allowance=_WINDOW_ALLOWANCE, at_most=largest_window)
     if crowded is None:
         return replay(F.lit(True), whole_windows=True)
     parts = replay(~crowded.is_hot, whole_windows=True), replay(crowded.is_hot, whole_windows=False)

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spanloom.functions.records import is_complete
+from spanloom.functions.records import is_complete, union_all
 from spanloom.functions.time import NS_PER_MS, floor_div, floor_to, join_ns, whole_ms
 from spanloom.operators.event_time import with_stream_clock, with_window
 from spanloom.operators.skew import lookup
@@ -27,12 +27,17 @@ _ERA_MS = 2**63 // NS_PER_MS // _ERAS + 1
 class Admission(NamedTuple):
     """A run of span-log records, sorted into windowed ``spans`` and the records ``set_aside``.
 
-    ``last_closed_ms`` is the latest window that is closed after them.
+    ``last_closed_ms`` is the latest window that is closed after them, and ``open_spans`` are the
+    spans of later ones. ``windows`` has the totals of :func:`window_closers`, with the incomplete
+    records under a null window. No window has more than ``largest_window`` spans.
     """
 
     spans: DataFrame
     set_aside: DataFrame
     last_closed_ms: int | None
+    open_spans: DataFrame
+    windows: DataFrame
+    largest_window: int
 
     @property
     def is_closed(self) -> Column:
@@ -51,23 +56,28 @@ def _trusted_start_ns(windowing: Windowing) -> Column:
     return F.least("start_ns", (F.unix_millis("append_time") + windowing.max_lead_ms) * NS_PER_MS)
 
 
-def window_closers(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:
+def window_closers(
+    spans: DataFrame, windowing: Windowing = Windowing(), *, with_totals: bool = False
+) -> DataFrame:
     """``closer_seq`` of every closed window that has spans, and of the latest closed one.
 
     One aggregation shrinks the log to a row or two per window. That spares a sort of the whole
     log by arrival, and the result grows with the time covered, not with the traffic.
+
+    ``with_totals`` adds the open windows, and each window's number of ``spans`` and ``last_seq``.
     """
     clock_ms = whole_ms(_trusted_start_ns(windowing))
     last_closed_ms = floor_to(clock_ms - windowing.lifetime_ms, windowing.size_ms)
-    firsts = (
+    arrivals = (
         with_window(spans, windowing)
         .groupBy("window_ms", last_closed_ms.alias("last_closed_ms"))
-        .agg(F.min("seq").alias("seq"))
+        .agg(F.min("seq").alias("seq"), F.max("seq").alias("last_seq"), F.count("*").alias("spans"))
     )
     # A span closes every window up to last_closed_ms and leaves a mark there. A window's closer
     # is the least mark on or after it, in its own era or in a later one.
-    timeline = firsts.selectExpr(
-        "stack(2, last_closed_ms, seq, window_ms, NULL) AS (window_ms, mark)"
+    timeline = arrivals.selectExpr(
+        "stack(2, last_closed_ms, seq, 0L, NULL, window_ms, NULL, spans, last_seq)"
+        " AS (window_ms, mark, spans, last_seq)"
     ).withColumn("era", floor_div("window_ms", _ERA_MS))
     from_later_eras = (
         timeline.groupBy("era")
@@ -75,11 +85,15 @@ def window_closers(spans: DataFrame, windowing: Windowing = Windowing()) -> Data
         .selectExpr("NULL AS window_ms", "mark", f"explode(sequence({-_ERAS - 2}, era - 1)) AS era")
     )
     on_or_after = Window.partitionBy("era").orderBy(F.desc_nulls_first("window_ms"))
+    marked = union_all([timeline, from_later_eras]).withColumn(
+        "closer_seq", F.min("mark").over(on_or_after)
+    )
+    if not with_totals:
+        return marked.select("era", "window_ms", "closer_seq").dropna().distinct().drop("era")
     return (
-        timeline.unionByName(from_later_eras)
-        .select("era", "window_ms", F.min("mark").over(on_or_after).alias("closer_seq"))
-        .dropna()
-        .distinct()
+        marked.where("spans IS NOT NULL")
+        .groupBy("era", "window_ms", "closer_seq")
+        .agg(F.sum("spans").alias("spans"), F.max("last_seq").alias("last_seq"))
         .drop("era")
     )
 
@@ -108,32 +122,54 @@ def admit(
     last_closed_ms: int | None = None,
     *,
     at_once: bool = False,
+    to_continue: bool = False,
 ) -> Admission:
     """Accept span-log records, and set the ``incomplete`` and ``late`` ones aside.
 
     If the records continue a log, ``last_closed_ms`` is what admitting the earlier ones gave.
     Records that arrive ``at_once`` close windows only for those that come after all of them.
+    For a caller that needs the open spans ``to_continue``, one pass finds both those and the
+    records to set aside.
     """
-    spans = spans_from_records(records)
-    closers, measured = materialize_measured(
-        window_closers(spans, windowing),
-        last_closed_ms=F.greatest(F.max("window_ms"), F.lit(last_closed_ms)),
-    )
-    is_late = (F.col("is_late") & F.lit(not at_once)) | _is_at_or_before(last_closed_ms)
-    accepted = mark_late(spans, windowing, closers).where(~is_late).drop("is_late")
-
+    # Without its times, an incomplete record lies in no window and closes none.
     whole = records.select(
         F.struct(*records.columns).alias("record"),
-        is_complete(records).alias("is_complete"),
         arrival_order(records).alias("seq"),
-        join_ns("start_time").alias("start_ns"),
+        F.when(is_complete(records), F.col("append_time")).alias("append_time"),
+        F.when(is_complete(records), join_ns("start_time")).alias("start_ns"),
+    )
+    has_window = F.col("window_ms").isNotNull()
+    has_closer = has_window & F.col("closer_seq").isNotNull()
+    windows, measured = materialize_measured(
+        window_closers(whole, windowing, with_totals=True),
+        closed_ms=F.greatest(F.max(F.when(has_closer, F.col("window_ms"))), F.lit(last_closed_ms)),
+        largest=F.coalesce(F.max(F.when(has_window, F.col("spans"))), F.lit(0)),
+        mostly_closed=F.sum(F.when(has_closer, F.col("spans"))) > F.sum("spans") / 2,
     )
-    set_aside = (
+    closers = windows.where(has_closer).select("window_ms", "closer_seq")
+    is_late = (F.col("is_late") & F.lit(not at_once)) | _is_at_or_before(last_closed_ms)
+    spans = spans_from_records(records)
+    accepted = mark_late(spans, windowing, closers).where(~is_late).drop("is_late")
+
+    has_reason = F.col("reason").isNotNull()
+    leftovers = (
         mark_late(whole, windowing, closers)
-        .where(~F.col("is_complete") | is_late)
-        .selectExpr("record.*", "if(is_complete, 'late', 'incomplete') AS reason")
+        .withColumn("reason", F.when(~has_window, "incomplete").when(is_late, "late"))
+        .where(has_reason | ~_is_at_or_before(measured["closed_ms"]))
+        .select("record.*", "reason")
+    )
+    # While most windows are open, a copy would be no cheaper to read than the records.
+    if to_continue and measured["mostly_closed"]:
+        leftovers = materialize(leftovers)
+        spans = spans_from_records(leftovers.where(~has_reason).drop("reason"))
+    return Admission(
+        spans=accepted,
+        set_aside=leftovers.where(has_reason),
+        last_closed_ms=measured["closed_ms"],
+        open_spans=with_window(spans, windowing).where(~_is_at_or_before(measured["closed_ms"])),
+        windows=windows,
+        largest_window=measured["largest"],
     )
-    return Admission(accepted, set_aside, measured["last_closed_ms"])
 
 
 def overdue_spans(spans: DataFrame, windowing: Windowing = Windowing()) -> DataFrame:

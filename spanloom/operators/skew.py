@@ -94,14 +94,17 @@ def _pieces_by_slot(hot: DataFrame, key_hash: str) -> Column:
     return materialize(vector).scalar()[F.expr(f"int(pmod({key_hash}, {slots}))")]
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str], *, allowance: int = 1) -> HotKeys | None:
+def hot_keys(
+    rows: DataFrame, keys: Sequence[str], *, allowance: int = 1, at_most: float = math.inf
+) -> HotKeys | None:
     """The values of ``keys`` with too many rows for one task, going by a probe; None if none.
 
-    A key may have ``allowance`` times the usual number of rows before it counts.
+    A key may have ``allowance`` times the usual number of rows before it counts. Knowing that
+    every key has ``at_most`` so many rows can spare the probe.
     """
-    if is_small(rows):
-        return None
     limit = allowance * HOT_KEY_ROWS.get(rows.sparkSession)
+    if at_most <= limit or is_small(rows):
+        return None
     fraction = min(1.0, _PROBE_HITS / limit)
     key_hash = f"xxhash64({', '.join(keys)})"
     pieces = F.least(F.ceil(F.col("tasks") * _PIECES_PER_TASK), F.lit(_most_pieces(rows)))

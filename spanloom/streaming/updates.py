@@ -66,7 +66,11 @@ def publish_every_update(
     def process(batch: MicroBatch) -> None:
         windowed = advance_windows(batch, windowing)
         blocks, tallies = changelog.replay_spans(
-            windowed.spans, windowed.earlier_calls, batch.carried("shapes")
+            windowed.spans,
+            windowed.earlier_calls,
+            batch.carried("shapes"),
+            open_spans=windowed.open_spans,
+            largest_window=windowed.largest_window,
         )
         blocks = materialize(blocks)
         compression = None if is_small(batch.rows) else "gzip"
@@ -158,8 +162,10 @@ def publish_per_commit(
 
     def process(batch: MicroBatch) -> None:
         batch.insist_on("commit_interval_ms", commit_interval_ms)
-        spans, earlier_calls, is_closed = advance_windows(batch, windowing)
-        changes = changelog.coalesced_updates(spans, commit_interval_ms, earlier_calls)
-        batch.write(table.path, partial(table.merge, changes, is_closed))
+        windowed = advance_windows(batch, windowing)
+        changes = changelog.coalesced_updates(
+            windowed.spans, commit_interval_ms, windowed.earlier_calls
+        )
+        batch.write(table.path, partial(table.merge, changes, windowed.is_closed))
 
     return each_batch(stream_span_log(spark, source), sink, checkpoint, process, in_steps=True)

@@ -20,12 +20,15 @@ from spanloom.streaming.microbatch import MicroBatch
 class WindowedBatch(NamedTuple):
     """A micro-batch's accepted ``spans``, and the ``earlier_calls`` of the windows it found open.
 
-    ``is_closed`` tells whether window ``window_ms`` is closed once the micro-batch is through.
+    ``is_closed`` tells whether window ``window_ms`` is closed once the micro-batch is through, and
+    ``open_spans`` are the spans of the others. No window got more than ``largest_window`` spans.
     """
 
     spans: DataFrame
     earlier_calls: DataFrame | None
     is_closed: Column
+    open_spans: DataFrame
+    largest_window: int
 
     def merged_calls(self) -> DataFrame:
         """The merged calls of all windows that were open or are new, as they now stand."""
@@ -35,8 +38,6 @@ class WindowedBatch(NamedTuple):
 def _split_off_overtaken(batch: MicroBatch) -> tuple[DataFrame, DataFrame | None]:
     """The records that continue the log, and those that belong before what was processed."""
     order, reached = arrival_order(batch.rows), batch.carried("reached")
-    places = union_all([batch.rows.select(order.alias("place")), reached])
-    batch.carry("reached", places.agg(F.max("place").alias("place")))
     last = None if reached is None else reached.first().place
     if last is None:
         return batch.rows, None
@@ -45,6 +46,12 @@ def _split_off_overtaken(batch: MicroBatch) -> tuple[DataFrame, DataFrame | None
     return batch.rows.where(~is_overtaken), overtaken
 
 
+def _carry_reached(batch: MicroBatch, windows: DataFrame) -> None:
+    """Hand on the last place in the log that was processed, by the totals of the ``windows``."""
+    places = union_all([windows.selectExpr("last_seq AS place"), batch.carried("reached")])
+    batch.carry("reached", places.agg(F.max("place").alias("place")))
+
+
 def advance_windows(
     batch: MicroBatch, windowing: Windowing, *, in_order: bool = True
 ) -> WindowedBatch:
@@ -57,9 +64,20 @@ def advance_windows(
     batch.insist_on("windowing", windowing)
     records, overtaken = _split_off_overtaken(batch) if in_order else (batch.rows, None)
     last_closed_ms = batch.carried_value("last_closed_ms")
-    admitted = lateness.admit(records, windowing, last_closed_ms, at_once=not in_order)
-    windowed = WindowedBatch(admitted.spans, batch.carried("calls"), admitted.is_closed)
+    admitted = lateness.admit(
+        records, windowing, last_closed_ms, at_once=not in_order, to_continue=True
+    )
+    if in_order:
+        _carry_reached(batch, admitted.windows)
+    windowed = WindowedBatch(
+        admitted.spans,
+        batch.carried("calls"),
+        admitted.is_closed,
+        admitted.open_spans,
+        admitted.largest_window,
+    )
+    still_open = windowed._replace(spans=windowed.open_spans)
     batch.append(SET_ASIDE, union_all([admitted.set_aside, overtaken]))
     batch.carry_value("last_closed_ms", admitted.last_closed_ms)
-    batch.carry("calls", windowed.merged_calls().where(~windowed.is_closed))
+    batch.carry("calls", still_open.merged_calls().where(~windowed.is_closed))
     return windowed

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spanloom.plans.reconstruction import SET_ASIDE
-from spanloom.settings import STEP_BYTES_PER_CORE, Windowing
+from spanloom.settings import SMALL_INPUT_BYTES, STEP_BYTES_PER_CORE, Windowing
 from spanloom.sources.sinks import side_by_side
 from spanloom.sources.upserts import DEFAULT_PARTITION_MS
 from spanloom.streaming import closed_windows, deliveries, queries, sessions, silence, updates
@@ -16,6 +16,7 @@ from tests.support.rows import MS, SECOND, append_file, at_ms, in_order, raw_spa
 from tests.support.sessions import configured
 
 T = 100 * SECOND
+NOT_SMALL = {SMALL_INPUT_BYTES.key: 5_000}
 
 
 class Feed:
@@ -75,6 +76,41 @@ def test_the_state_of_closed_windows_is_released(spark, tmp_path):
     assert sorted(set_aside) == [(3, "incomplete"), (5, "late")]
 
 
+def passes_over(records, spark, folder, job, settings):
+    """How often a job reads a log of ``records``, by the stream's own count of input rows."""
+    log = append_file(folder / "log", "span_log", in_order(records))
+    session = configured(spark, {"spark.sql.shuffle.partitions": 2, **settings})
+    (stage,) = job(session, log, str(folder), f"{folder}/checkpoint").stages
+    query = stage.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return sum(progress.numInputRows for progress in query.recentProgress) / len(records)
+
+
+@pytest.mark.parametrize("settings", [{}, NOT_SMALL])
+def test_an_update_per_span_takes_three_passes_over_a_backlog(spark, tmp_path, settings):
+    records = [span(f"t{n // 4}", f"op{n % 3}", T + n * 100 * MS) for n in range(600)]
+    assert passes_over(records, spark, tmp_path, updates.publish_every_update, settings) == 3
+    assert len(rows_in(tmp_path / "traces")) == len(records)
+
+
+@pytest.mark.parametrize("settings", [{}, {SMALL_INPUT_BYTES.key: -1}])
+def test_open_windows_go_on_after_a_backlog_with_odd_records(spark, tmp_path, settings):
+    feed = Feed(spark, tmp_path, updates.publish_every_update, settings=settings)
+    repeated = span("t", "A", 2 * T, span_id="x")
+    closed = [span("old", "A", T)] * 6
+    feed(*closed, repeated, repeated, span("late", "A", T), {}, span(None, "A", 9 * T))
+    assert feed.carried("calls", "trace_id", "request_count") == [("t", 2)]
+    assert feed.carried("shapes", "window_ms", "trace_count") == [(200_000, 2)]
+
+    feed()
+    feed(span("overtaken", "A", 2 * T, seq=11), repeated)
+    published = sorted(rows_in(tmp_path / "traces", "seq", "trace_id", "trace_count"))
+    assert published[len(closed) :] == [(7, "t", 1), (8, "t", 2), (13, "t", 3)]
+    assert feed.carried("calls", "trace_id", "request_count") == [("t", 3)]
+    set_aside = sorted(rows_in(tmp_path / SET_ASIDE, "seq", "reason"))
+    assert set_aside == [(9, "late"), (10, "incomplete"), (11, "incomplete"), (11, "out_of_order")]
+
+
 def test_per_trigger_a_trace_counts_once_for_each_micro_batch_it_grew_in(spark, tmp_path):
     feed = Feed(spark, tmp_path, updates.publish_per_trigger)
     feed(span("t", "A", T), span("t", "A", T), span("u", "A", T), span("v", "B", T))
