@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from spanloom.functions.records import is_complete, union_all
 from spanloom.operators.running import Running, with_running
+from spanloom.operators.skew import materialize_group
 from spanloom.sources import schemas, topics
 from spanloom.sources.layouts import arrival_order
 from spanloom.sources.logs import stream_log
-from spanloom.sources.scratch import materialize, materialize_measured
+from spanloom.sources.scratch import materialize
 from spanloom.streaming.jobs import LiveJob
 from spanloom.streaming.microbatch import MicroBatch, each_batch
 
@@ -42,9 +43,14 @@ def _frontier(reached: Ends, ends: Ends) -> int | None:
     return min(behind, default=None)
 
 
-def _ready_messages(batch: MicroBatch, look_ahead: Callable[[int], DataFrame]) -> DataFrame:
+def _ready_messages(
+    batch: MicroBatch, look_ahead: Callable[[int], DataFrame], *, from_broker: bool
+) -> DataFrame:
     """The messages that nothing unread can precede. The others are held for a later micro-batch."""
-    pending = materialize(union_all([batch.rows, batch.carried("held")]))
+    pending = union_all([batch.rows, batch.carried("held")])
+    # A broker is asked only once. Stored messages are as cheap to read again as a copy of them.
+    if from_broker:
+        pending = materialize(pending)
     reached = dict(batch.carried_value("reached", {}))
     for partition, end in _ends(pending).items():
         reached[partition] = max(end, tuple(reached.get(partition, end)))
@@ -86,16 +92,19 @@ def land_topic(
 
     def process(batch: MicroBatch) -> None:
         look_ahead = partial(topics.read_messages, batch.spark, source)
-        ready = _ready_messages(batch, look_ahead) if max_per_trigger else batch.rows
-        ready, measured = materialize_measured(ready, messages=F.count("*"))
-        place = F.struct(F.unix_micros("timestamp").alias("time"), "partition", "offset")
-        placed = ready.withColumns({"log": F.lit(content), "place": place})
-        numbered = with_running(placed, ["log"], "place", number=Running("sum", F.lit(1)))
+        ready = batch.rows
+        if max_per_trigger:
+            ready = _ready_messages(batch, look_ahead, from_broker=topics.is_address(source))
+        order = [F.unix_micros("timestamp").alias("time"), F.col("partition"), F.col("offset")]
+        ready, count, slicing = materialize_group(ready, order)
+        placed = ready.withColumns({"log": F.lit(content), "place": F.struct(*order)})
+        number = Running("sum", F.lit(1))
+        numbered = with_running(placed, ["log"], "place", slicing=slicing, number=number)
         landed = batch.carried_value("landed", 0)
         position = {"seq": F.col("number") + landed, "append_time": F.col("timestamp")}
         messages = numbered.withColumns(position).drop("log", "place", "number", "timestamp")
         batch.append(content, topics.log_records(messages, content, encoding))
-        batch.carry_value("landed", landed + measured["messages"])
+        batch.carry_value("landed", landed + count)
 
     return each_batch(stream.select(*topics.MESSAGE.names), sink, checkpoint, process)
 

@@ -94,6 +94,17 @@ def test_slices_are_consecutive_and_about_equal(spark):
     assert all(50 <= numbers.count(number) <= 150 for number in range(last + 1))
 
 
+@pytest.mark.parametrize("size_is_known", [True, False])
+def test_a_stored_group_is_cut_into_about_equal_slices(large_spark, monkeypatch, size_is_known):
+    monkeypatch.setattr(skew, "_PROBE_BYTES", 2_000)
+    rows = large_spark.createDataFrame([(n * n,) for n in range(12_000)], "seq bigint")
+    rows = materialize(rows) if size_is_known else rows
+    table, count, (hot, cuts) = skew.materialize_group(rows, [F.col("seq")])
+    assert count == 12_000 and (cuts is not None) == size_is_known
+    sliced, _ = skew.slice_by_range(table, "seq", "slice", only=hot.is_hot, cuts=cuts)
+    assert all(500 <= size <= 1_500 for _, size in sliced.groupBy("slice").count().collect())
+
+
 def test_running_values_carry_over_between_slices(either_spark):
     running = with_running(
         skewed(either_spark).withColumn("slice", F.lit("untouched")),

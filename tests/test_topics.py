@@ -1,6 +1,7 @@
 """The Kafka edge, on made-up messages. No test needs a broker."""
 
 import os
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from spanloom.sources import schemas, topics
+from spanloom.operators import running
+from spanloom.sources import schemas, scratch, topics
 from spanloom.sources.layouts import nested_trace_records
 from spanloom.sources.logs import read_log, read_table
 from spanloom.sources.sinks import AVRO
@@ -60,6 +62,50 @@ def test_a_quiet_partition_is_held_back_until_the_busy_one_has_caught_up(spark,
     assert land() == [*in_time_order, (0, 5), (1, 9)]
 
 
+def test_stored_messages_are_copied_once_and_numbered_without_a_probe(
+    large_spark, tmp_path, monkeypatch
+):
+    remove_own, copied = scratch.files.remove_own, []
+
+    def note_copies(spark, folder):
+        copied.extend(row for row in rows_in(Path(folder)) if "value" in row)
+        remove_own(spark, folder)
+
+    def refuse(*arguments):
+        raise AssertionError("the messages were read for a probe")
+
+    monkeypatch.setattr(scratch.files, "remove_own", note_copies)
+    monkeypatch.setattr(running, "hot_keys", refuse)
+    monkeypatch.setattr(type(large_spark.range(0)), "approxQuantile", refuse)
+    busy, quiet = [(0, n, n) for n in range(60)], [(1, n, 10 * n) for n in range(6)]
+    store_messages(tmp_path / "topic", 1, busy[:30] + quiet)
+    store_messages(tmp_path / "topic", 2, busy[30:])
+    locations = (f"{tmp_path}/topic", str(tmp_path), f"{tmp_path}/checkpoint")
+    brokers.land_topic(large_spark, *locations, max_per_trigger=1).catch_up()
+
+    by_time = sorted(busy + quiet, key=lambda message: (message[2], message[0]))
+    expected = [(seq, *message[:2]) for seq, message in enumerate(by_time, 1)]
+    assert sorted(rows_in(tmp_path / "batches", "seq", *POSITION)) == expected
+    assert len(copied) == len(expected)
+
+
+def test_empty_repeated_and_simultaneous_messages_all_land(either_spark, tmp_path):
+    at_once = [{"partition": n % 2, "offset": n // 2, "timestamp": at_ms(5)} for n in range(40)]
+    # The value is made up for the test, and is no span.
+    damaged = {"partition": 0, "offset": 20, "timestamp": at_ms(6), "key": b"t", "value": b"?"}
+    (tmp_path / "topic").mkdir()
+    for number, messages in enumerate([at_once[:20], [], at_once[20:], [damaged] * 2], 1):
+        file = tmp_path / f"topic/{number}"
+        pq.write_table(pa.Table.from_pylist(messages, to_arrow_schema(topics.MESSAGE)), file)
+        os.utime(file, (number, number))
+    locations = (f"{tmp_path}/topic", str(tmp_path), f"{tmp_path}/checkpoint")
+    brokers.land_topic(either_spark, *locations, content="spans", max_per_trigger=1).catch_up()
+
+    expected = [(n + 1, n // 20, n % 20, None, None) for n in range(40)]
+    expected += [(seq, 0, 20, "t", None) for seq in (41, 42)]
+    assert sorted(rows_in(tmp_path / "spans", "seq", *POSITION, "trace_id", "span_id")) == expected
+
+
 def test_published_spans_keep_each_keys_order_and_land_again_unchanged(either_spark, tmp_path):
     records = in_order([span("hot" if n % 2 else f"t{n % 7}", "A", n) for n in range(60)])
     log, topic = f"{tmp_path}/log", f"{tmp_path}/topic"
