@@ -17,7 +17,7 @@ from spanloom.functions.time import floor_to
 from spanloom.operators import report
 from spanloom.operators.history import call_versions, fragment_history, slice_keys
 from spanloom.operators.running import WHOLE_GROUP, Running, with_running, with_running_whole
-from spanloom.operators.skew import deal_out, hot_keys
+from spanloom.operators.skew import Slicing, deal_out, find_slicing, hot_keys
 from spanloom.operators.traces import FRAGMENT, SHAPE_GROUP, single_calls
 from spanloom.sources.layouts import stored_span, trace_records
 from spanloom.sources.sizes import is_small, reusable
@@ -110,21 +110,39 @@ def fragment_update_blocks(history: DataFrame) -> DataFrame:
 
 
 def coalesced_updates(
-    spans: DataFrame, interval_ms: int, earlier_calls: DataFrame | None = None
+    spans: DataFrame,
+    interval_ms: int,
+    earlier_calls: DataFrame | None = None,
+    *,
+    largest_window: float = math.inf,
 ) -> DataFrame:
     """Only each fragment's last update per commit interval of its windowed spans' append times.
 
     ``commit_ms`` is the interval's beginning and ``updates`` counts the updates it stands for.
+
+    Intervals lie within fragments, and those within windows. So hot intervals are looked for only
+    if some fragment is hot, and hot fragments only if the ``largest_window`` can hold one. A large
+    input without any is shuffled only once.
     """
     commit_ms = floor_to(F.unix_millis("append_time"), interval_ms)
+    calls = single_calls(spans).withColumns({"commit_ms": commit_ms, "is_new": F.lit(True)})
+    interval = [*FRAGMENT, "commit_ms"]
+    slicing = find_slicing(calls, FRAGMENT, "seq", at_most=largest_window)
+    hot_intervals = None if slicing.hot is None else hot_keys(calls, interval)
+    deal_once = slicing.hot is None and not is_small(calls)
+    if deal_once:
+        # Each task sorts its rows once more than for a history alone, and so gets half as many.
+        calls, earlier_calls = deal_out(union_all([calls, earlier_calls]), FRAGMENT, weight=2), None
     calls = with_running(
-        single_calls(spans).withColumn("commit_ms", commit_ms),
-        [*FRAGMENT, "commit_ms"],
+        calls,
+        interval,
         "seq",
+        slicing=Slicing(hot_intervals, slicing.cuts),
         updates=Running("sum", "received", WHOLE_GROUP),
         final_seq=Running("max", "seq", WHOLE_GROUP),
     )
-    history = call_versions(calls.withColumn("is_update", F.expr("seq = final_seq")), earlier_calls)
+    calls = calls.withColumn("is_update", F.expr("is_new AND seq = final_seq"))
+    history = call_versions(calls, earlier_calls, slicing=slicing, is_dealt=deal_once)
     return expand_blocks(_blocks(history, F.struct(*_FRAGMENT_STATE, "commit_ms", "updates")))
 
 

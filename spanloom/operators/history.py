@@ -12,7 +12,7 @@ from spanloom.functions.records import union_all
 from spanloom.functions.shapes import entry_digest, running_shape_id
 from spanloom.functions.time import extent_ns
 from spanloom.operators.running import BEFORE_ROW, THROUGH_ROW, WHOLE_GROUP
-from spanloom.operators.skew import deal_out, hot_keys, lookup, slice_by_range
+from spanloom.operators.skew import Slicing, deal_out, find_slicing, lookup, slice_by_range
 from spanloom.operators.traces import CALL_FIELDS, FRAGMENT, merge_calls, single_calls
 from spanloom.sources.scratch import materialize
 
@@ -52,15 +52,15 @@ def _seeds(sliced: DataFrame) -> DataFrame:
     )
 
 
-def _slices_with_seeds(calls: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def _slices_with_seeds(calls: DataFrame, earlier: DataFrame | None, slicing: Slicing) -> DataFrame:
     """Cut hot fragments into slices of arrival order that can be replayed independently.
 
     Each slice gets **seeds**: the fragment's merged calls as they stand when the slice begins.
     """
-    hot = hot_keys(calls, FRAGMENT)
+    hot, cuts = slicing
     if hot is None:
         return union_all([calls, earlier])
-    sliced, _ = slice_by_range(calls, "seq", "slice", only=hot.is_hot)
+    sliced, _ = slice_by_range(calls, "seq", "slice", only=hot.is_hot, cuts=cuts)
     if earlier is None:
         return union_all([sliced, _seeds(sliced.where(hot.is_hot))])
     feeding = union_all([sliced, earlier.withColumn("slice", F.lit(-1))]).where(hot.is_hot)
@@ -69,7 +69,12 @@ def _slices_with_seeds(calls: DataFrame, earlier: DataFrame | None) -> DataFrame
 
 
 def call_versions(
-    calls: DataFrame, earlier_calls: DataFrame | None = None, *, whole_windows: bool = False
+    calls: DataFrame,
+    earlier_calls: DataFrame | None = None,
+    *,
+    whole_windows: bool = False,
+    slicing: Slicing | None = None,
+    is_dealt: bool = False,
 ) -> DataFrame:
     """The history of single calls, of which those marked ``is_update`` each make a step.
 
@@ -78,13 +83,17 @@ def call_versions(
     ``calls``. The versions that a slice starts from are added as rows that are no updates.
 
     Each slice ends up in one task. With ``whole_windows`` each window does, and must fit there.
+    Pass the fragments' ``slicing`` if you have it. An input that ``is_dealt`` by fragment already,
+    earlier calls included, is not shuffled again.
     """
     if whole_windows:
         sliced = union_all([calls, earlier_calls])
     else:
-        sliced = _slices_with_seeds(calls, earlier_calls)
+        slicing = find_slicing(calls, FRAGMENT, "seq") if slicing is None else slicing
+        sliced = _slices_with_seeds(calls, earlier_calls, slicing)
     keys = slice_keys(sliced)
-    dealt = deal_out(sliced.fillna({"is_update": False}), ["window_ms"] if whole_windows else keys)
+    sliced = sliced.fillna({"is_update": False})
+    dealt = sliced if is_dealt else deal_out(sliced, ["window_ms"] if whole_windows else keys)
     fragment = Window.partitionBy(*keys).orderBy("first_seq")
     operation = Window.partitionBy(*keys, "operation_name").orderBy("first_seq")
     updates = F.count_if("is_update")

@@ -164,7 +164,10 @@ def publish_per_commit(
         batch.insist_on("commit_interval_ms", commit_interval_ms)
         windowed = advance_windows(batch, windowing)
         changes = changelog.coalesced_updates(
-            windowed.spans, commit_interval_ms, windowed.earlier_calls
+            windowed.spans,
+            commit_interval_ms,
+            windowed.earlier_calls,
+            largest_window=windowed.largest_window,
         )
         batch.write(table.path, partial(table.merge, changes, windowed.is_closed))
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from spanloom.plans.reconstruction import SET_ASIDE
-from spanloom.settings import SMALL_INPUT_BYTES, STEP_BYTES_PER_CORE, Windowing
+from spanloom.settings import HOT_KEY_ROWS, SMALL_INPUT_BYTES, STEP_BYTES_PER_CORE, Windowing
 from spanloom.sources.sinks import side_by_side
 from spanloom.sources.upserts import DEFAULT_PARTITION_MS
 from spanloom.streaming import closed_windows, deliveries, queries, sessions, silence, updates
@@ -111,6 +111,34 @@ def test_open_windows_go_on_after_a_backlog_with_odd_records(spark, tmp_path, se
     assert set_aside == [(9, "late"), (10, "incomplete"), (11, "incomplete"), (11, "out_of_order")]
 
 
+@pytest.mark.parametrize(("hot_rows", "passes"), [(40, 3), (39, 4)])
+def test_commits_search_for_hot_traces_once_if_a_window_can_hold_one(
+    spark, tmp_path, hot_rows, passes
+):
+    records = [span(f"t{n // 4}", f"op{n % 3}", T + n * 100 * MS) for n in range(600)]
+    settings = {**NOT_SMALL, HOT_KEY_ROWS.key: hot_rows}
+    assert passes_over(records, spark, tmp_path, updates.publish_per_commit, settings) == passes
+
+
+@pytest.mark.parametrize("hot_rows", [100, 2])
+def test_commits_count_repeats_and_bear_a_clock_that_steps_back(spark, tmp_path, hot_rows):
+    def appended(ms, operation="A"):
+        return span("t", operation, T, span_id=operation.lower(), append_time=at_ms(ms))
+
+    settings = {SMALL_INPUT_BYTES.key: -1, HOT_KEY_ROWS.key: hot_rows}
+    feed = Feed(spark, tmp_path, updates.publish_per_commit, settings=settings)
+    feed(appended(0), appended(0), appended(2_000, "B"), span(None, "A", T), appended(1_999))
+    feed()
+    feed({}, appended(4_000), appended(3_999, "B"))
+    table = updates.committed_update_table(spark, str(tmp_path)).read()
+    shown = table.select("commit_ms", "seq.seq", "updates", "spans.span_id", "spans.request_count")
+    assert sorted(shown.collect()) == [
+        (0, 5, 3, ["a", "b"], [3, 1]),
+        (2_000, 8, 2, ["a", "b"], [4, 2]),
+        (4_000, 7, 1, ["a", "b"], [4, 1]),
+    ]
+
+
 def test_per_trigger_a_trace_counts_once_for_each_micro_batch_it_grew_in(spark, tmp_path):
     feed = Feed(spark, tmp_path, updates.publish_per_trigger)
     feed(span("t", "A", T), span("t", "A", T), span("u", "A", T), span("v", "B", T))

@@ -13,7 +13,7 @@ from spanloom.operators.event_time import with_stream_clock, with_window
 from spanloom.operators.groups import split_off_large_groups
 from spanloom.operators.history import fragment_history
 from spanloom.operators.running import BEFORE_ROW, WHOLE_GROUP, Running, with_running
-from spanloom.operators.traces import reduce_traces
+from spanloom.operators.traces import merge_calls, reduce_traces, single_calls
 from spanloom.operators.translate import translate_spans
 from spanloom.settings import SMALL_INPUT_BYTES, SORT_BYTES_PER_TASK
 from spanloom.sources.logs import read_spans, read_table
@@ -172,6 +172,14 @@ def test_windows_that_fit_a_task_are_replayed_with_one_shuffle(spark):
     assert shuffles_in(continued.blocks) == 2
 
 
+def test_commit_intervals_share_the_shuffle_of_their_fragments(spark):
+    spans = stored_spans(configured(spark, {SMALL_INPUT_BYTES.key: -1}), range(100))
+    earlier_calls = materialize(merge_calls(single_calls(spans.where("seq <= 50"))))
+    for earlier in (None, earlier_calls):
+        coalesced = changelog.coalesced_updates(spans.where("seq > 50"), 2_000, earlier)
+        assert shuffles_in(coalesced) == 1
+
+
 def test_crowded_windows_are_split_and_give_the_same_updates(spark, large_spark):
     seconds = [*range(12), *[12] * 200, *range(16, 30)]
     plain, split = (changelog.replay_spans(stored_spans(s, seconds)) for s in (spark, large_spark))
